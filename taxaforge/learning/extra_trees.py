@@ -1,0 +1,99 @@
+"""Extremely randomised trees (Geurts, Ernst and Wehenkel, 2006), which Spark ML lacks.
+
+All trees grow a level at a time. One scan finds the range of every feature in every leaf, random
+thresholds are drawn from those ranges, and a second scan counts the classes above each.
+"""
+
+from __future__ import annotations
+
+import math
+from functools import partial
+
+import numpy as np
+
+from taxaforge.learning.blocks import Shape
+from taxaforge.learning.models import State
+from taxaforge.learning.totals import IterativeLearner, Request, Totals, Training
+from taxaforge.learning.trees import NUMBERS_PER_REQUEST, Forest, Routes, gini_purity
+
+
+def _members(
+    routes: Routes, roots: np.ndarray, leaves: np.ndarray, values: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Every row that lies in one of ``leaves``, once per tree, with that leaf's place."""
+    places = np.full(len(routes.left), -1)
+    places[leaves] = np.arange(len(leaves))
+    reached = places[routes.leaves(roots, values)]
+    trees, rows = np.nonzero(reached >= 0)
+    return rows, reached[trees, rows]
+
+
+def _ranges(find_members, n_leaves: int, values: np.ndarray, _targets: np.ndarray) -> Totals:
+    rows, places = find_members(values)
+    width = values.shape[1]
+    lows, highs = np.full(n_leaves * width, np.inf), np.full(n_leaves * width, -np.inf)
+    slots, cells = (places[:, None] * width + np.arange(width)).ravel(), values[rows].ravel()
+    np.minimum.at(lows, slots, cells)
+    np.maximum.at(highs, slots, cells)
+    return lows.reshape(n_leaves, width), highs.reshape(n_leaves, width)
+
+
+def _merge_ranges(left: Totals, right: Totals) -> Totals:
+    return np.minimum(left[0], right[0]), np.maximum(left[1], right[1])
+
+
+def _counts_above(
+    find_members,
+    n_classes: int,
+    features: np.ndarray,
+    thresholds: np.ndarray,
+    values: np.ndarray,
+    targets: np.ndarray,
+) -> Totals:
+    """The samples above each drawn threshold, by class, leaf and draw."""
+    rows, places = find_members(values)
+    members, draws = np.nonzero(values[rows[:, None], features[places]] > thresholds[places])
+    shape = (n_classes, *features.shape)
+    slots = np.ravel_multi_index((targets[rows[members]], places[members], draws), shape)
+    return (np.bincount(slots, minlength=math.prod(shape)).reshape(shape),)
+
+
+def _train(shape: Shape, max_depth: int, n_trees: int, seed: int = 0) -> Training:
+    random = np.random.default_rng(seed)
+    n_draws = max(1, math.isqrt(shape.width))
+    leaves_per_scan = max(1, NUMBERS_PER_REQUEST // (4 * shape.width))
+    forest = Forest(shape.width, shape.n_classes)
+    roots = forest.plant(n_trees)
+    forest.output[roots] = shape.class_sizes
+    while len(leaves := np.flatnonzero(forest.is_open)[:leaves_per_scan]):
+        find_members = partial(_members, forest.routes, roots, leaves)
+        lows, highs = yield Request(partial(_ranges, find_members, len(leaves)), _merge_ranges)
+        # A feature that is constant in a leaf is drawn only if too few others are left.
+        features = np.argsort(random.random(lows.shape) + (lows == highs))[:, :n_draws]
+        lows, highs = (np.take_along_axis(bounds, features, axis=1) for bounds in (lows, highs))
+        thresholds = random.uniform(lows, highs)
+
+        measure = partial(_counts_above, find_members, shape.n_classes, features, thresholds)
+        (above,) = yield Request(measure)
+        parents = forest.output[leaves].T
+        below = parents[:, :, None] - above
+        divides = above.any(axis=0) & below.any(axis=0)
+        purities = np.where(divides, gini_purity(above) + gini_purity(below), -np.inf)
+        places = np.flatnonzero(divides.any(axis=1))
+        best = places, purities[places].argmax(axis=1)
+
+        forest.is_open[leaves] = False
+        gains = np.maximum(purities[best] - gini_purity(parents[:, places]), 0)
+        left = forest.split(leaves[places], features[best], thresholds[best], gains)
+        forest.output[left], forest.output[left + 1] = below[:, *best].T, above[:, *best].T
+        forest.is_open &= (forest.depth < max_depth) & (np.count_nonzero(forest.output, axis=1) > 1)
+    forest.output /= forest.output.sum(axis=1, keepdims=True)
+    return forest.state()
+
+
+def _probabilities(state: State, values: np.ndarray) -> np.ndarray:
+    routes, roots = Routes.of_state(state)
+    return state["outputs"].T[routes.leaves(roots, values)].mean(axis=0)
+
+
+EXTRA_TREES = IterativeLearner(_train, _probabilities, fits_per_pass=5)
