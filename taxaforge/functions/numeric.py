@@ -62,6 +62,11 @@ def ceil_div(dividend: Column, divisor: Column | int) -> Column:
     return floor_div(dividend + divisor - 1, divisor)
 
 
+def even_levels(n_steps: int) -> Column:
+    """The constant array 0, 1/n_steps, ... 1, parsed at once and not built element by element."""
+    return F.expr(f"array({', '.join(f'{step / n_steps}D' for step in range(n_steps + 1))})")
+
+
 def hash_bucket(n_buckets: Column | int, *columns: Column | str) -> Column:
     """A bucket from 0 that depends on the columns alone, not on partitioning or row order."""
     return F.pmod(F.xxhash64(*columns), F.lit(n_buckets))
@@ -88,7 +93,8 @@ def _polynomial(coefficients: Sequence[float], x):
 
 def _centre_quantile(offset):
     square = offset * offset
-    return offset * _polynomial(_CENTRE_NUMERATOR, square) / _polynomial(_CENTRE_DENOMINATOR, square)
+    ratio = _polynomial(_CENTRE_NUMERATOR, square) / _polynomial(_CENTRE_DENOMINATOR, square)
+    return offset * ratio
 
 
 def _upper_tail_quantile(root):

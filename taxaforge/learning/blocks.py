@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property, partial, reduce
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,9 @@ from taxaforge.learning.candidates import Scaler, Statistics
 from taxaforge.learning.splits import SPLIT, Split
 from taxaforge.operators.distribution import ValueCounts
 from taxaforge.operators.joins import Lookup
-from taxaforge.workspace import checkpoint, run_concurrently, ship_package
+from taxaforge.workspace import checkpoint, run_concurrently, ship_package, spread
+
+T = TypeVar("T")
 
 MIN_BLOCK_ROWS = 512
 MAX_BLOCK_ROWS = 4096
@@ -34,8 +36,10 @@ MAX_BLOCK_CELLS = 2**20
 BLOCKS_WANTED = 8
 PARTITION_CELLS = 2**24
 BLOCKS_PER_SALT = 32
+PIECES_PER_CORE = 8
 
 _IDENTITIES = ["sample_ids", "labels"]
+_COUNTS = "dataset string, outer_fold int, inner_fold int, column_no int, value double, n long"
 
 
 class Shape(NamedTuple):
@@ -66,7 +70,6 @@ class Block:
 
     def __init__(self, row: dict[str, pa.Scalar], scalings: pa.StructArray | None):
         self.dataset = row["dataset"].as_py()
-        self.is_whole_dataset = row["n_blocks"].as_py() == 1
         self.shape = Shape(
             self.dataset,
             row["width"].as_py(),
@@ -128,12 +131,15 @@ def row_id() -> Column:
 class Blocks:
     """The blocks of one or many datasets, with the scalers' statistics once they are fitted.
 
-    ``datasets`` has a row per dataset: its width, classes and number of blocks.
+    ``datasets`` has a row per dataset: its width, classes and number of blocks. A dataset is
+    small if one block holds all of it, and otherwise large.
     """
 
     frame: DataFrame
     datasets: DataFrame
     n_partitions: int
+    n_small: int
+    n_large: int
     scalings: DataFrame | None = None
     _shared_scalings: Broadcast | None = None
 
@@ -150,20 +156,22 @@ class Blocks:
         """
         spark = examples.sparkSession
         ship_package(spark)
-        rows = checkpoint(examples.select("dataset", "sample_id", "label", "position", "values"))
+        rows = checkpoint(examples)
         datasets = Lookup(
             _describe_datasets(rows, min_block_rows or MIN_BLOCK_ROWS),
             ["dataset"],
             array_bytes=64 * F.size("class_names"),
+            n_small=F.count_if(F.col("n_blocks") == 1),
+            n_blocks=F.sum("n_blocks"),
+            n_cells=F.sum(F.col("n_rows") * F.col("width")),
         )
-        n_blocks, n_cells = datasets.frame.agg(
-            F.sum("n_blocks"), F.sum(F.col("n_rows") * F.col("width"))
-        ).first()
-        for_all_cores = min(n_blocks or 1, spark.sparkContext.defaultParallelism)
-        n_partitions = max(for_all_cores, math.ceil((n_cells or 0) / PARTITION_CELLS))
+        sizes = datasets.measured
+        for_all_cores = min(sizes["n_blocks"] or 1, spark.sparkContext.defaultParallelism)
+        n_partitions = max(for_all_cores, math.ceil((sizes["n_cells"] or 0) / PARTITION_CELLS))
+        n_large = datasets.n_rows - sizes["n_small"]
         frame = checkpoint(_pack(rows, datasets, n_partitions)).persist()
         try:
-            yield Blocks(frame, datasets.frame, n_partitions)
+            yield Blocks(frame, datasets.frame, n_partitions, sizes["n_small"], n_large)
         finally:
             frame.unpersist()
 
@@ -175,7 +183,39 @@ class Blocks:
 
     def where(self, condition: Column) -> Blocks:
         """The datasets that meet a condition on ``dataset`` or ``n_blocks``."""
-        return replace(self, frame=self.frame.where(condition), datasets=self.datasets.where(condition))
+        frame, datasets = self.frame.where(condition), self.datasets.where(condition)
+        return replace(self, frame=frame, datasets=datasets)
+
+    def by_size(
+        self, if_small: Callable[[Blocks], DataFrame], if_large: Callable[[Blocks], DataFrame]
+    ) -> DataFrame:
+        """The rows that one function gives for the small datasets and the other for the large."""
+        parts = [if_large(self.where(F.col("n_blocks") > 1))] if self.n_large else []
+        if self.n_small or not parts:
+            parts.append(if_small(self.where(F.col("n_blocks") == 1)))
+        return reduce(DataFrame.unionByName, parts)
+
+    def deal(
+        self,
+        jobs: Sequence[T],
+        process: Callable[[Block, Sequence[T]], Iterable[pa.RecordBatch]],
+        schema: str,
+    ) -> DataFrame:
+        """Run all ``jobs`` on every small dataset.
+
+        With too few datasets to occupy all cores, blocks are copied and the jobs dealt out.
+        """
+        n_pieces = PIECES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        n_hands = min(len(jobs), math.ceil(n_pieces / max(self.n_small, 1)))
+        hand_no = F.explode(F.sequence(F.lit(0), F.lit(n_hands - 1)))
+        hands = self.frame.withColumn("hand_no", hand_no)
+
+        def process_hands(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
+            for block in blocks:
+                yield from process(block, jobs[block.row["hand_no"].as_py() :: n_hands])
+
+        dealt = replace(self, frame=spread(hands, "dataset", "hand_no") if n_hands > 1 else hands)
+        return dealt.scan(process_hands, schema, with_identities=True)
 
     def fingerprint(self) -> int:
         """A hash of all examples, by which stored work is recognised as belonging to them."""
@@ -211,8 +251,7 @@ class Blocks:
         if not wanted:
             return self
         keys = ["dataset", *SPLIT, "column_no"]
-        schema = "dataset string, outer_fold int, inner_fold int, column_no int, value double, n long"
-        per_block = self.scan(partial(_count_values, splits), schema)
+        per_block = self.scan(partial(_count_values, splits), _COUNTS)
         counts = ValueCounts(per_block.groupBy(*keys, "value").agg(F.sum("n").alias("n")), keys)
 
         def fit(statistics: Statistics) -> DataFrame:
@@ -248,7 +287,8 @@ def _describe_datasets(rows: DataFrame, min_block_rows: int) -> DataFrame:
     per_class = rows.groupBy("dataset", "label").agg(
         F.count("*").alias("n"), F.max(F.size("values")).alias("width")
     )
-    classes = F.sort_array(F.collect_list(F.when(F.col("label").isNotNull(), F.struct("label", "n"))))
+    if_labelled = F.when(F.col("label").isNotNull(), F.struct("label", "n"))
+    classes = F.sort_array(F.collect_list(if_labelled))
     n_rows, width = F.sum("n"), F.max("width")
     block_rows = F.least(
         F.greatest(n_rows / BLOCKS_WANTED, F.lit(min_block_rows)),

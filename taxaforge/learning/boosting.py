@@ -73,7 +73,7 @@ def _leaf_sums(
     targets: np.ndarray,
     memo: Memo | None,
 ) -> Totals:
-    """Gradient, curvature and count per node of the growing trees, and per examined leaf and cut."""
+    """Gradient, curvature and count per node of the growing trees, and per open leaf and cut."""
     n_classes, n_outputs = ensemble.n_classes, ensemble.stages.shape[1]
     chances = ensemble.probabilities(values, memo)[-n_outputs:]
     gradients = chances - (targets == np.arange(n_classes)[-n_outputs:, None])
@@ -132,47 +132,61 @@ def _within_leaf_limit(
 def _grow(
     settings: Boosting, cuts: Cuts, forest: Forest, leaves: np.ndarray, totals: Totals
 ) -> None:
-    """Renew the outputs of the growing trees, and split those ``leaves`` where it pays."""
-
-    def step(sums: np.ndarray) -> np.ndarray:
-        return -settings.learning_rate * sums[0] / (np.maximum(sums[1], 0) + settings.l2)
-
+    """Renew the sums of the growing trees' leaves, and split those ``leaves`` where it pays."""
     node_sums, histograms = totals
     first_node = len(forest.left) - node_sums.shape[1]
-    forest.output[first_node:, 0] = step(node_sums)
-    parents = node_sums[:, leaves - first_node]
+    # Nodes of finished trees lie between those of the growing ones, and no sample reached them.
+    reached = np.flatnonzero(node_sums[2])
+    forest.sums[first_node + reached] = node_sums.T[reached]
+    parents = forest.sums[leaves].T
     cut_nos, gains, above = _best_splits(settings, cuts, parents, histograms)
     forest.is_open[leaves[gains <= MIN_GAIN]] = False
 
     chosen = (gains > MIN_GAIN) & _within_leaf_limit(settings, forest, leaves, gains)
-    cut_nos = cut_nos[chosen]
-    left = forest.split(leaves[chosen], cuts.feature[cut_nos], cuts.threshold[cut_nos], gains[chosen])
-    forest.output[left, 0] = step((parents - above)[:, chosen])
-    forest.output[left + 1, 0] = step(above[:, chosen])
+    features, thresholds = cuts.feature[cut_nos[chosen]], cuts.threshold[cut_nos[chosen]]
+    left = forest.split(leaves[chosen], features, thresholds, gains[chosen])
+    forest.sums[left], forest.sums[left + 1] = (parents - above).T[chosen], above.T[chosen]
     n_leaves = np.bincount(forest.tree[forest.is_leaf])[forest.tree]
     forest.is_open &= (forest.depth < settings.max_depth) & (n_leaves != settings.max_leaves)
 
 
+def _undo_light_splits(settings: Boosting, forest: Forest, splits: np.ndarray) -> None:
+    """Undo the splits that were made stages ago and whose child has become too light since."""
+    for node in reversed(splits):
+        children = forest.sums[forest.left[node] :][:2]
+        forest.sums[node] = children.sum(axis=0)
+        if children[:, 1].min() < settings.min_child_weight:
+            forest.unsplit(node)
+
+
+def _steps(settings: Boosting, forest: Forest) -> np.ndarray:
+    """Every node's Newton step, shortened by the learning rate."""
+    gradients, curvatures, _ = forest.sums.T
+    return -settings.learning_rate * gradients / (np.maximum(curvatures, 0) + settings.l2)
+
+
 def _train(shape: Shape, **params) -> Training:
     settings, n_outputs = Boosting(**params), n_margins(shape.n_classes)
     cuts = yield from find_cuts(shape, settings.n_bins)
     leaves_per_scan = max(1, NUMBERS_PER_REQUEST // (3 * len(cuts.feature)))
-    forest, n_finished = Forest(shape.width, 1), 0
+    forest, n_finished = Forest(shape.width, n_sums=3), 0
     while n_finished < settings.n_stages:
         if len(forest.roots) < n_outputs * min(settings.n_stages, n_finished + settings.overlap):
             forest.plant(n_outputs)
         stages = forest.roots.reshape(-1, n_outputs)
-        growing = stages[n_finished:].ravel()
+        finished, growing = stages[:n_finished], stages[n_finished:].ravel()
         leaves = np.flatnonzero(forest.is_open)
         leaves = leaves[np.argsort(forest.tree[leaves], kind="stable")][:leaves_per_scan]
         by_tree = np.split(leaves, np.searchsorted(forest.tree[leaves], forest.tree[growing[1:]]))
 
-        ensemble = _Ensemble(forest.routes, forest.output[:, 0], stages[:n_finished], shape.n_classes)
+        ensemble = _Ensemble(forest.routes, _steps(settings, forest), finished, shape.n_classes)
         measure = partial(_leaf_sums, ensemble, cuts, growing, by_tree)
         _grow(settings, cuts, forest, leaves, (yield Request(measure, remember=ensemble.margins)))
-        if not forest.is_open[forest.tree // n_outputs == n_finished].any():
+        in_oldest_stage = forest.tree // n_outputs == n_finished
+        if not forest.is_open[in_oldest_stage].any():
+            _undo_light_splits(settings, forest, np.flatnonzero(in_oldest_stage & ~forest.is_leaf))
             n_finished += 1
-    return {**forest.state(), "n_classes": shape.n_classes}
+    return {**forest.state(_steps(settings, forest)), "n_classes": shape.n_classes}
 
 
 def _score(state: State, values: np.ndarray) -> np.ndarray:

@@ -21,6 +21,7 @@ LEARNING_RATES = (0.001, 0.01, 0.1, 0.2, 0.5)
 CHILD_WEIGHTS = (1, 3, 5)
 NEIGHBOUR_COUNTS = (5, 10, 15, 20)
 LOSS_WEIGHTS = (0.0001, 1.0, 10000.0)
+LOSSES = tuple(linear.MARGIN_LOSSES)
 
 
 def _trees(name: str, learner: Learner, params: dict, grid: dict) -> Classifier:
@@ -65,9 +66,7 @@ DEFAULT_CLASSIFIERS = (
     Classifier("gaussian_nb", bayes.with_posteriors(bayes.GAUSSIAN)),
     Classifier("logistic", linear.LOGISTIC, {"c": 1.0}, {"c": LOSS_WEIGHTS}),
     Classifier("linear_svm", linear.LINEAR_SVM, {"c": 1.0}, {"c": LOSS_WEIGHTS}),
-    Classifier(
-        "sgd_linear", linear.LINEAR_BY_LOSS, {"loss": "hinge"}, {"loss": tuple(linear.MARGIN_LOSSES)}
-    ),
+    Classifier("sgd_linear", linear.LINEAR_BY_LOSS, {"loss": "hinge"}, {"loss": LOSSES}),
 )
 
 OPTIONAL_CLASSIFIERS = (

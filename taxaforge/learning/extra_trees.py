@@ -64,7 +64,7 @@ def _train(shape: Shape, max_depth: int, n_trees: int, seed: int = 0) -> Trainin
     leaves_per_scan = max(1, NUMBERS_PER_REQUEST // (4 * shape.width))
     forest = Forest(shape.width, shape.n_classes)
     roots = forest.plant(n_trees)
-    forest.output[roots] = shape.class_sizes
+    forest.sums[roots] = shape.class_sizes
     while len(leaves := np.flatnonzero(forest.is_open)[:leaves_per_scan]):
         find_members = partial(_members, forest.routes, roots, leaves)
         lows, highs = yield Request(partial(_ranges, find_members, len(leaves)), _merge_ranges)
@@ -75,7 +75,7 @@ def _train(shape: Shape, max_depth: int, n_trees: int, seed: int = 0) -> Trainin
 
         measure = partial(_counts_above, find_members, shape.n_classes, features, thresholds)
         (above,) = yield Request(measure)
-        parents = forest.output[leaves].T
+        parents = forest.sums[leaves].T
         below = parents[:, :, None] - above
         divides = above.any(axis=0) & below.any(axis=0)
         purities = np.where(divides, gini_purity(above) + gini_purity(below), -np.inf)
@@ -85,10 +85,9 @@ def _train(shape: Shape, max_depth: int, n_trees: int, seed: int = 0) -> Trainin
         forest.is_open[leaves] = False
         gains = np.maximum(purities[best] - gini_purity(parents[:, places]), 0)
         left = forest.split(leaves[places], features[best], thresholds[best], gains)
-        forest.output[left], forest.output[left + 1] = below[:, *best].T, above[:, *best].T
-        forest.is_open &= (forest.depth < max_depth) & (np.count_nonzero(forest.output, axis=1) > 1)
-    forest.output /= forest.output.sum(axis=1, keepdims=True)
-    return forest.state()
+        forest.sums[left], forest.sums[left + 1] = below[:, *best].T, above[:, *best].T
+        forest.is_open &= (forest.depth < max_depth) & (np.count_nonzero(forest.sums, axis=1) > 1)
+    return forest.state(forest.sums.T / forest.sums.sum(axis=1))
 
 
 def _probabilities(state: State, values: np.ndarray) -> np.ndarray:

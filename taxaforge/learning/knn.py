@@ -28,7 +28,7 @@ from taxaforge.learning.predictions import (
 from taxaforge.operators.joins import Lookup
 from taxaforge.operators.neighbours import EXACT, closest_points, nearest_neighbours, vote
 from taxaforge.sources.sinks import OutputFolder
-from taxaforge.workspace import checkpoint
+from taxaforge.workspace import checkpoint, literal_table
 
 
 @dataclass(frozen=True)
@@ -38,8 +38,21 @@ class NeighbourLearner(Learner):
     reach: float = EXACT
 
     def fit(self, data: Blocks, trials: Sequence[Trial]) -> Models:
-        voters = scaled_rows(data, trials).where(~F.col("held_out"))
-        return _Voters(voters, self.reach, data)
+        return _Voters(scaled_rows(data, trials).where("NOT held_out"), self.reach)
+
+    def fit_predict(self, data: Blocks, trials: Sequence[Trial], with_scores: bool) -> DataFrame:
+        def in_blocks(small: Blocks) -> DataFrame:
+            """A dataset of one block holds all of its own voters, and needs no join."""
+            by_search = itertools.groupby(sorted(trials, key=_by_search), _by_search)
+            searches = [list(alike) for _, alike in by_search]
+            process = partial(_vote_in_block, with_scores)
+            return small.deal(searches, process, prediction_schema(with_scores))
+
+        def by_join(large: Blocks) -> DataFrame:
+            rows = checkpoint(scaled_rows(large, trials))
+            return _Voters(rows.where("NOT held_out"), self.reach).judge(rows, trials, with_scores)
+
+        return data.by_size(in_blocks, by_join)
 
     def load(self, folder: OutputFolder) -> Models:
         return _Voters(folder.read_table("voters"), self.reach)
@@ -51,34 +64,23 @@ class _Voters(Models):
 
     voters: DataFrame
     reach: float
-    source: Blocks | None = None
 
     def predict(self, data: Blocks, trials: Sequence[Trial], with_scores: bool) -> DataFrame:
-        if data is not self.source:
-            return self._vote_by_join(scaled_rows(data, trials), self.voters, trials, with_scores)
-        # A dataset of one block holds all of its own voters, and needs no join.
-        process = partial(_vote_in_blocks, sorted(trials, key=_by_search), with_scores)
-        small, large = data.where(F.col("n_blocks") == 1), data.where(F.col("n_blocks") > 1)
-        predictions = small.scan(process, prediction_schema(with_scores), with_identities=True)
-        if large.datasets.isEmpty():
-            return predictions
-        rows = checkpoint(scaled_rows(large, trials))
-        joined = self._vote_by_join(rows, rows.where(~F.col("held_out")), trials, with_scores)
-        return predictions.unionByName(joined)
+        return self.judge(scaled_rows(data, trials), trials, with_scores)
 
     def save(self, folder: OutputFolder, choices: DataFrame) -> None:
         folder.write_table("voters", Lookup(choices, CHOICE).onto(self.voters, "left_semi"))
 
-    def _vote_by_join(
-        self, rows: DataFrame, voters: DataFrame, trials: Sequence[Trial], with_scores: bool
-    ) -> DataFrame:
+    def judge(self, rows: DataFrame, trials: Sequence[Trial], with_scores: bool) -> DataFrame:
+        """``predict`` for ``scaled_rows``."""
         identity = {"group": F.concat_ws("/", *TRIAL, "dataset"), "id": row_id()}
-        wishes = rows.sparkSession.createDataFrame(
+        wishes = literal_table(
+            rows.sparkSession,
             [(*trial.key, trial.params["k"], trial.predicts_all) for trial in trials],
             "candidate_no int, outer_fold int, inner_fold int, k int, predicts_all boolean",
         )
         queries = Lookup(wishes, TRIAL).onto(rows).where("held_out OR predicts_all")
-        queries, points = queries.withColumns(identity), voters.withColumns(identity)
+        queries, points = queries.withColumns(identity), self.voters.withColumns(identity)
         most = max(trial.params["k"] for trial in trials)
         neighbours = (
             nearest_neighbours(queries, points, most, self.reach)
@@ -103,15 +105,14 @@ def _by_search(trial: Trial) -> tuple:
     return *by_view(trial), trial.predicts_all
 
 
-def _vote_in_blocks(
-    trials: Sequence[Trial], with_scores: bool, blocks: Iterator[Block]
+def _vote_in_block(
+    with_scores: bool, block: Block, searches: Sequence[Sequence[Trial]]
 ) -> Iterator[pa.RecordBatch]:
-    for block in blocks:
-        yield from prediction_batches(block, _outcomes(block, trials), with_scores)
+    return prediction_batches(block, _outcomes(block, searches), with_scores)
 
 
-def _outcomes(block: Block, trials: Sequence[Trial]) -> Iterator[Outcome]:
-    for _, (*alike,) in itertools.groupby(trials, _by_search):
+def _outcomes(block: Block, searches: Sequence[Sequence[Trial]]) -> Iterator[Outcome]:
+    for alike in searches:
         scaler, split = alike[0].scaler, alike[0].split
         rows, shape = rows_to_predict(block, alike[0]), block.shape.within(split)
         if not len(rows) or not shape.n_classes:

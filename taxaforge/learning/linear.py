@@ -158,7 +158,7 @@ def _train_logistic(shape: Shape, c: float, max_passes: int = 200) -> Training:
     objective = yield from _Objective.prepare(shape, partial(_log_loss, shape.n_classes), l2)
     penalties = objective.l1_penalties(l1, n_margins(shape.n_classes))
     polish = partial(_least_penalised, objective.scales) if shape.n_classes > 2 else np.asarray
-    point = yield from quasi_newton(objective.evaluate, penalties, max_passes, polish)
+    point = yield from quasi_newton(objective.evaluate, penalties, max_passes, polish=polish)
     return objective.state_at(point)
 
 
@@ -167,7 +167,9 @@ def _train_svm(shape: Shape, c: float, max_passes: int = 500) -> Training:
     l2 = np.full(shape.width + 1, 1 / (c * shape.n_samples))
     objective = yield from _Objective.prepare(shape, partial(_against_rest, "squared_hinge"), l2)
     no_l1 = np.zeros((shape.n_classes, shape.width + 1))
-    return objective.state_at((yield from quasi_newton(objective.evaluate, no_l1, max_passes)))
+    # Margins are unbounded, so they show an early stop more than probabilities do.
+    point = yield from quasi_newton(objective.evaluate, no_l1, max_passes, tolerance=5e-10)
+    return objective.state_at(point)
 
 
 def _train_by_loss(shape: Shape, loss: str, max_passes: int = 30) -> Training:

@@ -24,9 +24,11 @@ from taxaforge.learning.predictions import (
 )
 from taxaforge.operators.joins import Lookup
 from taxaforge.sources.sinks import OutputFolder
+from taxaforge.workspace import checkpoint
 
 State = dict[str, np.ndarray]
 Scorer = Callable[[State, np.ndarray], np.ndarray]
+Fit = tuple[Shape, Trial, State]
 
 CHOICE = ["dataset", "candidate_no"]
 STATE_SCHEMA = (
@@ -66,15 +68,82 @@ class Learner(ABC):
     def load(self, folder: OutputFolder) -> Models:
         """Read what ``Models.save`` stored."""
 
+    def fit_predict(self, data: Blocks, trials: Sequence[Trial], with_scores: bool) -> DataFrame:
+        """The predictions of ``fit`` for the same blocks, when the models are not needed."""
+        return self.fit(data, trials).predict(data, trials, with_scores)
 
-def state_table(fits: Sequence[tuple[Shape, Trial, State]]) -> pa.Table:
-    """Rows of ``STATE_SCHEMA``. Every array of a state is stored, and read back, as a matrix."""
+
+class ArrayLearner(Learner):
+    """A learner of ``ArrayModels``.
+
+    A large dataset is fitted by scans over its blocks. A small one lies in a single block, so its
+    fits are independent tasks, and any number of small datasets needs no coordination at all.
+    """
+
+    score: Scorer
+
+    @abstractmethod
+    def fit_by_scans(self, data: Blocks, trials: Sequence[Trial]) -> DataFrame:
+        """The models of datasets of any size, in ``STATE_SCHEMA``."""
+
+    @abstractmethod
+    def fit_in_task(self, shape: Shape, values: np.ndarray, targets: np.ndarray, **params) -> State:
+        """The model of training rows that one block holds."""
+
+    def fit(self, data: Blocks, trials: Sequence[Trial]) -> ArrayModels:
+        ordered = sorted(trials, key=by_view)
+
+        def store(block: Block, hand: Sequence[Trial]) -> list[pa.RecordBatch]:
+            fits = list(self._fit_block(block, hand))
+            return state_table(fits).to_batches() if fits else []
+
+        states = data.by_size(
+            if_small=lambda small: checkpoint(small.deal(ordered, store, STATE_SCHEMA)),
+            if_large=lambda large: self.fit_by_scans(large, ordered),
+        )
+        return ArrayModels(states, self.score)
+
+    def fit_predict(self, data: Blocks, trials: Sequence[Trial], with_scores: bool) -> DataFrame:
+        ordered = sorted(trials, key=by_view)
+
+        def in_task(block: Block, hand: Sequence[Trial]) -> Iterator[pa.RecordBatch]:
+            outcomes = (
+                _outcome(block, trial, shape.class_names, partial(self.score, as_matrices(state)))
+                for shape, trial, state in self._fit_block(block, hand)
+            )
+            return prediction_batches(block, outcomes, with_scores)
+
+        def by_scans(large: Blocks) -> DataFrame:
+            models = ArrayModels(self.fit_by_scans(large, ordered), self.score)
+            return models.predict(large, ordered, with_scores)
+
+        schema = prediction_schema(with_scores)
+        return data.by_size(lambda small: small.deal(ordered, in_task, schema), by_scans)
+
+    def load(self, folder: OutputFolder) -> ArrayModels:
+        return ArrayModels(folder.read_table("states"), self.score)
+
+    def _fit_block(self, block: Block, trials: Sequence[Trial]) -> Iterator[Fit]:
+        for trial in trials:
+            shape = block.shape.within(trial.split)
+            if shape.n_classes:
+                training = block.training(trial.scaler, trial.split)
+                yield shape, trial, self.fit_in_task(shape, *training, **trial.params)
+
+
+def as_matrices(state: State) -> State:
+    """A state in the form in which it is stored and scored: every entry is a matrix."""
+    return {name: np.atleast_2d(array) for name, array in state.items()}
+
+
+def state_table(fits: Sequence[Fit]) -> pa.Table:
+    """Fitted models as rows of ``STATE_SCHEMA``."""
 
     def offsets(lengths: Sequence[int]) -> np.ndarray:
         return np.append(0, np.cumsum(lengths)).astype("int32")
 
     shapes, trials, states = zip(*fits)
-    matrices = [np.atleast_2d(array) for state in states for array in state.values()]
+    matrices = [matrix for state in states for matrix in as_matrices(state).values()]
     heights, widths = zip(*(matrix.shape for matrix in matrices))
     numbers = np.concatenate(matrices, axis=None).astype(float)
     rows = pa.ListArray.from_arrays(offsets(np.repeat(widths, heights)), numbers)
@@ -142,10 +211,15 @@ def _outcomes(block: Block, score: Scorer, trials: Sequence[Trial]) -> Iterator[
     keys = zip(*(models.field(name).to_pylist() for name in TRIAL))
     stored = dict(zip(keys, zip(models.field("class_names").to_pylist(), models.field("state"))))
     for trial in trials:
-        rows = rows_to_predict(block, trial)
-        if trial.key in stored and len(rows):
+        if trial.key in stored:
             class_names, entries = stored[trial.key]
             names, matrices = entries.values.flatten()
-            state = {name.as_py(): to_matrix(matrix.values) for name, matrix in zip(names, matrices)}
-            values = block.scaled(trial.scaler, trial.split)[rows]
-            yield Outcome(trial, rows, class_names, score(state, values))
+            state = dict(zip(names.to_pylist(), (to_matrix(own.values) for own in matrices)))
+            yield _outcome(block, trial, class_names, partial(score, state))
+
+
+def _outcome(
+    block: Block, trial: Trial, class_names: list[str], score: Callable[[np.ndarray], np.ndarray]
+) -> Outcome:
+    rows = rows_to_predict(block, trial)
+    return Outcome(trial, rows, class_names, score(block.scaled(trial.scaler, trial.split)[rows]))

@@ -97,8 +97,8 @@ def prediction_batches(
                 [names.take(np.concatenate(name_nos, None)), np.concatenate(scores, None)],
                 ["class_name", "score"],
             )
-            ends = n_classes.repeat(list(map(len, rows))).cumsum()
-            columns["scores"] = pa.ListArray.from_arrays(np.append(0, ends).astype("int32"), entries)
+            offsets = np.append(0, n_classes.repeat(list(map(len, rows))).cumsum())
+            columns["scores"] = pa.ListArray.from_arrays(offsets.astype("int32"), entries)
         yield pa.record_batch(columns)
 
 

@@ -21,7 +21,7 @@ from taxaforge.learning.splits import ALL_SAMPLES, NO_FOLD, Split, inner_splits,
 from taxaforge.operators.cv_results import summarise_candidates
 from taxaforge.operators.joins import Lookup
 from taxaforge.sources.sinks import OutputFolder
-from taxaforge.workspace import checkpoint, run_concurrently
+from taxaforge.workspace import checkpoint, literal_table, run_concurrently
 
 # One comparison of candidates: a dataset without one outer fold, or whole if that is NO_FOLD.
 CONTEST = ["dataset", "outer_fold"]
@@ -30,7 +30,8 @@ CLASSIFIERS_AT_ONCE = 4
 
 def candidate_table(spark: SparkSession, candidates: Sequence[Candidate]) -> DataFrame:
     """A row per candidate: ``candidate_no``, ``scaler``, ``classifier`` and JSON ``params``."""
-    return spark.createDataFrame(
+    return literal_table(
+        spark,
         [candidate.describe() for candidate in candidates],
         "candidate_no int, scaler string, classifier string, params string",
     )
@@ -48,10 +49,10 @@ def fit_and_predict(data: Blocks, trials: Sequence[Trial], with_scores: bool = T
     """Fit every trial on every dataset, and store its predictions. Scalers must be fitted."""
 
     def run(classifier: Classifier, own: list[Trial]) -> DataFrame:
-        return checkpoint(classifier.learner.fit(data, own).predict(data, own, with_scores))
+        return checkpoint(classifier.learner.fit_predict(data, own, with_scores))
 
     if not trials:
-        return data.spark.createDataFrame([], prediction_schema(with_scores))
+        return literal_table(data.spark, [], prediction_schema(with_scores))
     jobs = [partial(run, *group) for group in by_classifier(trials)]
     return reduce(DataFrame.unionByName, run_concurrently(data.spark, jobs, CLASSIFIERS_AT_ONCE))
 
@@ -128,7 +129,7 @@ class Search:
         check_criterion(self.scoring, data.datasets)
         outer = outer_splits(self.outer_folds) if nested else []
         scopes = [ALL_SAMPLES, *outer]
-        splits = [split for scope in scopes for split in inner_splits(self.inner_folds, scope.outer)]
+        splits = [own for scope in scopes for own in inner_splits(self.inner_folds, scope.outer)]
         data = data.fit_scalers([candidate.scaler for candidate in candidates], [*splits, *scopes])
         fingerprint = data.fingerprint() if self.work else None
 
@@ -136,14 +137,14 @@ class Search:
             # Training scores are reported only for the cross-validation over all samples.
             trials = [Trial(own, split, split.outer is None) for own in batch for split in splits]
             if self.work is None:
-                return checkpoint(self._score(data, trials))
+                return self._score(data, trials)
             identity = fingerprint, self.scoring, splits, [own.describe() for own in batch]
             digest = hashlib.sha256(repr(identity).encode()).hexdigest()[:16]
             name = f"{batch[0].classifier.name}-{digest}"
             return self.work.reuse_or_write(name, partial(self._score, data, trials))
 
         jobs = [partial(score_or_reuse, batch) for batch in _batches(candidates)]
-        scores = reduce(DataFrame.unionByName, run_concurrently(data.spark, jobs, CLASSIFIERS_AT_ONCE))
+        scores = reduce(DataFrame.union, run_concurrently(data.spark, jobs, CLASSIFIERS_AT_ONCE))
         described = scores.join(candidate_table(data.spark, candidates), "candidate_no")
         if entrants is not None:
             described = described.join(entrants, ["dataset", "scaler", "classifier"], "left_semi")
@@ -163,16 +164,18 @@ class Search:
     def _score(self, data: Blocks, trials: Sequence[Trial]) -> DataFrame:
         """Fit trials of one classifier together; each is charged an equal share of the time."""
         started = time.perf_counter()
-        models = trials[0].candidate.classifier.learner.fit(data, trials)
-        seconds = (time.perf_counter() - started) / len(trials)
-        predictions = models.predict(data, trials, self.scoring in FROM_SCORES)
+        learner = trials[0].candidate.classifier.learner
+        predictions = learner.fit_predict(data, trials, self.scoring in FROM_SCORES)
         keys = ["dataset", *TRIAL]
         scores = score_predictions(predictions, [*keys, "held_out"], self.scoring, data.datasets)
-        return scores.groupBy(*keys).agg(
-            F.max(F.when(F.col("held_out"), F.col("score"))).alias("test_score"),
-            F.max(F.when(~F.col("held_out"), F.col("score"))).alias("train_score"),
-            F.lit(seconds).alias("fit_seconds"),
+        per_trial = checkpoint(
+            scores.groupBy(*keys).agg(
+                F.max(F.when(F.col("held_out"), F.col("score"))).alias("test_score"),
+                F.max(F.when(~F.col("held_out"), F.col("score"))).alias("train_score"),
+            )
         )
+        seconds = (time.perf_counter() - started) / len(trials)
+        return per_trial.withColumn("fit_seconds", F.lit(seconds))
 
 
 def _batches(candidates: Sequence[Candidate]) -> Iterator[Sequence[Candidate]]:

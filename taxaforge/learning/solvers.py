@@ -16,20 +16,20 @@ from taxaforge.learning.totals import Request, Totals
 Evaluate = Callable[[np.ndarray], Generator[Request, Totals, tuple[float, np.ndarray]]]
 Solving = Generator[Request, Totals, np.ndarray]
 
-MEMORY = 10
+MEMORY = 20
 SUFFICIENT_DECREASE = 1e-4
-TOLERANCE = 1e-8
 
 
 def quasi_newton(
     evaluate: Evaluate,
     l1: np.ndarray,
     max_passes: int,
+    tolerance: float = 1e-8,
     polish: Callable[[np.ndarray], np.ndarray] = np.asarray,
 ) -> Solving:
     """Orthant-wise L-BFGS from zero (Andrew and Gao, 2007), with a penalty ``l1`` per entry.
 
-    It stops when a full step promises to lower the objective by less than ``TOLERANCE``.
+    It stops when a full step promises to lower the objective by less than ``tolerance``.
     ``polish`` may improve every trial point in a way that needs no data.
     """
     point = np.zeros(l1.shape)
@@ -40,7 +40,7 @@ def quasi_newton(
         slope = np.where(point == 0, _shrink(gradient, l1), gradient + l1 * np.sign(point))
         direction = -_apply_inverse_curvature(slope, history)
         direction[(l1 > 0) & (point == 0) & (direction * slope >= 0)] = 0
-        if -length * np.vdot(slope, direction) < TOLERANCE:
+        if -length * np.vdot(slope, direction) < tolerance:
             break
         trial = point + length * direction
         trial[(l1 > 0) & (trial * point < 0)] = 0

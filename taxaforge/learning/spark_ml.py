@@ -21,9 +21,9 @@ from pyspark.sql.types import StructType
 from taxaforge.learning.blocks import Blocks, Shape
 from taxaforge.learning.candidates import Trial
 from taxaforge.learning.models import CHOICE, WEIGHT_SCHEMA, Learner, Models
-from taxaforge.learning.predictions import SUBJECT, named_scores, prediction_schema, scaled_rows
+from taxaforge.learning.predictions import named_scores, prediction_schema, scaled_rows
 from taxaforge.sources.sinks import OutputFolder
-from taxaforge.workspace import checkpoint, run_concurrently
+from taxaforge.workspace import checkpoint, literal_table, run_concurrently
 
 # Spark's trees cannot be deeper than this, so greater depth limits act like it.
 MAX_TREE_DEPTH = 30
@@ -59,24 +59,28 @@ class SparkModels(Models):
         self, data: Blocks, trials: Sequence[Trial], with_scores: bool, extra: Sequence[str] = ()
     ) -> DataFrame:
         """``extra`` declares further columns that the models add, such as ``leaf_id bigint``."""
-        schema = StructType.fromDDL(", ".join([prediction_schema(with_scores), *extra]))
+        schema = ", ".join([prediction_schema(with_scores), *extra])
         wanted = {trial.key: trial for trial in trials}
 
         def apply(fit: _Fit) -> DataFrame:
-            return checkpoint(_transform(data, fit, wanted[fit.trial_key]).to(schema))
+            scored = _transform(data, fit, wanted[fit.trial_key])
+            return checkpoint(scored.to(StructType.fromDDL(schema)))
 
         # Applied one by one, so that no task has to carry all the models.
         jobs = [partial(apply, fit) for fit in self.fits if fit.trial_key in wanted]
         if not jobs:
-            return self.spark.createDataFrame([], schema)
+            return literal_table(self.spark, [], schema)
         return reduce(DataFrame.union, run_concurrently(self.spark, jobs, FITS_AT_ONCE))
 
     def save(self, folder: OutputFolder, choices: DataFrame) -> None:
-        rows = [(no, fit.dataset, *fit.trial_key, fit.class_names) for no, fit in enumerate(self.fits)]
-        index = self.spark.createDataFrame(rows, _INDEX_SCHEMA).join(choices, CHOICE, "left_semi")
+        rows = [
+            (model_no, fit.dataset, *fit.trial_key, fit.class_names)
+            for model_no, fit in enumerate(self.fits)
+        ]
+        index = literal_table(self.spark, rows, _INDEX_SCHEMA).join(choices, CHOICE, "left_semi")
         for row in folder.write_table("index", index).toLocalIterator():
             stored = PipelineModel([self.fits[row.model_no].model])
-            stored.write().overwrite().save(folder.path(f"model-{row.model_no}"))
+            stored.save(folder.path(f"model-{row.model_no}"))
 
     def weights(self) -> DataFrame:
         rows = [
@@ -85,7 +89,7 @@ class SparkModels(Models):
             if hasattr(type(fit.model), "featureImportances")
             for column_no, importance in enumerate(fit.model.featureImportances.toArray())
         ]
-        return self.spark.createDataFrame(rows, WEIGHT_SCHEMA)
+        return literal_table(self.spark, rows, WEIGHT_SCHEMA)
 
 
 def _transform(data: Blocks, fit: _Fit, trial: Trial) -> DataFrame:
@@ -148,7 +152,9 @@ def _decision_tree(_shape: Shape, max_depth: int) -> Estimator:
     return DecisionTreeClassifier(maxDepth=depth, maxBins=64, leafCol="leaf_id", seed=SEED)
 
 
-def _forest(features: str, _shape: Shape, n_trees: int, max_depth: int = MAX_TREE_DEPTH) -> Estimator:
+def _forest(
+    features: str, _shape: Shape, n_trees: int, max_depth: int = MAX_TREE_DEPTH
+) -> Estimator:
     return RandomForestClassifier(
         numTrees=n_trees,
         maxDepth=min(max_depth, MAX_TREE_DEPTH),

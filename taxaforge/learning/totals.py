@@ -24,12 +24,10 @@ from pyspark.sql import functions as F
 
 from taxaforge.learning.blocks import Block, Blocks, Shape
 from taxaforge.learning.candidates import Scaler, Trial
-from taxaforge.learning.models import STATE_SCHEMA, ArrayModels, Learner, Scorer, State, state_table
-from taxaforge.learning.predictions import by_view
+from taxaforge.learning.models import STATE_SCHEMA, ArrayLearner, Fit, Scorer, State, state_table
 from taxaforge.learning.splits import Split
 from taxaforge.operators.joins import cogroup
-from taxaforge.sources.sinks import OutputFolder
-from taxaforge.workspace import checkpoint
+from taxaforge.workspace import checkpoint, literal_table
 
 Totals = tuple
 Merge = Callable[[Totals, Totals], Totals]
@@ -56,6 +54,10 @@ class Request(NamedTuple):
     merge: Merge = add_totals
     remember: Callable[[np.ndarray, Any], Any] | None = None
 
+    def answer(self, values: np.ndarray, targets: np.ndarray, memo: Any = None) -> Totals:
+        """The totals of some training rows."""
+        return self.measure(values, targets, **({"memo": memo} if self.remember else {}))
+
 
 Training = Generator[Request, Totals, State]
 
@@ -93,7 +95,8 @@ def _partial_totals(
 
     def process(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
         for dataset, own in itertools.groupby(blocks, attrgetter("dataset")):
-            yield _encode(dataset, _merged(itertools.chain.from_iterable(map(measure, own)), merges))
+            measured = itertools.chain.from_iterable(map(measure, own))
+            yield _encode(dataset, _merged(measured, merges))
 
     def merge_branch(key: tuple[pa.Scalar, ...], partials: pa.Table) -> pa.Table:
         merged = pa.table(_encode(key[0].as_py(), _merged(_decode(partials), merges)))
@@ -111,8 +114,8 @@ def _partial_totals(
 
 
 @dataclass(frozen=True)
-class OnePassLearner(Learner):
-    """Fits in one scan, entirely on the executors, for any number of datasets.
+class OnePassLearner(ArrayLearner):
+    """Fits in one scan, entirely on the executors.
 
     ``measure(values, targets, n_classes, **params)`` gives a block's totals, and
     ``finish(totals, **params)`` turns the merged totals into the model.
@@ -123,12 +126,14 @@ class OnePassLearner(Learner):
     score: Scorer
     merge: Merge = add_totals
 
-    def fit(self, data: Blocks, trials: Sequence[Trial]) -> ArrayModels:
-        ordered = sorted(trials, key=by_view)
-        merges = dict.fromkeys(range(len(ordered)), self.merge)
+    def fit_in_task(self, shape: Shape, values: np.ndarray, targets: np.ndarray, **params) -> State:
+        return self.finish(self.measure(values, targets, shape.n_classes, **params), **params)
+
+    def fit_by_scans(self, data: Blocks, trials: Sequence[Trial]) -> DataFrame:
+        merges = dict.fromkeys(range(len(trials)), self.merge)
 
         def measure_block(block: Block) -> Iterator[tuple[int, Totals]]:
-            for fit_no, trial in enumerate(ordered):
+            for fit_no, trial in enumerate(trials):
                 if block.masks(trial.split)[0].any():
                     values, targets = block.training(trial.scaler, trial.split)
                     n_classes = block.shape.within(trial.split).n_classes
@@ -139,17 +144,13 @@ class OnePassLearner(Learner):
             shape = Shape(**{**row, "class_sizes": np.array(row["class_sizes"])})
             fits = []
             for fit_no, totals in _merged(_decode(partials), merges).items():
-                trial = ordered[fit_no]
+                trial = trials[fit_no]
                 fits.append((shape.within(trial.split), trial, self.finish(totals, **trial.params)))
             return state_table(fits) if fits else pa.table({})
 
         partials = _partial_totals(data, measure_block, merges)
         per_dataset = cogroup(data.datasets.select(*Shape._fields), partials, ["dataset"])
-        states = per_dataset.applyInArrow(finish_dataset, STATE_SCHEMA)
-        return ArrayModels(checkpoint(states), self.score)
-
-    def load(self, folder: OutputFolder) -> ArrayModels:
-        return ArrayModels(folder.read_table("states"), self.score)
+        return checkpoint(per_dataset.applyInArrow(finish_dataset, STATE_SCHEMA))
 
 
 class _Order(NamedTuple):
@@ -163,36 +164,40 @@ _Orders = Mapping[str, Sequence[_Order]]
 
 
 @dataclass(frozen=True)
-class IterativeLearner(Learner):
+class IterativeLearner(ArrayLearner):
     """Fits by repeated scans, each of which serves up to ``fits_per_pass`` fits.
 
     ``train(shape, **params)`` is a generator: it yields a ``Request``, is sent the totals, and
-    finally returns the model. Datasets are taken in waves, which bounds the models in memory.
+    finally returns the model. Large datasets are taken in waves, which bounds the models in
+    memory.
     """
 
     train: Callable[..., Training]
     score: Scorer
     fits_per_pass: int = FITS_PER_WAVE
 
-    def fit(self, data: Blocks, trials: Sequence[Trial]) -> ArrayModels:
-        ordered = sorted(trials, key=by_view)
+    def fit_in_task(self, shape: Shape, values: np.ndarray, targets: np.ndarray, **params) -> State:
+        training, totals, memo = self.train(shape, **params), None, None
+        while True:
+            try:
+                request = training.send(totals)
+            except StopIteration as finished:
+                return finished.value
+            memo = request.remember(values, memo) if request.remember else None
+            totals = request.answer(values, targets, memo)
+
+    def fit_by_scans(self, data: Blocks, trials: Sequence[Trial]) -> DataFrame:
         waves = []
         for shapes in itertools.batched(data.shapes(), max(1, FITS_PER_WAVE // len(trials))):
-            fits = [(shape.within(trial.split), trial) for shape in shapes for trial in ordered]
+            fits = [(shape.within(trial.split), trial) for shape in shapes for trial in trials]
             fits = [(shape, trial) for shape, trial in fits if shape.n_classes]
             if fits:
                 fitted = state_table(list(self._train_together(data, fits)))
                 waves.append(checkpoint(data.spark.createDataFrame(fitted, STATE_SCHEMA)))
-        waves = waves or [data.spark.createDataFrame([], STATE_SCHEMA)]
-        return ArrayModels(reduce(DataFrame.union, waves), self.score)
-
-    def load(self, folder: OutputFolder) -> ArrayModels:
-        return ArrayModels(folder.read_table("states"), self.score)
+        return reduce(DataFrame.union, waves or [literal_table(data.spark, [], STATE_SCHEMA)])
 
-    def _train_together(
-        self, data: Blocks, fits: Sequence[tuple[Shape, Trial]]
-    ) -> Iterator[tuple[Shape, Trial, State]]:
-        waiting = ((no, self.train(shape, **trial.params)) for no, (shape, trial) in enumerate(fits))
+    def _train_together(self, data: Blocks, fits: Sequence[tuple[Shape, Trial]]) -> Iterator[Fit]:
+        waiting = enumerate(self.train(shape, **trial.params) for shape, trial in fits)
         source = data.where(F.col("dataset").isin({shape.dataset for shape, _ in fits}))
         active, totals = {}, {}
         try:
@@ -228,8 +233,7 @@ def _served(block: Block, orders: _Orders) -> Iterator[tuple[_Order, np.ndarray,
 
 def _measure_orders(orders: _Orders, block: Block) -> Iterator[tuple[int, Totals]]:
     for order, values, targets, memo in _served(block, orders):
-        recalled = {"memo": memo} if order.request.remember else {}
-        yield order.fit_no, order.request.measure(values, targets, **recalled)
+        yield order.fit_no, order.request.answer(values, targets, memo)
 
 
 def _collect_totals(data: Blocks, orders: _Orders) -> dict[int, Totals]:

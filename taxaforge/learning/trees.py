@@ -13,7 +13,7 @@ from taxaforge.learning.models import State
 from taxaforge.learning.totals import Request, Totals
 
 # A fit asks for about this many numbers per scan; further leaves wait for a later one.
-NUMBERS_PER_REQUEST = 2**22
+NUMBERS_PER_REQUEST = 2**21
 
 
 class Routes(NamedTuple):
@@ -39,14 +39,14 @@ class Routes(NamedTuple):
 
 
 class Forest:
-    """Trees under construction. Every attribute has an entry per node."""
+    """Trees under construction. Each attribute has an entry per node; ``sums`` over its rows."""
 
-    def __init__(self, width: int, n_outputs: int):
+    def __init__(self, width: int, n_sums: int):
         self.feature, self.left, self.depth, self.tree = np.empty((4, 0), int)
-        self.threshold = np.empty(0)
-        self.output = np.empty((0, n_outputs))
+        self.threshold, self.gain = np.empty((2, 0))
+        self.sums = np.empty((0, n_sums))
         self.is_open = np.empty(0, bool)
-        self._gain_by_feature = np.zeros(width)
+        self._width = width
 
     @property
     def routes(self) -> Routes:
@@ -70,27 +70,35 @@ class Forest:
         """Give leaves two open children each, and return the left ones."""
         left = self._add_leaves(self.tree[nodes].repeat(2), self.depth[nodes].repeat(2) + 1)[::2]
         self.feature[nodes], self.threshold[nodes], self.left[nodes] = features, thresholds, left
-        self.is_open[nodes] = False
-        np.add.at(self._gain_by_feature, features, gains)
+        self.is_open[nodes], self.gain[nodes] = False, gains
         return left
 
-    def state(self) -> State:
-        """The forest for storing, with each feature's share of the gain as its importance."""
+    def unsplit(self, node: int) -> None:
+        """Make a node a leaf again, giving up everything below it."""
+        if (left := self.left[node]) != node:
+            self.threshold[node], self.left[node], self.gain[node] = np.inf, node, 0
+            self.unsplit(left)
+            self.unsplit(left + 1)
+
+    def state(self, outputs: np.ndarray) -> State:
+        """The forest with its nodes' ``outputs``, and each feature's share of the gain."""
+        gains = np.bincount(self.feature, self.gain, self._width)
         return {
             "routes": np.vstack(self.routes),
             "roots": self.roots,
-            "outputs": self.output.T,
-            "importances": self._gain_by_feature / (self._gain_by_feature.sum() or 1),
+            "outputs": outputs,
+            "importances": gains / (gains.sum() or 1),
         }
 
     def _add_leaves(self, trees: np.ndarray, depths: np.ndarray) -> np.ndarray:
         nodes = len(self.left) + np.arange(len(trees))
         self.feature = np.append(self.feature, np.zeros_like(nodes))
         self.threshold = np.append(self.threshold, np.full(len(nodes), np.inf))
+        self.gain = np.append(self.gain, np.zeros(len(nodes)))
         self.left = np.append(self.left, nodes)
         self.depth = np.append(self.depth, depths)
         self.tree = np.append(self.tree, trees)
-        self.output = np.pad(self.output, [(0, len(nodes)), (0, 0)])
+        self.sums = np.pad(self.sums, [(0, len(nodes)), (0, 0)])
         self.is_open = np.append(self.is_open, np.ones(len(nodes), bool))
         return nodes
 
@@ -108,7 +116,7 @@ class Cuts(NamedTuple):
         """
         starts = np.searchsorted(self.feature, np.arange(values.shape[1] + 1))
         columns, rows = np.nonzero((values > self.threshold[starts[:-1]]).T)
-        by_feature = np.split(values[rows, columns], np.searchsorted(columns, range(1, len(starts))))
+        by_feature = np.split(values[rows, columns], columns.searchsorted(range(1, len(starts))))
         cut_nos = [
             start - 1 + self.threshold[start:end].searchsorted(cells)
             for start, end, cells in zip(starts, starts[1:], by_feature)

@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taxaforge.functions.numeric import ceil_div, floor_div
+from taxaforge.functions.numeric import ceil_div, even_levels, floor_div
 from taxaforge.operators.joins import Lookup
 from taxaforge.operators.matrix import FEATURE, LabelledMatrix
 from taxaforge.operators.ordering import OrderedGroups
@@ -137,9 +137,9 @@ def sketched_landmarks(matrix: LabelledMatrix, count: int) -> DataFrame:
     Only positive cells are sketched; the zeros shift the ranks. The first and the last landmark
     are the exact minimum and maximum.
     """
-    levels = ", ".join(f"{step / SKETCH_STEPS}D" for step in range(SKETCH_STEPS + 1))
+    levels = even_levels(SKETCH_STEPS)
     sketches = matrix.cells.groupBy(*FEATURE).agg(
-        F.percentile_approx("abundance", F.expr(f"array({levels})"), SKETCH_ACCURACY).alias("steps"),
+        F.percentile_approx("abundance", levels, SKETCH_ACCURACY).alias("steps"),
         F.count("*").alias("n_present"),
         F.min("abundance").alias("smallest"),
         F.max("abundance").alias("largest"),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from taxaforge.functions.numeric import ceil_div, hash_bucket
-from taxaforge.workspace import checkpoint, spread
+from taxaforge.workspace import checkpoint, checkpoint_and_measure, spread
 
 BROADCAST_BYTES = 128 * 2**20
 # An allowance for a row's ids, labels and numbers.
@@ -22,15 +22,24 @@ class Lookup:
     """A table with few rows per key, computed once and measured before any join.
 
     It is broadcast if it is small enough. Otherwise the join shuffles, with the frequent keys of
-    the large side salted. For rows that hold arrays, ``array_bytes`` gives their size.
+    the large side salted. For rows that hold arrays, ``array_bytes`` gives their size. Further
+    ``aggregates`` over the table are taken along the way, and found in ``measured``.
     """
 
-    def __init__(self, frame: DataFrame, keys: Sequence[str], array_bytes: Column | None = None):
-        self.frame = checkpoint(frame)
-        self.keys = list(keys)
+    def __init__(
+        self,
+        frame: DataFrame,
+        keys: Sequence[str],
+        array_bytes: Column | None = None,
+        **aggregates: Column,
+    ):
         row_bytes = F.lit(ROW_BYTES) if array_bytes is None else array_bytes + ROW_BYTES
-        self.n_rows, n_bytes = self.frame.agg(F.count("*"), F.sum(row_bytes)).first()
-        self.is_small = (n_bytes or 0) <= BROADCAST_BYTES
+        self.frame, self.measured = checkpoint_and_measure(
+            frame, n_rows=F.count("*"), n_bytes=F.sum(row_bytes), **aggregates
+        )
+        self.keys = list(keys)
+        self.n_rows = self.measured["n_rows"]
+        self.is_small = (self.measured["n_bytes"] or 0) <= BROADCAST_BYTES
 
     def onto(
         self, large: DataFrame, how: str = "inner", rows_per_salt: int | None = None

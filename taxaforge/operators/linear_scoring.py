@@ -29,7 +29,8 @@ class LinearModels:
         )
         term_type = "struct<is_intercept: boolean, feature_id: string, weight: double>"
         terms = F.array_append(features.cast(f"array<{term_type}>"), intercept.cast(term_type))
-        self.weights = Lookup(lists.select("model_name", "scaler", "list_no", F.inline(terms)), _TERM)
+        weights = lists.select("model_name", "scaler", "list_no", F.inline(terms))
+        self.weights = Lookup(weights, _TERM)
         self.classes = Lookup(
             saved.select("model_name", "class_names", F.size("weights").alias("n_lists")),
             ["model_name"],

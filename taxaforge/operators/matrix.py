@@ -118,17 +118,22 @@ class SelectedMatrix(LabelledMatrix):
 
     features: Lookup
 
+    def sparse_rows(self) -> DataFrame:
+        """A ``row`` of cells per sample, and the ``width`` that it has when dense."""
+        row = sparse_row("column_no", "abundance").alias("row")
+        return self.cells.groupBy(*SAMPLE).agg(row, F.max("width").alias("width"))
+
     def vectors(self) -> DataFrame:
-        """A row per sample with its ``label`` and dense ``values``."""
-        rows = self.cells.groupBy(*SAMPLE, "label", "width").agg(
-            sparse_row("column_no", "abundance").alias("row")
-        )
+        """Every sample's dense ``values``."""
         values = dense_array(F.col("row"), F.col("width"))
-        return rows.select(*SAMPLE, "label", values.alias("values"))
+        return self.sparse_rows().select(*SAMPLE, values.alias("values"))
 
     def examples(self) -> DataFrame:
-        """``vectors`` with the class positions from which folds are cut."""
-        return with_positions(self.vectors())
+        """``vectors`` with labels and the class positions from which folds are cut.
+
+        Positions are ranked on the ids alone, so the cells are shuffled only once.
+        """
+        return with_positions(self.samples).join(self.vectors(), SAMPLE)
 
 
 def with_positions(samples: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from taxaforge.functions.arrays import collect_in_order
 from taxaforge.functions.arrow import to_matrix
 from taxaforge.functions.numeric import ceil_div, hash_bucket, hash_fraction
 from taxaforge.operators.joins import Lookup, cogroup
-from taxaforge.workspace import checkpoint, ship_package
+from taxaforge.workspace import checkpoint, checkpoint_and_measure, ship_package
 
 EXACT = 1.0
 # In many dimensions a true neighbour's cell nearly always borders on the query far inside the
@@ -116,13 +116,14 @@ class _Pivots:
             n_points / MAX_PIVOTS,
         )
         is_drawn = (n_points > 2 * cell_points) & (hash_fraction("id") * cell_points < 1)
-        self.pivots = checkpoint(
+        drawn = (
             self.sizes.onto(rows.where("is_point"))
             .where(is_drawn)
             .groupBy("group", "n_chunks")
             .agg(collect_in_order("values", "id").alias("pivots"))
         )
-        self.is_empty = self.pivots.isEmpty()
+        self.pivots, measured = checkpoint_and_measure(drawn, n_groups=F.count("*"))
+        self.is_empty = not measured["n_groups"]
 
     def consult(
         self, rows: DataFrame, compute: Callable[[pa.Table, np.ndarray], pa.Array], column: str
@@ -171,7 +172,8 @@ def _search(seekers: DataFrame, members: DataFrame, k: int) -> DataFrame:
             }
         )
 
-    tiling = Lookup(pages(seekers, "seeker_pages").join(pages(members, "member_pages"), _CELL), _CELL)
+    page_counts = pages(seekers, "seeker_pages").join(pages(members, "member_pages"), _CELL)
+    tiling = Lookup(page_counts, _CELL)
     seeker_pages, member_pages = F.col("seeker_pages"), F.col("member_pages")
     asking = tiling.onto(seekers).select(
         *_CELL,

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from taxaforge.operators.distribution import ValueCounts
 from taxaforge.operators.joins import Lookup
-from taxaforge.workspace import checkpoint
 
 GRID_RADIUS = 32
 FIRST_STEP = 0.25
@@ -47,6 +46,7 @@ def _fit_powers(logs: DataFrame, keys: list[str]) -> DataFrame:
     """
     bounds = ["min_log", "max_log"]
     grid_point, step = F.col("grid_point"), F.col("step")
+    grid_points = F.sequence(F.lit(-GRID_RADIUS), F.lit(GRID_RADIUS))
     varies = F.min("log") < F.max("log")
     state = logs.groupBy(*keys).agg(
         F.min("log").alias("min_log"),
@@ -56,8 +56,8 @@ def _fit_powers(logs: DataFrame, keys: list[str]) -> DataFrame:
         (~varies).alias("settled"),
     )
     for _ in range(MAX_PASSES):
-        search = Lookup(state, keys)
-        if search.frame.where(~F.col("settled")).isEmpty():
+        search = Lookup(state, keys, n_settled=F.count_if("settled"))
+        if search.measured["n_settled"] == search.n_rows:
             break
         scaled = F.col("scaled")
         variance = _weighted_mean(scaled * scaled) - _weighted_mean(scaled) ** 2
@@ -65,7 +65,7 @@ def _fit_powers(logs: DataFrame, keys: list[str]) -> DataFrame:
         grid = (
             search.onto(logs)
             .where(~F.col("settled"))
-            .withColumn("grid_point", F.explode(F.sequence(F.lit(-GRID_RADIUS), F.lit(GRID_RADIUS))))
+            .withColumn("grid_point", F.explode(grid_points))
             .withColumn("power", F.col("power") + grid_point * step)
             .withColumn("scaled", _anchored(F.col("log")))
             .groupBy(*keys, *bounds, "step", "grid_point", "power")
@@ -101,7 +101,7 @@ def fit_box_cox(counts: ValueCounts) -> DataFrame:
     powers = Lookup(_fit_powers(logs, counts.keys), counts.keys)
     scaled = _anchored(F.col("log"))
     mean = _weighted_mean(scaled)
-    return checkpoint(
+    return (
         powers.onto(logs)
         .groupBy(*powers.frame.columns)
         .agg(mean.alias("centre"), F.sqrt(_weighted_mean(scaled**2) - mean**2).alias("spread"))

@@ -16,7 +16,7 @@ from taxaforge.functions.arrays import sparse_row
 from taxaforge.functions.arrow import to_lists, to_matrix
 from taxaforge.operators.joins import Lookup
 from taxaforge.operators.ordering import number_rows
-from taxaforge.workspace import checkpoint, ship_package
+from taxaforge.workspace import checkpoint, checkpoint_and_measure, literal_table, ship_package
 
 N_COMPONENTS = 10
 EXTRA_DIRECTIONS = 14
@@ -33,6 +33,11 @@ _SVD_SCHEMA = (
 )
 
 
+def _store_samples(samples: DataFrame) -> tuple[DataFrame, int]:
+    rows, measured = checkpoint_and_measure(samples, n_samples=F.count("*"))
+    return rows, measured["n_samples"]
+
+
 def _signs(axes: np.ndarray) -> np.ndarray:
     """The sign that makes each axis's largest loading positive; the first of equals decides."""
     sizes = np.abs(axes)
@@ -45,17 +50,17 @@ def _per_component(values: np.ndarray) -> Column:
 
 
 def _long_form(projected: DataFrame) -> DataFrame:
-    exploded = projected.select("sample_id", F.posexplode("coordinates").alias("place", "coordinate"))
-    return exploded.select("sample_id", (F.col("place") + 1).alias("component"), "coordinate")
+    long = projected.select("sample_id", F.posexplode("coordinates").alias("place", "coordinate"))
+    return long.select("sample_id", (F.col("place") + 1).alias("component"), "coordinate")
 
 
 def principal_components(vectors: DataFrame, n_components: int = N_COMPONENTS) -> DataFrame:
     """Each centred sample's ``coordinate`` on the principal axes, with their share of variance."""
-    rows = checkpoint(vectors.select("sample_id", array_to_vector("values").alias("vector")))
-    n_samples = rows.count()
+    vector = array_to_vector("values").alias("vector")
+    rows, n_samples = _store_samples(vectors.select("sample_id", vector))
     if n_samples < 2:
         zeros = rows.select("sample_id", F.lit(1), F.lit(0.0), F.lit(None).cast("double"))
-        return rows.sparkSession.createDataFrame([], _PCA_SCHEMA).union(zeros)
+        return literal_table(rows.sparkSession, [], _PCA_SCHEMA).union(zeros)
     means = rows.agg(Summarizer.mean(F.col("vector"))).first()[0].toArray()
     k = min(n_components, n_samples, len(means))
     model = PCA(k=k, inputCol="vector", outputCol="projected").fit(rows)
@@ -86,12 +91,12 @@ def truncated_svd(cells: DataFrame, n_components: int = N_COMPONENTS) -> DataFra
     )
     features = Lookup(number_rows(moments, [], "feature_id", "column_no", "width"), ["feature_id"])
     if not features.n_rows:
-        return spark.createDataFrame([], _SVD_SCHEMA)
+        return literal_table(spark, [], _SVD_SCHEMA)
     if features.n_rows > MAX_SVD_FEATURES:
         raise ValueError(f"over {MAX_SVD_FEATURES} features; filter them by prevalence first")
     row = F.filter(sparse_row("column_no", "abundance"), lambda cell: cell["value"] > 0)
-    rows = checkpoint(features.onto(cells, "left").groupBy("sample_id").agg(row.alias("row")))
-    n_samples = rows.count()
+    by_sample = features.onto(cells, "left").groupBy("sample_id")
+    rows, n_samples = _store_samples(by_sample.agg(row.alias("row")))
 
     k = min(n_components, n_samples, features.n_rows)
     eigenvalues, axes = _leading_eigenpairs(rows.select("row"), features.n_rows, k)
@@ -99,10 +104,11 @@ def truncated_svd(cells: DataFrame, n_components: int = N_COMPONENTS) -> DataFra
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            coordinates = _multiply(*_entries(batch), axes, len(batch))
-            yield pa.record_batch([batch["sample_id"], to_lists(coordinates)], ["id", "coordinates"])
+            coordinates = to_lists(_multiply(*_entries(batch), axes, len(batch)))
+            yield pa.record_batch({"sample_id": batch["sample_id"], "coordinates": coordinates})
 
-    long = _long_form(checkpoint(rows.mapInArrow(project, "sample_id string, coordinates array<double>")))
+    projected = rows.mapInArrow(project, "sample_id string, coordinates array<double>")
+    long = _long_form(checkpoint(projected))
     variance = F.col("squares") / n_samples - (F.col("total") / n_samples) ** 2
     total_variance = features.frame.agg(F.sum(variance)).first()[0]
     explained = F.try_divide(F.var_pop("coordinate"), F.lit(total_variance))
@@ -110,7 +116,8 @@ def truncated_svd(cells: DataFrame, n_components: int = N_COMPONENTS) -> DataFra
         _per_component(np.sqrt(eigenvalues)).alias("singular_value"),
         explained.alias("explained_ratio"),
     )
-    return Lookup(components, ["component"]).onto(long).select(*long.columns, *components.columns[1:])
+    described = Lookup(components, ["component"]).onto(long)
+    return described.select(*long.columns, "singular_value", "explained_ratio")
 
 
 def _entries(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -163,7 +170,8 @@ def _leading_eigenpairs(rows: DataFrame, width: int, k: int) -> tuple[np.ndarray
 
         residuals = (images - basis * eigenvalues)[:, :block]
         noise = 1e-12 * eigenvalues[0]
-        if (np.linalg.norm(residuals[:, :k], axis=0) <= SVD_TOLERANCE * eigenvalues[:k] + noise).all():
+        errors = np.linalg.norm(residuals[:, :k], axis=0)
+        if (errors <= SVD_TOLERANCE * eigenvalues[:k] + noise).all():
             return eigenvalues[:k], basis[:, :k]
         directions, sizes, _ = np.linalg.svd(residuals, full_matrices=False)
         fresh = directions[:, sizes > noise / 2]

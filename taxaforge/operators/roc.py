@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxaforge.functions.arrays import count_at_most
+from taxaforge.functions.numeric import even_levels
 from taxaforge.operators.confusion import MODEL
 from taxaforge.operators.joins import Lookup
 from taxaforge.operators.ordering import OrderedGroups
@@ -192,9 +193,8 @@ def approximate_areas(pairs: DataFrame, keys: Sequence[str] = MODEL) -> DataFram
     of their own. Only pairs inside one bucket are in doubt, and they count half.
     """
     curve = [*keys, "class_name"]
-    levels = ", ".join(f"{step / AREA_BUCKETS}D" for step in range(AREA_BUCKETS + 1))
     negative_score = F.when(~F.col("is_actual"), F.col("score"))
-    sketch = F.percentile_approx(negative_score, F.expr(f"array({levels})"), AREA_SKETCH_ACCURACY)
+    sketch = F.percentile_approx(negative_score, even_levels(AREA_BUCKETS), AREA_SKETCH_ACCURACY)
     edges = pairs.groupBy(*curve).agg(F.array_distinct(sketch).alias("edges"))
     n_reached = F.col("n_reached")
     on_edge = F.get("edges", n_reached - 1).eqNullSafe(F.col("score"))

@@ -29,7 +29,7 @@ from taxaforge.operators.neighbours import APPROXIMATE, EXACT, nearest_neighbour
 from taxaforge.operators.prevalence import filter_by_prevalence
 from taxaforge.plans import reports
 from taxaforge.plans.inputs import as_stored, read_aligned, read_filtered
-from taxaforge.sources.sinks import OutputFolder
+from taxaforge.sources.sinks import job_output
 from taxaforge.sources.tables import read_table
 from taxaforge.workspace import checkpoint
 
@@ -125,9 +125,9 @@ def neural_net_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 def sgd_linear_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elastic-net linear classifiers on log counts under five losses, trained side by side."""
     variants = {own.params["loss"]: own for own in CLASSIFIERS["sgd_linear"].variants()}
-    return holdout_predictions(read_filtered(spark, data_dir), "log1p", variants).select(
-        "sample_id", F.col("variant").alias("loss"), *_OUTCOME, F.col("scores.score").alias("margins")
-    )
+    predictions = holdout_predictions(read_filtered(spark, data_dir), "log1p", variants)
+    margins = F.col("scores.score").alias("margins")
+    return predictions.select("sample_id", F.col("variant").alias("loss"), *_OUTCOME, margins)
 
 
 def _naive_bayes(spark: SparkSession, data_dir: str, **learners) -> DataFrame:
@@ -189,15 +189,19 @@ def forest_feature_importance(
     """Rank the features by their share of a random forest's decrease in impurity."""
     forest = Candidate(0, SCALERS["identity"], CLASSIFIERS["random_forest"])
     importances = as_stored(train_on_all(read_filtered(spark, data_dir), forest).importances())
-    reports.write_importances(OutputFolder.for_job(spark, out_dir, "importance"), importances, [])
+    with job_output(spark, out_dir, "importance") as out:
+        reports.write_importances(out, importances, [])
     return importances
 
 
-def linear_coefficients(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def linear_coefficients(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Report a logistic model's coefficients, with the features ranked by their summed size."""
     model = train_on_all(read_filtered(spark, data_dir), _LOGISTIC_ON_LOGS)
     coefficients = checkpoint(as_stored(model.coefficients()))
-    reports.write_coefficients(OutputFolder.for_job(spark, out_dir, "coefficients"), coefficients, [])
+    with job_output(spark, out_dir, "coefficients") as out:
+        reports.write_coefficients(out, coefficients, [])
     return coefficients
 
 
@@ -228,9 +232,11 @@ def train_save_predict(
     candidate: Candidate = _LOGISTIC_ON_LOGS,
 ) -> DataFrame:
     """Train on the labelled samples, save the model, load it and label the other samples."""
-    folder = OutputFolder.for_job(spark, out_dir, "trained").subfolder("model")
     aligned = read_aligned(spark, data_dir)
-    train_on_all(filter_by_prevalence(LabelledMatrix.from_aligned(aligned)), candidate).save(folder)
+    trained = train_on_all(filter_by_prevalence(LabelledMatrix.from_aligned(aligned)), candidate)
+    with job_output(spark, out_dir, "trained") as out:
+        folder = out.subfolder("model")
+        trained.save(folder)
     new_cells = aligned.where(F.col("label").isNull())
     return (
         TrainedModels.load(folder)

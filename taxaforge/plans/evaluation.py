@@ -10,7 +10,7 @@ from taxaforge.operators import confusion, cv_results, roc
 from taxaforge.operators.confusion import MODEL
 from taxaforge.operators.joins import Lookup
 from taxaforge.plans import reports
-from taxaforge.sources.sinks import OutputFolder
+from taxaforge.sources.sinks import job_output
 from taxaforge.sources.tables import read_table
 from taxaforge.workspace import checkpoint
 
@@ -34,8 +34,8 @@ def _score_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def confusion_matrices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count true against predicted classes for every model, and write the square tables."""
     matrices = checkpoint(confusion.full_matrices(checkpoint(_counts(spark, data_dir))))
-    out = OutputFolder.for_job(spark, out_dir, "confusion")
-    reports.write_confusion_matrices(out, matrices, MODEL)
+    with job_output(spark, out_dir, "confusion") as out:
+        reports.write_confusion_matrices(out, matrices, MODEL)
     return matrices
 
 
@@ -44,8 +44,8 @@ def classification_reports(
 ) -> DataFrame:
     """Report precision, recall, F1 and support for every model, per class and on average."""
     report = checkpoint(confusion.classification_report(_counts(spark, data_dir)))
-    out = OutputFolder.for_job(spark, out_dir, "reports")
-    out.write_all(*reports.classification_writes(out, report, MODEL))
+    with job_output(spark, out_dir, "reports") as out:
+        out.write_all(*reports.classification_writes(out, report, MODEL))
     return report
 
 
@@ -86,22 +86,23 @@ def score_based_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the ROC area of every model and class to within 0.0025, without sorting."""
-    return roc.approximate_areas(checkpoint(roc.score_pairs(_predictions(spark, data_dir, "scores"))))
+    pairs = roc.score_pairs(_predictions(spark, data_dir, "scores"))
+    return roc.approximate_areas(checkpoint(pairs))
 
 
 def evaluation_reports_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Write all evaluation reports for every model, and return a summary line for each."""
-    out = OutputFolder.for_job(spark, out_dir, "evaluation")
     log = _predictions(spark, data_dir, "predicted", "scores")
     complete = checkpoint(log.dropna(subset=["actual", "predicted"]))
     counts = checkpoint(confusion.count_predictions(complete))
     score_counts = roc.count_scores(roc.score_pairs(complete))
-    summary, *_ = out.write_all(
-        lambda: out.write_table("summary", _summarise_models(counts, score_counts)),
-        *reports.evaluation_writes(out, counts, score_counts, MODEL),
-    )
+    with job_output(spark, out_dir, "evaluation") as out:
+        summary, *_ = out.write_all(
+            lambda: out.write_table("summary", _summarise_models(counts, score_counts)),
+            *reports.evaluation_writes(out, counts, score_counts, MODEL),
+        )
     return summary
 
 

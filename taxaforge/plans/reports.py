@@ -1,6 +1,6 @@
 """Groups of output files that several jobs write.
 
-Each function returns its writes unstarted, so that a job can run all of its writes side by side.
+The ``*_writes`` functions return their writes unstarted, so that a job can run all side by side.
 """
 
 from __future__ import annotations
@@ -14,19 +14,37 @@ from pyspark.sql import functions as F
 from taxaforge.functions.arrays import collect_in_order
 from taxaforge.functions.delimited import join_fields
 from taxaforge.operators import confusion, roc
-from taxaforge.operators.matrix import SelectedMatrix
+from taxaforge.operators.matrix import SelectedMatrix, unlabelled_samples
 from taxaforge.operators.training_set import Narrowed
+from taxaforge.sources.matrix_files import wide_csv_lines
 from taxaforge.sources.sinks import OutputFolder
 
 Write = Callable[[], object]
 Naming = Callable[[DataFrame], DataFrame]
 
 
+def named_by_feature(frame: DataFrame) -> DataFrame:
+    """The ``Naming`` for a matrix whose features are their own ids."""
+    return frame.withColumn("feature_id", F.col("feature").cast("string"))
+
+
+def write_unlabelled(out: OutputFolder, aligned: DataFrame) -> None:
+    """List the matrix's samples that training has to leave out for want of a label."""
+    out.write_csv("unlabelled_samples", unlabelled_samples(aligned).select("sample_id"))
+
+
 def write_matrix(out: OutputFolder, name: str, matrix: SelectedMatrix, naming: Naming) -> DataFrame:
     """A matrix as sparse cells with their labels; ``column_no`` gives the order of the features."""
     return out.write_table(name, naming(matrix.cells.drop("width")))
 
 
+def write_wide_matrix(out: OutputFolder, name: str, matrix: SelectedMatrix) -> None:
+    """A matrix as CSV files per dataset, with samples as rows, for tools that want it dense."""
+    rows, columns = matrix.sparse_rows(), matrix.features.frame
+    lines = wide_csv_lines(rows, columns, ["dataset"], "sample_id", "feature")
+    out.write_lines(name, lines, ["dataset", "shard"])
+
+
 def narrowing_writes(out: OutputFolder, narrowed: Narrowed, naming: Naming) -> list[Write]:
     """The filtered matrix and, after feature selection, its report and the selected matrix."""
     writes = [partial(write_matrix, out, "filtered_matrix", narrowed.filtered, naming)]
@@ -48,12 +66,14 @@ def selection_writes(
 
 
 def write_cross_tables(
-    out: OutputFolder, name: str, cells: DataFrame, keys: Sequence[str], row: str, column: str, value: str
+    out: OutputFolder, name: str, cells: DataFrame, keys: Sequence[str], layout: Sequence[str]
 ) -> None:
     """Complete ``cells`` as CSV tables with sorted rows and columns, one after another per key.
 
-    Every table starts with its own header line, since the columns differ from key to key.
+    ``layout`` names the columns that give a cell's row, column and value. Every table starts with
+    its own header line, since the columns differ from key to key.
     """
+    row, column, value = layout
     rows = cells.groupBy(*keys, row).agg(
         collect_in_order(join_fields(",", column), column).alias("headings"),
         collect_in_order(join_fields(",", value), column).alias("fields"),
@@ -73,7 +93,7 @@ def classification_writes(out: OutputFolder, report: DataFrame, keys: Sequence[s
 
 def write_confusion_matrices(out: OutputFolder, matrices: DataFrame, keys: Sequence[str]) -> None:
     """Full confusion matrices as square tables with the true classes as rows."""
-    write_cross_tables(out, "confusion_matrix", matrices, keys, "actual", "predicted", "n")
+    write_cross_tables(out, "confusion_matrix", matrices, keys, ["actual", "predicted", "n"])
 
 
 def evaluation_writes(
@@ -103,4 +123,5 @@ def write_importances(out: OutputFolder, importances: DataFrame, keys: Sequence[
 
 def write_coefficients(out: OutputFolder, coefficients: DataFrame, keys: Sequence[str]) -> None:
     """Coefficients with features as rows and classes as columns."""
-    write_cross_tables(out, "coefficients", coefficients, keys, "feature_id", "label", "coefficient")
+    layout = ["feature_id", "label", "coefficient"]
+    write_cross_tables(out, "coefficients", coefficients, keys, layout)

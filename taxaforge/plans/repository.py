@@ -1,6 +1,6 @@
 """Jobs that build and describe the repository of sequencing runs.
 
-Jobs with an ``out_dir`` write their files there, or to a new folder in the shared workspace.
+Jobs with an ``out_dir`` write a new run there, or else in the shared workspace.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ from taxaforge.operators import abundance, metadata, taxonomy
 from taxaforge.operators.abundance import CELL, RUN, TABLE
 from taxaforge.operators.joins import Lookup
 from taxaforge.sources import payloads
-from taxaforge.sources.matrix_files import run_matrix_lines
-from taxaforge.sources.sinks import OutputFolder, text_lines
+from taxaforge.sources.matrix_files import wide_csv_lines
+from taxaforge.sources.sinks import OutputFolder, job_output, text_lines
 from taxaforge.sources.tables import read_table
 from taxaforge.workspace import checkpoint, run_concurrently
 
@@ -25,7 +25,6 @@ def repository_build(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Writes the quarantine and, per sequencing type and rank, the long records, abundance table,
     taxon dictionary, lineages and tree. Returns the abundance cells with their lineages.
     """
-    out = OutputFolder.for_job(spark, out_dir, "repository")
     listed = read_table(spark, data_dir, "run_metadata").select(*RUN).distinct()
     responses = read_table(spark, data_dir, "run_payloads")
     parsed, paths = run_concurrently(
@@ -40,35 +39,36 @@ def repository_build(spark: SparkSession, data_dir: str, out_dir: str | None = N
     )
     records = payloads.unnest_fetches(latest)
     cells = abundance.fetched_cells(latest).select(*CELL, "relative_abundance")
-    stored = out.write_table("abundance", cells, TABLE)
-
     taxa = checkpoint(abundance.reported_taxa(records))
     lineages = Lookup(
         taxa.join(taxonomy.lineages(paths).drop("depth"), "taxon_id"), [*TABLE, "taxon_id"]
     )
-
-    def write_trees() -> None:
-        trees = out.write_table("tree_nodes", taxonomy.pruned_trees(taxa, paths, TABLE), TABLE)
-        newick = taxonomy.newick_texts(trees, TABLE)
-        out.write_lines("trees", text_lines(newick, TABLE, F.col("newick")), TABLE)
-
-    out.write_all(
-        write_trees,
-        lambda: out.write_table("quarantine", payloads.invalid_fetches(parsed)),
-        lambda: out.write_csv("records", records, TABLE),
-        lambda: out.write_csv("dictionary", abundance.taxon_names(records), TABLE),
-        lambda: out.write_csv("lineages", lineages.frame, TABLE, "\t"),
-        lambda: out.write_csv("lineages_no_header", lineages.frame, TABLE, "\t", header=False),
-    )
+    with job_output(spark, out_dir, "repository") as out:
+        stored, *_ = out.write_all(
+            lambda: out.write_table("abundance", cells, TABLE),
+            lambda: _write_trees(out, taxa, paths),
+            lambda: out.write_table("quarantine", payloads.invalid_fetches(parsed)),
+            lambda: out.write_csv("records", records, TABLE),
+            lambda: out.write_csv("dictionary", abundance.taxon_names(records), TABLE),
+            lambda: out.write_csv("lineages", lineages.frame, TABLE, "\t"),
+            lambda: out.write_csv("lineages_no_header", lineages.frame, TABLE, "\t", header=False),
+        )
     return lineages.onto(stored, "left").select(*CELL, "relative_abundance", "lineage")
 
 
+def _write_trees(out: OutputFolder, taxa: DataFrame, paths: DataFrame) -> None:
+    trees = out.write_table("tree_nodes", taxonomy.pruned_trees(taxa, paths, TABLE), TABLE)
+    newick = taxonomy.newick_texts(trees, TABLE)
+    out.write_lines("trees", text_lines(newick, TABLE, F.col("newick")), TABLE)
+
+
 def phenotype_catalogue_build(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Clean the catalogue's terms, name each phenotype's folder and write the result as CSV."""
     catalogue = metadata.clean_catalogue(read_table(spark, data_dir, "phenotypes"))
-    OutputFolder.for_job(spark, out_dir, "catalogue").write_csv("phenotypes", catalogue)
+    with job_output(spark, out_dir, "catalogue") as out:
+        out.write_csv("phenotypes", catalogue)
     return catalogue
 
 
@@ -76,19 +76,18 @@ def run_metadata_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep one metadata row per run; quarantine rows without a disease and contradicting rows."""
-    out = OutputFolder.for_job(spark, out_dir, "metadata")
     rows = read_table(spark, data_dir, "run_metadata")
     clean = checkpoint(metadata.clean_runs(rows))
-    out.write_all(
-        lambda: out.write_csv("metadata", clean, ["seq_type"], "\t"),
-        lambda: out.write_table("quarantine", metadata.rejected_metadata(rows)),
-    )
+    with job_output(spark, out_dir, "metadata") as out:
+        out.write_all(
+            lambda: out.write_csv("metadata", clean, ["seq_type"], "\t"),
+            lambda: out.write_table("quarantine", metadata.rejected_metadata(rows)),
+        )
     return clean
 
 
 def run_payload_unnest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Unpack every valid response into a row per list entry, and quarantine the others."""
-    out = OutputFolder.for_job(spark, out_dir, "records")
     responses = read_table(spark, data_dir, "run_payloads").dropDuplicates(["fetch_id"])
     parsed = checkpoint(payloads.parse_payloads(responses))
     records = payloads.unnest_fetches(payloads.valid_fetches(parsed)).select(
@@ -101,10 +100,11 @@ def run_payload_unnest(spark: SparkSession, data_dir: str, out_dir: str | None =
         "scientific_name",
         "relative_abundance",
     )
-    out.write_all(
-        lambda: out.write_csv("records", records, TABLE),
-        lambda: out.write_table("quarantine", payloads.invalid_fetches(parsed)),
-    )
+    with job_output(spark, out_dir, "records") as out:
+        out.write_all(
+            lambda: out.write_csv("records", records, TABLE),
+            lambda: out.write_table("quarantine", payloads.invalid_fetches(parsed)),
+        )
     return records
 
 
@@ -112,11 +112,12 @@ def abundance_tables_build(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Clean the stored records into cells, and report cells whose records differ in name."""
-    out = OutputFolder.for_job(spark, out_dir, "abundance")
     records = read_table(spark, data_dir, "run_abundance")
-    cells = out.write_table("abundance", abundance.abundance_cells(records, with_counts=True), TABLE)
-    out.write_csv("name_conflicts", cells.where(F.col("n_names") > 1))
-    return cells
+    with job_output(spark, out_dir, "abundance") as out:
+        cells = abundance.abundance_cells(records, with_counts=True)
+        stored = out.write_table("abundance", cells, TABLE)
+        out.write_csv("name_conflicts", stored.where(F.col("n_names") > 1))
+    return stored
 
 
 def abundance_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -125,32 +126,29 @@ def abundance_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Fetches accumulate in ``out_dir``, and the merged table is derived from them and the stored
     cells. So responses may come in any batches and order, and a stopped merge is simply rerun.
     """
-    out = OutputFolder.for_job(spark, out_dir, "abundance")
-    records = read_table(spark, data_dir, "run_abundance")
-    fetches = abundance.fetch_table(spark, out.path("fetches"))
-
-    def store_fetches() -> None:
-        parsed = checkpoint(payloads.parse_payloads(read_table(spark, data_dir, "run_payloads")))
-        fetches.upsert(payloads.valid_fetches(parsed))
-        payloads.quarantine_table(spark, out.path("quarantine")).upsert(
-            payloads.invalid_fetches(parsed)
+    cells = abundance.abundance_cells(read_table(spark, data_dir, "run_abundance"))
+    parsed = checkpoint(payloads.parse_payloads(read_table(spark, data_dir, "run_payloads")))
+    with job_output(spark, out_dir, "abundance") as out:
+        fetches = abundance.fetch_table(spark, out.sibling("fetches").root)
+        stored, *_ = out.write_all(
+            lambda: out.write_table("stored", cells),
+            lambda: fetches.upsert(payloads.valid_fetches(parsed)),
+            lambda: out.write_table("quarantine", payloads.invalid_fetches(parsed)),
         )
-
-    stored, _ = run_concurrently(
-        spark, [lambda: out.write_table("stored", abundance.abundance_cells(records)), store_fetches]
-    )
-    return out.write_table("abundance", abundance.overlay_fetches(stored, fetches.read()), TABLE)
+        merged = abundance.overlay_fetches(stored, fetches.read())
+        return out.write_table("abundance", merged, TABLE)
 
 
 def abundance_wide_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Turn each abundance table into a dense matrix with runs as rows, and write it as CSV."""
-    out = OutputFolder.for_job(spark, out_dir, "matrices")
     cells = checkpoint(abundance.abundance_cells(read_table(spark, data_dir, "run_abundance")))
     columns = Lookup(abundance.matrix_columns(cells), [*TABLE, "taxon_id"])
     rows = checkpoint(abundance.matrix_rows(cells, columns))
-    out.write_lines("matrices", run_matrix_lines(rows, columns.frame), [*TABLE, "shard"])
+    lines = wide_csv_lines(rows, columns.frame, TABLE, "run_id", "taxon_id")
+    with job_output(spark, out_dir, "matrices") as out:
+        out.write_lines("matrices", lines, [*TABLE, "shard"])
     abundances = dense_array(F.col("row"), F.col("width"))
     return rows.select(*TABLE, "run_id", abundances.alias("abundances"))
 
@@ -158,7 +156,8 @@ def abundance_wide_export(
 def taxon_dictionary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the names under which each table reports a taxon, and flag taxa with several."""
     names = checkpoint(abundance.taxon_names(read_table(spark, data_dir, "run_abundance")))
-    OutputFolder.for_job(spark, out_dir, "dictionary").write_csv("dictionary", names, TABLE)
+    with job_output(spark, out_dir, "dictionary") as out:
+        out.write_csv("dictionary", names, TABLE)
     return names
 
 
@@ -181,7 +180,8 @@ def taxon_lineages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     paths = taxonomy.ancestor_paths(read_table(spark, data_dir, "taxon_nodes"))
     lineages = checkpoint(taxa.join(taxonomy.lineages(paths), "taxon_id", "left"))
     missing = lineages.where(F.col("depth").isNull()).select("taxon_id")
-    OutputFolder.for_job(spark, out_dir, "lineages").write_csv("missing_taxa", missing)
+    with job_output(spark, out_dir, "lineages") as out:
+        out.write_csv("missing_taxa", missing)
     return lineages
 
 

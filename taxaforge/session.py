@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A job runs hundreds of distinct stages, and the default cache of 100 would recompile them.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for every expression slows the building of large plans severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

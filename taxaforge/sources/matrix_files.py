@@ -15,10 +15,10 @@ from taxaforge.functions.arrays import collect_in_order, dense_text, sparse_row
 from taxaforge.functions.delimited import join_fields
 from taxaforge.functions.lineage import LEVEL_COLUMNS
 from taxaforge.functions.numeric import ceil_div, hash_bucket
-from taxaforge.operators.abundance import TABLE
 from taxaforge.operators.joins import Lookup
 from taxaforge.operators.metadata import RUN_ATTRIBUTES
 from taxaforge.sources.sinks import text_lines
+from taxaforge.workspace import checkpoint
 
 RUNS_PER_FILE = 50_000
 
@@ -28,24 +28,26 @@ FEATURE_HEADING = "featureid"
 LEVEL_HEADINGS = ["Domain", "Phylum", "Class", "Order", "Family", "Genus", "Species"]
 
 
-def shard_runs(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the ``shard`` of every run, with about ``RUNS_PER_FILE`` of a group's runs in each."""
+def shard_rows(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """Add the ``shard`` of every run or sample, with about ``RUNS_PER_FILE`` of a group in each."""
     n_shards = ceil_div(F.count("*"), RUNS_PER_FILE).alias("n_shards")
-    sized = Lookup(runs.groupBy(*keys).agg(n_shards), keys).onto(runs)
-    return sized.withColumn("shard", hash_bucket(F.col("n_shards"), "run_id")).drop("n_shards")
-
-
-def run_matrix_lines(rows: DataFrame, columns: DataFrame) -> DataFrame:
-    """CSV lines per table and shard, with runs as rows and taxon ids as the header."""
-    file = [*TABLE, "shard"]
-    sharded = shard_runs(rows, TABLE)
-    taxa = columns.groupBy(*TABLE).agg(
-        collect_in_order(F.col("taxon_id").cast("string"), "column_no").alias("taxa")
+    sized = Lookup(rows.groupBy(*keys).agg(n_shards), keys).onto(rows)
+    return sized.withColumn("shard", hash_bucket(F.col("n_shards"), row_id)).drop("n_shards")
+
+
+def wide_csv_lines(
+    rows: DataFrame, columns: DataFrame, keys: Sequence[str], row_id: str, column_id: str
+) -> DataFrame:
+    """CSV lines per group and ``shard``, from sparse ``rows`` and their numbered ``columns``."""
+    file = [*keys, "shard"]
+    sharded = shard_rows(checkpoint(rows), keys, row_id)
+    headings = columns.groupBy(*keys).agg(
+        collect_in_order(join_fields(",", column_id), "column_no").alias("headings")
     )
-    headers = sharded.select(*file).distinct().join(taxa, TABLE)
-    body = F.concat(join_fields(",", "run_id"), dense_text(F.col("row"), F.col("width"), ","))
-    return text_lines(headers, file, F.concat_ws(",", F.lit("run_id"), "taxa")).unionByName(
-        text_lines(sharded, file, body, F.col("run_id"))
+    headers = sharded.select(*file).distinct().join(headings, list(keys))
+    body = F.concat(join_fields(",", row_id), dense_text(F.col("row"), F.col("width"), ","))
+    return text_lines(headers, file, F.concat_ws(",", F.lit(row_id), "headings")).unionByName(
+        text_lines(sharded, file, body, F.col(row_id))
     )
 
 
@@ -90,7 +92,8 @@ def bundle_matrix_lines(runs: DataFrame, cells: DataFrame, keys: Sequence[str])
         .groupBy("folder", "shard", "width", "taxon_id")
         .agg(sparse_row("column_no", "fraction").alias("row"))
     )
-    body = F.concat(F.col("taxon_id").cast("string"), dense_text(F.col("row"), F.col("width"), "\t"))
+    fractions = dense_text(F.col("row"), F.col("width"), "\t")
+    body = F.concat(F.col("taxon_id").cast("string"), fractions)
     return text_lines(headers, file, F.concat_ws("\t", F.lit(FEATURE_HEADING), "runs")).unionByName(
         text_lines(rows, file, body, _by_taxon())
     )

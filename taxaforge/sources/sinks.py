@@ -1,12 +1,15 @@
-"""A job's output folder.
+"""Output folders.
 
-A job owns the named tables inside its folder, and writing one replaces it through Spark's
-overwrite mode. The folder itself, and anything else in it, is left alone.
+Every run of a job writes to a folder of its own, ``run-00001`` and onwards, and marks it finished
+at the very end. The latest finished run is the job's output. A rerun thus replaces the output in
+one step, a failed run leaves the earlier output in force, and nothing is ever overwritten.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,6 +24,7 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 MAX_NAMED_FILES = 1_000_000
+_FINISHED = "_SUCCESS"
 
 
 @dataclass(frozen=True)
@@ -41,6 +45,37 @@ class OutputFolder:
     def subfolder(self, name: str) -> OutputFolder:
         return OutputFolder(self.spark, self.path(name))
 
+    def sibling(self, name: str) -> OutputFolder:
+        """A folder beside this run's, for what outlasts a single run."""
+        return OutputFolder(self.spark, f"{self.root.rpartition('/')[0]}/{name}")
+
+    @contextmanager
+    def new_run(self) -> Iterator[OutputFolder]:
+        """The next run's folder, which counts as finished if the ``with`` block succeeds."""
+        number = max(self._run_numbers(), default=0) + 1
+        while not self._run(number)._mark("_STARTED"):
+            number += 1
+        yield self._run(number)
+        self._run(number)._mark(_FINISHED)
+
+    def latest_run(self) -> OutputFolder | None:
+        """The folder of the latest finished run, if there is one."""
+        runs = map(self._run, sorted(self._run_numbers(), reverse=True))
+        return next((run for run in runs if path_exists(self.spark, run.path(_FINISHED))), None)
+
+    def _run(self, number: int) -> OutputFolder:
+        return self.subfolder(f"run-{number:05d}")
+
+    def _run_numbers(self) -> list[int]:
+        file_system, root = hadoop_path(self.spark, self.root)
+        entries = file_system.listStatus(root) if file_system.exists(root) else []
+        matches = (re.fullmatch(r"run-(\d+)", entry.getPath().getName()) for entry in entries)
+        return [int(match[1]) for match in matches if match]
+
+    def _mark(self, name: str) -> bool:
+        file_system, marker = hadoop_path(self.spark, self.path(name))
+        return file_system.createNewFile(marker)
+
     def write_all(self, *writes: Callable[[], object]) -> list:
         """Run independent writes side by side, and return what each returns."""
         return run_concurrently(self.spark, writes)
@@ -58,13 +93,13 @@ class OutputFolder:
     def read_table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
-    def is_finished(self, name: str) -> bool:
-        """Whether a write of the table ran to its end."""
-        return path_exists(self.spark, self.path(f"{name}/_SUCCESS"))
-
     def reuse_or_write(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """The table that an earlier run finished, or else the one that ``build`` makes now."""
-        return self.read_table(name) if self.is_finished(name) else self.write_table(name, build())
+        """The table that an earlier attempt finished, or else the one that ``build`` makes now."""
+        stage = self.subfolder(name)
+        if finished := stage.latest_run():
+            return finished.read_table("table")
+        with stage.new_run() as attempt:
+            return attempt.write_table("table", build())
 
     def write_csv(
         self,
@@ -123,6 +158,13 @@ class OutputFolder:
         run_concurrently(self.spark, [partial(move_into_place, *row) for row in files])
 
 
+def job_output(
+    spark: SparkSession, root: str | None, job: str
+) -> AbstractContextManager[OutputFolder]:
+    """A new run under ``root`` or, without one, in a new folder of the shared workspace."""
+    return OutputFolder.for_job(spark, root, job).new_run()
+
+
 def text_lines(
     frame: DataFrame, keys: Sequence[Column | str], text: Column, order: Column | None = None
 ) -> DataFrame:
@@ -132,5 +174,4 @@ def text_lines(
 
 
 def _writer(frame: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    return writer.partitionBy(*partition_by) if partition_by else writer
+    return frame.write.partitionBy(*partition_by) if partition_by else frame.write

@@ -10,7 +10,9 @@ from taxaforge.sources.tables import read_table, stream_table
 from taxaforge.streaming.runner import keep_current
 
 
-def stream_score_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_score_samples(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep one prediction per saved model and sample, revised whenever a late cell comes in.
 
     The state is each sample's cells of the features that the models use. A batch scores only the

@@ -12,14 +12,18 @@ import shutil
 import tempfile
 import threading
 import uuid
+import weakref
 import zipfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
@@ -27,6 +31,7 @@ TASKS_PER_CORE = 4
 
 _SETUP_LOCK = threading.RLock()
 _APPLICATIONS_WITH_PACKAGE: set[str] = set()
+_CHECKPOINTS: weakref.WeakSet[DataFrame] = weakref.WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,11 +43,12 @@ def shared_folder(spark: SparkSession) -> str:
     with _SETUP_LOCK:
         if context.getCheckpointDir() is None:
             configured = spark.conf.get("spark.checkpoint.dir", None)
-            context.setCheckpointDir(configured or _local_folder(context.master))
+            context.setCheckpointDir(configured or fallback_folder(context.master))
         return context.getCheckpointDir()
 
 
-def _local_folder(master: str) -> str:
+def fallback_folder(master: str) -> str:
+    """A temporary folder, which only a session on a single machine may use."""
     if not master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     folder = tempfile.mkdtemp(prefix="taxaforge-")
@@ -56,9 +62,30 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once, store it in the shared folder and cut its lineage."""
+    """Compute ``frame`` once, store it in the shared folder and cut its lineage.
+
+    A frame that is itself such a checkpoint is returned as it is.
+    """
+    if frame in _CHECKPOINTS:
+        return frame
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    _CHECKPOINTS.add(stored)
+    return stored
+
+
+def checkpoint_and_measure(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """``checkpoint``, with aggregates over all rows that are taken in the same job."""
+    observation = Observation()
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return checkpoint(frame.observe(observation, *named)), observation.get
+
+
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows as a table of known size, which Spark reads without starting Python workers."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
 def hadoop_path(spark: SparkSession, path: str):
