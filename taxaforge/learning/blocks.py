@@ -26,7 +26,7 @@ from taxaforge.learning.candidates import Scaler, Statistics
 from taxaforge.learning.splits import SPLIT, Split
 from taxaforge.operators.distribution import ValueCounts
 from taxaforge.operators.joins import Lookup
-from taxaforge.workspace import checkpoint, run_concurrently, ship_package, spread
+from taxaforge.workspace import checkpoint, run_concurrently, ship_package
 
 T = TypeVar("T")
 
@@ -36,7 +36,9 @@ MAX_BLOCK_CELLS = 2**20
 BLOCKS_WANTED = 8
 PARTITION_CELLS = 2**24
 BLOCKS_PER_SALT = 32
-PIECES_PER_CORE = 8
+PIECES_PER_CORE = 2
+ROWS_PER_HAND = 256
+DATASETS_PER_TASK = 16
 
 _IDENTITIES = ["sample_ids", "labels"]
 _COUNTS = "dataset string, outer_fold int, inner_fold int, column_no int, value double, n long"
@@ -149,16 +151,18 @@ class Blocks:
 
     @staticmethod
     @contextmanager
-    def of(examples: DataFrame, min_block_rows: int | None = None) -> Iterator[Blocks]:
+    def of(examples: DataFrame, small_rows: int | None = None) -> Iterator[Blocks]:
         """Pack and cache ``examples`` for the length of a ``with`` statement.
 
         Examples have a ``dataset``, ``sample_id``, ``label``, class ``position`` and ``values``.
+        A dataset of up to ``small_rows`` rows stays in one block. Pass ``MAX_BLOCK_ROWS`` when
+        there are enough fits to keep the cores busy without sharing out the rows of each.
         """
         spark = examples.sparkSession
         ship_package(spark)
         rows = checkpoint(examples)
         datasets = Lookup(
-            _describe_datasets(rows, min_block_rows or MIN_BLOCK_ROWS),
+            _describe_datasets(rows, small_rows or MIN_BLOCK_ROWS),
             ["dataset"],
             array_bytes=64 * F.size("class_names"),
             n_small=F.count_if(F.col("n_blocks") == 1),
@@ -186,13 +190,27 @@ class Blocks:
         frame, datasets = self.frame.where(condition), self.datasets.where(condition)
         return replace(self, frame=frame, datasets=datasets)
 
+    def only(self, wanted: DataFrame) -> Blocks:
+        """The datasets that ``wanted`` names in its ``dataset`` column."""
+        names = Lookup(wanted.select("dataset"), ["dataset"])
+        datasets = names.onto(self.datasets, "left_semi")
+        return replace(self.attach(names, "left_semi"), datasets=datasets)
+
+    @property
+    def small(self) -> Blocks:
+        return replace(self.where(F.col("n_blocks") == 1), n_large=0)
+
+    @property
+    def large(self) -> Blocks:
+        return replace(self.where(F.col("n_blocks") > 1), n_small=0)
+
     def by_size(
         self, if_small: Callable[[Blocks], DataFrame], if_large: Callable[[Blocks], DataFrame]
     ) -> DataFrame:
         """The rows that one function gives for the small datasets and the other for the large."""
-        parts = [if_large(self.where(F.col("n_blocks") > 1))] if self.n_large else []
+        parts = [if_large(self.large)] if self.n_large else []
         if self.n_small or not parts:
-            parts.append(if_small(self.where(F.col("n_blocks") == 1)))
+            parts.append(if_small(self.small))
         return reduce(DataFrame.unionByName, parts)
 
     def deal(
@@ -203,20 +221,25 @@ class Blocks:
     ) -> DataFrame:
         """Run all ``jobs`` on every small dataset.
 
-        With too few datasets to occupy all cores, blocks are copied and the jobs dealt out.
+        A block is copied and its jobs are dealt out if it has many rows, or if there are too few
+        datasets to occupy all cores.
         """
         n_pieces = PIECES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        n_hands = min(len(jobs), math.ceil(n_pieces / max(self.n_small, 1)))
-        hand_no = F.explode(F.sequence(F.lit(0), F.lit(n_hands - 1)))
-        hands = self.frame.withColumn("hand_no", hand_no)
+        wanted = F.greatest(F.col("n_rows") / ROWS_PER_HAND, F.lit(n_pieces / max(self.n_small, 1)))
+        n_hands = F.least(F.ceil(wanted), F.lit(len(jobs)))
+        hand_no = F.explode(F.sequence(F.lit(0), n_hands - 1))
+        hands = self.frame.select("*", n_hands.alias("n_hands"), hand_no.alias("hand_no"))
 
         def process_hands(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
             for block in blocks:
-                yield from process(block, jobs[block.row["hand_no"].as_py() :: n_hands])
+                first, step = block.row["hand_no"].as_py(), block.row["n_hands"].as_py()
+                yield from process(block, jobs[first::step])
 
-        dealt = replace(self, frame=spread(hands, "dataset", "hand_no") if n_hands > 1 else hands)
+        n_tasks = max(self.spark.sparkContext.defaultParallelism, self.n_small // DATASETS_PER_TASK)
+        dealt = replace(self, frame=_in_turn(hands, "hand_no", n_tasks))
         return dealt.scan(process_hands, schema, with_identities=True)
 
+    @cached_property
     def fingerprint(self) -> int:
         """A hash of all examples, by which stored work is recognised as belonging to them."""
         content = F.xxhash64("dataset", "class_names", "codes", "positions", "values")
@@ -283,18 +306,16 @@ class Blocks:
         return replace(self, frame=per_dataset.onto(self.frame, how, BLOCKS_PER_SALT))
 
 
-def _describe_datasets(rows: DataFrame, min_block_rows: int) -> DataFrame:
+def _describe_datasets(rows: DataFrame, small_rows: int) -> DataFrame:
     per_class = rows.groupBy("dataset", "label").agg(
         F.count("*").alias("n"), F.max(F.size("values")).alias("width")
     )
     if_labelled = F.when(F.col("label").isNotNull(), F.struct("label", "n"))
     classes = F.sort_array(F.collect_list(if_labelled))
     n_rows, width = F.sum("n"), F.max("width")
-    block_rows = F.least(
-        F.greatest(n_rows / BLOCKS_WANTED, F.lit(min_block_rows)),
-        F.lit(MAX_BLOCK_ROWS),
-        MAX_BLOCK_CELLS / (width + 1),
-    )
+    a_share = F.greatest(n_rows / BLOCKS_WANTED, F.lit(min(small_rows, MIN_BLOCK_ROWS)))
+    wanted = F.when(n_rows <= small_rows, n_rows).otherwise(a_share)
+    block_rows = F.least(wanted, F.lit(MAX_BLOCK_ROWS), MAX_BLOCK_CELLS / (width + 1))
     return per_class.groupBy("dataset").agg(
         width.alias("width"),
         classes["label"].alias("class_names"),
@@ -307,14 +328,12 @@ def _describe_datasets(rows: DataFrame, min_block_rows: int) -> DataFrame:
 def _pack(rows: DataFrame, datasets: Lookup, n_partitions: int) -> DataFrame:
     code = F.coalesce(F.array_position("class_names", F.col("label")) - 1, F.lit(-1))
     member = F.struct(row_id(), "sample_id", "label", code.alias("code"), "position", "values")
-    # A dataset's blocks are dealt to the partitions in turn, which hashing would not do evenly.
-    partition = F.pmod(F.hash("dataset") + F.col("block_no"), F.lit(n_partitions)).cast("int")
     blocks = (
         datasets.onto(rows)
         .groupBy("dataset", hash_bucket(F.col("n_blocks"), row_id()).alias("block_no"))
         .agg(F.sort_array(F.collect_list(member)).alias("members"))
     )
-    return (
+    packed = (
         datasets.onto(blocks, rows_per_salt=BLOCKS_PER_SALT)
         .withColumns(
             {
@@ -326,9 +345,14 @@ def _pack(rows: DataFrame, datasets: Lookup, n_partitions: int) -> DataFrame:
             }
         )
         .drop("members")
-        .repartitionById(n_partitions, partition)
-        .sortWithinPartitions("dataset", "block_no")
     )
+    return _in_turn(packed, "block_no", n_partitions).sortWithinPartitions("dataset", "block_no")
+
+
+def _in_turn(blocks: DataFrame, number: str, n_partitions: int) -> DataFrame:
+    """Give a dataset's numbered blocks to the partitions in turn, which hashing does unevenly."""
+    partition = F.pmod(F.hash("dataset") + F.col(number), F.lit(n_partitions)).cast("int")
+    return blocks.repartitionById(n_partitions, partition)
 
 
 def _read_blocks(shared_scalings: Broadcast | None, batch: pa.RecordBatch) -> Iterator[Block]:

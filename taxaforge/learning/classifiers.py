@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from taxaforge.learning import bayes, linear, spark_ml
+from taxaforge.learning import bayes, forests, linear, spark_ml
 from taxaforge.learning.adaboost import ADAPTIVE_BOOSTING
 from taxaforge.learning.boosting import GRADIENT_BOOSTING
 from taxaforge.learning.candidates import Candidate, Classifier, expand_candidates
@@ -29,8 +29,8 @@ def _trees(name: str, learner: Learner, params: dict, grid: dict) -> Classifier:
 
 
 DEFAULT_CLASSIFIERS = (
-    _trees("decision_tree", spark_ml.DECISION_TREE, {"max_depth": 8}, {"max_depth": DEPTHS}),
-    _trees("bagged_trees", spark_ml.BAGGED_TREES, {"n_trees": 10}, {"n_trees": BAG_SIZES}),
+    _trees("decision_tree", forests.DECISION_TREE, {"max_depth": 8}, {"max_depth": DEPTHS}),
+    _trees("bagged_trees", forests.BAGGED_TREES, {"n_trees": 10}, {"n_trees": BAG_SIZES}),
     _trees(
         "gradient_boosting",
         GRADIENT_BOOSTING,
@@ -45,7 +45,7 @@ DEFAULT_CLASSIFIERS = (
     ),
     _trees(
         "random_forest",
-        spark_ml.RANDOM_FOREST,
+        forests.RANDOM_FOREST,
         {"n_trees": 500, "max_depth": 8},
         {"max_depth": DEPTHS},
     ),

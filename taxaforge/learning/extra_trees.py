@@ -12,9 +12,14 @@ from functools import partial
 import numpy as np
 
 from taxaforge.learning.blocks import Shape
-from taxaforge.learning.models import State
 from taxaforge.learning.totals import IterativeLearner, Request, Totals, Training
-from taxaforge.learning.trees import NUMBERS_PER_REQUEST, Forest, Routes, gini_purity
+from taxaforge.learning.trees import (
+    NUMBERS_PER_REQUEST,
+    Forest,
+    Routes,
+    gini_purity,
+    mean_leaf_outputs,
+)
 
 
 def _members(
@@ -90,9 +95,4 @@ def _train(shape: Shape, max_depth: int, n_trees: int, seed: int = 0) -> Trainin
     return forest.state(forest.sums.T / forest.sums.sum(axis=1))
 
 
-def _probabilities(state: State, values: np.ndarray) -> np.ndarray:
-    routes, roots = Routes.of_state(state)
-    return state["outputs"].T[routes.leaves(roots, values)].mean(axis=0)
-
-
-EXTRA_TREES = IterativeLearner(_train, _probabilities, fits_per_pass=5)
+EXTRA_TREES = IterativeLearner(_train, mean_leaf_outputs, fits_per_pass=5)

@@ -30,6 +30,8 @@ from taxaforge.operators.neighbours import EXACT, closest_points, nearest_neighb
 from taxaforge.sources.sinks import OutputFolder
 from taxaforge.workspace import checkpoint, literal_table
 
+SHORTLIST_FACTOR = 4
+
 
 @dataclass(frozen=True)
 class NeighbourLearner(Learner):
@@ -43,10 +45,10 @@ class NeighbourLearner(Learner):
     def fit_predict(self, data: Blocks, trials: Sequence[Trial], with_scores: bool) -> DataFrame:
         def in_blocks(small: Blocks) -> DataFrame:
             """A dataset of one block holds all of its own voters, and needs no join."""
-            by_search = itertools.groupby(sorted(trials, key=_by_search), _by_search)
-            searches = [list(alike) for _, alike in by_search]
+            by_values = itertools.groupby(sorted(trials, key=by_view), _values_seen)
+            groups = [list(alike) for _, alike in by_values]
             process = partial(_vote_in_block, with_scores)
-            return small.deal(searches, process, prediction_schema(with_scores))
+            return small.deal(groups, process, prediction_schema(with_scores))
 
         def by_join(large: Blocks) -> DataFrame:
             rows = checkpoint(scaled_rows(large, trials))
@@ -100,28 +102,40 @@ class _Voters(Models):
         return with_classes.select(*SUBJECT, "predicted", named_scores(F.col("classes"), shares))
 
 
-def _by_search(trial: Trial) -> tuple:
-    """Trials with the same key differ only in ``k``, and share one search for neighbours."""
-    return *by_view(trial), trial.predicts_all
+def _values_seen(trial: Trial) -> tuple:
+    """Trials with the same key read the same scaled values, and share one neighbour search."""
+    return trial.scaler.name, trial.split if trial.scaler.statistics else None
 
 
 def _vote_in_block(
-    with_scores: bool, block: Block, searches: Sequence[Sequence[Trial]]
+    with_scores: bool, block: Block, groups: Sequence[Sequence[Trial]]
 ) -> Iterator[pa.RecordBatch]:
-    return prediction_batches(block, _outcomes(block, searches), with_scores)
-
-
-def _outcomes(block: Block, searches: Sequence[Sequence[Trial]]) -> Iterator[Outcome]:
-    for alike in searches:
-        scaler, split = alike[0].scaler, alike[0].split
-        rows, shape = rows_to_predict(block, alike[0]), block.shape.within(split)
-        if not len(rows) or not shape.n_classes:
-            continue
-        points, targets = block.training(scaler, split)
-        most = max(trial.params["k"] for trial in alike)
-        queries = block.scaled(scaler, split)[rows]
-        _, nearest, _ = closest_points(queries, points, most, np.full(len(rows), np.inf))
-        ballots = targets[nearest].reshape(len(rows), -1, 1) == np.arange(shape.n_classes)
-        for trial in alike:
-            shares = ballots[:, : trial.params["k"]].mean(axis=1)
-            yield Outcome(trial, rows, shape.class_names, shares)
+    outcomes = (outcome for trials in groups for outcome in _outcomes(block, trials))
+    return prediction_batches(block, outcomes, with_scores)
+
+
+def _outcomes(block: Block, trials: Sequence[Trial]) -> Iterator[Outcome]:
+    """Shortlist every row's neighbours once, and strike off those a split does not train on."""
+    trials = [trial for trial in trials if block.masks(trial.split)[0].any()]
+    if not trials:
+        return
+    values = block.scaled(trials[0].scaler, trials[0].split)
+    most = max(trial.params["k"] for trial in trials)
+    shortlists = _nearest_rows(values, values, SHORTLIST_FACTOR * most)
+    for trial in trials:
+        rows, trains = rows_to_predict(block, trial), block.masks(trial.split)[0]
+        k = min(trial.params["k"], np.count_nonzero(trains))
+        listed = shortlists[rows]
+        voters = np.take_along_axis(listed, np.argsort(~trains[listed], stable=True)[:, :k], axis=1)
+        ran_short = ~trains[voters[:, -1]]
+        if ran_short.any():
+            nearest = _nearest_rows(values[rows[ran_short]], values[trains], k)
+            voters[ran_short] = np.flatnonzero(trains)[nearest]
+        trained_codes = np.flatnonzero(trial.split.training_sizes(block.shape.class_sizes))
+        shares = (block.codes[voters][:, :, None] == trained_codes).mean(axis=1)
+        yield Outcome(trial, rows, block.shape.within(trial.split).class_names, shares)
+
+
+def _nearest_rows(queries: np.ndarray, points: np.ndarray, k: int) -> np.ndarray:
+    _, nearest, _ = closest_points(queries, points, k, np.full(len(queries), np.inf))
+    return nearest.reshape(len(queries), -1)

@@ -57,7 +57,7 @@ class Models(ABC):
 class Learner(ABC):
     """A way of fitting classifiers."""
 
-    # How many candidates a search hands over at once; None for all of them.
+    # How many candidates a search hands over at once for large datasets; None for all of them.
     candidates_at_once: int | None = None
 
     @abstractmethod

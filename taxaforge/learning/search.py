@@ -124,42 +124,40 @@ class Search:
     ) -> SearchResult:
         """Cross-validate on all samples and, if ``nested``, also without each outer fold.
 
-        ``entrants`` restricts which ``scaler`` and ``classifier`` compete in each ``dataset``.
+        ``entrants`` names the only ``scaler`` and ``classifier`` to try in each ``dataset``.
         """
         check_criterion(self.scoring, data.datasets)
         outer = outer_splits(self.outer_folds) if nested else []
         scopes = [ALL_SAMPLES, *outer]
         splits = [own for scope in scopes for own in inner_splits(self.inner_folds, scope.outer)]
         data = data.fit_scalers([candidate.scaler for candidate in candidates], [*splits, *scopes])
-        fingerprint = data.fingerprint() if self.work else None
 
         def score_or_reuse(batch: Sequence[Candidate]) -> DataFrame:
+            scaler, classifier = batch[0].scaler.name, batch[0].classifier.name
+            is_entered = (F.col("scaler") == scaler) & (F.col("classifier") == classifier)
+            blocks = data if entrants is None else data.only(entrants.where(is_entered))
             # Training scores are reported only for the cross-validation over all samples.
             trials = [Trial(own, split, split.outer is None) for own in batch for split in splits]
             if self.work is None:
-                return self._score(data, trials)
-            identity = fingerprint, self.scoring, splits, [own.describe() for own in batch]
-            digest = hashlib.sha256(repr(identity).encode()).hexdigest()[:16]
-            name = f"{batch[0].classifier.name}-{digest}"
-            return self.work.reuse_or_write(name, partial(self._score, data, trials))
+                return self._score(blocks, trials)
+            identity = blocks.fingerprint, self.scoring, splits, [own.describe() for own in batch]
+            name = f"{classifier}-{hashlib.sha256(repr(identity).encode()).hexdigest()[:16]}"
+            return self.work.reuse_or_write(name, partial(self._score, blocks, trials))
 
-        jobs = [partial(score_or_reuse, batch) for batch in _batches(candidates)]
+        batches = _batches(candidates, data.n_large > 0, by_scaler=entrants is not None)
+        jobs = [partial(score_or_reuse, batch) for batch in batches]
         scores = reduce(DataFrame.union, run_concurrently(data.spark, jobs, CLASSIFIERS_AT_ONCE))
         described = scores.join(candidate_table(data.spark, candidates), "candidate_no")
-        if entrants is not None:
-            described = described.join(entrants, ["dataset", "scaler", "classifier"], "left_semi")
         summary = checkpoint(summarise_candidates(described, CONTEST))
         return SearchResult(data, candidates, outer, described, summary)
 
     def tune_winners(self, data: Blocks, comparison: SearchResult) -> SearchResult:
         """A nested search over the grid of each dataset's winner, which keeps its scaler."""
-        variants = [
-            (winner.scaler, variant)
-            for winner in comparison.winning_candidates() or comparison.candidates[:1]
-            for variant in winner.classifier.variants()
-        ]
+        winners = comparison.winning_candidates() or comparison.candidates[:1]
+        variants = [(own.scaler, tuned) for own in winners for tuned in own.classifier.variants()]
         candidates = [Candidate(number, *variant) for number, variant in enumerate(variants)]
-        return self.run(data, candidates, nested=True, entrants=comparison.winners)
+        entrants = comparison.winners if len(winners) > 1 else None
+        return self.run(data, candidates, nested=True, entrants=entrants)
 
     def _score(self, data: Blocks, trials: Sequence[Trial]) -> DataFrame:
         """Fit trials of one classifier together; each is charged an equal share of the time."""
@@ -178,7 +176,14 @@ class Search:
         return per_trial.withColumn("fit_seconds", F.lit(seconds))
 
 
-def _batches(candidates: Sequence[Candidate]) -> Iterator[Sequence[Candidate]]:
-    for _, (*alike,) in itertools.groupby(candidates, lambda candidate: candidate.classifier.name):
-        at_once = alike[0].classifier.learner.candidates_at_once
+def _batches(
+    candidates: Sequence[Candidate], has_large_datasets: bool, by_scaler: bool
+) -> Iterator[Sequence[Candidate]]:
+    """The candidates that are fitted together, and whose scores are stored together."""
+
+    def kind(candidate: Candidate) -> tuple:
+        return candidate.classifier.name, by_scaler and candidate.scaler.name
+
+    for _, (*alike,) in itertools.groupby(candidates, kind):
+        at_once = has_large_datasets and alike[0].classifier.learner.candidates_at_once
         yield from itertools.batched(alike, at_once or len(alike))

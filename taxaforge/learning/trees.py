@@ -38,6 +38,12 @@ class Routes(NamedTuple):
         return nodes
 
 
+def mean_leaf_outputs(state: State, values: np.ndarray) -> np.ndarray:
+    """Each sample's leaf outputs, such as class shares, averaged over a stored forest."""
+    routes, roots = Routes.of_state(state)
+    return state["outputs"].T[routes.leaves(roots, values)].mean(axis=0)
+
+
 class Forest:
     """Trees under construction. Each attribute has an entry per node; ``sums`` over its rows."""
 

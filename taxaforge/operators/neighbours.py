@@ -27,8 +27,8 @@ EXACT = 1.0
 APPROXIMATE = 0.35
 
 MIN_CELL_POINTS = 256
-MAX_CELL_POINTS = 2048
-CELLS_WANTED = 16
+MAX_CELL_POINTS = 4096
+CELLS_WANTED = 5
 MAX_PIVOTS = 32_768
 TILE_ROWS = 8192
 
@@ -59,7 +59,7 @@ def nearest_neighbours(
             allowMissingColumns=True,
         )
     )
-    index = _Pivots(rows)
+    index = _Pivots(rows, reach)
     if index.is_empty:
         placed = rows.withColumn("cell", F.lit(0))
     else:
@@ -101,7 +101,7 @@ def vote(neighbours: DataFrame, keys: list[str]) -> DataFrame:
 class _Pivots:
     """A bounded random draw of each group's points. A small group needs none: it is one cell."""
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, reach: float):
         self.sizes = Lookup(
             rows.groupBy("group").agg(
                 F.count_if("is_point").alias("n_points"),
@@ -110,9 +110,10 @@ class _Pivots:
             ["group"],
         )
         n_points = F.col("n_points")
+        # An exact search visits most cells anyway, so it does better with fewer and larger ones.
         cell_points = F.greatest(
             F.lit(MIN_CELL_POINTS),
-            F.least(n_points / CELLS_WANTED, F.lit(MAX_CELL_POINTS)),
+            reach * F.least(n_points / CELLS_WANTED, F.lit(MAX_CELL_POINTS)),
             n_points / MAX_PIVOTS,
         )
         is_drawn = (n_points > 2 * cell_points) & (hash_fraction("id") * cell_points < 1)

@@ -16,7 +16,13 @@ from taxaforge.functions.arrays import sparse_row
 from taxaforge.functions.arrow import to_lists, to_matrix
 from taxaforge.operators.joins import Lookup
 from taxaforge.operators.ordering import number_rows
-from taxaforge.workspace import checkpoint, checkpoint_and_measure, literal_table, ship_package
+from taxaforge.workspace import (
+    checkpoint,
+    checkpoint_and_measure,
+    literal_table,
+    ship_package,
+    store,
+)
 
 N_COMPONENTS = 10
 EXTRA_DIRECTIONS = 14
@@ -82,7 +88,7 @@ def truncated_svd(cells: DataFrame, n_components: int = N_COMPONENTS) -> DataFra
     """
     spark = cells.sparkSession
     ship_package(spark)
-    cells = checkpoint(cells)
+    cells = store(cells)
     is_positive = F.col("abundance") > 0
     moments = (
         cells.where(is_positive)

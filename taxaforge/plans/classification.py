@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from taxaforge.functions.arrays import collect_in_order
 from taxaforge.functions.folds import INNER_FOLDS, fold_of
 from taxaforge.functions.text import display_name
-from taxaforge.learning import bayes
+from taxaforge.learning import bayes, spark_ml
 from taxaforge.learning.blocks import Blocks
 from taxaforge.learning.candidates import Candidate, Classifier, Trial
 from taxaforge.learning.classifiers import CLASSIFIERS, NEIGHBOUR_COUNTS
@@ -63,10 +63,9 @@ def _classify(
 
 def decision_tree_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """One Gini tree of depth 8, with each sample's leaf and that leaf's confidence."""
-    tree = CLASSIFIERS["decision_tree"]
-    trials = [_holdout_trial(0, "identity", tree)]
+    trials = [_holdout_trial(0, "identity", CLASSIFIERS["decision_tree"])]
     with Blocks.of(read_filtered(spark, data_dir).examples()) as data:
-        models = tree.learner.fit(data, trials)
+        models = spark_ml.DECISION_TREE.fit(data, trials)
         leaves = models.predict(data, trials, with_scores=True, extra=["leaf_id bigint"])
     confidence = F.array_max("scores.score").alias("confidence")
     return leaves.select("sample_id", *_OUTCOME, "leaf_id", confidence)

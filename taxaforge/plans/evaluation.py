@@ -12,7 +12,7 @@ from taxaforge.operators.joins import Lookup
 from taxaforge.plans import reports
 from taxaforge.sources.sinks import job_output
 from taxaforge.sources.tables import read_table
-from taxaforge.workspace import checkpoint
+from taxaforge.workspace import checkpoint, store
 
 _SEARCH = ["search_id"]
 
@@ -87,7 +87,7 @@ def score_based_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def roc_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the ROC area of every model and class to within 0.0025, without sorting."""
     pairs = roc.score_pairs(_predictions(spark, data_dir, "scores"))
-    return roc.approximate_areas(checkpoint(pairs))
+    return roc.approximate_areas(store(pairs))
 
 
 def evaluation_reports_export(

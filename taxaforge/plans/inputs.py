@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from taxaforge.operators.matrix import LabelledMatrix, SelectedMatrix, align_labels
 from taxaforge.operators.prevalence import DEFAULT_PREVALENCE, filter_by_prevalence
 from taxaforge.sources.tables import read_table
-from taxaforge.workspace import checkpoint
+from taxaforge.workspace import store
 
 
 def read_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct cells of the stored matrix with their labels, null where there is none."""
     cells = read_table(spark, data_dir, "matrix_cells")
-    return checkpoint(align_labels(cells, read_table(spark, data_dir, "sample_labels")))
+    return store(align_labels(cells, read_table(spark, data_dir, "sample_labels")))
 
 
 def read_labelled(spark: SparkSession, data_dir: str) -> LabelledMatrix:

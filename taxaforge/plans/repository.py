@@ -16,7 +16,7 @@ from taxaforge.sources import payloads
 from taxaforge.sources.matrix_files import wide_csv_lines
 from taxaforge.sources.sinks import OutputFolder, job_output, text_lines
 from taxaforge.sources.tables import read_table
-from taxaforge.workspace import checkpoint, run_concurrently
+from taxaforge.workspace import checkpoint, run_concurrently, store
 
 
 def repository_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -143,7 +143,7 @@ def abundance_wide_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Turn each abundance table into a dense matrix with runs as rows, and write it as CSV."""
-    cells = checkpoint(abundance.abundance_cells(read_table(spark, data_dir, "run_abundance")))
+    cells = store(abundance.abundance_cells(read_table(spark, data_dir, "run_abundance")))
     columns = Lookup(abundance.matrix_columns(cells), [*TABLE, "taxon_id"])
     rows = checkpoint(abundance.matrix_rows(cells, columns))
     lines = wide_csv_lines(rows, columns.frame, TABLE, "run_id", "taxon_id")

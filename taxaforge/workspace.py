@@ -1,7 +1,7 @@
 """The folder that all machines share, and the services built on it.
 
-Lineage is cut with reliable checkpoints in the folder named by ``spark.checkpoint.dir``, so a
-lost executor costs a recomputation from the last checkpoint and never the job.
+Lineage is cut with reliable checkpoints and tables in the folder named by
+``spark.checkpoint.dir``, so a lost executor costs a recomputation from there and never the job.
 """
 
 from __future__ import annotations
@@ -81,6 +81,18 @@ def checkpoint_and_measure(frame: DataFrame, **aggregates: Column) -> tuple[Data
     return checkpoint(frame.observe(observation, *named)), observation.get
 
 
+def store(frame: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table, for results with a row per cell or record.
+
+    That costs a little more to start, but the rows shrink many times over and later steps read
+    only the columns that they need.
+    """
+    spark = frame.sparkSession
+    path = new_folder(spark, "table")
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows as a table of known size, which Spark reads without starting Python workers."""
     fields = StructType.fromDDL(schema)

@@ -46,6 +46,12 @@ def test_class_shares_add_up_and_beat_guessing(odd_dir, run):
     check_beats_guessing(result)
 
 
+@runs(classification.bagged_trees_classify, classification.adaptive_boosting_classify, on=MEDIUM)
+def test_a_matrix_of_several_blocks_is_learnt_too(run):
+    check_holdout(run.by_sample, Dense.load(MEDIUM).filtered(), run.table.column_names[-1])
+    check_beats_guessing(run.frame)
+
+
 def check_leaves(result: pd.DataFrame) -> None:
     assert result.leaf_id.nunique() <= 256
     for _, leaf in result.groupby("leaf_id"):

@@ -1,5 +1,6 @@
 """Cross-validation, the search, its criteria, and saved models."""
 
+import itertools
 from dataclasses import replace
 
 import numpy as np
@@ -18,7 +19,6 @@ from taxaforge.learning.spark_ml import SparkLearner
 from taxaforge.learning.splits import inner_splits
 from taxaforge.learning.trained import TrainedModels
 from taxaforge.plans import validation
-from taxaforge.plans.classification import train_on_all
 from taxaforge.plans.inputs import read_filtered
 from taxaforge.sources.sinks import OutputFolder
 from tests import naive
@@ -134,6 +134,23 @@ def test_a_restart_reuses_finished_scores_unless_the_data_changed(spark, matrix,
             search.run(data, [broken], nested=False)
 
 
+def test_each_dataset_has_its_own_winner_tuned(spark):
+    # Neighbours can tell the corners of a square apart; naive Bayes copes better with loud noise.
+    random, rows = np.random.default_rng(7), []
+    for position, code in itertools.product(range(30), (0, 1)):
+        corner = [position % 2, (position + code) % 2] + random.normal(0, 0.05, 2)
+        noisy = [code, 0] + random.normal(0, [0.05, 100])
+        for dataset, values in (("corners", corner), ("noisy", noisy)):
+            rows.append((dataset, f"{code}-{position}", "ab"[code], position, values.tolist()))
+    examples = spark.createDataFrame(rows, ["dataset", "sample_id", "label", "position", "values"])
+    candidates = candidates_named(["identity"], ["knn", "gaussian_nb"])
+    search = Search(outer_folds=2)
+    with Blocks.of(examples) as data:
+        tuned = search.tune_winners(data, search.run(data, candidates, nested=False))
+    tried = tuned.ranking.groupBy("dataset", "classifier").count()
+    assert sorted(tried.collect()) == [("corners", "knn", 4), ("noisy", "gaussian_nb", 1)]
+
+
 def test_voting_inside_a_block_and_by_join_agree_with_brute_force(matrix):
     dense = Dense.load(SMALL).filtered()
     candidates = candidates_named(["binarize"], ["knn"], search=True)[:2]
@@ -186,7 +203,9 @@ def test_statistics_too_large_to_broadcast_travel_with_the_blocks(spark, as_if_l
 
 @pytest.mark.parametrize("classifier", ["gaussian_nb", "knn", "decision_tree"])
 def test_a_loaded_model_predicts_exactly_as_the_fitted_one(spark, matrix, tmp_path, classifier):
-    fitted = train_on_all(matrix, candidates_named(["min_max"], [classifier])[0])
+    (candidate,) = candidates_named(["min_max"], [classifier])
+    with Blocks.of(matrix.examples(), small_rows=100) as data:
+        fitted = TrainedModels.fit(data, matrix.features.frame, candidate)
     folder = OutputFolder(spark, str(tmp_path))
     fitted.save(folder)
     before = rows_of(fitted.predict(matrix.samples, matrix.cells))

@@ -74,6 +74,27 @@ def test_extra_trees_respect_their_depth_and_store_their_leaves_class_shares():
             np.testing.assert_allclose(state["outputs"][:, leaf], shares)
 
 
+def test_a_small_datasets_tree_takes_the_best_of_all_splits_at_every_node():
+    def impurity(targets: np.ndarray) -> float:
+        return len(targets) - (np.bincount(targets) ** 2).sum() / len(targets)
+
+    shape = Shape("test", X.shape[1], list("abc"), np.bincount(Y))
+    state = CLASSIFIERS["decision_tree"].learner.small.fit_in_task(shape, X, Y, max_depth=4)
+    routes, roots = Routes.of_state(as_matrices(state))
+    pending = [(roots[0], X, Y, 0)]
+    while pending:
+        node, x, y, depth = pending.pop()
+        np.testing.assert_allclose(state["outputs"][:, node], np.eye(3)[y].mean(axis=0))
+        assert (routes.left[node] == node) == (depth == 4 or len(set(y)) == 1)
+        if routes.left[node] != node:
+            splits = [column > cut for column in x.T for cut in np.unique(column)[:-1]]
+            taken = x[:, routes.feature[node]] > routes.threshold[node]
+            *others, own = [impurity(y[side]) + impurity(y[~side]) for side in [*splits, taken]]
+            assert own == pytest.approx(min(others))
+            for child, side in enumerate((~taken, taken), routes.left[node]):
+                pending.append((child, x[side], y[side], depth + 1))
+
+
 def test_stumps_are_weighted_by_their_error_on_reweighted_samples():
     weights, stumps = np.ones(len(Y)), fit("adaptive_boosting")["stumps"]
     assert len(stumps) == 50
