@@ -68,7 +68,8 @@ class _Voters(Models):
     reach: float
 
     def predict(self, data: Blocks, trials: Sequence[Trial], with_scores: bool) -> DataFrame:
-        return self.judge(scaled_rows(data, trials), trials, with_scores)
+        with_voters = data.only(self.voters.select("dataset").distinct())
+        return self.judge(scaled_rows(with_voters, trials), trials, with_scores)
 
     def save(self, folder: OutputFolder, choices: DataFrame) -> None:
         folder.write_table("voters", Lookup(choices, CHOICE).onto(self.voters, "left_semi"))

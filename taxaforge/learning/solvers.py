@@ -69,7 +69,9 @@ def subgradient_descent(evaluate: Evaluate, l1: np.ndarray, max_passes: int) ->
     for pass_no in range(max_passes):
         _, gradient = yield from evaluate(point)
         lengths = np.linalg.norm(point, axis=1, keepdims=True)
-        rate = np.where(lengths > 0, 2 * lengths / np.sqrt(pass_no + 1), 1.0)
+        # Correlated features make gradients steep, so a step is held to half the weights' length.
+        steepness = np.maximum(2 * np.linalg.norm(gradient, axis=1, keepdims=True), 0.5)
+        rate = np.where(lengths > 0, lengths / steepness / np.sqrt(pass_no + 1), 1.0)
         point = _shrink(point - rate * gradient, rate * l1)
     return point
 

@@ -147,6 +147,21 @@ def class_statistics(counts: DataFrame, keys: Sequence[str] = MODEL) -> DataFram
     )
 
 
+def class_statistics_with_margins(counts: DataFrame, keys: Sequence[str] = MODEL) -> DataFrame:
+    """``class_statistics`` as reported, with the totals behind the rates and the error rate."""
+    tp, fp, fn, tn = map(F.col, ("tp", "fp", "fn", "tn"))
+    return class_statistics(counts, keys).withColumns(
+        {
+            "n_actual": tp + fn,
+            "n_not_actual": fp + tn,
+            "n_predicted": tp + fp,
+            "n_not_predicted": fn + tn,
+            "n": tp + fp + fn + tn,
+            "error_rate": 1 - F.col("accuracy"),
+        }
+    )
+
+
 def agreement_statistics(counts: DataFrame, keys: Sequence[str] = MODEL) -> DataFrame:
     """Each model's accuracy, its confidence interval and its chance-corrected agreements."""
     tp, fp, fn, tn = _outcomes_as_doubles()
@@ -238,3 +253,10 @@ def information_statistics(counts: DataFrame, keys: Sequence[str] = MODEL) -> Da
         error_reduction("column_tops", "top_actual").alias("lambda_a"),
         error_reduction("row_tops", "top_predicted").alias("lambda_b"),
     )
+
+
+def overall_statistics(counts: DataFrame, keys: Sequence[str] = MODEL) -> DataFrame:
+    """The agreement and information statistics side by side, with phi squared and Hamming loss."""
+    both = agreement_statistics(counts, keys).join(information_statistics(counts, keys), list(keys))
+    per_sample = {"phi_squared": "chi_squared", "hamming_loss": "n_errors"}
+    return both.withColumns({name: F.col(total) / F.col("n") for name, total in per_sample.items()})

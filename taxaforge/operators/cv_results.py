@@ -4,23 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxaforge.functions.numeric import rank_descending
+from taxaforge.operators.joins import Lookup
+from taxaforge.operators.ordering import rank_rows
+from taxaforge.workspace import checkpoint
 
 CANDIDATE = ["candidate_no", "scaler", "classifier", "params"]
 TOP_RANKS = 10
 
 
 def summarise_candidates(
-    fold_scores: DataFrame, search: Sequence[str], n_folds: int | None = None
+    fold_scores: DataFrame, search: Sequence[str], min_folds: int = 1
 ) -> DataFrame:
     """Means, spreads and the ``test_rank`` of every candidate, and which one ``is_best``.
 
-    Only candidates with a test score in all ``n_folds`` are ranked; by default that is as many
-    folds as any candidate of the ``search`` scored. Ties share a rank, and the earliest wins. The
-    windows hold one row per candidate, so a search's grid bounds them.
+    Only candidates with a test score in ``min_folds`` folds are ranked. Within a ``search`` ties
+    share a rank, and the earliest of the first rank wins.
     """
     summary = fold_scores.groupBy(*search, *CANDIDATE).agg(
         F.count("test_score").cast("int").alias("n_folds"),
@@ -30,15 +31,12 @@ def summarise_candidates(
         F.stddev_pop("train_score").alias("std_train_score"),
         F.avg("fit_seconds").alias("mean_fit_seconds"),
     )
-    rivals = Window.partitionBy(*search)
-    required = F.max("n_folds").over(rivals) if n_folds is None else F.lit(n_folds)
-    winner = F.min(F.when(F.col("test_rank") == 1, F.col("candidate_no"))).over(rivals)
-    return (
-        summary.withColumn("entry", F.when(F.col("n_folds") == required, F.col("mean_test_score")))
-        .withColumn("test_rank", rank_descending(F.col("entry"), search))
-        .withColumn("is_best", F.col("candidate_no").eqNullSafe(winner))
-        .drop("entry")
-    )
+    entry = F.when(F.col("n_folds") >= min_folds, F.col("mean_test_score"))
+    ranked = rank_rows(checkpoint(summary.withColumn("entry", entry)), search, "entry", "test_rank")
+    winners = ranked.where("test_rank = 1").groupBy(*search).agg(F.min("candidate_no").alias("won"))
+    is_best = F.col("candidate_no").eqNullSafe(F.col("won")).alias("is_best")
+    decided = Lookup(winners, search).onto(ranked, "left")
+    return decided.select(*summary.columns, "test_rank", is_best)
 
 
 def top_candidates(summary: DataFrame, search: Sequence[str], ranks: int = TOP_RANKS) -> DataFrame:

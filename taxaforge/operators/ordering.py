@@ -1,4 +1,4 @@
-"""Running totals and row numbers within groups of any size.
+"""Running totals, row numbers and ranks within groups of any size.
 
 A window partitioned by a group sorts the whole group in one task. Here the rows are cut into
 ranges of the sort order instead. Each range is scanned on its own, and a summary with one row
@@ -13,6 +13,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from taxaforge.functions.numeric import TIE_TOLERANCE
+from taxaforge.operators.joins import Lookup
 from taxaforge.workspace import checkpoint
 
 _RANGE = "_range"
@@ -81,3 +83,24 @@ def number_rows(
     return counted.select(
         *frame.columns, (F.col("_count") - 1).alias(position), F.col("_count_total").alias(size)
     )
+
+
+def rank_rows(frame: DataFrame, keys: Sequence[str], score: str, rank: str) -> DataFrame:
+    """Add 1 plus the number of the group's rows with a clearly higher score; null for no score.
+
+    Each distinct score is sorted twice: as itself with its row count, and as a marker at its
+    place plus the tolerance. The running count at the marker is the number of higher rows.
+    """
+    distinct = frame.where(F.col(score).isNotNull()).groupBy(*keys, score).count()
+    is_marker = F.col("is_marker")
+    height = F.when(is_marker, F.col(score) + TIE_TOLERANCE).otherwise(F.col(score))
+    entries = distinct.withColumn("is_marker", F.explode(F.lit([True, False]))).withColumn(
+        "place", F.struct(-height, ~is_marker, score)
+    )
+    scanned = OrderedGroups.of(entries, keys, "place").scan(
+        {"n_higher": F.when(is_marker, 0).otherwise(F.col("count"))}
+    )
+    ranks = scanned.rows.where(is_marker).select(
+        *keys, score, (F.col("n_higher") + 1).cast("int").alias(rank)
+    )
+    return Lookup(ranks, [*keys, score]).onto(frame, "left").select(*frame.columns, rank)

@@ -108,9 +108,8 @@ def evaluation_writes(
         table("roc_macro_curves", roc.macro_curves, score_counts),
         table("roc_class_curves", roc.class_curves, score_counts),
         table("roc_micro_curves", roc.micro_curves, score_counts),
-        table("class_statistics", confusion.class_statistics, counts),
-        table("agreement_statistics", confusion.agreement_statistics, counts),
-        table("information_statistics", confusion.information_statistics, counts),
+        table("class_statistics", confusion.class_statistics_with_margins, counts),
+        table("overall_statistics", confusion.overall_statistics, counts),
         partial(write_confusion_matrices, out, confusion.full_matrices(counts, keys), keys),
         *classification_writes(out, confusion.classification_report(counts, keys), keys),
     ]

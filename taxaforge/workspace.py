@@ -28,6 +28,7 @@ from pyspark.sql.types import StructType
 T = TypeVar("T")
 
 TASKS_PER_CORE = 4
+OBSERVATION_SECONDS = 2
 
 _SETUP_LOCK = threading.RLock()
 _APPLICATIONS_WITH_PACKAGE: set[str] = set()
@@ -78,7 +79,13 @@ def checkpoint_and_measure(frame: DataFrame, **aggregates: Column) -> tuple[Data
     """``checkpoint``, with aggregates over all rows that are taken in the same job."""
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return checkpoint(frame.observe(observation, *named)), observation.get
+    stored = checkpoint(frame.observe(observation, *named))
+    # Observations travel as events, which a busy application may drop. Then count the slow way.
+    observed: dict = {}
+    waiter = threading.Thread(target=lambda: observed.update(observation.get), daemon=True)
+    waiter.start()
+    waiter.join(OBSERVATION_SECONDS)
+    return stored, observed or stored.agg(*named).first().asDict()
 
 
 def store(frame: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from taxaforge import workspace
@@ -113,6 +114,12 @@ def test_checkpoints_go_to_the_configured_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in workspace.shared_folder(spark)
 
 
+def test_a_lost_observation_is_made_up_for_by_counting(spark, monkeypatch):
+    monkeypatch.setattr(Observation, "get", property(lambda _: {}))
+    _, measured = workspace.checkpoint_and_measure(spark.range(5), total=F.sum("id"))
+    assert measured == {"total": 10}
+
+
 def test_a_cluster_never_gets_a_machine_local_folder():
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         workspace.fallback_folder("yarn")

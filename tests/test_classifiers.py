@@ -6,6 +6,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from taxaforge.learning import linear
+from taxaforge.learning.blocks import Shape
 from taxaforge.plans import classification
 from tests import naive
 from tests.naive import Dense
@@ -77,6 +79,17 @@ def test_every_loss_beats_guessing(odd_dir, run):
         check_beats_guessing(result)
 
 
+@pytest.mark.parametrize("loss", linear.MARGIN_LOSSES)
+def test_strongly_correlated_features_do_not_derail_any_loss(loss):
+    random = np.random.default_rng(8)
+    targets = np.arange(120) % 3
+    values = random.normal(random.normal(4 * np.eye(3)[targets]).repeat(60, axis=1)) / 100
+    shape = Shape("test", 180, list("abc"), np.bincount(targets))
+    state = linear.LINEAR_BY_LOSS.fit_in_task(shape, values, targets, loss=loss)
+    assert np.abs(state["weights"]).max() < 100
+    assert (linear.LINEAR_BY_LOSS.score(state, values).argmax(axis=1) == targets).mean() > 0.95
+
+
 def check_minimiser(result: pd.DataFrame, matrix: Dense, exact, tolerance: float) -> None:
     x, trains = np.log1p(matrix.x), ~result.held_out.to_numpy()
     scores = check_holdout(result, matrix, result.columns[-1])
