@@ -6,6 +6,7 @@ import itertools
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -52,7 +53,7 @@ class NeighbourLearner(Learner):
 
         def by_join(large: Blocks) -> DataFrame:
             rows = checkpoint(scaled_rows(large, trials))
-            return _Voters(rows.where("NOT held_out"), self.reach).judge(rows, trials, with_scores)
+            return _Voters(rows.where("NOT held_out"), self.reach).decide(rows, trials, with_scores)
 
         return data.by_size(in_blocks, by_join)
 
@@ -69,12 +70,12 @@ class _Voters(Models):
 
     def predict(self, data: Blocks, trials: Sequence[Trial], with_scores: bool) -> DataFrame:
         with_voters = data.only(self.voters.select("dataset").distinct())
-        return self.judge(scaled_rows(with_voters, trials), trials, with_scores)
+        return self.decide(scaled_rows(with_voters, trials), trials, with_scores)
 
     def save(self, folder: OutputFolder, choices: DataFrame) -> None:
         folder.write_table("voters", Lookup(choices, CHOICE).onto(self.voters, "left_semi"))
 
-    def judge(self, rows: DataFrame, trials: Sequence[Trial], with_scores: bool) -> DataFrame:
+    def decide(self, rows: DataFrame, trials: Sequence[Trial], with_scores: bool) -> DataFrame:
         """``predict`` for ``scaled_rows``."""
         identity = {"group": F.concat_ws("/", *TRIAL, "dataset"), "id": row_id()}
         wishes = literal_table(
@@ -123,18 +124,21 @@ def _outcomes(block: Block, trials: Sequence[Trial]) -> Iterator[Outcome]:
     values = block.scaled(trials[0].scaler, trials[0].split)
     most = max(trial.params["k"] for trial in trials)
     shortlists = _nearest_rows(values, values, SHORTLIST_FACTOR * most)
-    for trial in trials:
-        rows, trains = rows_to_predict(block, trial), block.masks(trial.split)[0]
-        k = min(trial.params["k"], np.count_nonzero(trains))
+    for (split, _), (*alike,) in itertools.groupby(trials, attrgetter("split", "predicts_all")):
+        rows, trains = rows_to_predict(block, alike[0]), block.masks(split)[0]
+        k = min(most, np.count_nonzero(trains))
         listed = shortlists[rows]
         voters = np.take_along_axis(listed, np.argsort(~trains[listed], stable=True)[:, :k], axis=1)
         ran_short = ~trains[voters[:, -1]]
         if ran_short.any():
             nearest = _nearest_rows(values[rows[ran_short]], values[trains], k)
             voters[ran_short] = np.flatnonzero(trains)[nearest]
-        trained_codes = np.flatnonzero(trial.split.training_sizes(block.shape.class_sizes))
-        shares = (block.codes[voters][:, :, None] == trained_codes).mean(axis=1)
-        yield Outcome(trial, rows, block.shape.within(trial.split).class_names, shares)
+        trained_codes = np.flatnonzero(split.training_sizes(block.shape.class_sizes))
+        tallies = (block.codes[voters][:, :, None] == trained_codes).cumsum(axis=1)
+        class_names = block.shape.within(split).class_names
+        for trial in alike:
+            n_voters = min(trial.params["k"], k)
+            yield Outcome(trial, rows, class_names, tallies[:, n_voters - 1] / n_voters)
 
 
 def _nearest_rows(queries: np.ndarray, points: np.ndarray, k: int) -> np.ndarray:

@@ -83,12 +83,15 @@ class LabelledMatrix:
         n_features = self.listed_features().groupBy("dataset").agg(F.count("*").alias("n_features"))
         return n_samples.join(n_features, "dataset").select(F.lit(stage).alias("stage"), "*")
 
+    def class_sizes(self) -> DataFrame:
+        """Each label's ``class_size``, all-zero samples included."""
+        return self.samples.groupBy(*CLASS).agg(F.count("*").alias("class_size"))
+
     @cached_property
     def classes(self) -> Lookup:
         """Each label's ``class_size`` and ``label_code``, and the dataset's ``n_samples``."""
         dataset = Window.partitionBy("dataset")
-        sizes = self.samples.groupBy(*CLASS).agg(F.count("*").alias("class_size"))
-        described = sizes.select(
+        described = self.class_sizes().select(
             "*",
             (F.row_number().over(dataset.orderBy("label")) - 1).alias("label_code"),
             F.sum("class_size").over(dataset).alias("n_samples"),

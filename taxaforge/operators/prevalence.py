@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxaforge.operators.matrix import FEATURE, SAMPLE, LabelledMatrix, SelectedMatrix
+from taxaforge.operators.matrix import CLASS, FEATURE, SAMPLE, LabelledMatrix, SelectedMatrix
 
 DEFAULT_PREVALENCE = 0.2
 
@@ -26,7 +26,7 @@ def prevalence_by_class(matrix: LabelledMatrix) -> DataFrame:
         _presence(matrix)
         .groupBy(*FEATURE)
         .agg(counts.alias("counts"))
-        .join(matrix.classes.frame, "dataset")
+        .join(matrix.class_sizes(), "dataset")
         .select(*FEATURE, "label", n_present.alias("n_present"), "class_size")
         .withColumn("prevalence", F.col("n_present") / F.col("class_size"))
     )
@@ -35,7 +35,8 @@ def prevalence_by_class(matrix: LabelledMatrix) -> DataFrame:
 def prevalent_features(matrix: LabelledMatrix, threshold: float = DEFAULT_PREVALENCE) -> DataFrame:
     """The features whose ``max_prevalence`` over the classes is strictly above ``threshold``."""
     return (
-        matrix.classes.onto(_presence(matrix))
+        _presence(matrix)
+        .join(matrix.class_sizes(), CLASS)
         .groupBy(*FEATURE)
         .agg(F.max(F.col("n_present") / F.col("class_size")).alias("max_prevalence"))
         .where(F.col("max_prevalence") > threshold)

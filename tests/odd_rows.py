@@ -52,6 +52,7 @@ RUN_ABUNDANCE = [
     ("case", "amplicon", "genus", TOP + 7, None, 1e-9),
     ("case", "amplicon", "genus", TOP + 1, "shallow", 5.0),
     ("case", "amplicon", "genus", 99_999_999, "unlisted", 5.0),
+    ("case", "amplicon", "species", 1, "the root of the other tree", 2.0),
     ("case", "amplicon", "species", TOP + 10, "nested", 2.0),
     ("case", "amplicon", "species", None, "no id", 2.0),
     ("case", "amplicon", "species", TOP + 8, "no value", None),

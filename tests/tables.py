@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import math
 import os
+import random
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -41,8 +42,9 @@ def add_rows(folder: Path, **tables: Iterable[Sequence]) -> str:
 
 
 def add_matrix(folder: Path, values: np.ndarray, labels: Sequence[str | None]) -> str:
-    """Store a dense matrix with samples ``s000`` and features ``f00`` onwards."""
+    """Store a dense matrix with samples ``s000`` and features ``f00`` onwards, in no order."""
     cells = [(f"s{i:03}", f"f{j:02}", float(x), at(0)) for (i, j), x in np.ndenumerate(values)]
+    random.Random(0).shuffle(cells)
     label_rows = [(f"s{i:03}", label) for i, label in enumerate(labels)]
     return add_rows(folder, matrix_cells=cells, sample_labels=label_rows)
 

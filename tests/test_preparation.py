@@ -96,6 +96,16 @@ def test_open_ended_selection_keeps_the_first_negative_pick(run):
     assert_same_rows(run.rows, expected)
 
 
+def test_unique_repeated_and_disjoint_values_all_count_as_they_should(spark, tmp_path):
+    random = np.random.default_rng(9)
+    fractions, counts = random.random((60, 6)), random.poisson(1, (60, 6))
+    values = np.where(fractions < 0.5, fractions, counts)
+    values[:30, 0] = values[30:, 1] = 0
+    data_dir = add_matrix(tmp_path, np.column_stack([values, random.random(60)]), list("abc") * 20)
+    expected = expected_picks(Dense.load(data_dir).filtered(), 6)
+    assert_same_rows(preparation.mrmr_select(spark, data_dir, n_picks=6), expected)
+
+
 @runs(preparation.smote_balance)
 def test_synthetic_samples_lie_between_neighbours_under_any_partitioning(spark, odd_dir, run):
     matrix, synthetic = Dense.load(odd_dir).filtered(), run.rows
