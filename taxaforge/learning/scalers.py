@@ -7,6 +7,7 @@ blocks inside the training tasks, so no scaled copy of the data is stored per sc
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -56,30 +57,34 @@ def _fit_quantiles(counts: ValueCounts) -> DataFrame:
     return scaling.fit_quantiles(counts).withColumn("parameters", parameters)
 
 
-def _quantile_uniform(values: np.ndarray, parameters: Parameters) -> np.ndarray:
-    levels = np.zeros(values.shape)
-    for column, fitted in enumerate(parameters):
-        landmarks, low, high = fitted.reshape(3, -1)
-        rows = np.flatnonzero(values[:, column] > landmarks[0])
-        levels[rows, column] = 1.0
-        rows = rows[values[rows, column] < landmarks[-1]]
-        inside = values[rows, column]
-        below = np.searchsorted(landmarks, inside, side="right") - 1
-        share = (inside - landmarks[below]) / (landmarks[below + 1] - landmarks[below])
-        between = high[below] + share * (low[below + 1] - high[below])
-        levels[rows, column] = np.where(share == 0, (low[below] + high[below]) / 2, between)
-    return levels
-
-
-def _quantile_normal(values: np.ndarray, parameters: Parameters) -> np.ndarray:
-    levels = _quantile_uniform(values, parameters)
-    margin = scaling.LEVEL_MARGIN
-    scaled = np.full(values.shape, normal_quantiles(np.array(margin)))
-    raised = levels > margin
-    scaled[raised] = normal_quantiles(np.minimum(levels[raised], 1 - margin))
+def _through_quantiles(
+    convert: Callable[[np.ndarray], np.ndarray], values: np.ndarray, parameters: Parameters
+) -> np.ndarray:
+    """``convert`` of every value's level. Zeros are at level 0, and cost no search."""
+    per_feature = [fitted.reshape(3, -1) for fitted in parameters]
+    landmarks, low, high = np.hstack(per_feature)
+    ends = np.cumsum([own.shape[1] for own in per_feature])
+    starts = np.append(0, ends[:-1])
+    columns, rows = np.divmod(np.flatnonzero((values > landmarks[starts]).T), len(values))
+    cells = values[rows, columns]
+    by_feature = np.split(cells, columns.searchsorted(range(1, len(starts))))
+    reached = [own[0].searchsorted(part, "right") for own, part in zip(per_feature, by_feature)]
+    below = starts[columns] + np.concatenate(reached) - 1
+
+    gaps = np.roll(landmarks, -1) - landmarks
+    slopes = np.divide(np.roll(low, -1) - high, gaps, out=np.zeros(len(gaps)), where=gaps > 0)
+    beyond = cells - landmarks[below]
+    levels = np.where(beyond == 0, ((low + high) / 2)[below], high[below] + beyond * slopes[below])
+    levels[below == ends[columns] - 1] = 1.0
+    scaled = np.full(values.shape, convert(np.zeros(1)))
+    scaled[rows, columns] = convert(levels)
     return scaled
 
 
+def _to_normal(levels: np.ndarray) -> np.ndarray:
+    return normal_quantiles(np.clip(levels, scaling.LEVEL_MARGIN, 1 - scaling.LEVEL_MARGIN))
+
+
 _QUANTILES = Statistics("quantiles", _fit_quantiles)
 
 SCALERS = {
@@ -92,8 +97,8 @@ SCALERS = {
         _affine("standard", scaling.fit_standard),
         _affine("robust", scaling.fit_robust),
         Scaler("yeo_johnson", _yeo_johnson, Statistics("yeo_johnson", _fit_powers)),
-        Scaler("quantile_normal", _quantile_normal, _QUANTILES),
-        Scaler("quantile_uniform", _quantile_uniform, _QUANTILES),
+        Scaler("quantile_normal", partial(_through_quantiles, _to_normal), _QUANTILES),
+        Scaler("quantile_uniform", partial(_through_quantiles, np.asarray), _QUANTILES),
         Scaler("unit_length", _unit_length),
         Scaler("log1p", np.log1p),
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -114,6 +115,12 @@ class SparkLearner(Learner):
     candidates_at_once = 1
 
     def fit(self, data: Blocks, trials: Sequence[Trial]) -> SparkModels:
+        # Spark ML pays for a full set of statistics in every partition. While the data needs no
+        # more partitions than there are cores, fits that run side by side share those out.
+        n_partitions = data.n_partitions
+        if n_partitions <= data.spark.sparkContext.defaultParallelism:
+            n_partitions = math.ceil(n_partitions / min(len(trials), FITS_AT_ONCE))
+
         def fit_one(shape: Shape, trial: Trial) -> _Fit:
             code = F.array_position(F.lit(shape.class_names), F.col("label")) - 1.0
             # Declaring the number of classes spares Spark ML a scan to count them.
@@ -122,6 +129,7 @@ class SparkLearner(Learner):
                 _vectors(data, shape.dataset, trial)
                 .where(~F.col("held_out"))
                 .select(code.alias("label", metadata=nominal), "features")
+                .coalesce(n_partitions)
                 .persist()
             )
             try:

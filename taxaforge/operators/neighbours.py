@@ -207,13 +207,20 @@ def _slices(n_rows: int, n_partners: int) -> Iterator[slice]:
     return (slice(start, start + step) for start in range(0, n_rows, step))
 
 
-def _squared_distances(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Squared distances by one matrix product, and per left row a bound on their error."""
-    left_squares, right_squares = (left * left).sum(axis=1), (right * right).sum(axis=1)
-    distances = (-2 * left) @ right.T
-    distances += left_squares[:, None]
-    distances += right_squares
-    return distances, _ROUNDING_SLACK * (left_squares + right_squares.max())
+def _distances_to(points: np.ndarray) -> Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]:
+    """A function from queries to their squared distances, and per query a bound on the error.
+
+    With the squared lengths as two further columns, it is a single matrix product.
+    """
+    squares = (points * points).sum(axis=1)
+    right = np.vstack([-2 * points.T, squares, np.ones(len(points))])
+
+    def measure(queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        own = (queries * queries).sum(axis=1)
+        left = np.column_stack([queries, np.ones(len(queries)), own])
+        return left @ right, _ROUNDING_SLACK * (own + squares.max())
+
+    return measure
 
 
 def closest_points(
@@ -224,13 +231,14 @@ def closest_points(
     Points beyond a query's squared limit are left out. A matrix product shortlists, and the
     shortlist is measured again by plain differences so that equal distances really tie.
     """
-    found = []
+    found, measure = [], _distances_to(points)
     for part in _slices(len(queries), len(points)):
-        rough, slack = _squared_distances(queries[part], points)
+        rough, slack = measure(queries[part])
         cutoff = limits[part]
         if len(points) > k and np.isinf(cutoff).any():
             cutoff = np.minimum(cutoff, np.partition(rough, k - 1, axis=1)[:, k - 1])
-        query_nos, point_nos = np.nonzero(rough <= (cutoff + 2 * slack)[:, None])
+        shortlist = np.flatnonzero(rough <= (cutoff + 2 * slack)[:, None])
+        query_nos, point_nos = np.divmod(shortlist, len(points))
         query_nos += part.start
         squared = np.empty(len(query_nos))
         for pairs in _slices(len(squared), points.shape[1] + 1):
@@ -242,15 +250,16 @@ def closest_points(
 
 
 def _home_cells(rows: pa.Table, pivots: np.ndarray) -> pa.Array:
-    distances, _ = _squared_distances(to_matrix(rows["values"]), pivots)
+    distances, _ = _distances_to(pivots)(to_matrix(rows["values"]))
     return pa.array(distances.argmin(axis=1), pa.int32())
 
 
 def _cells_in_reach(seekers: pa.Table, pivots: np.ndarray, reach: float) -> pa.Array:
     """The other cells whose border, the plane halfway between the two pivots, is close enough."""
     home = (np.arange(len(seekers)), seekers["cell"].to_numpy())
-    distances, slack = _squared_distances(to_matrix(seekers["values"]), pivots)
-    between, between_slack = _squared_distances(pivots[home[1]], pivots)
+    measure = _distances_to(pivots)
+    distances, slack = measure(to_matrix(seekers["values"]))
+    between, between_slack = measure(pivots[home[1]])
     apart = np.sqrt(np.maximum(between + between_slack[:, None], np.finfo(float).tiny))
     to_border = (distances - (distances[home] + slack)[:, None]) / (2 * apart)
     in_reach = to_border <= reach * np.sqrt(seekers["limit"].to_numpy())[:, None]
