@@ -108,6 +108,7 @@ class Search:
 
     With a ``work`` folder each classifier's scores are stored as soon as they are known, under a
     hash of the data and the settings. A restarted search then computes only what is missing.
+    Scalers and classifiers enter the hash by name, so rename one whose behaviour you change.
     """
 
     scoring: str = "accuracy"

@@ -191,6 +191,14 @@ def test_boosting_gives_the_same_with_margins_stored_between_scans(matrix, monke
         assert_same_rows(fit_and_predict(data, trials), recomputed)
 
 
+def test_losing_the_cached_blocks_changes_no_result(matrix):
+    trials = trials_of(multinomial_nb={})
+    with Blocks.of(matrix.examples(), 50) as data:
+        from_cache = rows_of(fit_and_predict(data, trials))
+        data.frame.unpersist(blocking=True)
+        assert_same_rows(fit_and_predict(data, trials), from_cache)
+
+
 def test_statistics_too_large_to_broadcast_travel_with_the_blocks(spark, as_if_large):
     def on_ranges(x: np.ndarray, y: np.ndarray, new: np.ndarray) -> np.ndarray:
         return naive.gaussian_nb(x / x.max(axis=0), y, new / x.max(axis=0))
