@@ -164,7 +164,6 @@ class Blocks:
         datasets = Lookup(
             _describe_datasets(rows, small_rows or MIN_BLOCK_ROWS),
             ["dataset"],
-            array_bytes=64 * F.size("class_names"),
             n_small=F.count_if(F.col("n_blocks") == 1),
             n_blocks=F.sum("n_blocks"),
             n_cells=F.sum(F.col("n_rows") * F.col("width")),
@@ -293,7 +292,7 @@ class Blocks:
             F.collect_list(F.struct("statistics", *SPLIT, "parameters")).alias("scalings"),
             F.sum(F.size(F.flatten("parameters"))).alias("n_parameters"),
         )
-        lookup = Lookup(per_dataset, ["dataset"], array_bytes=16 * F.col("n_parameters"))
+        lookup = Lookup(per_dataset, ["dataset"])
         if not lookup.is_small:
             return replace(self.attach(lookup, "left"), scalings=scalings)
         table = lookup.frame.toArrow()

@@ -100,7 +100,7 @@ class _Voters(Models):
         shares = F.transform(
             "classes", lambda name: F.coalesce(F.try_element_at("votes", name), F.lit(0)) / n_voters
         )
-        with_classes = Lookup(classes, ["group"], 64 * F.size("classes")).onto(verdicts)
+        with_classes = Lookup(classes, ["group"]).onto(verdicts)
         return with_classes.select(*SUBJECT, "predicted", named_scores(F.col("classes"), shares))
 
 

@@ -174,9 +174,8 @@ class ArrayModels(Models):
     def predict(self, data: Blocks, trials: Sequence[Trial], with_scores: bool) -> DataFrame:
         per_dataset = self.states.groupBy("dataset").agg(
             F.collect_list(F.struct(*TRIAL, "class_names", "state")).alias("models"),
-            F.sum(F.size(F.flatten(F.flatten(F.map_values("state"))))).alias("n_numbers"),
         )
-        equipped = data.attach(Lookup(per_dataset, ["dataset"], 12 * F.col("n_numbers")))
+        equipped = data.attach(Lookup(per_dataset, ["dataset"]))
         process = partial(_apply_models, self.score, sorted(trials, key=by_view), with_scores)
         return equipped.scan(process, prediction_schema(with_scores), with_identities=True)
 

@@ -6,13 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from taxaforge.functions.numeric import ceil_div, hash_bucket
 from taxaforge.workspace import checkpoint, checkpoint_and_measure, spread
 
-BROADCAST_BYTES = 128 * 2**20
-# An allowance for a row's ids, labels and numbers.
-ROW_BYTES = 128
+BROADCAST_BYTES = 32 * 2**20
+# What a row takes in a hash table besides its values.
+ROW_OVERHEAD_BYTES = 32
 ROWS_PER_SALT = 2_000_000
 # A key outside the most frequent ten thousand holds under a ten-thousandth of the rows.
 SALTED_KEYS = 10_000
@@ -22,18 +23,12 @@ class Lookup:
     """A table with few rows per key, computed once and measured before any join.
 
     It is broadcast if it is small enough. Otherwise the join shuffles, with the frequent keys of
-    the large side salted. For rows that hold arrays, ``array_bytes`` gives their size. Further
-    ``aggregates`` over the table are taken along the way, and found in ``measured``.
+    the large side salted. Further ``aggregates`` over the table are taken along the way, and found
+    in ``measured``.
     """
 
-    def __init__(
-        self,
-        frame: DataFrame,
-        keys: Sequence[str],
-        array_bytes: Column | None = None,
-        **aggregates: Column,
-    ):
-        row_bytes = F.lit(ROW_BYTES) if array_bytes is None else array_bytes + ROW_BYTES
+    def __init__(self, frame: DataFrame, keys: Sequence[str], **aggregates: Column):
+        row_bytes = value_bytes(F.struct("*"), frame.schema) + ROW_OVERHEAD_BYTES
         self.frame, self.measured = checkpoint_and_measure(
             frame, n_rows=F.count("*"), n_bytes=F.sum(row_bytes), **aggregates
         )
@@ -41,15 +36,38 @@ class Lookup:
         self.n_rows = self.measured["n_rows"]
         self.is_small = (self.measured["n_bytes"] or 0) <= BROADCAST_BYTES
 
+    @property
+    def hinted(self) -> DataFrame:
+        """The table, marked for broadcast if it is small, for joins on keys that cannot be hot."""
+        return F.broadcast(self.frame) if self.is_small else self.frame
+
     def onto(
         self, large: DataFrame, how: str = "inner", rows_per_salt: int | None = None
     ) -> DataFrame:
         """``large`` joined with this table; ``how`` is inner, left, left_semi or left_anti."""
         if self.is_small:
-            return large.join(F.broadcast(self.frame), self.keys, how)
+            return large.join(self.hinted, self.keys, how)
         return salted_join(large, self.frame, self.keys, how, rows_per_salt or ROWS_PER_SALT)
 
 
+def value_bytes(value: Column, kind: DataType) -> Column:
+    """The room that a value takes in a row: a slot, plus its text, elements or fields."""
+    slot = F.lit(8).cast("long")
+    match kind:
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case StructType():
+            content = sum((value_bytes(value[own.name], own.dataType) for own in kind), slot)
+        case ArrayType():
+            content = F.aggregate(value, slot, lambda n, own: n + value_bytes(own, kind.elementType))
+        case MapType():
+            keys = value_bytes(F.map_keys(value), ArrayType(kind.keyType))
+            content = keys + value_bytes(F.map_values(value), ArrayType(kind.valueType))
+        case _:
+            return slot
+    return slot + F.coalesce(content, F.lit(0))
+
+
 def salted_join(
     large: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, rows_per_salt: int
 ) -> DataFrame:

@@ -34,7 +34,6 @@ class LinearModels:
         self.classes = Lookup(
             saved.select("model_name", "class_names", F.size("weights").alias("n_lists")),
             ["model_name"],
-            array_bytes=64 * F.size("class_names"),
         )
         used = saved.select(F.explode("feature_ids").alias("feature_id")).distinct()
         self.features = Lookup(used.withColumn("is_used", F.lit(True)), ["feature_id"])

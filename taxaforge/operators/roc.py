@@ -199,7 +199,7 @@ def approximate_areas(pairs: DataFrame, keys: Sequence[str] = MODEL) -> DataFram
     n_reached = F.col("n_reached")
     on_edge = F.get("edges", n_reached - 1).eqNullSafe(F.col("score"))
     bucketed = (
-        Lookup(edges, curve, array_bytes=F.lit(8 * AREA_BUCKETS))
+        Lookup(edges, curve)
         .onto(pairs)
         .withColumn("n_reached", count_at_most(F.col("edges"), F.col("score"), AREA_BUCKETS + 1))
         .withColumn("score", 2 * n_reached - on_edge.cast("int"))

@@ -101,7 +101,7 @@ def apply_quantiles(cells: DataFrame, fitted: DataFrame, keys: Sequence[str]) ->
     )
     clipped = F.greatest(F.lit(LEVEL_MARGIN), F.least("uniform", F.lit(1 - LEVEL_MARGIN)))
     levels = (
-        Lookup(fitted, keys, array_bytes=24 * F.size("landmarks"))
+        Lookup(fitted, keys)
         .onto(cells.select(*keys, "abundance").distinct())
         .withColumn("n_reached", count_at_most(F.col("landmarks"), value, N_LANDMARKS))
         .select(*keys, "abundance", level.alias("uniform"))
