@@ -105,7 +105,9 @@ def judge_quality(
 def calibrate_threshold(examples: DataFrame) -> float:
     """The ``anomaly_score``, in thousandths, from which rejecting errs least against ``is_good``.
 
-    Of equally good thresholds the middle one is taken. With one class only, nothing is rejected.
+    Of equally good thresholds the lower quartile is taken. That leaves room above the good
+    documents, yet rejects junk that is less blatant than the labelled kinds. With one class only,
+    nothing is rejected.
     """
     step = F.floor(F.col("anomaly_score") * _SCORE_STEPS)
     counts = np.zeros((2, _SCORE_STEPS + 2))
@@ -116,7 +118,7 @@ def calibrate_threshold(examples: DataFrame) -> float:
         return 1.0
     errors = bad_below + good_below[-1] - good_below
     best = np.flatnonzero(errors == errors.min())
-    return int(best[len(best) // 2]) / _SCORE_STEPS
+    return int(best[len(best) // 4]) / _SCORE_STEPS
 
 
 def _count(texts: list[bytes]) -> Columns:
