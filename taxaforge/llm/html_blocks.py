@@ -24,9 +24,8 @@ _ENDED_BY |= {"td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"},
 
 # What tags, and the words in class names, ids and roles, say about the text inside.
 MAIN, PERIPHERY = "region:main", "region:periphery"
-_MAIN_TAGS = frozenset(["article", "main"])
 _PERIPHERY_TAGS = frozenset("aside button dialog footer label menu nav select".split())
-_MAIN_WORDS = frozenset("article body content entry main post story text".split())
+_MAIN_WORDS = frozenset("article body content entry main post story".split())
 _PERIPHERY_WORDS = frozenset(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies copyright discussion foot footer login "
@@ -35,7 +34,7 @@ _PERIPHERY_WORDS = frozenset(
     "subscribe toolbar topbar widget".split()
 )
 # Class names such as "has-sidebar" describe the layout, not the element.
-_LAYOUT_NAME = re.compile(r"\b(?:has|no|with|without)[-_]\S*")
+_LAYOUT_NAME = re.compile(r"\b(?:and|has|no|with|without)[-_]\S*|content[-_]sidebar[-_]wrap")
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _TOKEN = re.compile(
@@ -107,10 +106,15 @@ def leaf_blocks(page: str) -> list[Block]:
     return blocks
 
 
+def core_region(blocks: list[Block]) -> set[str]:
+    """The features of the narrowest region that a page's markup calls its main one, if any."""
+    regions = [{MAIN, "in:article"}, {MAIN, "in:main"}, {MAIN}]
+    return next((own for own in regions if any(own <= b.ancestry for b in blocks)), set())
+
+
 def block_features(blocks: list[Block]) -> list[list[str]]:
     """The names of the features that hold for each block of one page."""
-    has_main = any(MAIN in block.ancestry for block in blocks)
-    features = []
+    core, features = core_region(blocks), []
     for number, (text, ancestry, parent, link_chars) in enumerate(blocks):
         own = [
             *ancestry,
@@ -120,7 +124,7 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
             f"place:{4 * number // len(blocks)}",
             "ends:sentence" if text[-1] in ".!?\"”。" else "ends:open",
         ]
-        if has_main and MAIN not in ancestry:
+        if not core <= ancestry:
             own.append("region:outside")
         if "©" in text:
             own.append("text:copyright")
@@ -135,9 +139,11 @@ def _ancestry(inherited: frozenset[str], tag: str, attributes: str) -> frozenset
     words = {word.lower() for word in _NAME_WORD.findall(_LAYOUT_NAME.sub("", names))}
     own = inherited | {f"in:{tag}"}
     is_page_header = "header" in words | {tag} and MAIN not in inherited
-    is_periphery = tag in _PERIPHERY_TAGS or words & _PERIPHERY_WORDS or tag == "form"
-    if is_periphery or is_page_header or _HIDDEN.search(attributes):
+    # An article within an article is how HTML marks a reader's comment.
+    is_periphery = tag in _PERIPHERY_TAGS or (tag == "article" and "in:article" in inherited)
+    if is_periphery or is_page_header or words & _PERIPHERY_WORDS or _HIDDEN.search(attributes):
         return own - {MAIN} | {PERIPHERY}
-    if tag == "main" or (PERIPHERY not in own and (tag in _MAIN_TAGS or words & _MAIN_WORDS)):
-        return own - {PERIPHERY} | {MAIN}
-    return own
+    if tag == "main" or (PERIPHERY not in own and (tag == "article" or words & _MAIN_WORDS)):
+        return own - {PERIPHERY, "in:form"} | {MAIN}
+    # Some sites wrap the whole page in a form, so one may hold a main region of its own.
+    return own - {MAIN} if tag == "form" else own

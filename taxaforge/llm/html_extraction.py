@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from functools import partial
 from itertools import compress
 
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 
 from taxaforge.llm.corpus import map_each_text, text_or_empty
 from taxaforge.llm.crf import ChainCrf
-from taxaforge.llm.html_blocks import MAIN, block_features, leaf_blocks
+from taxaforge.llm.html_blocks import MAIN, block_features, core_region, leaf_blocks
 from taxaforge.llm.page_layouts import layout_pages
 from taxaforge.workspace import literal_table
 
@@ -61,15 +60,13 @@ def _example(page: bytes, main_text: str | None) -> tuple[list[list[str]], list[
     if main_text is not None:
         wanted = set(main_text.split(BLOCK_SEPARATOR))
         labels = [int(block.text in wanted) for block in blocks]
-    elif not any(labels := [int(_is_marked_main(block.ancestry)) for block in blocks]):
+    elif (core := core_region(blocks)) > {MAIN}:
+        labels = [int(core <= block.ancestry) for block in blocks]
+    else:
         return [], []
     return [sorted(names) for names in block_features(blocks)], labels
 
 
-def _is_marked_main(ancestry: Collection[str]) -> bool:
-    return MAIN in ancestry and ("in:article" in ancestry or "in:main" in ancestry)
-
-
 def _extract(model: ChainCrf, page: bytes) -> tuple[str, int, int]:
     blocks = leaf_blocks(page.decode(errors="replace"))
     kept = compress(blocks, model.decode(block_features(blocks)))

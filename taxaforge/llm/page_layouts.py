@@ -18,6 +18,7 @@ _FRAMES = [
     "<div>{links}<div>{story}</div>{links}<div>© {3-9}</div></div>",
     "{top}<div>{story}</div>{extra}{bottom}",
     "<table><tr><td>{links}</td><td>{story}</td></tr></table>{bottom}",
+    '<form>{top}<div id="main"><article>{story}</article><div>{9-80}.</div></div></form>',
     "{story}",
 ]
 _PARTS = {
