@@ -62,6 +62,11 @@ def ceil_div(dividend: Column, divisor: Column | int) -> Column:
     return floor_div(dividend + divisor - 1, divisor)
 
 
+def each_below(count: Column) -> Column:
+    """A row for every number from 0 up to a positive ``count``."""
+    return F.explode(F.sequence(F.lit(0), count - 1))
+
+
 def even_levels(n_steps: int) -> Column:
     """The constant array 0, 1/n_steps, ... 1, parsed at once and not built element by element."""
     return F.expr(f"array({', '.join(f'{step / n_steps}D' for step in range(n_steps + 1))})")

@@ -12,8 +12,9 @@ import numpy as np
 
 from taxaforge.learning.blocks import Shape
 from taxaforge.learning.models import State
-from taxaforge.learning.totals import IterativeLearner, Request, Totals, Training
-from taxaforge.learning.trees import Cuts, find_cuts, gini_purity
+from taxaforge.learning.scans import Request, Totals, Training
+from taxaforge.learning.totals import IterativeLearner
+from taxaforge.learning.trees import Cuts, find_cuts, gini_purity, summable
 
 # An error this close to 0 is a perfect stump, and this close to guessing a useless one.
 _NEGLIGIBLE = 1e-10
@@ -37,7 +38,8 @@ def _class_weights(
     targets: np.ndarray,
 ) -> Totals:
     """The summed sample weights per class, and per class and highest cut passed."""
-    weights = np.exp((_verdicts(stumps, values) != targets[:, None]) @ stumps[:, -1] - log_scale)
+    is_wrong = _verdicts(stumps, values) != targets[:, None]
+    weights = summable(np.exp(is_wrong @ stumps[:, -1] - log_scale))
     rows, cut_nos = cuts.locate(values)
     n_cuts = len(cuts.feature)
     histogram = np.bincount(targets[rows] * n_cuts + cut_nos, weights[rows], n_classes * n_cuts)
@@ -45,12 +47,12 @@ def _class_weights(
 
 
 def _train(shape: Shape, learning_rate: float, n_stumps: int = 50, n_bins: int = 255) -> Training:
-    cuts = yield from find_cuts(shape, n_bins)
+    cuts = yield from find_cuts(n_bins)
     stumps, log_scale = np.empty((0, 5)), 0.0
     while len(stumps) < n_stumps:
         measure = partial(_class_weights, cuts, shape.n_classes, stumps, log_scale)
         totals, histogram = yield Request(measure)
-        log_scale += np.log(totals.sum())
+        log_scale += np.log(totals.sum() / shape.n_samples)
         above = cuts.sums_above(histogram) / totals.sum()
         below = totals[:, None] / totals.sum() - above
         best = np.argmax(gini_purity(above) + gini_purity(below))

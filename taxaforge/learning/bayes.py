@@ -9,7 +9,8 @@ import numpy as np
 
 from taxaforge.learning.linear import log_probabilities
 from taxaforge.learning.models import Scorer, State
-from taxaforge.learning.totals import OnePassLearner, Totals
+from taxaforge.learning.scans import Totals
+from taxaforge.learning.totals import IterativeLearner, one_pass_learner
 
 # Every variance gains this share of the largest feature variance, so that none is zero.
 VARIANCE_SMOOTHING = 1e-9
@@ -82,12 +83,12 @@ def _posteriors(log_joint: Scorer, state: State, values: np.ndarray) -> np.ndarr
     return np.exp(log_probabilities(scores, len(scores))).T
 
 
-def with_posteriors(learner: OnePassLearner) -> OnePassLearner:
+def with_posteriors(learner: IterativeLearner) -> IterativeLearner:
     """The learner with class probabilities as its scores, which ROC curves and log loss need."""
     return replace(learner, score=partial(_posteriors, learner.score))
 
 
 # All three score a class by the logarithm of its joint probability with the sample.
-GAUSSIAN = OnePassLearner(_class_moments, _finish_gaussian, _score_gaussian, _merge_moments)
-BERNOULLI = OnePassLearner(_presence_sums, _finish_bernoulli, _score_bernoulli)
-MULTINOMIAL = OnePassLearner(_class_sums, _finish_multinomial, _score_multinomial)
+GAUSSIAN = one_pass_learner(_class_moments, _finish_gaussian, _score_gaussian, _merge_moments)
+BERNOULLI = one_pass_learner(_presence_sums, _finish_bernoulli, _score_bernoulli)
+MULTINOMIAL = one_pass_learner(_class_sums, _finish_multinomial, _score_multinomial)

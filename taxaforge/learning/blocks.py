@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property, partial, reduce
+from itertools import chain
 from typing import NamedTuple, TypeVar
 
 import numpy as np
@@ -21,11 +22,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxaforge.functions.arrays import collect_in_order
-from taxaforge.functions.numeric import hash_bucket
-from taxaforge.learning.candidates import Scaler, Statistics
+from taxaforge.functions.hashing import mix
+from taxaforge.functions.numeric import ceil_div, each_below, hash_bucket
+from taxaforge.learning.candidates import Scaler, Statistics, Trial
 from taxaforge.learning.splits import SPLIT, Split
 from taxaforge.operators.distribution import ValueCounts
-from taxaforge.operators.joins import Lookup
+from taxaforge.operators.joins import Lookup, cogroup, value_bytes
 from taxaforge.workspace import checkpoint, run_concurrently, ship_package
 
 T = TypeVar("T")
@@ -36,6 +38,8 @@ MAX_BLOCK_CELLS = 2**20
 BLOCKS_WANTED = 8
 PARTITION_CELLS = 2**24
 BLOCKS_PER_SALT = 32
+BLOCKS_PER_PAGE = 16
+BUNDLE_BYTES = 8 * 2**20
 PIECES_PER_CORE = 2
 ROWS_PER_HAND = 256
 DATASETS_PER_TASK = 16
@@ -45,12 +49,16 @@ _COUNTS = "dataset string, outer_fold int, inner_fold int, column_no int, value
 
 
 class Shape(NamedTuple):
-    """What a fit knows of its training samples before it has read any."""
+    """What a fit knows of its training samples before it has read any.
+
+    ``entered`` lists the only candidates and outer folds that the dataset takes part in, if any.
+    """
 
     dataset: str
     width: int
     class_names: list[str]
     class_sizes: np.ndarray
+    entered: list[list[int]] | None = None
 
     @property
     def n_classes(self) -> int:
@@ -66,6 +74,13 @@ class Shape(NamedTuple):
         names = [name for name, size in zip(self.class_names, sizes) if size]
         return self._replace(class_names=names, class_sizes=sizes[sizes > 0])
 
+    def enters(self, trial: Trial) -> bool:
+        return self.entered is None or list(trial.key[:2]) in self.entered
+
+    def trains(self, trial: Trial) -> bool:
+        """Whether the dataset takes part in ``trial`` and has training samples for it."""
+        return self.enters(trial) and trial.split.training_sizes(self.class_sizes).any()
+
 
 class Block:
     """A bounded random share of one dataset's examples, as a task sees it."""
@@ -77,6 +92,7 @@ class Block:
             row["width"].as_py(),
             row["class_names"].as_py(),
             row["class_sizes"].values.to_numpy(),
+            row["entered"].as_py(),
         )
         self.codes = row["codes"].values.to_numpy()
         self.positions = row["positions"].values.to_numpy()
@@ -110,6 +126,10 @@ class Block:
         """The scaled training rows of ``split`` and their ``targets``."""
         return self.scaled(scaler, split)[self.masks(split)[0]], self.targets(split)
 
+    def row_keys(self, split: Split) -> np.ndarray:
+        """A hash for each training row that is the same whichever block holds the row."""
+        return mix(self.codes + 1, self.positions)[self.masks(split)[0]]
+
     @cached_property
     def _scaling_nos(self) -> dict[tuple, int]:
         keys = zip(*(self._scalings.field(name).to_pylist() for name in ("statistics", *SPLIT)))
@@ -156,7 +176,7 @@ class Blocks:
 
         Examples have a ``dataset``, ``sample_id``, ``label``, class ``position`` and ``values``.
         A dataset of up to ``small_rows`` rows stays in one block. Pass ``MAX_BLOCK_ROWS`` when
-        there are enough fits to keep the cores busy without sharing out the rows of each.
+        there are enough datasets to keep the cores busy. The models are the same either way.
         """
         spark = examples.sparkSession
         ship_package(spark)
@@ -180,9 +200,8 @@ class Blocks:
 
     def shapes(self) -> Iterator[Shape]:
         """Every dataset's shape, fetched a partition at a time."""
-        described = self.datasets.select("dataset", "width", "class_names", "class_sizes")
-        for dataset, width, class_names, class_sizes in described.toLocalIterator():
-            yield Shape(dataset, width, class_names, np.array(class_sizes, dtype="int64"))
+        for row in self.datasets.select(*Shape._fields).toLocalIterator():
+            yield Shape(*row)._replace(class_sizes=np.array(row.class_sizes, dtype="int64"))
 
     def where(self, condition: Column) -> Blocks:
         """The datasets that meet a condition on ``dataset`` or ``n_blocks``."""
@@ -195,6 +214,13 @@ class Blocks:
         datasets = names.onto(self.datasets, "left_semi")
         return replace(self.attach(names, "left_semi"), datasets=datasets)
 
+    def entering(self, entries: DataFrame) -> Blocks:
+        """The datasets of ``entries``, for their own ``candidate_no`` and ``outer_fold`` only."""
+        entered = F.collect_list(F.array("candidate_no", "outer_fold")).alias("entered")
+        own = Lookup(entries.groupBy("dataset").agg(entered), ["dataset"])
+        blocks = replace(self, frame=self.frame.drop("entered")).attach(own)
+        return replace(blocks, datasets=own.onto(self.datasets.drop("entered")))
+
     @property
     def small(self) -> Blocks:
         return replace(self.where(F.col("n_blocks") == 1), n_large=0)
@@ -226,7 +252,7 @@ class Blocks:
         n_pieces = PIECES_PER_CORE * self.spark.sparkContext.defaultParallelism
         wanted = F.greatest(F.col("n_rows") / ROWS_PER_HAND, F.lit(n_pieces / max(self.n_small, 1)))
         n_hands = F.least(F.ceil(wanted), F.lit(len(jobs)))
-        hand_no = F.explode(F.sequence(F.lit(0), n_hands - 1))
+        hand_no = each_below(n_hands)
         hands = self.frame.select("*", n_hands.alias("n_hands"), hand_no.alias("hand_no"))
 
         def process_hands(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
@@ -260,11 +286,54 @@ class Blocks:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from process(block for batch in batches for block in read(batch))
 
-        source = self.frame if with_identities else self._anonymous
+        source = self.frame if with_identities else self.anonymous
         return source.mapInArrow(run, schema)
 
+    def scan_with(
+        self,
+        rows: DataFrame,
+        process: Callable[[Block, pa.StructArray], Iterable[pa.RecordBatch]],
+        schema: str,
+    ) -> DataFrame:
+        """Show every block all ``rows`` of its dataset, in bundles of bounded size.
+
+        Few and small bundles are broadcast. Otherwise each meets the blocks a page at a time.
+        """
+        row_bytes = value_bytes(F.struct("*"), rows.schema)
+        n_bundles = ceil_div(F.sum(row_bytes), BUNDLE_BYTES).alias("n_bundles")
+        sizes = Lookup(rows.groupBy("dataset").agg(n_bundles), ["dataset"])
+        bundles = Lookup(
+            sizes.onto(rows, rows_per_salt=BLOCKS_PER_SALT)
+            .groupBy("dataset", hash_bucket(F.col("n_bundles"), *rows.columns).alias("bundle"))
+            .agg(F.collect_list(F.struct(*rows.columns)).alias("rows")),
+            ["dataset"],
+        )
+        read = self.reader()
+
+        def attached(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
+            for block in blocks:
+                yield from process(block, block.row["rows"].values)
+
+        def met(page: pa.Table, bundle: pa.Table) -> pa.Table:
+            blocks = [block for batch in page.to_batches() for block in read(batch)]
+            found = [process(block, own.values) for own in bundle["rows"] for block in blocks]
+            batches = list(chain.from_iterable(found))
+            return pa.Table.from_batches(batches) if batches else pa.table({})
+
+        if bundles.is_small:
+            return self.attach(bundles).scan(attached, schema, with_identities=True)
+        n_pages = ceil_div(F.col("n_blocks"), BLOCKS_PER_PAGE)
+        pages = self.attach(sizes).frame.withColumn("page", F.col("block_no") % n_pages)
+        copies = bundles.frame.join(self.datasets.select("dataset", "n_blocks"), "dataset")
+        return cogroup(
+            pages.withColumn("bundle", each_below(F.col("n_bundles"))),
+            copies.withColumn("page", each_below(n_pages)),
+            ["dataset", "page", "bundle"],
+        ).applyInArrow(met, schema)
+
     @cached_property
-    def _anonymous(self) -> DataFrame:
+    def anonymous(self) -> DataFrame:
+        """``frame`` without the sample ids and labels."""
         return self.frame.drop(*_IDENTITIES)
 
     def fit_scalers(self, scalers: Iterable[Scaler], splits: Sequence[Split]) -> Blocks:
@@ -321,6 +390,7 @@ def _describe_datasets(rows: DataFrame, small_rows: int) -> DataFrame:
         classes["n"].alias("class_sizes"),
         n_rows.alias("n_rows"),
         F.ceil(n_rows / block_rows).alias("n_blocks"),
+        F.lit(None).cast("array<array<int>>").alias("entered"),
     )
 
 

@@ -1,14 +1,14 @@
 """Gradient-boosted trees for any number of classes, grown from histograms of the log loss.
 
-Spark ML boosts two classes only and scans the data for every level of every tree. Here one scan
-serves all classes and folds, and several stages grow at once, each a level behind the one before
-it. That takes about one scan per stage. Upper splits are thus chosen a few stages early, but leaf
-values always come from the loss after all earlier stages. With ``overlap=1`` stages grow strictly
-in turn.
+Spark ML boosts two classes only, and one fit at a time. Here a scan serves a level of the trees of
+all classes, folds and candidates. Stages grow strictly in turn. Of two new leaves only the smaller
+is measured, since the other's histogram is what remains of their parent's.
 """
 
 from __future__ import annotations
 
+import heapq
+from collections.abc import Generator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -18,20 +18,26 @@ import numpy as np
 from taxaforge.learning.blocks import Shape
 from taxaforge.learning.linear import log_probabilities, n_margins
 from taxaforge.learning.models import State
-from taxaforge.learning.totals import IterativeLearner, Request, Totals, Training
-from taxaforge.learning.trees import NUMBERS_PER_REQUEST, Cuts, Forest, Routes, find_cuts
+from taxaforge.learning.scans import Request, Totals, Training, Update
+from taxaforge.learning.totals import IterativeLearner
+from taxaforge.learning.trees import (
+    NUMBERS_PER_REQUEST,
+    Cuts,
+    Forest,
+    Routes,
+    find_cuts,
+    join_states,
+    summable,
+)
 
 MIN_GAIN = 1e-6
 
-Memo = tuple[int, np.ndarray]
-
 
 @dataclass(frozen=True)
 class Boosting:
     """The parameters. A child's weight is the summed curvature of its samples' loss.
 
-    Under ``max_leaves`` a tree splits its most profitable leaves first, a quarter of that limit
-    per scan.
+    Under ``max_leaves`` a tree is the one that results from always splitting the best leaf next.
     """
 
     max_depth: int
@@ -41,159 +47,168 @@ class Boosting:
     min_leaf_samples: int = 1
     min_child_weight: float = 1e-3
     l2: float = 1e-3
-    n_bins: int = 48
-    overlap: int = 8
+    n_bins: int = 16
+
+    def can_hold(self, sums: np.ndarray, n_leaves: int) -> np.ndarray:
+        """Whether nodes with these sums have the weight and the samples for so many leaves."""
+        has_weight = sums[1] >= n_leaves * self.min_child_weight
+        return has_weight & (sums[2] >= n_leaves * self.min_leaf_samples)
+
+
+class _Memo(NamedTuple):
+    """A block's margins, and the row and histogram column of its cells.
+
+    Every row has one further cell in the last column, which so holds the totals.
+    """
+
+    margins: np.ndarray
+    rows: np.ndarray
+    columns: np.ndarray
+
 
+class _Offer(NamedTuple):
+    """A leaf's best cut, with the sums of gradient, curvature and count above it."""
 
-class _Ensemble(NamedTuple):
-    """The finished trees. ``stages`` has a row of roots per stage, one for each margin."""
+    cut_no: int
+    above: np.ndarray
+    histogram: np.ndarray
 
-    routes: Routes
-    outputs: np.ndarray
-    stages: np.ndarray
-    n_classes: int
 
-    def margins(self, values: np.ndarray, memo: Memo | None = None) -> Memo:
-        """The number of stages and the samples' margins after them, going on from ``memo``."""
-        n_applied, margins = memo or (0, np.zeros((self.stages.shape[1], len(values))))
-        for roots in self.stages[n_applied:]:
-            margins = margins + self.outputs[self.routes.leaves(roots, values)]
-        return len(self.stages), margins
+def _first_memo(cuts: Cuts, n_outputs: int, values: np.ndarray, _memo: None) -> _Memo:
+    rows, cut_nos = cuts.locate(values)
+    return _Memo(
+        np.zeros((n_outputs, len(values))),
+        np.append(rows, np.arange(len(values))),
+        np.append(cut_nos, np.full(len(values), len(cuts.feature))),
+    )
+
 
-    def probabilities(self, values: np.ndarray, memo: Memo | None = None) -> np.ndarray:
-        return np.exp(log_probabilities(self.margins(values, memo)[1], self.n_classes))
+def _add_stage(routes: Routes, steps: np.ndarray, values: np.ndarray, memo: _Memo) -> _Memo:
+    leaves = routes.leaves(np.arange(len(memo.margins)), values)
+    return memo._replace(margins=memo.margins + steps[leaves])
 
 
-def _leaf_sums(
-    ensemble: _Ensemble,
-    cuts: Cuts,
-    roots: np.ndarray,
-    examined: list[np.ndarray],
+def _histograms(
+    routes: Routes,
+    examined: np.ndarray,
+    n_classes: int,
     values: np.ndarray,
     targets: np.ndarray,
-    memo: Memo | None,
+    memo: _Memo,
 ) -> Totals:
-    """Gradient, curvature and count per node of the growing trees, and per open leaf and cut."""
-    n_classes, n_outputs = ensemble.n_classes, ensemble.stages.shape[1]
-    chances = ensemble.probabilities(values, memo)[-n_outputs:]
-    gradients = chances - (targets == np.arange(n_classes)[-n_outputs:, None])
+    """Gradient, curvature and count per examined leaf and column."""
+    n_outputs, n_columns = len(memo.margins), memo.columns[-1] + 1
+    chances = np.exp(log_probabilities(memo.margins, n_classes))[-n_outputs:]
+    gradients = summable(chances - (targets == np.arange(n_classes)[-n_outputs:, None]))
     # With a tree per class all trees move the same probabilities, so each takes a shorter step.
-    curvatures = chances * (1 - chances) * n_outputs / max(n_outputs - 1, 1)
-    rows, cut_nos = cuts.locate(values)
-    of_cells = gradients[:, rows], curvatures[:, rows]
-
-    n_nodes, n_cuts = len(ensemble.outputs) - roots[0], len(cuts.feature)
-    node_sums, histograms = np.zeros((3, n_nodes)), []
-    for tree, nodes in enumerate(ensemble.routes.leaves(roots, values) - roots[0]):
-        output, n_slots = tree % n_outputs, len(examined[tree])
-        for sums, weights in zip(node_sums, (gradients[output], curvatures[output], None)):
-            sums += np.bincount(nodes, weights, n_nodes)
-        histogram = np.zeros((3, n_slots * n_cuts), "float32")
-        if n_slots:
-            slots = np.full(n_nodes, n_slots)
-            slots[examined[tree] - roots[0]] = np.arange(n_slots)
-            places = (slots[nodes] * n_cuts)[rows] + cut_nos
-            for sums, weights in zip(histogram, (of_cells[0][output], of_cells[1][output], None)):
-                sums[:] = np.bincount(places, weights, len(sums))[: len(sums)]
-        histograms.append(histogram)
-    return node_sums, np.hstack(histograms).reshape(3, -1, n_cuts)
+    curvatures = summable(chances * (1 - chances) * n_outputs / max(n_outputs - 1, 1))
+    firsts = np.full(len(routes.left), -1)
+    firsts[examined] = np.arange(len(examined)) * n_columns
+    firsts = firsts[routes.leaves(np.arange(n_outputs), values)]
+    outputs, cells = np.nonzero((firsts >= 0).take(memo.rows, axis=1))
+    own = outputs * len(values) + memo.rows[cells]
+    places, weights = firsts.take(own) + memo.columns[cells], (gradients, curvatures)
+    sums = [
+        np.bincount(places, amounts, len(examined) * n_columns)
+        for amounts in (*(of_rows.take(own) for of_rows in weights), None)
+    ]
+    return (np.array(sums, float).reshape(3, len(examined), n_columns),)
 
 
 def _best_splits(
-    settings: Boosting, cuts: Cuts, parents: np.ndarray, histograms: np.ndarray
+    settings: Boosting, cuts: Cuts, histograms: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each leaf's best cut, its gain, and the sums of the samples above it."""
 
     def merit(sums: np.ndarray) -> np.ndarray:
-        return sums[0] ** 2 / (np.maximum(sums[1], 0) + settings.l2)
-
-    def is_viable(sums: np.ndarray) -> np.ndarray:
-        return (sums[1] >= settings.min_child_weight) & (sums[2] >= settings.min_leaf_samples)
+        return sums[0] ** 2 / (sums[1] + settings.l2)
 
-    above = cuts.sums_above(histograms)
+    parents, above = histograms[:, :, -1], cuts.sums_above(histograms[:, :, :-1])
     below = parents[:, :, None] - above
-    merits = np.where(is_viable(above) & is_viable(below), merit(above) + merit(below), -np.inf)
+    is_viable = settings.can_hold(above, 1) & settings.can_hold(below, 1)
+    merits = np.where(is_viable, merit(above) + merit(below), -np.inf)
     best = np.arange(len(merits)), merits.argmax(axis=1)
     return best[1], merits[best] - merit(parents), above[:, *best]
 
 
-def _within_leaf_limit(
-    settings: Boosting, forest: Forest, leaves: np.ndarray, gains: np.ndarray
-) -> np.ndarray:
-    """Which of ``leaves`` are among the most profitable ones that their tree has room for."""
-    if settings.max_leaves is None:
-        return np.ones(len(leaves), bool)
-    trees = forest.tree[leaves]
-    room = settings.max_leaves - np.bincount(forest.tree[forest.is_leaf])[trees]
-    ranks = np.argsort(np.lexsort((-gains, trees))) - np.searchsorted(trees, trees)
-    return ranks < np.minimum(room, -(-settings.max_leaves // 4))
-
-
-def _grow(
-    settings: Boosting, cuts: Cuts, forest: Forest, leaves: np.ndarray, totals: Totals
-) -> None:
-    """Renew the sums of the growing trees' leaves, and split those ``leaves`` where it pays."""
-    node_sums, histograms = totals
-    first_node = len(forest.left) - node_sums.shape[1]
-    # Nodes of finished trees lie between those of the growing ones, and no sample reached them.
-    reached = np.flatnonzero(node_sums[2])
-    forest.sums[first_node + reached] = node_sums.T[reached]
-    parents = forest.sums[leaves].T
-    cut_nos, gains, above = _best_splits(settings, cuts, parents, histograms)
-    forest.is_open[leaves[gains <= MIN_GAIN]] = False
-
-    chosen = (gains > MIN_GAIN) & _within_leaf_limit(settings, forest, leaves, gains)
-    features, thresholds = cuts.feature[cut_nos[chosen]], cuts.threshold[cut_nos[chosen]]
-    left = forest.split(leaves[chosen], features, thresholds, gains[chosen])
-    forest.sums[left], forest.sums[left + 1] = (parents - above).T[chosen], above.T[chosen]
-    n_leaves = np.bincount(forest.tree[forest.is_leaf])[forest.tree]
-    forest.is_open &= (forest.depth < settings.max_depth) & (n_leaves != settings.max_leaves)
-
-
-def _undo_light_splits(settings: Boosting, forest: Forest, splits: np.ndarray) -> None:
-    """Undo the splits that were made stages ago and whose child has become too light since."""
-    for node in reversed(splits):
-        children = forest.sums[forest.left[node] :][:2]
-        forest.sums[node] = children.sum(axis=0)
-        if children[:, 1].min() < settings.min_child_weight:
-            forest.unsplit(node)
-
-
-def _steps(settings: Boosting, forest: Forest) -> np.ndarray:
-    """Every node's Newton step, shortened by the learning rate."""
-    gradients, curvatures, _ = forest.sums.T
-    return -settings.learning_rate * gradients / (np.maximum(curvatures, 0) + settings.l2)
+def _best_first(forest: Forest, gains: dict[int, float], max_leaves: int) -> list[int]:
+    """The nodes that each tree splits if it always takes the highest of the known gains next.
+
+    Growing all of them at once costs a scan per level and not per leaf. Some are later crowded
+    out by better splits that turn up below the others, and are then undone.
+    """
+    chosen = []
+    for root in forest.roots.tolist():
+        waiting, limit = [(0.0, root)] * (root in gains), len(chosen) + max_leaves - 1
+        while waiting and len(chosen) < limit:
+            chosen.append(node := heapq.heappop(waiting)[1])
+            if (left := int(forest.left[node])) != node:
+                for child in gains.keys() & (left, left + 1):
+                    heapq.heappush(waiting, (-gains[child], child))
+    return chosen
+
+
+def _grow_stage(
+    settings: Boosting, cuts: Cuts, shape: Shape, update: Update
+) -> Generator[Request, Totals, Forest]:
+    """A tree per margin, after ``update`` has brought the margins up to date."""
+    forest = Forest(shape.width, 3, np.arange(n_margins(shape.n_classes)))
+    leaves_per_scan = max(1, NUMBERS_PER_REQUEST // (3 * len(cuts.feature)))
+    gains: dict[int, float] = {}
+    offers: dict[int, _Offer] = {}
+
+    def measure(leaves: np.ndarray) -> partial:
+        return partial(_histograms, forest.routes, leaves, shape.n_classes)
+
+    def consider(leaves: np.ndarray, histograms: np.ndarray) -> None:
+        cut_nos, found, above = _best_splits(settings, cuts, histograms)
+        for at in np.flatnonzero(found > MIN_GAIN):
+            gains[leaf := int(leaves[at])] = float(found[at])
+            offers[leaf] = _Offer(cut_nos[at], above[:, at], histograms[:, at])
+
+    (histograms,) = yield Request(measure(forest.roots), update=update)
+    forest.sums[:] = histograms[:, :, -1].T
+    consider(forest.roots, histograms)
+    while True:
+        due = _best_first(forest, gains, settings.max_leaves) if settings.max_leaves else [*gains]
+        # Taking the newest leaves first bounds the histograms that wait here.
+        parents = [leaf for leaf in due if leaf in offers][-leaves_per_scan:]
+        if not parents:
+            forest.unsplit(np.setdiff1d(np.arange(len(forest.left)), due))
+            return forest
+        cut_nos, above, whole = map(np.array, zip(*map(offers.pop, parents)))
+        features, thresholds = cuts.feature[cut_nos], cuts.threshold[cut_nos]
+        left = forest.split(np.array(parents), features, thresholds, list(map(gains.get, parents)))
+        forest.sums[left], forest.sums[left + 1] = forest.sums[parents] - above, above
+
+        can_split = (forest.depth < settings.max_depth) & settings.can_hold(forest.sums.T, 2)
+        goes_on = can_split[left] | can_split[left + 1]
+        if len(left := left[goes_on]):
+            right_is_smaller = forest.sums[left + 1, 2] < forest.sums[left, 2]
+            (histograms,) = yield Request(measure(left + right_is_smaller))
+            both = np.hstack([histograms, whole[goes_on].swapaxes(0, 1) - histograms])
+            consider(np.append(left + right_is_smaller, left + ~right_is_smaller), both)
 
 
 def _train(shape: Shape, **params) -> Training:
-    settings, n_outputs = Boosting(**params), n_margins(shape.n_classes)
-    cuts = yield from find_cuts(shape, settings.n_bins)
-    leaves_per_scan = max(1, NUMBERS_PER_REQUEST // (3 * len(cuts.feature)))
-    forest, n_finished = Forest(shape.width, n_sums=3), 0
-    while n_finished < settings.n_stages:
-        if len(forest.roots) < n_outputs * min(settings.n_stages, n_finished + settings.overlap):
-            forest.plant(n_outputs)
-        stages = forest.roots.reshape(-1, n_outputs)
-        finished, growing = stages[:n_finished], stages[n_finished:].ravel()
-        leaves = np.flatnonzero(forest.is_open)
-        leaves = leaves[np.argsort(forest.tree[leaves], kind="stable")][:leaves_per_scan]
-        by_tree = np.split(leaves, np.searchsorted(forest.tree[leaves], forest.tree[growing[1:]]))
-
-        ensemble = _Ensemble(forest.routes, _steps(settings, forest), finished, shape.n_classes)
-        measure = partial(_leaf_sums, ensemble, cuts, growing, by_tree)
-        _grow(settings, cuts, forest, leaves, (yield Request(measure, remember=ensemble.margins)))
-        in_oldest_stage = forest.tree // n_outputs == n_finished
-        if not forest.is_open[in_oldest_stage].any():
-            _undo_light_splits(settings, forest, np.flatnonzero(in_oldest_stage & ~forest.is_leaf))
-            n_finished += 1
-    return {**forest.state(_steps(settings, forest)), "n_classes": shape.n_classes}
+    settings, stages = Boosting(**params), []
+    cuts = yield from find_cuts(settings.n_bins)
+    update = partial(_first_memo, cuts, n_margins(shape.n_classes))
+    for _ in range(settings.n_stages):
+        forest = yield from _grow_stage(settings, cuts, shape, update)
+        gradients, curvatures, _ = forest.sums.T
+        steps = -settings.learning_rate * gradients / (curvatures + settings.l2)
+        stages.append(forest.state(steps))
+        update = partial(_add_stage, forest.routes, steps)
+    return {**join_states(stages), "n_classes": shape.n_classes}
 
 
 def _score(state: State, values: np.ndarray) -> np.ndarray:
     routes, roots = Routes.of_state(state)
     n_classes = int(state["n_classes"].item())
     stages = roots.reshape(-1, n_margins(n_classes))
-    return _Ensemble(routes, state["outputs"][0], stages, n_classes).probabilities(values).T
+    margins = sum(state["outputs"][0, routes.leaves(own, values)] for own in stages)
+    return np.exp(log_probabilities(margins, n_classes)).T
 
 
-GRADIENT_BOOSTING = IterativeLearner(_train, _score, fits_per_pass=5)
+GRADIENT_BOOSTING = IterativeLearner(_train, _score, fits_per_pass=32)

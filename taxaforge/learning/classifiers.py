@@ -8,9 +8,9 @@ from taxaforge.learning import bayes, forests, linear, spark_ml
 from taxaforge.learning.adaboost import ADAPTIVE_BOOSTING
 from taxaforge.learning.boosting import GRADIENT_BOOSTING
 from taxaforge.learning.candidates import Candidate, Classifier, expand_candidates
-from taxaforge.learning.extra_trees import EXTRA_TREES
 from taxaforge.learning.knn import NeighbourLearner
 from taxaforge.learning.models import Learner
+from taxaforge.learning.network import PENALISED_NET
 from taxaforge.learning.scalers import SCALERS
 
 # The values that a search tries.
@@ -21,6 +21,7 @@ LEARNING_RATES = (0.001, 0.01, 0.1, 0.2, 0.5)
 CHILD_WEIGHTS = (1, 3, 5)
 NEIGHBOUR_COUNTS = (5, 10, 15, 20)
 LOSS_WEIGHTS = (0.0001, 1.0, 10000.0)
+PENALTIES = (0.1, 0.001, 0.0001)
 LOSSES = tuple(linear.MARGIN_LOSSES)
 
 
@@ -29,7 +30,7 @@ def _trees(name: str, learner: Learner, params: dict, grid: dict) -> Classifier:
 
 
 DEFAULT_CLASSIFIERS = (
-    _trees("decision_tree", forests.DECISION_TREE, {"max_depth": 8}, {"max_depth": DEPTHS}),
+    _trees("decision_tree", forests.DECISION_TREE, {}, {"max_depth": DEPTHS}),
     _trees("bagged_trees", forests.BAGGED_TREES, {"n_trees": 10}, {"n_trees": BAG_SIZES}),
     _trees(
         "gradient_boosting",
@@ -40,16 +41,11 @@ DEFAULT_CLASSIFIERS = (
     _trees(
         "adaptive_boosting",
         ADAPTIVE_BOOSTING,
-        {"learning_rate": 0.5},
+        {"learning_rate": 1.0},
         {"learning_rate": LEARNING_RATES},
     ),
-    _trees(
-        "random_forest",
-        forests.RANDOM_FOREST,
-        {"n_trees": 500, "max_depth": 8},
-        {"max_depth": DEPTHS},
-    ),
-    _trees("extra_trees", EXTRA_TREES, {"n_trees": 30, "max_depth": 16}, {"max_depth": DEPTHS}),
+    _trees("random_forest", forests.RANDOM_FOREST, {"n_trees": 500}, {"max_depth": DEPTHS}),
+    _trees("extra_trees", forests.EXTRA_TREES, {"n_trees": 30}, {"max_depth": DEPTHS}),
     _trees(
         "regularized_boosting",
         GRADIENT_BOOSTING,
@@ -78,6 +74,7 @@ OPTIONAL_CLASSIFIERS = (
         {"hidden_units": 100, "solver": "l-bfgs"},
         {"solver": ("l-bfgs", "gd")},
     ),
+    Classifier("penalised_net", PENALISED_NET, {"penalty": 0.0001}, {"penalty": PENALTIES}),
 )
 
 CLASSIFIERS = {entry.name: entry for entry in (*DEFAULT_CLASSIFIERS, *OPTIONAL_CLASSIFIERS)}

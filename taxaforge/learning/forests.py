@@ -1,147 +1,212 @@
-"""Decision trees, bagged trees and random forests.
+"""Decision trees, bagged trees, random forests and extra trees, of any depth.
 
-Spark ML grows them on every dataset that spans several blocks. It takes a series of Spark jobs
-per model, which thousands of hundred-sample studies cannot afford, so a dataset that lies in a
-single block has its trees grown by the task that holds it.
+The trunks of the trees grow by scans over all blocks. Once a node has few rows, a shuffle brings
+them to one task, which grows the branch to its end (as in PLANET; Panda and others, 2009). Both
+follow the same ``GiniRule``, so where the trunk ends makes no difference to the trees.
+
+The branches are most of a deep forest, and they never come together. A model is stored as parts of
+bounded size, a row each, whose votes Spark adds up.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Sequence
+import time
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from taxaforge.learning import spark_ml
-from taxaforge.learning.blocks import Blocks, Shape
+from taxaforge.learning.blocks import Block, Blocks, Shape
 from taxaforge.learning.candidates import Trial
-from taxaforge.learning.models import ArrayLearner, Learner, Models, State
-from taxaforge.learning.trees import Forest, gini_purity, mean_leaf_outputs
-from taxaforge.sources.sinks import OutputFolder
-
+from taxaforge.learning.gini import N_BINS, GiniRule
+from taxaforge.learning.models import STATE_SCHEMA, ArrayLearner, Fit, State, state_table
+from taxaforge.learning.scans import Request, Totals, Training, train_by_scans, train_on_rows
+from taxaforge.learning.trees import NUMBERS_PER_REQUEST, Forest, Routes, find_cuts, merge_counts
+from taxaforge.workspace import store_all
 
-@dataclass(frozen=True)
-class BySize(Learner):
-    """One learner for the small datasets and another for the large ones."""
+# A branch has at most this many times the square root of the training rows. That keeps both the
+# trunk and a branch small: of a billion rows, a few thousand nodes and a million rows.
+BRANCH_FACTOR = 32
+# The copies of rows in a part, times the features that a node draws.
+CELLS_PER_PART = 2**19
+FITS_AT_ONCE = 16
 
-    small: Learner
-    large: Learner
+_ARRAYS = {"nodes": np.int32, "rows": np.int32, "bins": np.uint8, "targets": np.int32}
+_BRANCH_ROWS = "fit_no long, part long, nodes binary, rows binary, bins binary, targets binary"
 
-    candidates_at_once = 1
 
-    def fit(self, data: Blocks, trials: Sequence[Trial]) -> Models:
-        return _ModelsBySize(self.small.fit(data.small, trials), self.large.fit(data.large, trials))
+class _Trunk(NamedTuple):
+    """A forest whose open leaves are branches yet to grow, and the part that each node is in."""
 
-    def fit_predict(self, data: Blocks, trials: Sequence[Trial], with_scores: bool) -> DataFrame:
-        return data.by_size(
-            lambda small: self.small.fit_predict(small, trials, with_scores),
-            lambda large: self.large.fit_predict(large, trials, with_scores),
-        )
+    rule: GiniRule
+    forest: Forest
+    parts: np.ndarray
 
-    def load(self, folder: OutputFolder) -> Models:
-        small, large = folder.subfolder("small"), folder.subfolder("large")
-        return _ModelsBySize(self.small.load(small), self.large.load(large))
 
+def summed_outputs(state: State, values: np.ndarray, outputs: str = "outputs") -> np.ndarray:
+    """For each sample, the sum of its leaves' outputs."""
+    routes, roots = Routes.of_state(state)
+    return state[outputs].T[routes.leaves(roots, values)].sum(axis=0)
 
-@dataclass(frozen=True)
-class _ModelsBySize(Models):
-    small: Models
-    large: Models
 
-    def predict(self, data: Blocks, trials: Sequence[Trial], with_scores: bool) -> DataFrame:
-        small, large = (own.predict(data, trials, with_scores) for own in (self.small, self.large))
-        return small.unionByName(large)
-
-    def save(self, folder: OutputFolder, choices: DataFrame) -> None:
-        self.small.save(folder.subfolder("small"), choices)
-        self.large.save(folder.subfolder("large"), choices)
-
-    def weights(self) -> DataFrame:
-        return self.small.weights().unionByName(self.large.weights())
+def leaf_ids(state: State, values: np.ndarray) -> np.ndarray:
+    """A scorer for a single tree that gives the id of the sample's leaf as every class's score."""
+    return summed_outputs(state, values, "node_ids").repeat(len(state["outputs"]), axis=1)
 
 
 @dataclass(frozen=True)
-class SmallForest(ArrayLearner):
-    """Gini trees on one block, all grown together a level at a time."""
+class GiniForest(ArrayLearner):
+    """Takes the parameters ``n_trees``, ``max_depth``, which may be None, and ``seed``."""
 
     resample: bool
     sample_features: bool
+    random_cuts: bool = False
+
+    score = staticmethod(summed_outputs)
+    has_parts = True
 
-    score = staticmethod(mean_leaf_outputs)
+    def parts_in_task(
+        self, shape: Shape, values: np.ndarray, targets: np.ndarray, keys: np.ndarray, **params
+    ) -> Iterator[State]:
+        rule, forest = train_on_rows(self._plant(shape, **params), values, targets)
+        bins = rule.cuts.bins(values)
+        for part, _ in _in_portions(rule, forest, len(bins)):
+            rule.complete(part, *rule.members(part, bins, keys), bins, targets)
+            yield rule.state(part)
 
     def fit_by_scans(self, data: Blocks, trials: Sequence[Trial]) -> DataFrame:
-        raise ValueError("large datasets are for Spark ML; combine the two learners with BySize")
-
-    def fit_in_task(
-        self,
-        shape: Shape,
-        values: np.ndarray,
-        targets: np.ndarray,
-        n_trees: int = 1,
-        max_depth: int = spark_ml.MAX_TREE_DEPTH,
-    ) -> State:
-        random, n_rows = np.random.default_rng(spark_ml.SEED), len(targets)
-        copies = np.ones((n_trees, n_rows))
-        if self.resample:
-            copies = random.multinomial(n_rows, copies / n_rows)
-        n_draws = math.ceil(math.sqrt(shape.width)) if self.sample_features else shape.width
-        forest = Forest(shape.width, shape.n_classes)
-        trees, rows = np.nonzero(copies)
-        nodes = forest.plant(n_trees)[trees]
-        counts = np.eye(shape.n_classes)[:, targets[rows]] * copies[trees, rows]
-        while len(nodes):
-            forest.sums += np.array([np.bincount(nodes, own, len(forest.sums)) for own in counts]).T
-            forest.is_open &= (forest.depth < max_depth) & (np.count_nonzero(forest.sums, 1) > 1)
-            stays = forest.is_open[nodes]
-            nodes, rows, counts = nodes[stays], rows[stays], counts[:, stays]
-            leaves, places = np.unique(nodes, return_inverse=True)
-            draws = random.random((shape.width, len(leaves))).argsort(axis=0)
-
-            purity, threshold = np.zeros((2, len(leaves)))
-            feature = np.zeros(len(leaves), int)
-            for draw_no, drawn in enumerate(draws):
-                # A leaf goes on drawing for as long as its features have all been constant.
-                members = np.flatnonzero((draw_no < n_draws) | (purity[places] == 0))
-                if not len(members):
-                    break
-                cells = values[rows[members], drawn[places[members]]]
-                found, purities, cuts = _best_cuts(places[members], cells, counts[:, members])
-                is_better = purities > purity[found]
-                better = found[is_better]
-                purity[better], threshold[better] = purities[is_better], cuts[is_better]
-                feature[better] = drawn[better]
-
-            splits = purity > 0
-            gains = np.maximum(purity - gini_purity(forest.sums[leaves].T), 0)
-            forest.split(leaves[splits], feature[splits], threshold[splits], gains[splits])
-            stays = splits[places]
-            nodes = forest.left[nodes] + (values[rows, feature[places]] > threshold[places])
-            nodes, rows, counts = nodes[stays], rows[stays], counts[:, stays]
-        return forest.state(forest.sums.T / forest.sums.sum(axis=1))
-
-
-def _best_cuts(
-    places: np.ndarray, cells: np.ndarray, counts: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each leaf among ``places``, the purity of its best cut, 0 if it has none, and the cut."""
-    order = np.lexsort((cells, places))
-    places, cells, running = places[order], cells[order], counts[:, order].cumsum(axis=1)
-    starts = np.flatnonzero(np.diff(places, prepend=-1))
-    sizes = np.diff(starts, append=len(places))
-    below = running - (running[:, starts] - counts[:, order[starts]]).repeat(sizes, axis=1)
-    above = running[:, starts + sizes - 1].repeat(sizes, axis=1) - running
-    next_cells = np.roll(cells, -1)
-    divides = above.any(axis=0) & (cells < next_cells)
-    purities = divides * (gini_purity(below) + gini_purity(above))
-    highest = np.maximum.reduceat(purities, starts)
-    peaks = np.flatnonzero(purities == highest.repeat(sizes))
-    low, high = (own[peaks[peaks.searchsorted(starts)]] for own in (cells, next_cells))
-    # Halfway between two adjacent doubles is one of them, and the cut must lie below the higher.
-    return places[starts], highest, np.minimum((low + high) / 2, np.nextafter(high, low))
-
-
-DECISION_TREE = BySize(SmallForest(resample=False, sample_features=False), spark_ml.DECISION_TREE)
-BAGGED_TREES = BySize(SmallForest(resample=True, sample_features=False), spark_ml.BAGGED_TREES)
-RANDOM_FOREST = BySize(SmallForest(resample=True, sample_features=True), spark_ml.RANDOM_FOREST)
+        trunks = train_by_scans(data, trials, self._grow_trunk, FITS_AT_ONCE)
+        grown = (_grow_branches(data, own) for own in itertools.batched(trunks, FITS_AT_ONCE))
+        return store_all(data.spark, grown, STATE_SCHEMA)
+
+    def _plant(
+        self, shape: Shape, n_trees: int = 1, max_depth: int | None = None, seed: int = 0
+    ) -> Training:
+        cuts = yield from find_cuts(N_BINS)
+        n_draws = math.isqrt(shape.width) if self.sample_features else shape.width
+        depth = math.inf if max_depth is None else max_depth
+        rule = GiniRule(cuts, shape.class_sizes, n_draws, depth, self.resample, self.random_cuts)
+        return rule, Forest(shape.width, shape.n_classes, np.arange(n_trees), seed)
+
+    def _grow_trunk(self, shape: Shape, **params) -> Training:
+        rule, forest = yield from self._plant(shape, **params)
+        per_leaf = rule.n_draws * shape.n_classes * (len(rule.cuts.feature) // shape.width + 1)
+        while True:
+            n_rows = np.where(forest.depth > 0, forest.sums.sum(axis=1), shape.n_samples)
+            is_thick = forest.is_open & (n_rows > BRANCH_FACTOR * math.sqrt(shape.n_samples))
+            examined = np.flatnonzero(is_thick)[: max(NUMBERS_PER_REQUEST // per_leaf // 2, 1)]
+            if not len(examined):
+                return _Trunk(rule, forest, _parts(forest, forest.is_open * n_rows * rule.n_draws))
+            view, numbers = forest.of_trees(forest.tree[examined])
+            view.is_open = np.isin(numbers, examined)
+            totals = yield Request(partial(_count_block, rule, view), merge_counts, wants_keys=True)
+            leaves, *choices = rule.choose(view, totals)
+            rule.split(forest, examined, (numbers[leaves], *choices))
+
+
+def _in_portions(
+    rule: GiniRule, forest: Forest, n_rows: int
+) -> Iterator[tuple[Forest, np.ndarray]]:
+    trees, step = forest.tree[forest.roots], max(CELLS_PER_PART // (n_rows * rule.n_draws), 1)
+    return (forest.of_trees(trees[first : first + step]) for first in range(0, len(trees), step))
+
+
+def _members(
+    rule: GiniRule, forest: Forest, bins: np.ndarray, keys: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for portion, numbers in _in_portions(rule, forest, len(bins)):
+        nodes, rows = rule.members(portion, bins, keys)
+        yield numbers[nodes], rows
+
+
+def _count_block(
+    rule: GiniRule, forest: Forest, values: np.ndarray, targets: np.ndarray, keys: np.ndarray
+) -> Totals:
+    bins = rule.cuts.bins(values)
+    portions = _members(rule, forest, bins, keys)
+    return reduce(merge_counts, (rule.count(forest, *own, bins, targets) for own in portions))
+
+
+def _parts(forest: Forest, n_cells: np.ndarray) -> np.ndarray:
+    """Number the parts, which take the nodes tree by tree until they have their share of cells."""
+    order, parts = np.argsort(forest.tree, stable=True), np.empty(len(n_cells), int)
+    before = n_cells[order].cumsum() - n_cells[order]
+    parts[order] = np.unique_inverse(before // CELLS_PER_PART).inverse_indices
+    return parts
+
+
+def _grow_branches(data: Blocks, fits: Sequence[Fit]) -> DataFrame:
+    shared = data.spark.sparkContext.broadcast(fits)
+    n_parts = sum(int(fit.state.parts.max()) + 1 for fit in fits)
+    n_tasks = max(min(n_parts, 2 * data.spark.sparkContext.defaultParallelism), n_parts // 16)
+
+    def grow(key: tuple[pa.Scalar, ...], pieces: pa.Table) -> pa.Table:
+        return state_table([_grow_part(shared.value[key[0].as_py()], key[1].as_py(), pieces)])
+
+    routed = data.scan(partial(_route_rows, shared), _BRANCH_ROWS)
+    by_part = routed.repartition(n_tasks, "fit_no", "part").groupBy("fit_no", "part")
+    return by_part.applyInArrow(grow, STATE_SCHEMA)
+
+
+def _route_rows(fits: Broadcast, blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
+    """For each part, a block's rows in its branches: once each, however many trees use them."""
+    for block in blocks:
+        for fit_no, (shape, trial, (rule, forest, parts), _) in enumerate(fits.value):
+            if shape.dataset != block.dataset:
+                continue
+            # A part without branches gets no rows, but must be stored all the same.
+            if block.row["block_no"].as_py() == 0:
+                for part in np.setdiff1d(parts, parts[forest.is_open]):
+                    yield _piece(fit_no, part, *np.empty((4, 0)))
+            values, targets = block.training(trial.scaler, trial.split)
+            if not len(targets):
+                continue
+            bins = rule.cuts.bins(values)
+            for nodes, rows in _members(rule, forest, bins, block.row_keys(trial.split)):
+                order = np.argsort(parts[nodes], stable=True)
+                found, firsts = np.unique(parts[nodes[order]], return_index=True)
+                for part, own in zip(found, np.split(order, firsts[1:])):
+                    used, places = np.unique_inverse(rows[own])
+                    yield _piece(fit_no, part, nodes[own], places, bins[used], targets[used])
+
+
+def _piece(fit_no: int, part: int, *arrays: np.ndarray) -> pa.RecordBatch:
+    packed = [[own.astype(kind).tobytes()] for own, kind in zip(arrays, _ARRAYS.values())]
+    return pa.record_batch([[fit_no], [part], *packed], ["fit_no", "part", *_ARRAYS])
+
+
+def _grow_part(fit: Fit, part: int, pieces: pa.Table) -> Fit:
+    """The trees that a part has nodes in, with no say at the nodes of other parts."""
+    started, (rule, trunk, parts) = time.thread_time(), fit.state
+    nodes, rows, bins, targets = (
+        [np.frombuffer(own.as_buffer(), kind) for own in pieces[name]]
+        for name, kind in _ARRAYS.items()
+    )
+    firsts = np.cumsum([0, *map(len, targets)])
+    forest, numbers = trunk.of_trees(trunk.tree[parts == part])
+    foreign = np.flatnonzero(parts[numbers] != part)
+    forest.is_open[foreign], forest.gain[foreign] = False, 0
+    rule.complete(
+        forest,
+        numbers.searchsorted(np.concatenate(nodes)),
+        np.concatenate([own + first for own, first in zip(rows, firsts)]),
+        np.concatenate(bins).reshape(-1, forest.width),
+        np.concatenate(targets),
+    )
+    state = rule.state(forest)
+    state["outputs"][:, foreign] = state["node_ids"][foreign] = 0
+    seconds = time.thread_time() - started + (fit.seconds if part == 0 else 0)
+    return fit._replace(state=state, seconds=seconds)
+
+
+DECISION_TREE = GiniForest(resample=False, sample_features=False)
+BAGGED_TREES = GiniForest(resample=True, sample_features=False)
+RANDOM_FOREST = GiniForest(resample=True, sample_features=True)
+EXTRA_TREES = GiniForest(resample=False, sample_features=True, random_cuts=True)

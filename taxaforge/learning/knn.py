@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import time
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -17,6 +18,7 @@ from taxaforge.learning.blocks import Block, Blocks, row_id
 from taxaforge.learning.candidates import TRIAL, Trial
 from taxaforge.learning.models import CHOICE, Learner, Models
 from taxaforge.learning.predictions import (
+    FIT_FACTS,
     SUBJECT,
     Outcome,
     by_view,
@@ -29,19 +31,22 @@ from taxaforge.learning.predictions import (
 from taxaforge.operators.joins import Lookup
 from taxaforge.operators.neighbours import EXACT, closest_points, nearest_neighbours, vote
 from taxaforge.sources.sinks import OutputFolder
-from taxaforge.workspace import checkpoint, literal_table
+from taxaforge.workspace import literal_table, store
 
 SHORTLIST_FACTOR = 4
 
 
 @dataclass(frozen=True)
 class NeighbourLearner(Learner):
-    """Takes the number of voters ``k`` as its parameter; see ``nearest_neighbours`` for reach."""
+    """Takes the number of voters ``k`` as its parameter; see ``nearest_neighbours`` for recall.
 
-    reach: float = EXACT
+    Fitting is no more than scaling the training samples, and that is what its time measures.
+    """
+
+    recall: float = EXACT
 
     def fit(self, data: Blocks, trials: Sequence[Trial]) -> Models:
-        return _Voters(scaled_rows(data, trials).where("NOT held_out"), self.reach)
+        return _Voters(scaled_rows(data, trials).where("NOT held_out"), self.recall)
 
     def fit_predict(self, data: Blocks, trials: Sequence[Trial], with_scores: bool) -> DataFrame:
         def in_blocks(small: Blocks) -> DataFrame:
@@ -52,13 +57,17 @@ class NeighbourLearner(Learner):
             return small.deal(groups, process, prediction_schema(with_scores))
 
         def by_join(large: Blocks) -> DataFrame:
-            rows = checkpoint(scaled_rows(large, trials))
-            return _Voters(rows.where("NOT held_out"), self.reach).decide(rows, trials, with_scores)
+            """Where every dataset enters all trials, one search serves all numbers of voters."""
+            shared = large.datasets.where("entered IS NOT NULL").isEmpty()
+            leaders = {own.key: own for own in (_searches(trials).values() if shared else trials)}
+            rows = store(scaled_rows(large, list(leaders.values())))
+            voters = _Voters(rows.where("NOT held_out"), self.recall, shared)
+            return voters.decide(rows, trials, with_scores)
 
         return data.by_size(in_blocks, by_join)
 
     def load(self, folder: OutputFolder) -> Models:
-        return _Voters(folder.read_table("voters"), self.reach)
+        return _Voters(folder.read_table("voters"), self.recall)
 
 
 @dataclass(frozen=True)
@@ -66,7 +75,8 @@ class _Voters(Models):
     """The model is the scaled training samples themselves."""
 
     voters: DataFrame
-    reach: float
+    recall: float
+    shared: bool = False
 
     def predict(self, data: Blocks, trials: Sequence[Trial], with_scores: bool) -> DataFrame:
         with_voters = data.only(self.voters.select("dataset").distinct())
@@ -76,32 +86,45 @@ class _Voters(Models):
         folder.write_table("voters", Lookup(choices, CHOICE).onto(self.voters, "left_semi"))
 
     def decide(self, rows: DataFrame, trials: Sequence[Trial], with_scores: bool) -> DataFrame:
-        """``predict`` for ``scaled_rows``."""
+        """``predict`` for the ``scaled_rows`` of the trials' ``_searches``."""
         identity = {"group": F.concat_ws("/", *TRIAL, "dataset"), "id": row_id()}
+        searches = _searches(trials) if self.shared else {own.key: own for own in trials}
         wishes = literal_table(
             rows.sparkSession,
-            [(*trial.key, trial.params["k"], trial.predicts_all) for trial in trials],
-            "candidate_no int, outer_fold int, inner_fold int, k int, predicts_all boolean",
+            [
+                (*searches[own.key].key, own.key[0], own.params["k"], own.predicts_all)
+                for own in trials
+            ],
+            "candidate_no int, outer_fold int, inner_fold int, wished int, k int, is_all boolean",
         )
-        queries = Lookup(wishes, TRIAL).onto(rows).where("held_out OR predicts_all")
-        queries, points = queries.withColumns(identity), self.voters.withColumns(identity)
+        wanted = Lookup(wishes, TRIAL).onto(rows).where("held_out OR is_all").withColumns(identity)
+        queries, points = wanted.where("wished = candidate_no"), self.voters.withColumns(identity)
         most = max(trial.params["k"] for trial in trials)
         neighbours = (
-            nearest_neighbours(queries, points, most, self.reach)
-            .join(queries.drop("values"), ["group", "id"])
+            nearest_neighbours(queries, points, most, self.recall)
+            .join(
+                wanted.drop("values").withColumn("candidate_no", F.col("wished")), ["group", "id"]
+            )
             .where(F.col("neighbour_no") <= F.col("k"))
         )
-        verdicts = vote(neighbours, ["group", "id", *SUBJECT])
-        if not with_scores:
-            return verdicts.select(*SUBJECT, "predicted")
-
-        classes = points.groupBy("group").agg(F.sort_array(F.collect_set("label")).alias("classes"))
+        fits = points.groupBy("group").agg(
+            F.sort_array(F.collect_set("label")).alias("classes"),
+            F.sum("seconds").alias("fit_seconds"),
+            F.lit(True).alias("converged"),
+        )
         n_voters = F.aggregate(F.map_values("votes"), F.lit(0), lambda total, n: total + n)
         shares = F.transform(
             "classes", lambda name: F.coalesce(F.try_element_at("votes", name), F.lit(0)) / n_voters
         )
-        with_classes = Lookup(classes, ["group"]).onto(verdicts)
-        return with_classes.select(*SUBJECT, "predicted", named_scores(F.col("classes"), shares))
+        scores = [named_scores(F.col("classes"), shares)] if with_scores else []
+        verdicts = Lookup(fits, ["group"]).onto(vote(neighbours, ["group", "id", *SUBJECT]))
+        return verdicts.select(*SUBJECT, *FIT_FACTS, "predicted", *scores)
+
+
+def _searches(trials: Sequence[Trial]) -> dict[tuple, Trial]:
+    """For each trial's key, the first trial that differs only in k, whose search it shares."""
+    firsts: dict[tuple, Trial] = {}
+    return {own.key: firsts.setdefault((by_view(own), own.predicts_all), own) for own in trials}
 
 
 def _values_seen(trial: Trial) -> tuple:
@@ -118,10 +141,12 @@ def _vote_in_block(
 
 def _outcomes(block: Block, trials: Sequence[Trial]) -> Iterator[Outcome]:
     """Shortlist every row's neighbours once, and strike off those a split does not train on."""
-    trials = [trial for trial in trials if block.masks(trial.split)[0].any()]
+    trials = list(filter(block.shape.trains, trials))
     if not trials:
         return
+    started = time.thread_time()
     values = block.scaled(trials[0].scaler, trials[0].split)
+    seconds = time.thread_time() - started
     most = max(trial.params["k"] for trial in trials)
     shortlists = _nearest_rows(values, values, SHORTLIST_FACTOR * most)
     for (split, _), (*alike,) in itertools.groupby(trials, attrgetter("split", "predicts_all")):
@@ -138,7 +163,7 @@ def _outcomes(block: Block, trials: Sequence[Trial]) -> Iterator[Outcome]:
         class_names = block.shape.within(split).class_names
         for trial in alike:
             n_voters = min(trial.params["k"], k)
-            yield Outcome(trial, rows, class_names, tallies[:, n_voters - 1] / n_voters)
+            yield Outcome(trial, rows, class_names, tallies[:, n_voters - 1] / n_voters, seconds)
 
 
 def _nearest_rows(queries: np.ndarray, points: np.ndarray, k: int) -> np.ndarray:

@@ -14,8 +14,9 @@ import numpy as np
 
 from taxaforge.learning.blocks import Shape
 from taxaforge.learning.models import State
+from taxaforge.learning.scans import Request, Totals, Training
 from taxaforge.learning.solvers import quasi_newton, subgradient_descent
-from taxaforge.learning.totals import IterativeLearner, Request, Totals, Training
+from taxaforge.learning.totals import IterativeLearner
 
 # The elastic net's share of L1 penalty, and its strength per sample for the plain losses.
 L1_RATIO = 0.15
@@ -37,7 +38,8 @@ def log_probabilities(margins: np.ndarray, n_classes: int) -> np.ndarray:
     return shifted - np.log(np.exp(shifted).sum(axis=0))
 
 
-def _log_loss(n_classes: int, margins: np.ndarray, targets: np.ndarray) -> tuple[float, np.ndarray]:
+def log_loss(n_classes: int, margins: np.ndarray, targets: np.ndarray) -> tuple[float, np.ndarray]:
+    """The summed loss, and its derivative by every margin."""
     logs = log_probabilities(margins, n_classes)
     own = targets, np.arange(len(targets))
     residuals = np.exp(logs)
@@ -84,7 +86,8 @@ def _against_rest(name: str, margins: np.ndarray, targets: np.ndarray) -> tuple[
     return losses.sum(), signs * derivatives
 
 
-def _feature_sums(values: np.ndarray, _targets: np.ndarray) -> Totals:
+def feature_sums(values: np.ndarray, _targets: np.ndarray) -> Totals:
+    """Every feature's sum and sum of squares."""
     return values.sum(axis=0), (values * values).sum(axis=0)
 
 
@@ -111,7 +114,7 @@ class _Objective:
 
     @classmethod
     def prepare(cls, shape: Shape, loss: Loss, l2: np.ndarray) -> Generator:
-        sums, squares = yield Request(_feature_sums)
+        sums, squares = yield Request(feature_sums)
         means = sums / shape.n_samples
         variances = np.maximum(squares / shape.n_samples - means**2, 0)
         return cls(shape, loss, l2, means, np.sqrt(np.append(variances, 1) + l2))
@@ -132,9 +135,10 @@ class _Objective:
         penalty = np.vdot(self.l2 * model, model) / 2
         return total / self.shape.n_samples + penalty, gradient / self.scales
 
-    def state_at(self, point: np.ndarray) -> State:
-        model, n_classes = self.model_at(point), self.shape.n_classes
-        return {"weights": model[:, :-1], "intercepts": model[:, -1], "n_classes": n_classes}
+    def state_at(self, point: np.ndarray, converged: bool) -> State:
+        model = self.model_at(point)
+        facts = {"n_classes": self.shape.n_classes, "converged": converged}
+        return {"weights": model[:, :-1], "intercepts": model[:, -1], **facts}
 
 
 def _elastic_net(width: int, strength: float) -> tuple[np.ndarray, np.ndarray]:
@@ -155,11 +159,11 @@ def _least_penalised(scales: np.ndarray, point: np.ndarray) -> np.ndarray:
 def _train_logistic(shape: Shape, c: float, max_passes: int = 200) -> Training:
     """Minimise ``c`` times the summed multinomial log loss plus an elastic net."""
     l1, l2 = _elastic_net(shape.width, 1 / (c * shape.n_samples))
-    objective = yield from _Objective.prepare(shape, partial(_log_loss, shape.n_classes), l2)
+    objective = yield from _Objective.prepare(shape, partial(log_loss, shape.n_classes), l2)
     penalties = objective.l1_penalties(l1, n_margins(shape.n_classes))
     polish = partial(_least_penalised, objective.scales) if shape.n_classes > 2 else np.asarray
-    point = yield from quasi_newton(objective.evaluate, penalties, max_passes, polish=polish)
-    return objective.state_at(point)
+    solution = yield from quasi_newton(objective.evaluate, penalties, max_passes, polish=polish)
+    return objective.state_at(*solution)
 
 
 def _train_svm(shape: Shape, c: float, max_passes: int = 500) -> Training:
@@ -168,8 +172,8 @@ def _train_svm(shape: Shape, c: float, max_passes: int = 500) -> Training:
     objective = yield from _Objective.prepare(shape, partial(_against_rest, "squared_hinge"), l2)
     no_l1 = np.zeros((shape.n_classes, shape.width + 1))
     # Margins are unbounded, so they show an early stop more than probabilities do.
-    point = yield from quasi_newton(objective.evaluate, no_l1, max_passes, tolerance=5e-10)
-    return objective.state_at(point)
+    solution = yield from quasi_newton(objective.evaluate, no_l1, max_passes, tolerance=5e-10)
+    return objective.state_at(*solution)
 
 
 def _train_by_loss(shape: Shape, loss: str, max_passes: int = 30) -> Training:
@@ -178,7 +182,7 @@ def _train_by_loss(shape: Shape, loss: str, max_passes: int = 30) -> Training:
     objective = yield from _Objective.prepare(shape, partial(_against_rest, loss), l2)
     solve = subgradient_descent if loss == "perceptron" else quasi_newton
     penalties = objective.l1_penalties(l1, shape.n_classes)
-    return objective.state_at((yield from solve(objective.evaluate, penalties, max_passes)))
+    return objective.state_at(*(yield from solve(objective.evaluate, penalties, max_passes)))
 
 
 def _margins(state: State, values: np.ndarray) -> np.ndarray:

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+import time
+import warnings
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import starmap
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from taxaforge.functions.arrow import to_matrix
 from taxaforge.learning.blocks import Block, Blocks, Shape
 from taxaforge.learning.candidates import TRIAL, Trial
 from taxaforge.learning.predictions import (
     Outcome,
+    add_up_votes,
     by_view,
     prediction_batches,
     prediction_schema,
@@ -24,18 +28,42 @@ from taxaforge.learning.predictions import (
 )
 from taxaforge.operators.joins import Lookup
 from taxaforge.sources.sinks import OutputFolder
-from taxaforge.workspace import checkpoint
+from taxaforge.workspace import checkpoint_and_measure
 
 State = dict[str, np.ndarray]
 Scorer = Callable[[State, np.ndarray], np.ndarray]
-Fit = tuple[Shape, Trial, State]
 
 CHOICE = ["dataset", "candidate_no"]
+# A model, or a part of one. Its matrices are stored row by row as little-endian doubles.
 STATE_SCHEMA = (
-    "dataset string, candidate_no int, outer_fold int, inner_fold int, "
-    "class_names array<string>, state map<string, array<array<double>>>"
+    "dataset string, candidate_no int, outer_fold int, inner_fold int, class_names array<string>, "
+    "state array<struct<name: string, height: bigint, numbers: binary>>, fit_seconds double, "
+    "converged boolean, weights array<array<double>>, intercepts array<double>, "
+    "importances array<double>"
 )
 WEIGHT_SCHEMA = "dataset string, candidate_no int, label string, column_no int, weight double"
+_MATRIX_TYPE = pa.struct([("name", pa.string()), ("height", pa.int64()), ("numbers", pa.binary())])
+
+
+class Fit(NamedTuple):
+    """A fitted model or a part of one, and the processor time that it took."""
+
+    shape: Shape
+    trial: Trial
+    state: State
+    seconds: float
+
+
+class ConvergenceWarning(UserWarning):
+    """A solver used up its passes before it reached its tolerance."""
+
+
+def checkpoint_and_warn(fitted: DataFrame) -> DataFrame:
+    """Store models or their predictions, with a warning unless all have ``converged``."""
+    stored, found = checkpoint_and_measure(fitted, n_stopped=F.count_if(~F.col("converged")))
+    if found["n_stopped"]:
+        warnings.warn("some fits did not converge; raise max_passes", ConvergenceWarning, 2)
+    return stored
 
 
 class Models(ABC):
@@ -81,54 +109,60 @@ class ArrayLearner(Learner):
     """
 
     score: Scorer
+    # Whether a model may have several parts, whose scores are votes to be added up.
+    has_parts = False
 
     @abstractmethod
     def fit_by_scans(self, data: Blocks, trials: Sequence[Trial]) -> DataFrame:
         """The models of datasets of any size, in ``STATE_SCHEMA``."""
 
     @abstractmethod
-    def fit_in_task(self, shape: Shape, values: np.ndarray, targets: np.ndarray, **params) -> State:
-        """The model of training rows that one block holds."""
+    def parts_in_task(
+        self, shape: Shape, values: np.ndarray, targets: np.ndarray, keys: np.ndarray, **params
+    ) -> Iterable[State]:
+        """The same model, for training rows that one block holds."""
 
     def fit(self, data: Blocks, trials: Sequence[Trial]) -> ArrayModels:
         ordered = sorted(trials, key=by_view)
 
-        def store(block: Block, hand: Sequence[Trial]) -> list[pa.RecordBatch]:
-            fits = list(self._fit_block(block, hand))
-            return state_table(fits).to_batches() if fits else []
+        def store(block: Block, hand: Sequence[Trial]) -> Iterator[pa.RecordBatch]:
+            for fit in self._fit_block(block, hand):
+                yield from state_table([fit]).to_batches()
 
         states = data.by_size(
-            if_small=lambda small: checkpoint(small.deal(ordered, store, STATE_SCHEMA)),
+            if_small=lambda small: small.deal(ordered, store, STATE_SCHEMA),
             if_large=lambda large: self.fit_by_scans(large, ordered),
         )
-        return ArrayModels(states, self.score)
+        return ArrayModels(checkpoint_and_warn(states), self.score, self.has_parts)
 
     def fit_predict(self, data: Blocks, trials: Sequence[Trial], with_scores: bool) -> DataFrame:
-        ordered = sorted(trials, key=by_view)
+        ordered, scored = sorted(trials, key=by_view), with_scores or self.has_parts
 
         def in_task(block: Block, hand: Sequence[Trial]) -> Iterator[pa.RecordBatch]:
             outcomes = (
-                _outcome(block, trial, shape.class_names, partial(self.score, as_matrices(state)))
-                for shape, trial, state in self._fit_block(block, hand)
+                _outcome(block, trial, shape.class_names, self.score, as_matrices(state), seconds)
+                for shape, trial, state, seconds in self._fit_block(block, hand)
             )
-            return prediction_batches(block, outcomes, with_scores)
+            return prediction_batches(block, outcomes, scored)
 
         def by_scans(large: Blocks) -> DataFrame:
             models = ArrayModels(self.fit_by_scans(large, ordered), self.score)
-            return models.predict(large, ordered, with_scores)
+            return models.predict(large, ordered, scored)
 
-        schema = prediction_schema(with_scores)
-        return data.by_size(lambda small: small.deal(ordered, in_task, schema), by_scans)
+        schema = prediction_schema(scored)
+        found = data.by_size(lambda small: small.deal(ordered, in_task, schema), by_scans)
+        return add_up_votes(found, with_scores) if self.has_parts else found
 
     def load(self, folder: OutputFolder) -> ArrayModels:
-        return ArrayModels(folder.read_table("states"), self.score)
+        return ArrayModels(folder.read_table("states"), self.score, self.has_parts)
 
     def _fit_block(self, block: Block, trials: Sequence[Trial]) -> Iterator[Fit]:
-        for trial in trials:
-            shape = block.shape.within(trial.split)
-            if shape.n_classes:
-                training = block.training(trial.scaler, trial.split)
-                yield shape, trial, self.fit_in_task(shape, *training, **trial.params)
+        for trial in filter(block.shape.trains, trials):
+            started, shape = time.thread_time(), block.shape.within(trial.split)
+            rows = *block.training(trial.scaler, trial.split), block.row_keys(trial.split)
+            for state in self.parts_in_task(shape, *rows, **trial.params):
+                yield Fit(shape, trial, state, time.thread_time() - started)
+                started = time.thread_time()
 
 
 def as_matrices(state: State) -> State:
@@ -138,25 +172,26 @@ def as_matrices(state: State) -> State:
 
 def state_table(fits: Sequence[Fit]) -> pa.Table:
     """Fitted models as rows of ``STATE_SCHEMA``."""
+    shapes, trials, states, seconds = zip(*fits)
+
+    def stored(state: State) -> list[tuple]:
+        matrices = as_matrices(state).items()
+        return [(name, len(matrix), matrix.astype("<f8").tobytes()) for name, matrix in matrices]
 
-    def offsets(lengths: Sequence[int]) -> np.ndarray:
-        return np.append(0, np.cumsum(lengths)).astype("int32")
+    def reported(name: str, kind: pa.DataType) -> pa.Array:
+        return pa.array([own[name].tolist() if name in own else None for own in states], kind)
 
-    shapes, trials, states = zip(*fits)
-    matrices = [matrix for state in states for matrix in as_matrices(state).values()]
-    heights, widths = zip(*(matrix.shape for matrix in matrices))
-    numbers = np.concatenate(matrices, axis=None).astype(float)
-    rows = pa.ListArray.from_arrays(offsets(np.repeat(widths, heights)), numbers)
     return pa.table(
         {
             "dataset": [shape.dataset for shape in shapes],
             **dict(zip(TRIAL, np.array([trial.key for trial in trials], "int32").T)),
             "class_names": [shape.class_names for shape in shapes],
-            "state": pa.MapArray.from_arrays(
-                offsets(list(map(len, states))),
-                pa.array([name for state in states for name in state]),
-                pa.ListArray.from_arrays(offsets(heights), rows),
-            ),
+            "state": pa.array(map(stored, states), pa.list_(_MATRIX_TYPE)),
+            "fit_seconds": pa.array(seconds, pa.float64()),
+            "converged": list(map(_has_converged, states)),
+            "weights": reported("weights", pa.list_(pa.list_(pa.float64()))),
+            "intercepts": reported("intercepts", pa.list_(pa.float64())),
+            "importances": reported("importances", pa.list_(pa.float64())),
         }
     )
 
@@ -170,55 +205,66 @@ class ArrayModels(Models):
 
     states: DataFrame
     score: Scorer
+    has_parts: bool = False
 
     def predict(self, data: Blocks, trials: Sequence[Trial], with_scores: bool) -> DataFrame:
-        per_dataset = self.states.groupBy("dataset").agg(
-            F.collect_list(F.struct(*TRIAL, "class_names", "state")).alias("models"),
-        )
-        equipped = data.attach(Lookup(per_dataset, ["dataset"]))
-        process = partial(_apply_models, self.score, sorted(trials, key=by_view), with_scores)
-        return equipped.scan(process, prediction_schema(with_scores), with_identities=True)
+        scored = with_scores or self.has_parts
+        models = self.states.select("dataset", *TRIAL, "class_names", "fit_seconds", "state")
+        process = partial(_apply_models, self.score, {own.key: own for own in trials}, scored)
+        found = data.scan_with(models, process, prediction_schema(scored))
+        return add_up_votes(found, with_scores) if self.has_parts else found
 
     def save(self, folder: OutputFolder, choices: DataFrame) -> None:
-        folder.write_table("states", self.states.join(choices, CHOICE, "left_semi"))
+        folder.write_table("states", Lookup(choices, CHOICE).onto(self.states, "left_semi"))
 
     def weights(self) -> DataFrame:
-        def by_column(rows: DataFrame) -> DataFrame:
-            return rows.select(*CHOICE, "label", F.posexplode("row").alias("column_no", "weight"))
-
-        matrix = F.try_element_at("state", F.lit("weights"))
-        importances = F.get(F.try_element_at("state", F.lit("importances")), 0)
         # Two classes are described by one weight list, which speaks for the greater class.
         n_lists = F.when(F.size("class_names") == 2, 1).otherwise(F.size("class_names"))
         lists = F.arrays_zip(
-            F.slice("class_names", -n_lists, n_lists), F.slice(matrix, -n_lists, n_lists)
+            F.slice("class_names", -n_lists, n_lists), F.slice("weights", -n_lists, n_lists)
+        )
+        coefficients = self.states.select(*CHOICE, F.inline(lists).alias("label", "row")).select(
+            *CHOICE, "label", F.posexplode("row").alias("column_no", "weight")
         )
-        coefficients = self.states.select(*CHOICE, F.inline(lists).alias("label", "row"))
-        shares = self.states.withColumns({"label": F.lit(None).cast("string"), "row": importances})
-        return by_column(coefficients).unionByName(by_column(shares))
+        share = F.try_divide("gain", F.sum("gain").over(Window.partitionBy(*CHOICE)))
+        shares = (
+            self.states.select(*CHOICE, F.posexplode("importances").alias("column_no", "gain"))
+            .groupBy(*CHOICE, "column_no")
+            .agg(F.sum("gain").alias("gain"))
+            .select(*CHOICE, "column_no", F.coalesce(share, F.lit(0.0)).alias("weight"))
+        )
+        return coefficients.unionByName(shares, allowMissingColumns=True)
+
+
+def _has_converged(state: State) -> bool:
+    return bool(np.all(state.get("converged", True)))
 
 
 def _apply_models(
-    score: Scorer, trials: Sequence[Trial], with_scores: bool, blocks: Iterator[Block]
+    score: Scorer,
+    trials: Mapping[tuple, Trial],
+    with_scores: bool,
+    block: Block,
+    models: pa.StructArray,
 ) -> Iterator[pa.RecordBatch]:
-    for block in blocks:
-        yield from prediction_batches(block, _outcomes(block, score, trials), with_scores)
+    keys = zip(*(models.field(name).to_pylist() for name in TRIAL))
+    wanted = [(trials[key], model) for key, model in zip(keys, models) if key in trials]
 
+    def outcome(trial: Trial, model: pa.StructScalar) -> Outcome:
+        row = model.as_py()
+        state = {
+            own["name"]: np.frombuffer(own["numbers"], "<f8").reshape(own["height"], -1)
+            for own in row["state"]
+        }
+        return _outcome(block, trial, row["class_names"], score, state, row["fit_seconds"])
 
-def _outcomes(block: Block, score: Scorer, trials: Sequence[Trial]) -> Iterator[Outcome]:
-    models = block.row["models"].values
-    keys = zip(*(models.field(name).to_pylist() for name in TRIAL))
-    stored = dict(zip(keys, zip(models.field("class_names").to_pylist(), models.field("state"))))
-    for trial in trials:
-        if trial.key in stored:
-            class_names, entries = stored[trial.key]
-            names, matrices = entries.values.flatten()
-            state = dict(zip(names.to_pylist(), (to_matrix(own.values) for own in matrices)))
-            yield _outcome(block, trial, class_names, partial(score, state))
+    outcomes = starmap(outcome, sorted(wanted, key=lambda pair: by_view(pair[0])))
+    return prediction_batches(block, outcomes, with_scores)
 
 
 def _outcome(
-    block: Block, trial: Trial, class_names: list[str], score: Callable[[np.ndarray], np.ndarray]
+    block: Block, trial: Trial, class_names: list[str], score: Scorer, state: State, seconds: float
 ) -> Outcome:
     rows = rows_to_predict(block, trial)
-    return Outcome(trial, rows, class_names, score(block.scaled(trial.scaler, trial.split)[rows]))
+    scores = score(state, block.scaled(trial.scaler, trial.split)[rows])
+    return Outcome(trial, rows, class_names, scores, seconds, _has_converged(state))

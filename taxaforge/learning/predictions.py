@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import time
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -21,13 +22,34 @@ _SUBJECT_SCHEMA = (
     "label string, position bigint, held_out boolean"
 )
 SUBJECT = ["dataset", *TRIAL, "sample_id", "label", "position", "held_out"]
+FIT_FACTS = ["fit_seconds", "converged"]
 _TRIALS_PER_BATCH = 64
 
 
 def prediction_schema(with_scores: bool) -> str:
-    """``SUBJECT``, the ``predicted`` label and on request ``scores``, one per trained class."""
+    """``SUBJECT``, ``FIT_FACTS``, the ``predicted`` label and, on request, ``scores`` per class."""
     scores = ", scores array<struct<class_name: string, score: double>>" if with_scores else ""
-    return f"{_SUBJECT_SCHEMA}, predicted string{scores}"
+    return f"{_SUBJECT_SCHEMA}, fit_seconds double, converged boolean, predicted string{scores}"
+
+
+def add_up_votes(by_part: DataFrame, with_scores: bool) -> DataFrame:
+    """From the predictions of a model's parts to the model's own, whose scores are vote shares."""
+    votes = (
+        by_part.select(*SUBJECT, "fit_seconds", F.inline("scores"))
+        .groupBy(*SUBJECT, "class_name")
+        .agg(F.sum("score").alias("score"), F.sum("fit_seconds").alias("fit_seconds"))
+    )
+    entries = F.sort_array(F.collect_list(F.struct("class_name", "score")))
+    summed = votes.groupBy(*SUBJECT).agg(
+        F.max("fit_seconds").alias("fit_seconds"),
+        F.lit(True).alias("converged"),
+        F.min_by("class_name", F.struct(-F.col("score"), "class_name")).alias("predicted"),
+        entries.alias("entries"),
+        F.sum("score").alias("total"),
+    )
+    shares = F.transform("entries.score", lambda score: score / F.col("total"))
+    scores = [named_scores(F.col("entries.class_name"), shares)] if with_scores else []
+    return summed.select(*SUBJECT, *FIT_FACTS, "predicted", *scores)
 
 
 def named_scores(class_names: Column, scores: Column) -> Column:
@@ -62,6 +84,8 @@ class Outcome(NamedTuple):
     rows: np.ndarray
     class_names: Sequence[str]
     scores: np.ndarray
+    fit_seconds: float
+    converged: bool = True
 
 
 def _subjects(block: Block, trials: Sequence[Trial], rows: Sequence[np.ndarray]) -> dict:
@@ -83,11 +107,13 @@ def prediction_batches(
 ) -> Iterator[pa.RecordBatch]:
     """Outcomes as rows of ``prediction_schema``. Of equal scores the earlier class wins."""
     for batch in itertools.batched(outcomes, _TRIALS_PER_BATCH):
-        trials, rows, class_names, scores = zip(*batch)
+        trials, rows, class_names, scores, *facts = zip(*batch)
         names = pa.array(itertools.chain(*class_names), pa.string())
         n_classes = np.array(list(map(len, class_names)))
         starts = n_classes.cumsum() - n_classes
         columns = _subjects(block, trials, rows)
+        for name, of_fits in zip(FIT_FACTS, facts):
+            columns[name] = np.repeat(of_fits, list(map(len, rows)))
         columns["predicted"] = names.take(
             np.concatenate([start + own.argmax(axis=1) for start, own in zip(starts, scores)])
         )
@@ -104,14 +130,18 @@ def prediction_batches(
 
 def _scaled_batches(trials: Sequence[Trial], blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
     for block in blocks:
-        for trial in trials:
-            if trial.predicts_all or block.shape.within(trial.split).n_classes:
+        for trial in filter(block.shape.enters, trials):
+            if trial.predicts_all or block.shape.trains(trial):
+                started = time.thread_time()
                 rows = rows_to_predict(block, trial._replace(predicts_all=True))
-                values = to_lists(block.scaled(trial.scaler, trial.split)[rows])
-                yield pa.record_batch({**_subjects(block, [trial], [rows]), "values": values})
+                columns = _subjects(block, [trial], [rows])
+                columns["values"] = to_lists(block.scaled(trial.scaler, trial.split)[rows])
+                columns["seconds"] = np.full(len(rows), time.thread_time() - started) / len(rows)
+                yield pa.record_batch(columns)
 
 
 def scaled_rows(data: Blocks, trials: Sequence[Trial]) -> DataFrame:
-    """Each trial's training and test samples as plain rows: ``SUBJECT`` and scaled ``values``."""
+    """Each trial's samples as rows: ``SUBJECT``, scaled ``values``, and the ``seconds`` it took."""
     process = partial(_scaled_batches, sorted(trials, key=by_view))
-    return data.scan(process, f"{_SUBJECT_SCHEMA}, values array<double>", with_identities=True)
+    schema = f"{_SUBJECT_SCHEMA}, values array<double>, seconds double"
+    return data.scan(process, schema, with_identities=True)

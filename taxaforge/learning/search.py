@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import itertools
-import time
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -16,16 +15,17 @@ from taxaforge.functions.folds import INNER_FOLDS, OUTER_FOLDS
 from taxaforge.learning.blocks import Blocks
 from taxaforge.learning.candidates import TRIAL, Candidate, Classifier, Trial
 from taxaforge.learning.criteria import FROM_SCORES, check_criterion, score_predictions
-from taxaforge.learning.predictions import prediction_schema
+from taxaforge.learning.models import checkpoint_and_warn
+from taxaforge.learning.predictions import FIT_FACTS, prediction_schema
 from taxaforge.learning.splits import ALL_SAMPLES, NO_FOLD, Split, inner_splits, outer_splits
 from taxaforge.operators.cv_results import summarise_candidates
 from taxaforge.operators.joins import Lookup
 from taxaforge.sources.sinks import OutputFolder
-from taxaforge.workspace import checkpoint, literal_table, run_concurrently
+from taxaforge.workspace import checkpoint, literal_table, run_concurrently, store
 
 # One comparison of candidates: a dataset without one outer fold, or whole if that is NO_FOLD.
 CONTEST = ["dataset", "outer_fold"]
-CLASSIFIERS_AT_ONCE = 4
+CLASSIFIERS_AT_ONCE = 8
 
 
 def candidate_table(spark: SparkSession, candidates: Sequence[Candidate]) -> DataFrame:
@@ -49,10 +49,11 @@ def fit_and_predict(data: Blocks, trials: Sequence[Trial], with_scores: bool = T
     """Fit every trial on every dataset, and store its predictions. Scalers must be fitted."""
 
     def run(classifier: Classifier, own: list[Trial]) -> DataFrame:
-        return checkpoint(classifier.learner.fit_predict(data, own, with_scores))
+        found = classifier.learner.fit_predict(data, own, with_scores)
+        return checkpoint_and_warn(found).drop(*FIT_FACTS)
 
     if not trials:
-        return literal_table(data.spark, [], prediction_schema(with_scores))
+        return literal_table(data.spark, [], prediction_schema(with_scores)).drop(*FIT_FACTS)
     jobs = [partial(run, *group) for group in by_classifier(trials)]
     return reduce(DataFrame.unionByName, run_concurrently(data.spark, jobs, CLASSIFIERS_AT_ONCE))
 
@@ -61,8 +62,8 @@ def fit_and_predict(data: Blocks, trials: Sequence[Trial], with_scores: bool = T
 class SearchResult:
     """The scores of a search, and its blocks with the scalers fitted.
 
-    ``fold_scores`` has a row per dataset and trial. ``summary`` ranks the candidates of every
-    ``CONTEST``.
+    ``fold_scores`` has a row per dataset and trial, with the fit's own time and whether it
+    ``converged``. ``summary`` ranks the candidates of every ``CONTEST``.
     """
 
     data: Blocks
@@ -71,6 +72,20 @@ class SearchResult:
     fold_scores: DataFrame
     summary: DataFrame
 
+    @classmethod
+    def of(
+        cls,
+        data: Blocks,
+        candidates: Sequence[Candidate],
+        outer: Sequence[Split],
+        scores: DataFrame,
+    ) -> SearchResult:
+        """Rank the candidates by the ``Search.score`` of their trials."""
+        described = scores.join(candidate_table(data.spark, candidates), "candidate_no")
+        stopped = F.count_if(~F.col("converged")).alias("n_unconverged")
+        summary = checkpoint(summarise_candidates(described, CONTEST, further=[stopped]))
+        return cls(data, candidates, outer, described, summary)
+
     @property
     def ranking(self) -> DataFrame:
         """The summary of the cross-validation over all of each dataset's samples."""
@@ -99,7 +114,7 @@ class SearchResult:
         # At most candidates times folds rows, however many datasets there are.
         needed = winners.frame.select("candidate_no", "outer_fold").distinct().collect()
         trials = [Trial(by_number[number], self.outer[fold]) for number, fold in sorted(needed)]
-        return winners.onto(fit_and_predict(self.data, trials, with_scores))
+        return winners.onto(fit_and_predict(self.data.entering(winners.frame), trials, with_scores))
 
 
 @dataclass(frozen=True)
@@ -140,17 +155,15 @@ class Search:
             # Training scores are reported only for the cross-validation over all samples.
             trials = [Trial(own, split, split.outer is None) for own in batch for split in splits]
             if self.work is None:
-                return self._score(blocks, trials)
+                return self._fit_and_score(blocks, trials)
             identity = blocks.fingerprint, self.scoring, splits, [own.describe() for own in batch]
             name = f"{classifier}-{hashlib.sha256(repr(identity).encode()).hexdigest()[:16]}"
-            return self.work.reuse_or_write(name, partial(self._score, blocks, trials))
+            return self.work.reuse_or_write(name, partial(self._fit_and_score, blocks, trials))
 
         batches = _batches(candidates, data.n_large > 0, by_scaler=entrants is not None)
         jobs = [partial(score_or_reuse, batch) for batch in batches]
         scores = reduce(DataFrame.union, run_concurrently(data.spark, jobs, CLASSIFIERS_AT_ONCE))
-        described = scores.join(candidate_table(data.spark, candidates), "candidate_no")
-        summary = checkpoint(summarise_candidates(described, CONTEST))
-        return SearchResult(data, candidates, outer, described, summary)
+        return SearchResult.of(data, candidates, outer, scores)
 
     def tune_winners(self, data: Blocks, comparison: SearchResult) -> SearchResult:
         """A nested search over the grid of each dataset's winner, which keeps its scaler."""
@@ -160,21 +173,22 @@ class Search:
         entrants = comparison.winners if len(winners) > 1 else None
         return self.run(data, candidates, nested=True, entrants=entrants)
 
-    def _score(self, data: Blocks, trials: Sequence[Trial]) -> DataFrame:
-        """Fit trials of one classifier together; each is charged an equal share of the time."""
-        started = time.perf_counter()
+    def _fit_and_score(self, data: Blocks, trials: Sequence[Trial]) -> DataFrame:
+        """Fit trials of one classifier together."""
         learner = trials[0].candidate.classifier.learner
         predictions = learner.fit_predict(data, trials, self.scoring in FROM_SCORES)
+        return self.score(data, store(predictions.drop("sample_id", "position")))
+
+    def score(self, data: Blocks, predictions: DataFrame) -> DataFrame:
+        """Every trial's ``test_score``, ``train_score`` and fit facts, from stored predictions."""
         keys = ["dataset", *TRIAL]
         scores = score_predictions(predictions, [*keys, "held_out"], self.scoring, data.datasets)
-        per_trial = checkpoint(
-            scores.groupBy(*keys).agg(
-                F.max(F.when(F.col("held_out"), F.col("score"))).alias("test_score"),
-                F.max(F.when(~F.col("held_out"), F.col("score"))).alias("train_score"),
-            )
+        facts = predictions.groupBy(*keys).agg(*[F.max(name).alias(name) for name in FIT_FACTS])
+        per_trial = scores.groupBy(*keys).agg(
+            F.max(F.when(F.col("held_out"), F.col("score"))).alias("test_score"),
+            F.max(F.when(~F.col("held_out"), F.col("score"))).alias("train_score"),
         )
-        seconds = (time.perf_counter() - started) / len(trials)
-        return per_trial.withColumn("fit_seconds", F.lit(seconds))
+        return checkpoint(per_trial.join(facts, keys))
 
 
 def _batches(

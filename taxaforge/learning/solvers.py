@@ -11,10 +11,11 @@ from collections.abc import Callable, Generator
 
 import numpy as np
 
-from taxaforge.learning.totals import Request, Totals
+from taxaforge.learning.scans import Request, Totals
 
 Evaluate = Callable[[np.ndarray], Generator[Request, Totals, tuple[float, np.ndarray]]]
-Solving = Generator[Request, Totals, np.ndarray]
+# A solver returns its last point, and whether that is where it meant to stop.
+Solving = Generator[Request, Totals, tuple[np.ndarray, bool]]
 
 MEMORY = 20
 SUFFICIENT_DECREASE = 1e-4
@@ -41,7 +42,7 @@ def quasi_newton(
         direction = -_apply_inverse_curvature(slope, history)
         direction[(l1 > 0) & (point == 0) & (direction * slope >= 0)] = 0
         if -length * np.vdot(slope, direction) < tolerance:
-            break
+            return point, True
         trial = point + length * direction
         trial[(l1 > 0) & (trial * point < 0)] = 0
         trial = polish(trial)
@@ -56,7 +57,7 @@ def quasi_newton(
         if curvature > 0:
             history.append((step, change, curvature))
         point, objective, gradient, length = trial, trial_objective, trial_gradient, 1.0
-    return point
+    return point, False
 
 
 def subgradient_descent(evaluate: Evaluate, l1: np.ndarray, max_passes: int) -> Solving:
@@ -73,7 +74,7 @@ def subgradient_descent(evaluate: Evaluate, l1: np.ndarray, max_passes: int) ->
         steepness = np.maximum(2 * np.linalg.norm(gradient, axis=1, keepdims=True), 0.5)
         rate = np.where(lengths > 0, lengths / steepness / np.sqrt(pass_no + 1), 1.0)
         point = _shrink(point - rate * gradient, rate * l1)
-    return point
+    return point, True
 
 
 def _shrink(values: np.ndarray, amounts: np.ndarray) -> np.ndarray:

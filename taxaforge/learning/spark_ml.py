@@ -3,17 +3,14 @@
 from __future__ import annotations
 
 import math
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
-from pyspark.ml.classification import (
-    DecisionTreeClassifier,
-    MultilayerPerceptronClassifier,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +23,6 @@ from taxaforge.learning.predictions import named_scores, prediction_schema, scal
 from taxaforge.sources.sinks import OutputFolder
 from taxaforge.workspace import checkpoint, literal_table, run_concurrently
 
-# Spark's trees cannot be deeper than this, so greater depth limits act like it.
-MAX_TREE_DEPTH = 30
 FITS_AT_ONCE = 5
 SEED = 0
 
@@ -42,6 +37,7 @@ class _Fit(NamedTuple):
     trial_key: tuple[int, int, int]
     class_names: list[str]
     model: Transformer
+    seconds: float | None = None
 
 
 def _vectors(data: Blocks, dataset: str, trial: Trial) -> DataFrame:
@@ -56,11 +52,8 @@ class SparkModels(Models):
     spark: SparkSession
     fits: Sequence[_Fit]
 
-    def predict(
-        self, data: Blocks, trials: Sequence[Trial], with_scores: bool, extra: Sequence[str] = ()
-    ) -> DataFrame:
-        """``extra`` declares further columns that the models add, such as ``leaf_id bigint``."""
-        schema = ", ".join([prediction_schema(with_scores), *extra])
+    def predict(self, data: Blocks, trials: Sequence[Trial], with_scores: bool) -> DataFrame:
+        schema = prediction_schema(with_scores)
         wanted = {trial.key: trial for trial in trials}
 
         def apply(fit: _Fit) -> DataFrame:
@@ -81,7 +74,7 @@ class SparkModels(Models):
         index = literal_table(self.spark, rows, _INDEX_SCHEMA).join(choices, CHOICE, "left_semi")
         for row in folder.write_table("index", index).toLocalIterator():
             stored = PipelineModel([self.fits[row.model_no].model])
-            stored.save(folder.path(f"model-{row.model_no}"))
+            stored.save(folder.of_dataset(row.dataset).path(f"model-{row.model_no}"))
 
     def weights(self) -> DataFrame:
         rows = [
@@ -99,7 +92,9 @@ def _transform(data: Blocks, fit: _Fit, trial: Trial) -> DataFrame:
     scores = vector_to_array("probability" if "probability" in scored.columns else "rawPrediction")
     class_names = F.lit(fit.class_names)
     predicted = F.get(class_names, F.col("prediction").cast("int")).alias("predicted")
-    relabelled = scored.withColumnRenamed("own_label", "label")
+    # Spark ML does not say whether a fit converged.
+    facts = {"fit_seconds": F.lit(fit.seconds), "converged": F.lit(None)}
+    relabelled = scored.withColumnRenamed("own_label", "label").withColumns(facts)
     return relabelled.select("*", predicted, named_scores(class_names, scores))
 
 
@@ -132,14 +127,16 @@ class SparkLearner(Learner):
                 .coalesce(n_partitions)
                 .persist()
             )
+            started = time.perf_counter()
             try:
                 model = self.build(shape, **trial.params).fit(training)
             finally:
                 training.unpersist()
-            return _Fit(shape.dataset, trial.key, shape.class_names, model)
+            seconds = time.perf_counter() - started
+            return _Fit(shape.dataset, trial.key, shape.class_names, model, seconds)
 
-        fits = [(shape.within(trial.split), trial) for shape in data.shapes() for trial in trials]
-        jobs = [partial(fit_one, shape, trial) for shape, trial in fits if shape.n_classes]
+        fits = [(shape, own) for shape in data.shapes() for own in trials if shape.trains(own)]
+        jobs = [partial(fit_one, shape.within(trial.split), trial) for shape, trial in fits]
         return SparkModels(data.spark, run_concurrently(data.spark, jobs, FITS_AT_ONCE))
 
     def load(self, folder: OutputFolder) -> SparkModels:
@@ -155,28 +152,9 @@ class SparkLearner(Learner):
         return SparkModels(folder.spark, fits)
 
 
-def _decision_tree(_shape: Shape, max_depth: int) -> Estimator:
-    depth = min(max_depth, MAX_TREE_DEPTH)
-    return DecisionTreeClassifier(maxDepth=depth, maxBins=64, leafCol="leaf_id", seed=SEED)
-
-
-def _forest(
-    features: str, _shape: Shape, n_trees: int, max_depth: int = MAX_TREE_DEPTH
-) -> Estimator:
-    return RandomForestClassifier(
-        numTrees=n_trees,
-        maxDepth=min(max_depth, MAX_TREE_DEPTH),
-        featureSubsetStrategy=features,
-        seed=SEED,
-    )
-
-
 def _neural_net(shape: Shape, hidden_units: int, solver: str) -> Estimator:
     layers = [shape.width, hidden_units, max(shape.n_classes, 2)]
     return MultilayerPerceptronClassifier(layers=layers, solver=solver, maxIter=60, seed=SEED)
 
 
-DECISION_TREE = SparkLearner(_decision_tree)
-BAGGED_TREES = SparkLearner(partial(_forest, "all"))
-RANDOM_FOREST = SparkLearner(partial(_forest, "sqrt"))
 NEURAL_NET = SparkLearner(_neural_net)

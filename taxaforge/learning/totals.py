@@ -1,273 +1,67 @@
-"""Learners that need nothing from the data but totals over the training rows.
-
-Gradients, histograms and class moments are all such totals. Tasks compute them per block for all
-fits in one scan, and Spark merges them level by level. Only model-sized results ever come
-together in one place.
-"""
+"""Learners that need nothing from the data but totals over the training rows."""
 
 from __future__ import annotations
 
 import itertools
-import math
-import pickle
-from collections import defaultdict
-from collections.abc import Callable, Generator, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
-from functools import partial, reduce
-from operator import attrgetter
-from typing import Any, NamedTuple
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from taxaforge.learning.blocks import Block, Blocks, Shape
-from taxaforge.learning.candidates import Scaler, Trial
-from taxaforge.learning.models import STATE_SCHEMA, ArrayLearner, Fit, Scorer, State, state_table
-from taxaforge.learning.splits import Split
-from taxaforge.operators.joins import cogroup
-from taxaforge.workspace import checkpoint, literal_table
-
-Totals = tuple
-Merge = Callable[[Totals, Totals], Totals]
-
-FAN_IN = 16
-FITS_PER_WAVE = 4096
-PASSES_PER_MEMO = 16
-
-_PARTIALS = "dataset string, fit_no long, totals binary"
-
-
-def add_totals(left: Totals, right: Totals) -> Totals:
-    return tuple(map(np.add, left, right))
-
-
-class Request(NamedTuple):
-    """What a fit wants from the next scan: ``measure(values, targets)``, merged over all blocks.
-
-    A fit that would otherwise redo work per row can give ``remember(values, memo)``. Its result
-    is stored with the block every few scans, and ``measure`` gets it as ``memo``.
-    """
-
-    measure: Callable[..., Totals]
-    merge: Merge = add_totals
-    remember: Callable[[np.ndarray, Any], Any] | None = None
-
-    def answer(self, values: np.ndarray, targets: np.ndarray, memo: Any = None) -> Totals:
-        """The totals of some training rows."""
-        return self.measure(values, targets, **({"memo": memo} if self.remember else {}))
-
-
-Training = Generator[Request, Totals, State]
-
-
-def _merged(
-    results: Iterable[tuple[int, Totals]], merges: Mapping[int, Merge]
-) -> dict[int, Totals]:
-    merged = {}
-    for fit_no, totals in results:
-        merged[fit_no] = merges[fit_no](merged[fit_no], totals) if fit_no in merged else totals
-    return merged
-
-
-def _encode(dataset: str, totals: Mapping[int, Totals]) -> pa.RecordBatch:
-    return pa.record_batch(
-        {
-            "dataset": pa.repeat(dataset, len(totals)),
-            "fit_no": pa.array(totals.keys(), pa.int64()),
-            "totals": pa.array(map(pickle.dumps, totals.values()), pa.binary()),
-        }
-    )
-
-
-def _decode(partials: pa.Table) -> Iterator[tuple[int, Totals]]:
-    totals = (pickle.loads(stored.as_buffer()) for stored in partials["totals"])
-    return zip(partials["fit_no"].to_pylist(), totals)
-
-
-def _partial_totals(
-    data: Blocks,
-    measure: Callable[[Block], Iterable[tuple[int, Totals]]],
-    merges: Mapping[int, Merge],
-) -> DataFrame:
-    """One scan, merged until at most ``FAN_IN`` rows per dataset and fit are left."""
-
-    def process(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
-        for dataset, own in itertools.groupby(blocks, attrgetter("dataset")):
-            measured = itertools.chain.from_iterable(map(measure, own))
-            yield _encode(dataset, _merged(measured, merges))
-
-    def merge_branch(key: tuple[pa.Scalar, ...], partials: pa.Table) -> pa.Table:
-        merged = pa.table(_encode(key[0].as_py(), _merged(_decode(partials), merges)))
-        return merged.append_column("branch", partials["branch"][:1])
-
-    partials, n_branches = data.scan(process, _PARTIALS), data.n_partitions
-    while n_branches > FAN_IN:
-        origin = F.col("branch") if "branch" in partials.columns else F.spark_partition_id()
-        n_branches = math.ceil(n_branches / FAN_IN)
-        branches = partials.withColumn("branch", origin % n_branches)
-        partials = branches.groupBy("dataset", "fit_no", "branch").applyInArrow(
-            merge_branch, f"{_PARTIALS}, branch int"
-        )
-    return partials
-
 
-@dataclass(frozen=True)
-class OnePassLearner(ArrayLearner):
-    """Fits in one scan, entirely on the executors.
-
-    ``measure(values, targets, n_classes, **params)`` gives a block's totals, and
-    ``finish(totals, **params)`` turns the merged totals into the model.
-    """
-
-    measure: Callable[..., Totals]
-    finish: Callable[..., State]
-    score: Scorer
-    merge: Merge = add_totals
-
-    def fit_in_task(self, shape: Shape, values: np.ndarray, targets: np.ndarray, **params) -> State:
-        return self.finish(self.measure(values, targets, shape.n_classes, **params), **params)
-
-    def fit_by_scans(self, data: Blocks, trials: Sequence[Trial]) -> DataFrame:
-        merges = dict.fromkeys(range(len(trials)), self.merge)
-
-        def measure_block(block: Block) -> Iterator[tuple[int, Totals]]:
-            for fit_no, trial in enumerate(trials):
-                if block.masks(trial.split)[0].any():
-                    values, targets = block.training(trial.scaler, trial.split)
-                    n_classes = block.shape.within(trial.split).n_classes
-                    yield fit_no, self.measure(values, targets, n_classes, **trial.params)
-
-        def finish_dataset(described: pa.Table, partials: pa.Table) -> pa.Table:
-            (row,) = described.to_pylist()
-            shape = Shape(**{**row, "class_sizes": np.array(row["class_sizes"])})
-            fits = []
-            for fit_no, totals in _merged(_decode(partials), merges).items():
-                trial = trials[fit_no]
-                fits.append((shape.within(trial.split), trial, self.finish(totals, **trial.params)))
-            return state_table(fits) if fits else pa.table({})
-
-        partials = _partial_totals(data, measure_block, merges)
-        per_dataset = cogroup(data.datasets.select(*Shape._fields), partials, ["dataset"])
-        return checkpoint(per_dataset.applyInArrow(finish_dataset, STATE_SCHEMA))
-
-
-class _Order(NamedTuple):
-    fit_no: int
-    scaler: Scaler
-    split: Split
-    request: Request
-
-
-_Orders = Mapping[str, Sequence[_Order]]
+from taxaforge.learning.blocks import Blocks, Shape
+from taxaforge.learning.candidates import Trial
+from taxaforge.learning.models import STATE_SCHEMA, ArrayLearner, Scorer, State, state_table
+from taxaforge.learning.scans import (
+    Merge,
+    Request,
+    Totals,
+    Training,
+    add_totals,
+    train_by_scans,
+    train_on_rows,
+)
+from taxaforge.workspace import store_all
 
 
 @dataclass(frozen=True)
 class IterativeLearner(ArrayLearner):
-    """Fits by repeated scans, each of which serves up to ``fits_per_pass`` fits.
+    """Fits by scans, each of which serves up to ``fits_per_pass`` fits.
 
-    ``train(shape, **params)`` is a generator: it yields a ``Request``, is sent the totals, and
-    finally returns the model. Large datasets are taken in waves, which bounds the models in
-    memory.
+    ``train(shape, **params)`` is a generator of requests that returns the model. Finished models
+    are stored as they come, so no more than twice that many are ever in memory.
     """
 
     train: Callable[..., Training]
     score: Scorer
-    fits_per_pass: int = FITS_PER_WAVE
+    fits_per_pass: int = 2048
 
     def fit_in_task(self, shape: Shape, values: np.ndarray, targets: np.ndarray, **params) -> State:
-        training, totals, memo = self.train(shape, **params), None, None
-        while True:
-            try:
-                request = training.send(totals)
-            except StopIteration as finished:
-                return finished.value
-            memo = request.remember(values, memo) if request.remember else None
-            totals = request.answer(values, targets, memo)
-
-    def fit_by_scans(self, data: Blocks, trials: Sequence[Trial]) -> DataFrame:
-        waves = []
-        for shapes in itertools.batched(data.shapes(), max(1, FITS_PER_WAVE // len(trials))):
-            fits = [(shape.within(trial.split), trial) for shape in shapes for trial in trials]
-            fits = [(shape, trial) for shape, trial in fits if shape.n_classes]
-            if fits:
-                fitted = state_table(list(self._train_together(data, fits)))
-                waves.append(checkpoint(data.spark.createDataFrame(fitted, STATE_SCHEMA)))
-        return reduce(DataFrame.union, waves or [literal_table(data.spark, [], STATE_SCHEMA)])
-
-    def _train_together(self, data: Blocks, fits: Sequence[tuple[Shape, Trial]]) -> Iterator[Fit]:
-        waiting = enumerate(self.train(shape, **trial.params) for shape, trial in fits)
-        source = data.where(F.col("dataset").isin({shape.dataset for shape, _ in fits}))
-        active, totals = {}, {}
-        try:
-            for pass_no in itertools.count(1):
-                active.update(itertools.islice(waiting, self.fits_per_pass - len(active)))
-                if not active:
-                    return
-                orders = defaultdict(list)
-                for fit_no, training in list(active.items()):
-                    shape, trial = fits[fit_no]
-                    try:
-                        request = training.send(totals.get(fit_no))
-                    except StopIteration as finished:
-                        del active[fit_no]
-                        yield shape, trial, finished.value
-                    else:
-                        order = _Order(fit_no, trial.scaler, trial.split, request)
-                        orders[shape.dataset].append(order)
-                if pass_no % PASSES_PER_MEMO == 0:
-                    source = _refresh_memos(source, orders)
-                totals = _collect_totals(source, orders) if orders else {}
-        finally:
-            _release_memos(source)
-
-
-def _served(block: Block, orders: _Orders) -> Iterator[tuple[_Order, np.ndarray, np.ndarray, Any]]:
-    memos = pickle.loads(block.row["memos"].as_buffer()) if "memos" in block.row else {}
-    for order in orders.get(block.dataset, ()):
-        values, targets = block.training(order.scaler, order.split)
-        if len(targets):
-            yield order, values, targets, memos.get(order.fit_no)
+        """The model of training rows that one block holds."""
+        return train_on_rows(self.train(shape, **params), values, targets)
 
+    def parts_in_task(
+        self, shape: Shape, values: np.ndarray, targets: np.ndarray, keys: np.ndarray, **params
+    ) -> list[State]:
+        return [self.fit_in_task(shape, values, targets, **params)]
 
-def _measure_orders(orders: _Orders, block: Block) -> Iterator[tuple[int, Totals]]:
-    for order, values, targets, memo in _served(block, orders):
-        yield order.fit_no, order.request.answer(values, targets, memo)
-
-
-def _collect_totals(data: Blocks, orders: _Orders) -> dict[int, Totals]:
-    merges = {order.fit_no: order.request.merge for order in itertools.chain(*orders.values())}
-    partials = _partial_totals(data, partial(_measure_orders, orders), merges)
-    return _merged(_decode(partials.toArrow()), merges)
-
-
-def _refresh_memos(data: Blocks, orders: _Orders) -> Blocks:
-    if not any(order.request.remember for order in itertools.chain(*orders.values())):
-        return data
-    read = data.reader()
-
-    def memos_of(block: Block) -> bytes:
-        served = _served(block, orders)
-        return pickle.dumps(
-            {
-                order.fit_no: order.request.remember(values, memo)
-                for order, values, _, memo in served
-                if order.request.remember
-            }
-        )
+    def fit_by_scans(self, data: Blocks, trials: Sequence[Trial]) -> DataFrame:
+        fits = train_by_scans(data, trials, self.train, self.fits_per_pass)
+        tables = map(state_table, itertools.batched(fits, self.fits_per_pass))
+        frames = (data.spark.createDataFrame(table, STATE_SCHEMA) for table in tables)
+        return store_all(data.spark, frames, STATE_SCHEMA)
 
-    def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept = batch.select([name for name in batch.schema.names if name != "memos"])
-            yield kept.append_column("memos", pa.array(map(memos_of, read(batch)), pa.binary()))
 
-    schema = data.frame.withColumn("memos", F.lit(b"")).schema
-    refreshed = replace(data, frame=checkpoint(data.frame.mapInArrow(rewrite, schema)).persist())
-    _release_memos(data)
-    return refreshed
+def one_pass_learner(
+    measure: Callable[..., Totals],
+    finish: Callable[[Totals], State],
+    score: Scorer,
+    merge: Merge = add_totals,
+) -> IterativeLearner:
+    """A learner whose model is ``finish`` of all ``measure(values, targets, n_classes)``."""
+    return IterativeLearner(partial(_in_one_pass, measure, finish, merge), score)
 
 
-def _release_memos(data: Blocks) -> None:
-    if "memos" in data.frame.columns:
-        data.frame.unpersist()
+def _in_one_pass(measure: Callable, finish: Callable, merge: Merge, shape: Shape) -> Training:
+    return finish((yield Request(partial(measure, n_classes=shape.n_classes), merge)))

@@ -1,20 +1,28 @@
-"""What the tree learners share: trees as flat arrays, and candidate thresholds."""
+"""What the tree learners share: trees as flat arrays, and candidate thresholds.
+
+Thresholds come from exact counts and all sums are exact, so a tree does not depend on how the rows
+are divided into blocks.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Generator
-from functools import partial
+import copy
+from collections.abc import Generator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from taxaforge.learning.blocks import Shape
+from taxaforge.functions.hashing import mix
 from taxaforge.learning.models import State
-from taxaforge.learning.totals import Request, Totals
+from taxaforge.learning.scans import Request, Totals
 
 # A fit asks for about this many numbers per scan; further leaves wait for a later one.
 NUMBERS_PER_REQUEST = 2**21
 
+# Values are counted on the grid of doubles with ten fraction bits, a thousandth apart.
+_DROPPED_BITS = 42
+_GRID_BITS = 65 - _DROPPED_BITS
+
 
 class Routes(NamedTuple):
     """Per node, its test and its left child. The right child follows it; a leaf is its own."""
@@ -31,28 +39,32 @@ class Routes(NamedTuple):
 
     def leaves(self, roots: np.ndarray, values: np.ndarray) -> np.ndarray:
         """The leaf of every sample in every tree, with a row per tree."""
-        cells, row_starts = values.ravel(), np.arange(len(values)) * values.shape[1]
-        nodes = roots[:, None].repeat(len(values), axis=1)
-        while ((left := self.left[nodes]) != nodes).any():
-            nodes = left + (cells[row_starts + self.feature[nodes]] > self.threshold[nodes])
-        return nodes
+        cells, leaves = values.ravel(), roots.repeat(len(values))
+        starts = np.tile(np.arange(len(values)) * values.shape[1], len(roots))
+        moving, nodes = np.arange(len(leaves)), leaves
+        while len(moving := moving[self.left[nodes] != nodes]):
+            nodes = leaves[moving]
+            is_above = cells[starts[moving] + self.feature[nodes]] > self.threshold[nodes]
+            leaves[moving] = nodes = self.left[nodes] + is_above
+        return leaves.reshape(len(roots), len(values))
 
 
-def mean_leaf_outputs(state: State, values: np.ndarray) -> np.ndarray:
-    """Each sample's leaf outputs, such as class shares, averaged over a stored forest."""
-    routes, roots = Routes.of_state(state)
-    return state["outputs"].T[routes.leaves(roots, values)].mean(axis=0)
+class Forest:
+    """Trees under construction. Each attribute has an entry per node.
 
+    ``sums`` are taken over the node's rows. ``key`` follows from the path to the node, so random
+    choices that are made by it do not depend on the order in which nodes are grown.
+    """
 
-class Forest:
-    """Trees under construction. Each attribute has an entry per node; ``sums`` over its rows."""
+    _PER_NODE = "feature threshold gain left depth tree key n_tried sums is_open".split()
 
-    def __init__(self, width: int, n_sums: int):
-        self.feature, self.left, self.depth, self.tree = np.empty((4, 0), int)
+    def __init__(self, width: int, n_sums: int, trees: np.ndarray, seed: int = 0):
+        self.feature, self.left, self.depth, self.tree, self.n_tried = np.empty((5, 0), int)
         self.threshold, self.gain = np.empty((2, 0))
+        self.key, self.is_open = np.empty(0, np.uint64), np.empty(0, bool)
         self.sums = np.empty((0, n_sums))
-        self.is_open = np.empty(0, bool)
-        self._width = width
+        self.width = width
+        self._add_leaves(trees, np.zeros_like(trees), mix(trees + 1, seed))
 
     @property
     def routes(self) -> Routes:
@@ -66,61 +78,75 @@ class Forest:
     def is_leaf(self) -> np.ndarray:
         return self.left == np.arange(len(self.left))
 
-    def plant(self, n_trees: int) -> np.ndarray:
-        """Add trees of a single open leaf, and return their roots."""
-        return self._add_leaves(len(self.roots) + np.arange(n_trees), np.zeros(n_trees, int))
-
     def split(
         self, nodes: np.ndarray, features: np.ndarray, thresholds: np.ndarray, gains: np.ndarray
     ) -> np.ndarray:
         """Give leaves two open children each, and return the left ones."""
-        left = self._add_leaves(self.tree[nodes].repeat(2), self.depth[nodes].repeat(2) + 1)[::2]
+        parents, keys = nodes.repeat(2), mix(self.key[nodes, None], np.array([1, 2])).ravel()
+        left = self._add_leaves(self.tree[parents], self.depth[parents] + 1, keys)[::2]
         self.feature[nodes], self.threshold[nodes], self.left[nodes] = features, thresholds, left
         self.is_open[nodes], self.gain[nodes] = False, gains
         return left
 
-    def unsplit(self, node: int) -> None:
-        """Make a node a leaf again, giving up everything below it."""
-        if (left := self.left[node]) != node:
-            self.threshold[node], self.left[node], self.gain[node] = np.inf, node, 0
-            self.unsplit(left)
-            self.unsplit(left + 1)
+    def unsplit(self, nodes: np.ndarray) -> None:
+        """Make nodes leaves again."""
+        self.threshold[nodes], self.left[nodes], self.gain[nodes] = np.inf, nodes, 0
+
+    def of_trees(self, trees: np.ndarray) -> tuple[Forest, np.ndarray]:
+        """A copy of some trees, and the numbers that its nodes have here."""
+        part, nodes = copy.copy(self), np.flatnonzero(np.isin(self.tree, trees))
+        for name in self._PER_NODE:
+            setattr(part, name, getattr(self, name)[nodes])
+        part.left = nodes.searchsorted(part.left)
+        return part, nodes
 
     def state(self, outputs: np.ndarray) -> State:
-        """The forest with its nodes' ``outputs``, and each feature's share of the gain."""
-        gains = np.bincount(self.feature, self.gain, self._width)
+        """The forest with a row per kind of output of its nodes, and each feature's total gain."""
         return {
             "routes": np.vstack(self.routes),
             "roots": self.roots,
             "outputs": outputs,
-            "importances": gains / (gains.sum() or 1),
+            "importances": np.bincount(self.feature, self.gain, self.width),
         }
 
-    def _add_leaves(self, trees: np.ndarray, depths: np.ndarray) -> np.ndarray:
+    def _add_leaves(self, trees: np.ndarray, depths: np.ndarray, keys: np.ndarray) -> np.ndarray:
         nodes = len(self.left) + np.arange(len(trees))
-        self.feature = np.append(self.feature, np.zeros_like(nodes))
-        self.threshold = np.append(self.threshold, np.full(len(nodes), np.inf))
-        self.gain = np.append(self.gain, np.zeros(len(nodes)))
-        self.left = np.append(self.left, nodes)
-        self.depth = np.append(self.depth, depths)
-        self.tree = np.append(self.tree, trees)
-        self.sums = np.pad(self.sums, [(0, len(nodes)), (0, 0)])
-        self.is_open = np.append(self.is_open, np.ones(len(nodes), bool))
+        initial = {"threshold": np.inf, "left": nodes, "depth": depths, "tree": trees, "key": keys}
+        for name in self._PER_NODE:
+            old = getattr(self, name)
+            value = initial.get(name, name == "is_open")
+            added = np.full((len(nodes), *old.shape[1:]), value, old.dtype)
+            setattr(self, name, np.concatenate([old, added]))
         return nodes
 
 
+def join_states(states: Sequence[State]) -> State:
+    """Several results of ``Forest.state`` as one."""
+    firsts = np.cumsum([0, *(state["routes"].shape[1] for state in states)])
+    return {
+        "routes": np.hstack([own["routes"] + [[0], [0], [at]] for own, at in zip(states, firsts)]),
+        "roots": np.hstack([own["roots"] + at for own, at in zip(states, firsts)]),
+        "outputs": np.hstack([own["outputs"] for own in states]),
+        "importances": sum(own["importances"] for own in states),
+    }
+
+
 class Cuts(NamedTuple):
-    """The thresholds that splits may use, sorted by feature and then by value."""
+    """The thresholds that splits may use, sorted by feature and then by value.
+
+    Those of feature ``f`` begin at ``starts[f]``, and every feature has one at least.
+    """
 
     feature: np.ndarray
     threshold: np.ndarray
+    starts: np.ndarray
 
     def locate(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each cell above one of its feature's cuts, its row and the highest such cut.
 
         Zeros lie below all cuts, so a sparse matrix costs only its positive cells.
         """
-        starts = np.searchsorted(self.feature, np.arange(values.shape[1] + 1))
+        starts = self.starts
         columns, rows = np.nonzero((values > self.threshold[starts[:-1]]).T)
         by_feature = np.split(values[rows, columns], columns.searchsorted(range(1, len(starts))))
         cut_nos = [
@@ -129,26 +155,74 @@ class Cuts(NamedTuple):
         ]
         return rows, np.concatenate(cut_nos)
 
+    def bins(self, values: np.ndarray) -> np.ndarray:
+        """For every cell, how many of its feature's cuts lie below it."""
+        bins, (rows, cut_nos) = np.zeros(values.shape, np.uint8), self.locate(values)
+        bins[rows, self.feature[cut_nos]] = cut_nos + 1 - self.starts[self.feature[cut_nos]]
+        return bins
+
     def sums_above(self, histogram: np.ndarray) -> np.ndarray:
         """From sums per highest cut, along the last axis, to sums over all cells above a cut."""
         running = histogram.cumsum(axis=-1, dtype=float)
-        last_of_feature = np.searchsorted(self.feature, self.feature, side="right") - 1
-        return running.take(last_of_feature, axis=-1) - running + histogram
+        return running.take(self.starts[self.feature + 1] - 1, axis=-1) - running + histogram
+
+
+def count_keys(keys: np.ndarray) -> Totals:
+    """The distinct non-negative keys in order, and how often each occurs."""
+    ordered = np.sort(keys, axis=None)
+    firsts = run_starts(ordered)
+    return ordered[firsts], np.diff(firsts, append=len(ordered))
+
+
+def merge_counts(left: Totals, right: Totals) -> Totals:
+    """Add up two results of ``count_keys``."""
+    keys, counts = map(np.concatenate, zip(left, right))
+    order = np.argsort(keys, stable=True)
+    firsts = run_starts(keys[order])
+    return keys[order[firsts]], np.add.reduceat(counts[order], firsts)
 
 
-def _weighted_quantiles(n_bins: int, values: np.ndarray, _targets: np.ndarray) -> Totals:
-    ranks = np.arange(n_bins - 1) * len(values) // (n_bins - 1)
-    return (len(values) * np.sort(values, axis=0)[ranks].T,)
+def run_starts(ordered: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)])
 
 
-def find_cuts(shape: Shape, n_bins: int) -> Generator[Request, Totals, Cuts]:
-    """Cuts for at most ``n_bins`` bins of about equal size per feature, in one scan.
+def find_cuts(n_bins: int) -> Generator[Request, Totals, Cuts]:
+    """Cuts for at most ``n_bins`` bins per feature, from one scan.
 
-    Blocks are random shares of the data, so the mean of their quantiles is near the true ones.
+    The lowest value, mostly zero, gets a bin of its own. The other values get one each if they are
+    few, and otherwise bins of about equal size.
     """
-    (sums,) = yield Request(partial(_weighted_quantiles, n_bins))
-    features, ranks = np.nonzero(np.diff(sums, prepend=-np.inf))
-    return Cuts(features, sums[features, ranks] / shape.n_samples)
+    keys, counts = yield Request(_count_grid_points, merge_counts)
+    features, points = keys >> _GRID_BITS, keys % 2**_GRID_BITS - 2 ** (_GRID_BITS - 1)
+    firsts = run_starts(features)
+    sizes = np.diff(firsts, append=len(keys))
+    lasts = firsts + sizes - 1
+    passed = counts.cumsum() - counts.cumsum()[firsts][features]
+    levels = passed * (n_bins - 1) // np.maximum(passed[lasts], 1)[features]
+    is_cut = (np.diff(levels, prepend=0) > 0) | (sizes[features] <= n_bins)
+    is_cut[lasts], is_cut[firsts] = False, True
+    before_next = np.roll(points, -1) - 1
+    before_next[lasts] = points[lasts]
+    halfway = _grid_values(points) / 2 + _grid_values(before_next) / 2
+    starts = features[is_cut].searchsorted(range(len(firsts) + 1))
+    return Cuts(features[is_cut], halfway[is_cut], starts)
+
+
+def _count_grid_points(values: np.ndarray, _targets: np.ndarray) -> Totals:
+    """Round every value up to the grid. The bits of a double sort like its size."""
+    signed = np.abs(values, dtype=float).view(np.int64) * np.where(values < 0, -1, 1)
+    points = 2 ** (_GRID_BITS - 1) - (-signed >> _DROPPED_BITS)
+    return count_keys((np.arange(values.shape[1]) << _GRID_BITS) + points)
+
+
+def _grid_values(points: np.ndarray) -> np.ndarray:
+    return np.sign(points) * (np.abs(points) << _DROPPED_BITS).view(float)
+
+
+def summable(values: np.ndarray, fraction_bits: int = 24) -> np.ndarray:
+    """Round to a fixed point, so that sums come out the same in any order."""
+    return np.rint(values * 2.0**fraction_bits) / 2.0**fraction_bits
 
 
 def gini_purity(class_weights: np.ndarray) -> np.ndarray:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxaforge.operators.joins import Lookup
@@ -16,12 +16,15 @@ TOP_RANKS = 10
 
 
 def summarise_candidates(
-    fold_scores: DataFrame, search: Sequence[str], min_folds: int = 1
+    fold_scores: DataFrame,
+    search: Sequence[str],
+    min_folds: int = 1,
+    further: Sequence[Column] = (),
 ) -> DataFrame:
     """Means, spreads and the ``test_rank`` of every candidate, and which one ``is_best``.
 
     Only candidates with a test score in ``min_folds`` folds are ranked. Within a ``search`` ties
-    share a rank, and the earliest of the first rank wins.
+    share a rank, and the earliest of the first rank wins. ``further`` are more aggregates.
     """
     summary = fold_scores.groupBy(*search, *CANDIDATE).agg(
         F.count("test_score").cast("int").alias("n_folds"),
@@ -30,6 +33,7 @@ def summarise_candidates(
         F.avg("train_score").alias("mean_train_score"),
         F.stddev_pop("train_score").alias("std_train_score"),
         F.avg("fit_seconds").alias("mean_fit_seconds"),
+        *further,
     )
     entry = F.when(F.col("n_folds") >= min_folds, F.col("mean_test_score"))
     ranked = rank_rows(checkpoint(summary.withColumn("entry", entry)), search, "entry", "test_rank")

@@ -6,7 +6,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    MapType,
+    NumericType,
+    StringType,
+    StructType,
+)
 
 from taxaforge.functions.numeric import ceil_div, hash_bucket
 from taxaforge.workspace import checkpoint, checkpoint_and_measure, spread
@@ -58,8 +66,12 @@ def value_bytes(value: Column, kind: DataType) -> Column:
             content = F.octet_length(value)
         case StructType():
             content = sum((value_bytes(value[own.name], own.dataType) for own in kind), slot)
+        case ArrayType(elementType=NumericType()):
+            content = slot * F.array_size(value)
         case ArrayType():
-            content = F.aggregate(value, slot, lambda n, own: n + value_bytes(own, kind.elementType))
+            content = F.aggregate(
+                value, slot, lambda n, own: n + value_bytes(own, kind.elementType)
+            )
         case MapType():
             keys = value_bytes(F.map_keys(value), ArrayType(kind.keyType))
             content = keys + value_bytes(F.map_values(value), ArrayType(kind.valueType))

@@ -1,36 +1,42 @@
 """A k-nearest-neighbour join over Voronoi cells (after Lu, Shen, Chen and Ooi, 2012).
 
-Points are divided among randomly drawn pivots. A query first searches its own cell, which bounds
-the distance of its k-th neighbour. It then visits only the cells whose border lies within that
-radius. Distances are computed in tiles of bounded size, and a tile passes on at most k points
-per query, so no pair of rows is ever shuffled for its own sake.
+Points are divided among randomly drawn pivots. Distances are computed in tiles of bounded size,
+and a tile passes on at most k points per query, so no pair of rows is shuffled for its own sake.
+
+An exact query first searches its own cell, which bounds the distance of its k-th neighbour, and
+then every cell whose border lies within that radius. In many dimensions those are most cells.
+
+An approximate query searches the small cells of its nearest pivots, so its work grows with about
+the square root of the points. How many cells it takes to reach the wanted recall is measured first,
+on a bounded sample of the queries whose true neighbours are found among all points.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from taxaforge.functions.arrays import collect_in_order
-from taxaforge.functions.arrow import to_matrix
-from taxaforge.functions.numeric import ceil_div, hash_bucket, hash_fraction
+from taxaforge.functions.arrow import to_lists, to_matrix
+from taxaforge.functions.numeric import ceil_div, each_below, hash_bucket, hash_fraction
 from taxaforge.operators.joins import Lookup, cogroup
-from taxaforge.workspace import checkpoint, checkpoint_and_measure, ship_package
+from taxaforge.workspace import checkpoint, checkpoint_and_measure, run_concurrently, ship_package
 
 EXACT = 1.0
-# In many dimensions a true neighbour's cell nearly always borders on the query far inside the
-# search radius. This share of the radius finds about 98% of the neighbours in abundance data.
-APPROXIMATE = 0.35
+APPROXIMATE = 0.96
 
 MIN_CELL_POINTS = 256
 MAX_CELL_POINTS = 4096
 CELLS_WANTED = 5
 MAX_PIVOTS = 32_768
 TILE_ROWS = 8192
+PROBED_CELL_POINTS = 32
+MIN_PROBES = 20
+RECALL_QUERIES = 200
 
 _DISTANCES_AT_ONCE = 2**21
 _ROUNDING_SLACK = 1e-10
@@ -40,14 +46,14 @@ _FOUND = "group string, id string, neighbour_id string, neighbour_label string,
 
 
 def nearest_neighbours(
-    queries: DataFrame, points: DataFrame, k: int, reach: float = EXACT
+    queries: DataFrame, points: DataFrame, k: int, recall: float = EXACT
 ) -> DataFrame:
     """The ``k`` points nearest to each query within its ``group``, by Euclidean distance.
 
     Both inputs have a text ``group``, a text ``id`` and ``values``; points also have a ``label``.
     The result has a row per query and ``neighbour_no`` from 1, with ``neighbour_id``,
-    ``neighbour_label`` and ``distance``. Ties go to the smaller id. A ``reach`` below 1 skips
-    cells whose border lies beyond that share of the search radius.
+    ``neighbour_label`` and ``distance``. Ties go to the smaller id. With a ``recall`` below 1,
+    about that share of the true neighbours is found, or more.
     """
     ship_package(points.sparkSession)
     # No query can use more than k copies of one vector, and more would swell a single cell.
@@ -59,27 +65,48 @@ def nearest_neighbours(
             allowMissingColumns=True,
         )
     )
-    index = _Pivots(rows, reach)
+    index = _Pivots(rows, is_exact=recall >= EXACT)
     if index.is_empty:
-        placed = rows.withColumn("cell", F.lit(0))
+        placed = rows.withColumns({"cell": F.lit(0), "limit": F.lit(np.inf)})
+        found = _search(placed.where("NOT is_point"), placed.where("is_point"), k)
     else:
-        placed = checkpoint(index.consult(rows, _home_cells, "cell int"))
-    members, seekers = placed.where("is_point"), placed.where("NOT is_point")
-
-    nearest = _keep_nearest(_search(seekers.withColumn("limit", F.lit(np.inf)), members, k), k)
-    if not index.is_empty:
-        at_home = checkpoint(nearest)
-        limits = at_home.where(F.col("neighbour_no") == k).select(*_QUERY, "squared")
-        bounded = seekers.join(limits, _QUERY, "left").select(
-            *_QUERY, "values", "cell", F.coalesce("squared", F.lit(np.inf)).alias("limit")
-        )
-        routes = index.consult(
-            bounded, lambda table, pivots: _cells_in_reach(table, pivots, reach), "cells array<int>"
+        found = _within_radius(rows, index, k) if recall >= EXACT else _probe(
+            rows, index, k, recall
         )
-        visitors = checkpoint(routes).withColumn("cell", F.explode("cells"))
-        found = _search(visitors, members, k).unionByName(at_home.drop("neighbour_no"))
-        nearest = _keep_nearest(found, k)
-    return nearest.withColumn("distance", F.sqrt("squared")).drop("squared")
+    return _keep_nearest(found, k).withColumn("distance", F.sqrt("squared")).drop("squared")
+
+
+def _within_radius(rows: DataFrame, index: _Pivots, k: int) -> DataFrame:
+    placed = checkpoint(index.add_column(rows, _home_cells, "cell int"))
+    members, seekers = placed.where("is_point"), placed.where("NOT is_point")
+    unbounded = seekers.withColumn("limit", F.lit(np.inf))
+    at_home = checkpoint(_keep_nearest(_search(unbounded, members, k), k))
+    limits = at_home.where(F.col("neighbour_no") == k).select(*_QUERY, "squared")
+    bounded = seekers.join(limits, _QUERY, "left").select(
+        *_QUERY, "values", "cell", F.coalesce("squared", F.lit(np.inf)).alias("limit")
+    )
+    routes = checkpoint(index.add_column(bounded, _cells_in_reach, "cells array<int>"))
+    visitors = routes.withColumn("cell", F.explode("cells"))
+    return _search(visitors, members, k).unionByName(at_home.drop("neighbour_no"))
+
+
+def _probe(rows: DataFrame, index: _Pivots, k: int, recall: float) -> DataFrame:
+    points, seekers = rows.where("is_point"), rows.where("NOT is_point").select(*_QUERY, "values")
+    schema = "group string, id long, neighbour_id string, squared double, n_probes long"
+    true_neighbours = _keep_nearest(index.consult(points, partial(_probes_needed, k), schema), k)
+    needed = F.ceil(F.percentile("n_probes", recall)).alias("n_probes")
+    members, probes = run_concurrently(
+        rows.sparkSession,
+        [
+            lambda: checkpoint(index.add_column(points, _home_cells, "cell int")),
+            lambda: Lookup(true_neighbours.groupBy("group").agg(needed), ["group"]),
+        ],
+    )
+    at_least = F.greatest("n_probes", F.lit(max(MIN_PROBES, k)))
+    briefed = probes.onto(seekers, "left").withColumn("n_probes", at_least)
+    routes = checkpoint(index.add_column(briefed, _nearest_cells, "cells array<int>"))
+    visitors = routes.withColumn("cell", F.explode("cells")).withColumn("limit", F.lit(np.inf))
+    return _search(visitors, members, k)
 
 
 def vote(neighbours: DataFrame, keys: list[str]) -> DataFrame:
@@ -99,55 +126,71 @@ def vote(neighbours: DataFrame, keys: list[str]) -> DataFrame:
 
 
 class _Pivots:
-    """A bounded random draw of each group's points. A small group needs none: it is one cell."""
+    """Bounded random draws of each group's points and queries. A small group is a single cell."""
 
-    def __init__(self, rows: DataFrame, reach: float):
+    def __init__(self, rows: DataFrame, is_exact: bool):
         self.sizes = Lookup(
             rows.groupBy("group").agg(
                 F.count_if("is_point").alias("n_points"),
+                F.count_if(~F.col("is_point")).alias("n_queries"),
                 ceil_div(F.count("*"), TILE_ROWS).alias("n_chunks"),
             ),
             ["group"],
         )
-        n_points = F.col("n_points")
-        # An exact search visits most cells anyway, so it does better with fewer and larger ones.
-        cell_points = F.greatest(
-            F.lit(MIN_CELL_POINTS),
-            reach * F.least(n_points / CELLS_WANTED, F.lit(MAX_CELL_POINTS)),
-            n_points / MAX_PIVOTS,
+        n_points, is_point, draw = F.col("n_points"), F.col("is_point"), hash_fraction("id")
+        if is_exact:
+            # An exact search visits most cells anyway, so it does better with few large ones.
+            wanted = F.least(n_points / CELLS_WANTED, F.lit(MAX_CELL_POINTS))
+            least, min_cells, n_sampled = MIN_CELL_POINTS, 2, 0
+        else:
+            wanted = F.sqrt(n_points) / 4
+            least, min_cells, n_sampled = PROBED_CELL_POINTS, MIN_PROBES, RECALL_QUERIES
+        cell_points = F.greatest(F.lit(least), wanted, n_points / MAX_PIVOTS)
+        is_drawn = F.when(is_point, draw * cell_points < 1).otherwise(
+            draw * F.col("n_queries") < n_sampled
         )
-        is_drawn = (n_points > 2 * cell_points) & (hash_fraction("id") * cell_points < 1)
+
+        def vectors(condition: Column) -> Column:
+            return F.sort_array(F.collect_set(F.when(condition, F.col("values"))))
+
         drawn = (
-            self.sizes.onto(rows.where("is_point"))
-            .where(is_drawn)
+            self.sizes.onto(rows)
+            .where((n_points > min_cells * cell_points) & is_drawn)
             .groupBy("group", "n_chunks")
-            .agg(collect_in_order("values", "id").alias("pivots"))
+            .agg(vectors(is_point).alias("pivots"), vectors(~is_point).alias("sample"))
+            .where(F.size("pivots") > 0)
         )
         self.pivots, measured = checkpoint_and_measure(drawn, n_groups=F.count("*"))
         self.is_empty = not measured["n_groups"]
 
-    def consult(
-        self, rows: DataFrame, compute: Callable[[pa.Table, np.ndarray], pa.Array], column: str
-    ) -> DataFrame:
-        """Add a ``column`` computed from chunks of rows and their group's pivots."""
+    def consult(self, rows: DataFrame, compute: Callable[..., pa.Table], schema: str) -> DataFrame:
+        """The rows that ``compute`` gives for chunks of rows, their pivots and sampled queries."""
 
-        def add_column(chunk: pa.Table, drawn: pa.Table) -> pa.Table:
+        def with_draws(chunk: pa.Table, drawn: pa.Table) -> pa.Table:
             if not len(chunk):
                 return pa.table({})
-            pivots = to_matrix(drawn["pivots"][0].values if len(drawn) else chunk["values"][:1])
-            parts = [compute(chunk[part], pivots) for part in _slices(len(chunk), len(pivots))]
-            return chunk.drop(["chunk"]).append_column(column.split()[0], pa.chunked_array(parts))
+            if not len(drawn):
+                return compute(chunk, to_matrix(chunk["values"][:1]), np.empty((0, 0)))
+            return compute(
+                chunk, *(to_matrix(drawn[own][0].values) for own in ("pivots", "sample"))
+            )
 
         chunks = self.sizes.onto(rows).select(
             *rows.columns, hash_bucket(F.col("n_chunks"), "id").alias("chunk")
         )
-        copies = self.pivots.withColumn("chunk", _each_below(F.col("n_chunks")))
-        schema = f"{rows.schema.toNullable().toDDL()}, {column}"
-        return cogroup(chunks, copies, ["group", "chunk"]).applyInArrow(add_column, schema)
+        copies = self.pivots.withColumn("chunk", each_below(F.col("n_chunks")))
+        return cogroup(chunks, copies, ["group", "chunk"]).applyInArrow(with_draws, schema)
+
+    def add_column(
+        self, rows: DataFrame, compute: Callable[[pa.Table, np.ndarray], pa.Array], column: str
+    ) -> DataFrame:
+        """Add a ``column`` computed from rows and their group's pivots."""
 
+        def added(chunk: pa.Table, pivots: np.ndarray, _sample: np.ndarray) -> pa.Table:
+            parts = [compute(chunk[part], pivots) for part in _slices(len(chunk), len(pivots))]
+            return chunk.drop(["chunk"]).append_column(column.split()[0], pa.chunked_array(parts))
 
-def _each_below(count: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), count - 1))
+        return self.consult(rows, added, f"{rows.schema.toNullable().toDDL()}, {column}")
 
 
 def _search(seekers: DataFrame, members: DataFrame, k: int) -> DataFrame:
@@ -179,14 +222,14 @@ def _search(seekers: DataFrame, members: DataFrame, k: int) -> DataFrame:
     asking = tiling.onto(seekers).select(
         *_CELL,
         hash_bucket(seeker_pages, "id").alias("seeker_page"),
-        _each_below(member_pages).alias("member_page"),
+        each_below(member_pages).alias("member_page"),
         "id",
         "values",
         "limit",
     )
     offered = tiling.onto(members).select(
         *_CELL,
-        _each_below(seeker_pages).alias("seeker_page"),
+        each_below(seeker_pages).alias("seeker_page"),
         hash_bucket(member_pages, "id").alias("member_page"),
         "id",
         "values",
@@ -254,7 +297,33 @@ def _home_cells(rows: pa.Table, pivots: np.ndarray) -> pa.Array:
     return pa.array(distances.argmin(axis=1), pa.int32())
 
 
-def _cells_in_reach(seekers: pa.Table, pivots: np.ndarray, reach: float) -> pa.Array:
+def _nearest_cells(seekers: pa.Table, pivots: np.ndarray) -> pa.Array:
+    n_probes = min(seekers["n_probes"][0].as_py(), len(pivots))
+    distances, _ = _distances_to(pivots)(to_matrix(seekers["values"]))
+    return to_lists(np.argpartition(distances, n_probes - 1)[:, :n_probes].astype("int32"))
+
+
+def _probes_needed(k: int, points: pa.Table, pivots: np.ndarray, sample: np.ndarray) -> pa.Table:
+    """The points nearest to each sampled query, and how many probes it would take to find them."""
+    if not len(sample):
+        return pa.table({})
+    points, no_limits = points.sort_by("id"), np.full(len(sample), np.inf)
+    queries, numbers, squared = closest_points(sample, to_matrix(points["values"]), k, no_limits)
+    found = points.take(numbers)
+    cells = [_home_cells(found[part], pivots) for part in _slices(len(found), len(pivots))]
+    ranks = _distances_to(pivots)(sample)[0].argsort().argsort()
+    return pa.table(
+        {
+            "group": found["group"],
+            "id": queries,
+            "neighbour_id": found["id"],
+            "squared": squared,
+            "n_probes": ranks[queries, np.concatenate(cells)] + 1,
+        }
+    )
+
+
+def _cells_in_reach(seekers: pa.Table, pivots: np.ndarray) -> pa.Array:
     """The other cells whose border, the plane halfway between the two pivots, is close enough."""
     home = (np.arange(len(seekers)), seekers["cell"].to_numpy())
     measure = _distances_to(pivots)
@@ -262,7 +331,7 @@ def _cells_in_reach(seekers: pa.Table, pivots: np.ndarray, reach: float) -> pa.A
     between, between_slack = measure(pivots[home[1]])
     apart = np.sqrt(np.maximum(between + between_slack[:, None], np.finfo(float).tiny))
     to_border = (distances - (distances[home] + slack)[:, None]) / (2 * apart)
-    in_reach = to_border <= reach * np.sqrt(seekers["limit"].to_numpy())[:, None]
+    in_reach = to_border <= np.sqrt(seekers["limit"].to_numpy())[:, None]
     in_reach[home] = False
     offsets = np.concatenate([[0], in_reach.sum(axis=1).cumsum()]).astype("int32")
     return pa.ListArray.from_arrays(offsets, np.nonzero(in_reach)[1].astype("int32"))

@@ -6,6 +6,8 @@ and ln(x) for Box-Cox. So one search serves both.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,6 +83,9 @@ def _fit_powers(logs: DataFrame, keys: list[str]) -> DataFrame:
         state = search.frame.where("settled").union(
             moved.select(*keys, *bounds, "power", "next_step", step < FINAL_STEP)
         )
+    else:
+        n_open = search.n_rows - search.measured["n_settled"]
+        warnings.warn(f"the powers of {n_open} features had not settled", RuntimeWarning, 2)
     return search.frame.select(*keys, *bounds, "power")
 
 

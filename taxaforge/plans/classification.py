@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from taxaforge.functions.arrays import collect_in_order
 from taxaforge.functions.folds import INNER_FOLDS, fold_of
 from taxaforge.functions.text import display_name
-from taxaforge.learning import bayes, spark_ml
+from taxaforge.learning import bayes, forests
 from taxaforge.learning.blocks import Blocks
 from taxaforge.learning.candidates import Candidate, Classifier, Trial
 from taxaforge.learning.classifiers import CLASSIFIERS, NEIGHBOUR_COUNTS
+from taxaforge.learning.models import ArrayModels
 from taxaforge.learning.predictions import score_of
 from taxaforge.learning.scalers import SCALERS
 from taxaforge.learning.search import fit_and_predict
@@ -54,21 +55,29 @@ def holdout_predictions(
 
 
 def _classify(
-    spark: SparkSession, data_dir: str, scaler: str, classifier: str, scores: str = "probabilities"
+    spark: SparkSession,
+    data_dir: str,
+    scaler: str,
+    classifier: str,
+    scores: str = "probabilities",
+    **params,
 ) -> DataFrame:
-    variants = {classifier: CLASSIFIERS[classifier]}
+    variants = {classifier: CLASSIFIERS[classifier].with_params(**params)}
     predictions = holdout_predictions(read_filtered(spark, data_dir), scaler, variants)
     return predictions.select("sample_id", *_OUTCOME, F.col("scores.score").alias(scores))
 
 
 def decision_tree_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """One Gini tree of depth 8, with each sample's leaf and that leaf's confidence."""
-    trials = [_holdout_trial(0, "identity", CLASSIFIERS["decision_tree"])]
+    trials = [_holdout_trial(0, "identity", CLASSIFIERS["decision_tree"].with_params(max_depth=8))]
     with Blocks.of(read_filtered(spark, data_dir).examples()) as data:
-        models = spark_ml.DECISION_TREE.fit(data, trials)
-        leaves = models.predict(data, trials, with_scores=True, extra=["leaf_id bigint"])
-    confidence = F.array_max("scores.score").alias("confidence")
-    return leaves.select("sample_id", *_OUTCOME, "leaf_id", confidence)
+        tree = forests.DECISION_TREE.fit(data, trials)
+        verdicts = tree.predict(data, trials, with_scores=True)
+        by_part = ArrayModels(tree.states, forests.leaf_ids).predict(data, trials, with_scores=True)
+    leaf_id = F.max(F.array_max("scores.score")).cast("bigint").alias("leaf_id")
+    return verdicts.join(by_part.groupBy("sample_id").agg(leaf_id), "sample_id").select(
+        "sample_id", *_OUTCOME, "leaf_id", F.array_max("scores.score").alias("confidence")
+    )
 
 
 def bagged_trees_classify(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,12 +87,12 @@ def bagged_trees_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def random_forest_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """A random forest of 500 trees of depth 8."""
-    return _classify(spark, data_dir, "identity", "random_forest")
+    return _classify(spark, data_dir, "identity", "random_forest", max_depth=8)
 
 
 def extra_trees_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trees of depth 16 whose splits are the best of a few randomly drawn thresholds."""
-    return _classify(spark, data_dir, "identity", "extra_trees")
+    return _classify(spark, data_dir, "identity", "extra_trees", max_depth=16)
 
 
 def gradient_boosting_classify(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +112,7 @@ def leafwise_boosting_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adaptive_boosting_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 50 stumps, each fitted with more weight on the samples missed so far."""
-    return _classify(spark, data_dir, "identity", "adaptive_boosting", scores="votes")
+    return _classify(spark, data_dir, "identity", "adaptive_boosting", "votes", learning_rate=0.5)
 
 
 def logistic_classify(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,12 +155,12 @@ def discrete_nb_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     return _naive_bayes(spark, data_dir, bernoulli=bayes.BERNOULLI, multinomial=bayes.MULTINOMIAL)
 
 
-def _held_out_neighbours(spark: SparkSession, data_dir: str, k: int, reach: float) -> DataFrame:
+def _held_out_neighbours(spark: SparkSession, data_dir: str, k: int, recall: float) -> DataFrame:
     fold = fold_of(F.col("position"), F.col("class_size"), FIRST_FIFTH_HELD_OUT.inner.count)
     examples = read_filtered(spark, data_dir).examples().withColumn("held_out", fold == 0)
     rows = checkpoint(examples.withColumnsRenamed({"dataset": "group", "sample_id": "id"}))
     queries = rows.where("held_out")
-    neighbours = nearest_neighbours(queries, rows.where("NOT held_out"), k, reach)
+    neighbours = nearest_neighbours(queries, rows.where("NOT held_out"), k, recall)
     return neighbours.join(queries.select("id", "label"), "id").withColumnRenamed("id", "sample_id")
 
 
@@ -166,10 +175,10 @@ def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def knn_classify_approx(
-    spark: SparkSession, data_dir: str, k: int = 5, reach: float = APPROXIMATE
+    spark: SparkSession, data_dir: str, k: int = 5, recall: float = APPROXIMATE
 ) -> DataFrame:
     """The vote of nearly the nearest training samples, found in a small part of the matrix."""
-    neighbours = checkpoint(_held_out_neighbours(spark, data_dir, k, reach))
+    neighbours = checkpoint(_held_out_neighbours(spark, data_dir, k, recall))
     sample = ["sample_id", "label"]
     ids = collect_in_order("neighbour_id", "neighbour_no").alias("neighbour_ids")
     verdicts = vote(neighbours, sample).select(*sample, "predicted")
@@ -186,11 +195,12 @@ def forest_feature_importance(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Rank the features by their share of a random forest's decrease in impurity."""
-    forest = Candidate(0, SCALERS["identity"], CLASSIFIERS["random_forest"])
-    importances = as_stored(train_on_all(read_filtered(spark, data_dir), forest).importances())
+    shallow = CLASSIFIERS["random_forest"].with_params(max_depth=8)
+    forest = Candidate(0, SCALERS["identity"], shallow)
+    importances = checkpoint(train_on_all(read_filtered(spark, data_dir), forest).importances())
     with job_output(spark, out_dir, "importance") as out:
-        reports.write_importances(out, importances, [])
-    return importances
+        reports.write_importances(out, importances.withColumnRenamed("feature", "feature_id"))
+    return as_stored(importances)
 
 
 def linear_coefficients(
@@ -198,10 +208,10 @@ def linear_coefficients(
 ) -> DataFrame:
     """Report a logistic model's coefficients, with the features ranked by their summed size."""
     model = train_on_all(read_filtered(spark, data_dir), _LOGISTIC_ON_LOGS)
-    coefficients = checkpoint(as_stored(model.coefficients()))
+    coefficients = checkpoint(model.coefficients())
     with job_output(spark, out_dir, "coefficients") as out:
-        reports.write_coefficients(out, coefficients, [])
-    return coefficients
+        reports.write_coefficients(out, reports.named_by_feature(coefficients))
+    return as_stored(coefficients)
 
 
 def refit_class_scores(spark: SparkSession, data_dir: str) -> DataFrame:

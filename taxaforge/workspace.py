@@ -16,6 +16,7 @@ import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from pathlib import Path
 from typing import TypeVar
 
@@ -100,6 +101,12 @@ def store(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def store_all(spark: SparkSession, frames: Iterable[DataFrame], schema: str) -> DataFrame:
+    """The union of ``frames``, each checkpointed before the next one is asked for."""
+    stored = [checkpoint(frame) for frame in frames]
+    return reduce(DataFrame.union, stored) if stored else literal_table(spark, [], schema)
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows as a table of known size, which Spark reads without starting Python workers."""
     fields = StructType.fromDDL(schema)
@@ -113,6 +120,12 @@ def hadoop_path(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def portable_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI, by which PyArrow on any executor finds what Spark means by it."""
+    file_system, located = hadoop_path(spark, path)
+    return file_system.makeQualified(located).toUri().toASCIIString().replace("s3a:", "s3:", 1)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists at ``path``."""
     file_system, located = hadoop_path(spark, path)

@@ -2,7 +2,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from taxaforge.learning import blocks, totals
+from taxaforge.learning import blocks, scans
 from taxaforge.operators import joins, neighbours
 from taxaforge.session import build_session
 from taxaforge.sources import matrix_files
@@ -57,7 +57,7 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "MIN_CELL_POINTS", 8)
     monkeypatch.setattr(neighbours, "TILE_ROWS", 16)
     monkeypatch.setattr(blocks, "MIN_BLOCK_ROWS", 8)
-    monkeypatch.setattr(totals, "FAN_IN", 2)
+    monkeypatch.setattr(scans, "FAN_IN", 2)
     monkeypatch.setattr(matrix_files, "RUNS_PER_FILE", 4)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield

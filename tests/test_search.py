@@ -2,25 +2,29 @@
 
 import itertools
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.classification import NaiveBayes
 
-from taxaforge.learning import totals
+from taxaforge.learning import blocks, forests, network, scans
 from taxaforge.learning.blocks import Blocks
+from taxaforge.learning.boosting import GRADIENT_BOOSTING
 from taxaforge.learning.candidates import Candidate, Classifier, Scaler, Trial, expand_candidates
 from taxaforge.learning.classifiers import CLASSIFIERS, DEFAULT_CLASSIFIERS, candidates_named
 from taxaforge.learning.criteria import CRITERIA, check_criterion, score_predictions
+from taxaforge.learning.models import ConvergenceWarning
 from taxaforge.learning.scalers import SCALERS
 from taxaforge.learning.search import Search, fit_and_predict
 from taxaforge.learning.spark_ml import SparkLearner
-from taxaforge.learning.splits import inner_splits
+from taxaforge.learning.splits import ALL_SAMPLES, inner_splits
 from taxaforge.learning.trained import TrainedModels
 from taxaforge.plans import validation
 from taxaforge.plans.inputs import read_filtered
 from taxaforge.sources.sinks import OutputFolder
+from taxaforge.workspace import checkpoint, run_concurrently
 from tests import naive
 from tests.naive import Dense
 from tests.runs import FIRST_RUN, runs
@@ -34,6 +38,11 @@ def matrix(spark):
     return read_filtered(spark, SMALL)
 
 
+@pytest.fixture(scope="module")
+def examples(matrix):
+    return checkpoint(matrix.examples())
+
+
 def fold_accuracies(predict, x: np.ndarray, y: np.ndarray) -> list[float]:
     folds = naive.folds(y, 5)
     held_out = [folds == fold for fold in np.unique(folds)]
@@ -134,7 +143,7 @@ def test_a_restart_reuses_finished_scores_unless_the_data_changed(spark, matrix,
             search.run(data, [broken], nested=False)
 
 
-def test_each_dataset_has_its_own_winner_tuned(spark):
+def two_datasets(spark):
     # Neighbours can tell the corners of a square apart; naive Bayes copes better with loud noise.
     random, rows = np.random.default_rng(7), []
     for position, code in itertools.product(range(30), (0, 1)):
@@ -142,10 +151,13 @@ def test_each_dataset_has_its_own_winner_tuned(spark):
         noisy = [code, 0] + random.normal(0, [0.05, 100])
         for dataset, values in (("corners", corner), ("noisy", noisy)):
             rows.append((dataset, f"{code}-{position}", "ab"[code], position, values.tolist()))
-    examples = spark.createDataFrame(rows, ["dataset", "sample_id", "label", "position", "values"])
+    return spark.createDataFrame(rows, ["dataset", "sample_id", "label", "position", "values"])
+
+
+def test_each_dataset_has_its_own_winner_tuned(spark):
     candidates = candidates_named(["identity"], ["knn", "gaussian_nb"])
     search = Search(outer_folds=2)
-    with Blocks.of(examples) as data:
+    with Blocks.of(two_datasets(spark)) as data:
         tuned = search.tune_winners(data, search.run(data, candidates, nested=False))
     tried = tuned.ranking.groupBy("dataset", "classifier").count()
     assert sorted(tried.collect()) == [("corners", "knn", 4), ("noisy", "gaussian_nb", 1)]
@@ -183,12 +195,113 @@ def test_scans_over_many_blocks_give_the_models_of_a_single_block(matrix):
     assert_same_rows(*results)
 
 
-def test_boosting_gives_the_same_with_margins_stored_between_scans(matrix, monkeypatch):
-    trials = trials_of(gradient_boosting={"n_stages": 5})
-    with Blocks.of(matrix.examples(), 50) as data:
-        recomputed = rows_of(fit_and_predict(data, trials))
-        monkeypatch.setattr(totals, "PASSES_PER_MEMO", 3)
-        assert_same_rows(fit_and_predict(data, trials), recomputed)
+TREE_LEARNERS = {
+    "decision_tree": {},
+    "bagged_trees": {},
+    "random_forest": {"n_trees": 20},
+    "extra_trees": {},
+    "gradient_boosting": {"n_stages": 4},
+    "regularized_boosting": {"n_stages": 4},
+    "leafwise_boosting": {"n_stages": 3, "min_leaf_samples": 5, "max_leaves": 7},
+    "adaptive_boosting": {"n_stumps": 8},
+}
+
+
+@pytest.mark.parametrize("name", TREE_LEARNERS)
+def test_trees_do_not_depend_on_how_the_rows_are_divided(
+    spark, matrix, examples, monkeypatch, name
+):
+    monkeypatch.setattr(forests, "BRANCH_FACTOR", 3)
+    monkeypatch.setattr(forests, "CELLS_PER_PART", 3000)
+    monkeypatch.setattr(scans, "UPDATES_PER_CHECKPOINT", 2)
+    candidate = Candidate(0, SCALERS["log1p"], CLASSIFIERS[name].with_params(**TREE_LEARNERS[name]))
+
+    def fitted_on_blocks_of(n_rows: int) -> list[list[dict]]:
+        with Blocks.of(examples, n_rows) as data:
+            models = TrainedModels.fit(data, matrix.features.frame, candidate)
+            return [rows_of(models.predict_blocks(data)), rows_of(models.importances())]
+
+    whole, divided = run_concurrently(spark, [partial(fitted_on_blocks_of, n) for n in (1000, 50)])
+    assert_same_rows(whole[0], divided[0], tolerance=0)
+    shares = [{row["feature"]: row["importance"] for row in own[1]} for own in (whole, divided)]
+    assert shares[0] == pytest.approx(shares[1]) and sum(shares[0].values()) == pytest.approx(1)
+
+
+def test_a_nested_search_of_deep_forests_keeps_its_model_rows_small(
+    examples, as_if_large, monkeypatch
+):
+    monkeypatch.setattr(forests, "CELLS_PER_PART", 2000)
+    monkeypatch.setattr(blocks, "BUNDLE_BYTES", 100_000)
+    candidates = candidates_named(["identity"], ["extra_trees"], search=True)[::4]
+    with Blocks.of(examples, 60) as data:
+        result = Search(inner_folds=2, outer_folds=2).run(data, candidates, nested=True)
+        verdicts = result.nested_predictions(with_scores=False).toPandas()
+        parts = forests.EXTRA_TREES.fit(data, [Trial(candidates[-1], ALL_SAMPLES)]).states.collect()
+    assert len(verdicts) == examples.count()
+    assert (verdicts.label == verdicts.predicted).mean() > naive.majority_share(verdicts.label)
+    assert len(parts) > 10
+    assert max(sum(len(own.numbers) for own in part.state) for part in parts) < 50_000
+
+
+def test_each_dataset_is_refitted_with_its_own_winner_only(spark):
+    candidates = candidates_named(["identity"], ["knn", "gaussian_nb"])
+    with Blocks.of(two_datasets(spark)) as data:
+        result = Search().run(data, candidates, nested=False)
+        models = TrainedModels.of_winners(result, data.datasets).models
+        assert [row.dataset for row in models["gaussian_nb"].states.collect()] == ["noisy"]
+        assert {row.dataset for row in models["knn"].voters.collect()} == {"corners"}
+
+
+@pytest.mark.parametrize("block_rows", [1000, 50])
+def test_every_fit_reports_its_own_time_and_whether_it_converged(examples, block_rows):
+    logistic = CLASSIFIERS["logistic"].with_params(c=0.05)
+    variants = [logistic.with_params(max_passes=2), logistic]
+    candidates = [Candidate(no, SCALERS["log1p"], own) for no, own in enumerate(variants)]
+    with Blocks.of(examples, block_rows) as data:
+        result = Search().run(data, candidates, nested=False)
+        with pytest.warns(ConvergenceWarning):
+            fit_and_predict(data, [Trial(candidates[0], ALL_SAMPLES, predicts_all=True)])
+    stopped, finished = result.ranking.orderBy("candidate_no").collect()
+    assert (stopped.n_unconverged, finished.n_unconverged) == (5, 0)
+    assert 0 < stopped.mean_fit_seconds < finished.mean_fit_seconds
+    assert result.fold_scores.select("fit_seconds").distinct().count() == 10
+
+
+def test_all_default_pairs_are_ranked_on_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "MIN_BLOCK_ROWS", 100)
+    shortened = [
+        own.with_params(n_stages=10) if own.learner is GRADIENT_BOOSTING else own
+        for own in DEFAULT_CLASSIFIERS
+    ]
+    board = validation.candidate_leaderboard(spark, SMALL, classifiers=shortened).toPandas()
+    assert len(board) == 63 and set(map(len, board.test_scores)) == {5}
+    best = board.groupby("classifier").mean_test_score.max()
+    assert best.min() > naive.majority_share(Dense.load(SMALL).filtered().y) + 0.1
+
+
+@runs(validation.neural_net_penalty_search, on=SMALL)
+def test_the_penalty_search_scores_three_different_networks(spark, run):
+    result, dense = run.by_sample, Dense.load(SMALL).filtered()
+    for _, own in result.groupby("penalty"):
+        chances = np.array(list(own.probabilities))
+        assert list(own.fold) == list(naive.folds(dense.y, 5)) and np.allclose(chances.sum(1), 1)
+        assert list(own.predicted) == list(np.unique(dense.y)[chances.argmax(axis=1)])
+        accuracy = (own.label == own.predicted).groupby(own.fold).mean().mean()
+        assert np.allclose(own.mean_test_score, accuracy)
+        assert accuracy > naive.majority_share(dense.y) + 0.1
+    assert len(set(map(tuple, result.probabilities[:3]))) == 3
+    (saved,) = TrainedModels.load(OutputFolder(spark, str(run.folder / "model"))).candidates
+    assert set(result.penalty[result.is_best]) == {saved.classifier.params["penalty"]}
+
+
+def test_the_networks_gradients_match_its_loss():
+    random = np.random.default_rng(2)
+    layers = random.normal(size=(6, 5)), random.normal(size=(3, 7))
+    rows = random.normal(size=(20, 4)), np.arange(20) % 3
+    steps = [1e-7 * random.normal(size=layer.shape) for layer in layers]
+    loss, *gradients = network.loss_and_gradients(*layers, *rows)
+    moved, *_ = network.loss_and_gradients(*map(np.add, layers, steps), *rows)
+    assert moved - loss == pytest.approx(sum(map(np.vdot, gradients, steps)), rel=1e-4)
 
 
 def test_losing_the_cached_blocks_changes_no_result(matrix):

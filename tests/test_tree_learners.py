@@ -9,7 +9,8 @@ from taxaforge.learning import boosting
 from taxaforge.learning.blocks import Shape
 from taxaforge.learning.classifiers import CLASSIFIERS
 from taxaforge.learning.models import as_matrices
-from taxaforge.learning.trees import Routes
+from taxaforge.learning.scans import train_on_rows
+from taxaforge.learning.trees import Routes, find_cuts, join_states
 from tests import naive
 
 RANDOM = np.random.default_rng(4)
@@ -20,13 +21,21 @@ X = RANDOM.poisson(3 + np.eye(3, 9)[Y] * 4) * (RANDOM.random((1500, 9)) < 0.7) *
 def fit(name: str, x: np.ndarray = X, y: np.ndarray = Y, **params) -> dict[str, np.ndarray]:
     classifier = CLASSIFIERS[name].with_params(**params)
     shape = Shape("test", x.shape[1], list("abc")[: y.max() + 1], np.bincount(y))
+    if classifier.learner.has_parts:
+        parts = classifier.learner.parts_in_task(
+            shape, x, y, np.arange(len(y)), **classifier.params
+        )
+        return as_matrices(join_states(list(parts)))
     training, totals = classifier.learner.train(shape, **classifier.params), None
+    blocks = [(x[no::3], y[no::3], None) for no in range(3)]
     while True:
         try:
             request = training.send(totals)
         except StopIteration as finished:
             return as_matrices(finished.value)
-        totals = reduce(request.merge, (request.answer(x[no::3], y[no::3]) for no in range(3)))
+        if request.update:
+            blocks = [(own, targets, request.update(own, memo)) for own, targets, memo in blocks]
+        totals = reduce(request.merge, (request.answer(*block) for block in blocks))
 
 
 def leaves_by_tree(state: dict[str, np.ndarray]) -> np.ndarray:
@@ -34,9 +43,8 @@ def leaves_by_tree(state: dict[str, np.ndarray]) -> np.ndarray:
     return routes.leaves(roots, X)
 
 
-@pytest.mark.parametrize("overlap", [1, 8])
-def test_boosted_leaves_are_newton_steps_after_all_earlier_stages(overlap):
-    state = fit("regularized_boosting", n_stages=12, overlap=overlap)
+def test_boosted_leaves_are_newton_steps_after_all_earlier_stages():
+    state = fit("regularized_boosting", n_stages=12)
     margins, outputs = np.zeros((len(X), 3)), state["outputs"][0]
     for stage in leaves_by_tree(state).reshape(12, 3, -1):
         chances = naive.softmax(margins)
@@ -49,6 +57,50 @@ def test_boosted_leaves_are_newton_steps_after_all_earlier_stages(overlap):
         margins += outputs[stage].T
 
 
+@pytest.mark.parametrize(("max_depth", "max_leaves"), [(3, None), (32, 12)])
+def test_every_boosted_tree_is_grown_best_first_on_up_to_date_gradients(max_depth, max_leaves):
+    state = fit("leafwise_boosting", n_stages=4, max_depth=max_depth, max_leaves=max_leaves)
+    cuts = train_on_rows(find_cuts(boosting.Boosting.n_bins), X, Y)
+    sides, margins = (X[:, cuts.feature] > cuts.threshold).T, np.zeros((len(X), 3))
+
+    def grown_by_hand(gradient: np.ndarray, curvature: np.ndarray) -> set[bytes]:
+        def merit(rows: np.ndarray) -> np.ndarray:
+            found = (rows @ gradient) ** 2 / (rows @ curvature + 1e-3)
+            return np.where(rows.sum(axis=-1) >= 20, found, -np.inf)
+
+        def offer(rows: np.ndarray, depth: int) -> tuple:
+            gains = merit(rows & sides) + merit(rows & ~sides) - merit(rows)
+            return gains.max() if depth < max_depth else 0, sides[gains.argmax()], rows, depth
+
+        leaves = [offer(np.ones(len(X), bool), 0)]
+        while len(leaves) != max_leaves and leaves[-1][0] > 1e-6:
+            _, side, rows, depth = leaves.pop()
+            leaves += [offer(rows & side, depth + 1), offer(rows & ~side, depth + 1)]
+            leaves.sort(key=lambda leaf: leaf[0])
+        return {leaf[2].tobytes() for leaf in leaves}
+
+    for stage in leaves_by_tree(state).reshape(4, 3, -1):
+        for code, (leaves, chance) in enumerate(zip(stage, naive.softmax(margins).T)):
+            expected = grown_by_hand(chance - (Y == code), 1.5 * chance * (1 - chance))
+            assert {(leaves == leaf).tobytes() for leaf in set(leaves)} == expected
+        margins += state["outputs"][0, stage].T
+
+
+def test_depths_beyond_thirty_are_really_grown():
+    # With classes that alternate along one feature, every split sets a single sample apart.
+    x, y = np.arange(100.0)[:, None], np.arange(100) % 2
+    states = [fit("decision_tree", x, y, max_depth=depth) for depth in (32, 64, None)]
+    assert [state["routes"].shape[1] // 2 for state in states] == [32, 64, 99]
+
+
+def test_cuts_set_the_lowest_value_apart_and_share_the_rest_evenly():
+    spread = RANDOM.standard_cauchy(4000)
+    x = np.column_stack([np.maximum(spread, 0), spread, np.full(4000, -3.3)])
+    bins = train_on_rows(find_cuts(11), x, None).bins(x)
+    assert ((bins[:, 0] == 0) == (spread <= 0)).all() and not bins[:, 2].any()
+    np.testing.assert_allclose(np.bincount(bins[:, 1])[1:], [400] * 10, atol=4)
+
+
 def test_leafwise_trees_fill_their_leaf_limit_with_large_enough_leaves():
     trees = leaves_by_tree(fit("leafwise_boosting", n_stages=5))
     sizes = [np.unique_counts(leaves).counts for leaves in trees]
@@ -57,16 +109,16 @@ def test_leafwise_trees_fill_their_leaf_limit_with_large_enough_leaves():
 
 def test_leaves_that_wait_for_a_later_scan_end_up_the_same(monkeypatch):
     score = CLASSIFIERS["gradient_boosting"].learner.score
-    at_once = fit("gradient_boosting", n_stages=3, overlap=1)
+    at_once = fit("gradient_boosting", n_stages=3)
     monkeypatch.setattr(boosting, "NUMBERS_PER_REQUEST", 1)
-    one_by_one = fit("gradient_boosting", n_stages=3, overlap=1)
+    one_by_one = fit("gradient_boosting", n_stages=3)
     np.testing.assert_allclose(score(one_by_one, X), score(at_once, X), atol=1e-5)
 
 
 def test_extra_trees_respect_their_depth_and_store_their_leaves_class_shares():
     state = fit("extra_trees", max_depth=4)
     trees = leaves_by_tree(state)
-    assert len({tuple(state["routes"][:2, root]) for root in state["roots"][0]}) == len(trees)
+    assert len({tuple(np.unique_counts(leaves).counts) for leaves in trees}) == len(trees)
     for leaves in trees:
         assert len(set(leaves)) <= 2**4
         for leaf in set(leaves):
@@ -74,13 +126,12 @@ def test_extra_trees_respect_their_depth_and_store_their_leaves_class_shares():
             np.testing.assert_allclose(state["outputs"][:, leaf], shares)
 
 
-def test_a_small_datasets_tree_takes_the_best_of_all_splits_at_every_node():
+def test_a_decision_tree_takes_the_best_of_all_splits_at_every_node():
     def impurity(targets: np.ndarray) -> float:
         return len(targets) - (np.bincount(targets) ** 2).sum() / len(targets)
 
-    shape = Shape("test", X.shape[1], list("abc"), np.bincount(Y))
-    state = CLASSIFIERS["decision_tree"].learner.small.fit_in_task(shape, X, Y, max_depth=4)
-    routes, roots = Routes.of_state(as_matrices(state))
+    state = fit("decision_tree", max_depth=4)
+    routes, roots = Routes.of_state(state)
     pending = [(roots[0], X, Y, 0)]
     while pending:
         node, x, y, depth = pending.pop()
@@ -96,7 +147,7 @@ def test_a_small_datasets_tree_takes_the_best_of_all_splits_at_every_node():
 
 
 def test_stumps_are_weighted_by_their_error_on_reweighted_samples():
-    weights, stumps = np.ones(len(Y)), fit("adaptive_boosting")["stumps"]
+    weights, stumps = np.ones(len(Y)), fit("adaptive_boosting", learning_rate=0.5)["stumps"]
     assert len(stumps) == 50
     for feature, threshold, below, above, say in stumps:
         is_wrong = np.where(X[:, int(feature)] > threshold, above, below) != Y
