@@ -29,15 +29,18 @@ def is_observation() -> Column:
 def abundance_cells(records: DataFrame, with_counts: bool = False) -> DataFrame:
     """Sum each run's distinct observations of a taxon into one cell, in percent.
 
-    ``with_counts`` adds how many records and how many different names went into the cell.
+    ``with_counts`` adds how many records and how many different names went into the cell, and the
+    least of those names.
     """
+    name = F.col("scientific_name")
     totals = [F.sum("relative_abundance").alias("relative_abundance")]
     if with_counts:
         totals.append(F.count("*").alias("n_records"))
-        totals.append(F.count_distinct("scientific_name").alias("n_names"))
-    observations = records.where(is_observation())
-    distinct = observations.select(*CELL, "scientific_name", "relative_abundance").distinct()
-    return distinct.groupBy(*CELL).agg(*totals)
+        totals.append(F.count_distinct(name).alias("n_names"))
+        totals.append(F.min(name).alias("scientific_name"))
+    observations = records.where(is_observation()).select(*CELL, name, "relative_abundance")
+    # One partitioning by cell serves the removal of copies and all totals.
+    return observations.repartition(*CELL).distinct().groupBy(*CELL).agg(*totals)
 
 
 def latest_fetches(fetches: DataFrame) -> DataFrame:
@@ -69,6 +72,20 @@ def overlay_fetches(stored_cells: DataFrame, latest: DataFrame) -> DataFrame:
     return revised.unionByName(untouched, allowMissingColumns=True)
 
 
+def run_table(spark: SparkSession, path: str) -> UpsertTable:
+    """The stored ``cells`` of every run. Those of a fetch replace those that came without one."""
+    cell = "struct<tax_rank: string, taxon_id: bigint, relative_abundance: double>"
+    fetch = "fetch_id bigint, fetched_at timestamp"
+    schema = f"seq_type string, run_id string, cells array<{cell}>, {fetch}"
+    return UpsertTable(spark, path, schema, RUN, FETCH_ORDER)
+
+
+def cells_by_run(cells: DataFrame) -> DataFrame:
+    """A row per run with its ``cells``, which are no more than there are taxa."""
+    cell = F.struct("tax_rank", "taxon_id", "relative_abundance")
+    return cells.groupBy(*RUN).agg(F.collect_list(cell).alias("cells"))
+
+
 def taxon_names(records: DataFrame) -> DataFrame:
     """The names under which each table reports a taxon; ``conflicting`` if there are several."""
     named = records.where(is_taxon() & F.col("scientific_name").isNotNull())

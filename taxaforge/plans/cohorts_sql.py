@@ -5,6 +5,7 @@ from taxaforge.plans.repository_sql import (
     CLEAN_CATALOGUE,
     CLEAN_METADATA,
     LEVELS_OF_PIECES,
+    MERGED_CELLS,
     TAXON_PATHS,
 )
 
@@ -48,6 +49,30 @@ FROM ({MEMBER_CELLS}) JOIN ({CLEAN_CATALOGUE}) USING (disease)
 GROUP BY ALL
 """
 
+BUNDLE_CHANGES = f"""
+WITH merged AS MATERIALIZED ({MERGED_CELLS}),
+cells AS (
+    SELECT *, count(old.fraction) OVER run > 0 AS was_in, count(new.fraction) OVER run > 0 AS is_in,
+           new.is_case AS new_case, new.fraction AS new_fraction,
+           coalesce(abs(old.fraction - new.fraction) > 1e-9, true) AS differs
+    FROM ({MEMBER_CELLS}) old
+    FULL JOIN ({MEMBER_CELLS.replace(ABUNDANCE_CELLS, "FROM merged")}) new
+        USING (seq_type, disease, tax_rank, run_id, taxon_id)
+    WINDOW run AS (PARTITION BY seq_type, disease, tax_rank, run_id)
+)
+SELECT seq_type, disease, tax_rank,
+       CASE WHEN NOT bool_or(was_in) THEN 'new' WHEN NOT bool_or(is_in) THEN 'dropped'
+            WHEN bool_or(differs) THEN 'changed' ELSE 'unchanged' END AS status,
+       count(DISTINCT run_id) FILTER (NOT was_in) AS n_added,
+       count(DISTINCT run_id) FILTER (NOT is_in) AS n_removed,
+       count(DISTINCT run_id) FILTER (was_in AND is_in AND differs) AS n_revised,
+       count(DISTINCT run_id) FILTER (new_case) AS n_cases,
+       count(DISTINCT run_id) FILTER (NOT new_case) AS n_controls,
+       count(DISTINCT taxon_id) FILTER (new_fraction IS NOT NULL) AS n_taxa,
+       count(new_fraction) AS n_cells
+FROM cells GROUP BY seq_type, disease, tax_rank
+"""
+
 TAXON_LEVELS = f"""
 SELECT seq_type, disease, tax_rank, taxon_id, {LEVELS_OF_PIECES}
 FROM (SELECT DISTINCT seq_type, disease, tax_rank, taxon_id FROM ({MEMBER_CELLS}))

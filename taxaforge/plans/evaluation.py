@@ -12,6 +12,7 @@ from taxaforge.operators.joins import Lookup
 from taxaforge.plans import reports
 from taxaforge.sources.sinks import job_output
 from taxaforge.sources.tables import read_table
+from taxaforge.sources.text_files import read_confusion_csv
 from taxaforge.workspace import checkpoint, store
 
 _SEARCH = ["search_id"]
@@ -35,7 +36,7 @@ def confusion_matrices(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Count true against predicted classes for every model, and write the square tables."""
     matrices = checkpoint(confusion.full_matrices(checkpoint(_counts(spark, data_dir))))
     with job_output(spark, out_dir, "confusion") as out:
-        reports.write_confusion_matrices(out, matrices, MODEL)
+        reports.write_confusion_matrices(out, matrices, *MODEL)
     return matrices
 
 
@@ -45,13 +46,19 @@ def classification_reports(
     """Report precision, recall, F1 and support for every model, per class and on average."""
     report = checkpoint(confusion.classification_report(_counts(spark, data_dir)))
     with job_output(spark, out_dir, "reports") as out:
-        out.write_all(*reports.classification_writes(out, report, MODEL))
+        out.write_all(*reports.classification_writes(out, report, *MODEL))
     return report
 
 
-def confusion_class_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive the extended statistics of every model's classes, each against the rest."""
-    return confusion.class_statistics(_counts(spark, data_dir))
+def confusion_class_statistics(
+    spark: SparkSession, data_dir: str, source: str | None = None, model_id: int = 0
+) -> DataFrame:
+    """Derive the extended statistics of every model's classes, each against the rest.
+
+    ``source`` is the square confusion matrix of one model to read in place of the log.
+    """
+    counts = read_confusion_csv(spark, source, model_id) if source else _counts(spark, data_dir)
+    return confusion.class_statistics(counts)
 
 
 def confusion_agreement_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +108,7 @@ def evaluation_reports_export(
     with job_output(spark, out_dir, "evaluation") as out:
         summary, *_ = out.write_all(
             lambda: out.write_table("summary", _summarise_models(counts, score_counts)),
-            *reports.evaluation_writes(out, counts, score_counts, MODEL),
+            *reports.evaluation_writes(out, counts, score_counts, *MODEL),
         )
     return summary
 

@@ -3,8 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from taxaforge.operators.matrix import LabelledMatrix, SelectedMatrix, align_labels
+from pyspark.sql import functions as F
+
+from taxaforge.operators.matrix import (
+    ONLY_DATASET,
+    LabelledMatrix,
+    SelectedMatrix,
+    align_labels,
+    known_labels,
+)
 from taxaforge.operators.prevalence import DEFAULT_PREVALENCE, filter_by_prevalence
 from taxaforge.sources.tables import read_table
 from taxaforge.workspace import store
@@ -16,16 +23,31 @@ def read_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(align_labels(cells, read_table(spark, data_dir, "sample_labels")))
 
 
-def read_labelled(spark: SparkSession, data_dir: str) -> LabelledMatrix:
-    """The labelled samples of the stored matrix."""
-    return LabelledMatrix.from_aligned(read_aligned(spark, data_dir))
+def read_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The samples of the stored matrix with their labels or null, from its id column alone."""
+    ids = read_table(spark, data_dir, "matrix_cells").select("sample_id").distinct()
+    labels = known_labels(read_table(spark, data_dir, "sample_labels"))
+    return store(ids.join(labels, "sample_id", "left").withColumn("dataset", F.lit(ONLY_DATASET)))
+
+
+def read_labelled(spark: SparkSession, data_dir: str, with_zeros: bool = True) -> LabelledMatrix:
+    """The labelled samples of the stored matrix.
+
+    Unless the features that are only ever zero matter, a sample's zeros shrink to one row before
+    the shuffle, which is enough to show that the sample exists.
+    """
+    cells = read_table(spark, data_dir, "matrix_cells")
+    if not with_zeros:
+        cells = cells.withColumn("feature_id", F.when(F.col("abundance") > 0, F.col("feature_id")))
+    aligned = align_labels(cells, read_table(spark, data_dir, "sample_labels"))
+    return LabelledMatrix.from_aligned(store(aligned.where(F.col("label").isNotNull())))
 
 
 def read_filtered(
     spark: SparkSession, data_dir: str, threshold: float = DEFAULT_PREVALENCE
 ) -> SelectedMatrix:
     """The labelled samples of the stored matrix after the prevalence filter."""
-    return filter_by_prevalence(read_labelled(spark, data_dir), threshold)
+    return filter_by_prevalence(read_labelled(spark, data_dir, with_zeros=False), threshold)
 
 
 def as_stored(frame: DataFrame) -> DataFrame:

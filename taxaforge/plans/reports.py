@@ -1,6 +1,8 @@
 """Groups of output files that several jobs write.
 
-The ``*_writes`` functions return their writes unstarted, so that a job can run all side by side.
+A report about many models, studies or cohorts is one plain CSV file for each of them, at
+``reports/<name>/<report>.csv``. The ``*_writes`` functions return their writes unstarted, so that
+a job can run all side by side.
 """
 
 from __future__ import annotations
@@ -8,26 +10,71 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxaforge.functions.arrays import collect_in_order
 from taxaforge.functions.delimited import join_fields
+from taxaforge.functions.numeric import floor_div
 from taxaforge.operators import confusion, roc
-from taxaforge.operators.matrix import SelectedMatrix, unlabelled_samples
+from taxaforge.operators.matrix import SAMPLE, SelectedMatrix, unlabelled_samples
 from taxaforge.operators.training_set import Narrowed
-from taxaforge.sources.matrix_files import wide_csv_lines
-from taxaforge.sources.sinks import OutputFolder
+from taxaforge.sources.matrix_files import sample_csv_lines, shard_file
+from taxaforge.sources.named_files import folder_name
+from taxaforge.sources.sinks import CSV_OPTIONS, OutputFolder
 
 Write = Callable[[], object]
 Naming = Callable[[DataFrame], DataFrame]
 
+REPORTS = "reports"
+POINTS_PER_FILE = 1_000_000
+
 
 def named_by_feature(frame: DataFrame) -> DataFrame:
     """The ``Naming`` for a matrix whose features are their own ids."""
     return frame.withColumn("feature_id", F.col("feature").cast("string"))
 
 
+def write_report(
+    out: OutputFolder, name: str, rows: DataFrame, key: str, *order: Column | str
+) -> None:
+    """A CSV file per ``key``, sorted by ``order`` or else by its columns.
+
+    Very long curves go on in further files, by their ``point_no``.
+    """
+    columns = rows.drop(key).columns
+    shard = floor_div(F.col("point_no"), POINTS_PER_FILE) if "point_no" in columns else F.lit(0)
+    lines = rows.select(
+        shard_file(folder_name(key), name, shard),
+        F.struct(*(order or columns)).alias("line_order"),
+        F.lit(",".join(columns)).alias("header"),
+        F.to_csv(F.struct(*columns), CSV_OPTIONS).alias("text"),
+    )
+    out.write_named_files(REPORTS, lines)
+
+
+def write_cross_tables(
+    out: OutputFolder, name: str, cells: DataFrame, key: str, layout: Sequence[str], *apart: str
+) -> None:
+    """Complete ``cells`` as a CSV table per ``key``, with sorted rows and columns.
+
+    ``layout`` names the columns that give a cell's row, column and value. The columns ``apart``
+    tell rows of one name apart.
+    """
+    row, column, value = layout
+    rows = cells.groupBy(key, row, *apart).agg(
+        collect_in_order(join_fields(",", column), column).alias("headings"),
+        collect_in_order(join_fields(",", value), column).alias("fields"),
+    )
+    lines = rows.select(
+        shard_file(folder_name(key), name, F.lit(0)),
+        F.struct(row, *apart).alias("line_order"),
+        F.concat_ws(",", F.lit(""), "headings").alias("header"),
+        F.concat_ws(",", join_fields(",", row), "fields").alias("text"),
+    )
+    out.write_named_files(REPORTS, lines)
+
+
 def write_unlabelled(out: OutputFolder, aligned: DataFrame) -> None:
     """List the matrix's samples that training has to leave out for want of a label."""
     out.write_csv("unlabelled_samples", unlabelled_samples(aligned).select("sample_id"))
@@ -38,16 +85,27 @@ def write_matrix(out: OutputFolder, name: str, matrix: SelectedMatrix, naming: N
     return out.write_table(name, naming(matrix.cells.drop("width")))
 
 
-def write_wide_matrix(out: OutputFolder, name: str, matrix: SelectedMatrix) -> None:
-    """A matrix as CSV files per dataset, with samples as rows, for tools that want it dense."""
-    rows, columns = matrix.sparse_rows(), matrix.features.frame
-    lines = wide_csv_lines(rows, columns, ["dataset"], "sample_id", "feature")
-    out.write_lines(name, lines, ["dataset", "shard"])
+def write_wide_matrix(
+    out: OutputFolder,
+    name: str,
+    matrix: SelectedMatrix,
+    naming: Naming = named_by_feature,
+    places: DataFrame | None = None,
+) -> None:
+    """Each dataset's matrix as a CSV file that can be uploaded as a study.
+
+    Samples are ordered by id, or by the ``place`` that ``places`` gives them.
+    """
+    rows = matrix.sparse_rows()
+    rows = rows.withColumn("place", F.col("sample_id")) if places is None else rows.join(
+        places, SAMPLE
+    )
+    out.write_named_files(REPORTS, sample_csv_lines(name, rows, naming(matrix.features.frame)))
 
 
 def narrowing_writes(out: OutputFolder, narrowed: Narrowed, naming: Naming) -> list[Write]:
     """The filtered matrix and, after feature selection, its report and the selected matrix."""
-    writes = [partial(write_matrix, out, "filtered_matrix", narrowed.filtered, naming)]
+    writes = [partial(write_wide_matrix, out, "filtered_matrix", narrowed.filtered, naming)]
     if narrowed.picks is not None:
         writes += selection_writes(out, narrowed.picks, narrowed.selected, naming)
     return writes
@@ -57,52 +115,35 @@ def selection_writes(
     out: OutputFolder, picks: DataFrame, selected: SelectedMatrix, naming: Naming
 ) -> list[Write]:
     """The picks by descending relevance, and the matrix cut down to them in pick order."""
-    in_order = F.struct("dataset", -F.col("relevance"), "pick_no")
-    report = naming(picks.withColumn("order", in_order)).orderBy("order").drop("order")
+    order = -F.col("relevance"), "pick_no"
     return [
-        partial(out.write_csv, "selection_report", report),
-        partial(write_matrix, out, "selected_matrix", selected, naming),
+        partial(write_report, out, "selection_report", naming(picks), "dataset", *order),
+        partial(write_wide_matrix, out, "selected_matrix", selected, naming),
     ]
 
 
-def write_cross_tables(
-    out: OutputFolder, name: str, cells: DataFrame, keys: Sequence[str], layout: Sequence[str]
-) -> None:
-    """Complete ``cells`` as CSV tables with sorted rows and columns, one after another per key.
-
-    ``layout`` names the columns that give a cell's row, column and value. Every table starts with
-    its own header line, since the columns differ from key to key.
-    """
-    row, column, value = layout
-    rows = cells.groupBy(*keys, row).agg(
-        collect_in_order(join_fields(",", column), column).alias("headings"),
-        collect_in_order(join_fields(",", value), column).alias("fields"),
-    )
-    headers = rows.select(*keys, F.col("headings").alias("fields")).distinct()
-    lines = rows.unionByName(headers, allowMissingColumns=True).orderBy(*keys, row)
-    out.write_text(name, lines.select(F.concat_ws(",", join_fields(",", *keys, row), "fields")))
-
-
-def classification_writes(out: OutputFolder, report: DataFrame, keys: Sequence[str]) -> list[Write]:
-    """A classification report to two decimals, and unrounded in long form."""
+def classification_writes(out: OutputFolder, report: DataFrame, key: str) -> list[Write]:
+    """A classification report to two decimals, and unrounded in long form; classes come first."""
+    order = F.col("row_kind") != "class", "row_kind", "class_name"
+    rounded, long = confusion.rounded_report(report), confusion.long_report(report, [key])
     return [
-        partial(out.write_csv, "classification_report", confusion.rounded_report(report)),
-        partial(out.write_csv, "classification_report_long", confusion.long_report(report, keys)),
+        partial(write_report, out, "classification_report", rounded, key, *order),
+        partial(write_report, out, "classification_report_long", long, key, *order, "metric"),
     ]
 
 
-def write_confusion_matrices(out: OutputFolder, matrices: DataFrame, keys: Sequence[str]) -> None:
+def write_confusion_matrices(out: OutputFolder, matrices: DataFrame, key: str) -> None:
     """Full confusion matrices as square tables with the true classes as rows."""
-    write_cross_tables(out, "confusion_matrix", matrices, keys, ["actual", "predicted", "n"])
+    write_cross_tables(out, "confusion_matrix", matrices, key, ["actual", "predicted", "n"])
 
 
 def evaluation_writes(
-    out: OutputFolder, counts: DataFrame, score_counts: DataFrame, keys: Sequence[str]
+    out: OutputFolder, counts: DataFrame, score_counts: DataFrame, key: str
 ) -> list[Write]:
     """Classification reports, confusion matrices, their statistics, and all ROC curves."""
 
     def table(name: str, build: Callable[..., DataFrame], source: DataFrame) -> Write:
-        return lambda: out.write_csv(name, build(source, keys))
+        return lambda: write_report(out, name, build(source, [key]), key)
 
     return [
         table("roc_macro_curves", roc.macro_curves, score_counts),
@@ -110,17 +151,17 @@ def evaluation_writes(
         table("roc_micro_curves", roc.micro_curves, score_counts),
         table("class_statistics", confusion.class_statistics_with_margins, counts),
         table("overall_statistics", confusion.overall_statistics, counts),
-        partial(write_confusion_matrices, out, confusion.full_matrices(counts, keys), keys),
-        *classification_writes(out, confusion.classification_report(counts, keys), keys),
+        partial(write_confusion_matrices, out, confusion.full_matrices(counts, [key]), key),
+        *classification_writes(out, confusion.classification_report(counts, [key]), key),
     ]
 
 
-def write_importances(out: OutputFolder, importances: DataFrame, keys: Sequence[str]) -> None:
-    """Feature importances from the greatest down."""
-    out.write_csv("feature_importance", importances.orderBy(*keys, "importance_rank"))
+def write_importances(out: OutputFolder, importances: DataFrame) -> None:
+    """Each dataset's feature importances from the greatest down."""
+    write_report(out, "feature_importance", importances, "dataset", "importance_rank")
 
 
-def write_coefficients(out: OutputFolder, coefficients: DataFrame, keys: Sequence[str]) -> None:
-    """Coefficients with features as rows and classes as columns."""
+def write_coefficients(out: OutputFolder, coefficients: DataFrame) -> None:
+    """Each dataset's coefficients with features as rows and classes as columns."""
     layout = ["feature_id", "label", "coefficient"]
-    write_cross_tables(out, "coefficients", coefficients, keys, layout)
+    write_cross_tables(out, "coefficients", coefficients, "dataset", layout, "feature")

@@ -5,6 +5,9 @@ Jobs with an ``out_dir`` write a new run there, or else in the shared workspace.
 
 from __future__ import annotations
 
+from functools import partial
+from pathlib import PurePath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,14 @@ from taxaforge.sources import payloads
 from taxaforge.sources.matrix_files import wide_csv_lines
 from taxaforge.sources.sinks import OutputFolder, job_output, text_lines
 from taxaforge.sources.tables import read_table
+from taxaforge.sources.text_files import (
+    ABUNDANCE_FILES,
+    CATALOGUE_FILES,
+    RUN_LISTS,
+    read_catalogue,
+    read_taxonomy_file,
+)
+from taxaforge.sources.text_tables import TextFormat
 from taxaforge.workspace import checkpoint, run_concurrently, store
 
 
@@ -62,23 +73,69 @@ def _write_trees(out: OutputFolder, taxa: DataFrame, paths: DataFrame) -> None:
     out.write_lines("trees", text_lines(newick, TABLE, F.col("newick")), TABLE)
 
 
+def _read_input(
+    out: OutputFolder, data_dir: str | None, source: str | None, form: TextFormat
+) -> DataFrame:
+    """The stored table, or else the text files at ``source``, with their faults reported."""
+    if source is None:
+        return read_table(out.spark, data_dir, form.table)
+    text = form.read(out.spark, str(source))
+    out.write_all(
+        lambda: out.write_table(f"unreadable_lines/{form.table}", text.bad_lines),
+        lambda: out.write_csv(f"unreadable_files/{form.table}", text.bad_files),
+    )
+    return text.rows
+
+
+def ingest_downloads(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Build the labelled repository from a folder of text downloads.
+
+    It holds the catalogue in ``phenotypes/``, run lists in ``runs/seq_type=.../`` and abundance
+    files in ``abundance/seq_type=.../tax_rank=.../``. Every file is read by its own header. Writes
+    the clean tables and what could not be read, and returns the cells of the clean runs.
+    """
+    forms = {"phenotypes": CATALOGUE_FILES, "runs": RUN_LISTS, "abundance": ABUNDANCE_FILES}
+    with job_output(spark, out_dir, "downloads") as out:
+        phenotypes, listed, records = out.write_all(
+            *[partial(_read_input, out, None, f"{folder}/{own}", forms[own]) for own in forms]
+        )
+        runs = checkpoint(metadata.clean_runs(listed))
+        cells, *_ = out.write_all(
+            lambda: out.write_table("abundance", abundance.abundance_cells(records, True), TABLE),
+            lambda: out.write_csv("phenotypes", metadata.clean_catalogue(phenotypes)),
+            lambda: out.write_csv("metadata", runs, ["seq_type"], "\t"),
+            lambda: out.write_table("quarantine", metadata.rejected_metadata(listed)),
+        )
+    terms = Lookup(phenotypes.groupBy("disease").agg(F.min("term").alias("term")), ["disease"])
+    return cells.join(terms.onto(runs, "left"), RUN).select(
+        *cells.drop("n_names").columns, "project_id", "country", "host_age", "disease", "term"
+    )
+
+
 def phenotype_catalogue_build(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None
 ) -> DataFrame:
-    """Clean the catalogue's terms, name each phenotype's folder and write the result as CSV."""
-    catalogue = metadata.clean_catalogue(read_table(spark, data_dir, "phenotypes"))
+    """Clean the catalogue's terms, name each phenotype's folder and write the result as CSV.
+
+    ``source`` is a JSON or CSV catalogue to read in place of the table.
+    """
+    rows = read_catalogue(spark, source) if source else read_table(spark, data_dir, "phenotypes")
+    catalogue = metadata.clean_catalogue(rows)
     with job_output(spark, out_dir, "catalogue") as out:
         out.write_csv("phenotypes", catalogue)
     return catalogue
 
 
 def run_metadata_ingest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None
 ) -> DataFrame:
-    """Keep one metadata row per run; quarantine rows without a disease and contradicting rows."""
-    rows = read_table(spark, data_dir, "run_metadata")
-    clean = checkpoint(metadata.clean_runs(rows))
+    """Keep one metadata row per run; quarantine rows without a disease and contradicting rows.
+
+    ``source`` holds tab-separated run lists to read in place of the table.
+    """
     with job_output(spark, out_dir, "metadata") as out:
+        rows = _read_input(out, data_dir, source, RUN_LISTS)
+        clean = checkpoint(metadata.clean_runs(rows))
         out.write_all(
             lambda: out.write_csv("metadata", clean, ["seq_type"], "\t"),
             lambda: out.write_table("quarantine", metadata.rejected_metadata(rows)),
@@ -109,34 +166,41 @@ def run_payload_unnest(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def abundance_tables_build(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None
 ) -> DataFrame:
-    """Clean the stored records into cells, and report cells whose records differ in name."""
-    records = read_table(spark, data_dir, "run_abundance")
+    """Clean the stored records into cells, and report cells whose records differ in name.
+
+    ``source`` holds CSV files of long records to read in place of the table.
+    """
     with job_output(spark, out_dir, "abundance") as out:
-        cells = abundance.abundance_cells(records, with_counts=True)
+        records = _read_input(out, data_dir, source, ABUNDANCE_FILES)
+        cells = abundance.abundance_cells(records, with_counts=True).drop("scientific_name")
         stored = out.write_table("abundance", cells, TABLE)
         out.write_csv("name_conflicts", stored.where(F.col("n_names") > 1))
     return stored
 
 
 def abundance_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge responses into the stored abundance tables, replacing refetched runs whole.
+    """Merge responses into the abundance table in ``out_dir``, replacing refetched runs whole.
 
-    Fetches accumulate in ``out_dir``, and the merged table is derived from them and the stored
-    cells. So responses may come in any batches and order, and a stopped merge is simply rerun.
+    The first call fills that table from the stored records. A merge rewrites only the buckets of
+    the fetched runs. Responses may come in any batches and order, and a stopped merge is rerun.
     """
-    cells = abundance.abundance_cells(read_table(spark, data_dir, "run_abundance"))
+    out = OutputFolder.for_job(spark, out_dir, "abundance")
+    table = abundance.run_table(spark, out.path("abundance"))
+    if not table.exists:
+        stored = abundance.abundance_cells(read_table(spark, data_dir, "run_abundance"))
+        table.upsert(abundance.cells_by_run(stored))
     parsed = checkpoint(payloads.parse_payloads(read_table(spark, data_dir, "run_payloads")))
-    with job_output(spark, out_dir, "abundance") as out:
-        fetches = abundance.fetch_table(spark, out.sibling("fetches").root)
-        stored, *_ = out.write_all(
-            lambda: out.write_table("stored", cells),
-            lambda: fetches.upsert(payloads.valid_fetches(parsed)),
-            lambda: out.write_table("quarantine", payloads.invalid_fetches(parsed)),
-        )
-        merged = abundance.overlay_fetches(stored, fetches.read())
-        return out.write_table("abundance", merged, TABLE)
+    latest = checkpoint(abundance.latest_fetches(payloads.valid_fetches(parsed)))
+    fetched = abundance.cells_by_run(abundance.fetched_cells(latest))
+    quarantine = payloads.quarantine_table(spark, out.path("quarantine"))
+    out.write_all(
+        lambda: table.upsert(latest.drop(*payloads.TAX_RANKS).join(fetched, RUN, "left")),
+        lambda: quarantine.upsert(payloads.invalid_fetches(parsed)),
+    )
+    cells = table.read().select(*RUN, "fetch_id", F.inline("cells"))
+    return cells.select(*CELL, "relative_abundance", "fetch_id")
 
 
 def abundance_wide_export(
@@ -191,9 +255,19 @@ def taxon_lineages_by_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return taxonomy.levels_by_rank(taxonomy.ancestor_paths(nodes))
 
 
-def lineage_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the lineage texts that came with the studies into seven columns."""
-    return taxonomy.split_lineages(read_table(spark, data_dir, "feature_taxonomy").distinct())
+def lineage_split(
+    spark: SparkSession, data_dir: str, source: str | None = None, header: bool = True
+) -> DataFrame:
+    """Split the lineage texts that came with the studies into seven columns.
+
+    ``source`` is one study's taxonomy file to read in place of the table, named after the study.
+    """
+    if source is None:
+        features = read_table(spark, data_dir, "feature_taxonomy")
+    else:
+        study = PurePath(source).stem.removesuffix(".tax")
+        features = read_taxonomy_file(spark, source, study, header)
+    return taxonomy.split_lineages(features.distinct())
 
 
 def observed_taxon_tree(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 from taxaforge.functions.arrays import collect_in_order, dense_text, sparse_row
 from taxaforge.functions.delimited import join_fields
 from taxaforge.functions.lineage import LEVEL_COLUMNS
-from taxaforge.functions.numeric import ceil_div, hash_bucket
+from taxaforge.functions.numeric import ceil_div, floor_div, hash_bucket
 from taxaforge.operators.joins import Lookup
 from taxaforge.operators.metadata import RUN_ATTRIBUTES
+from taxaforge.operators.ordering import number_rows
+from taxaforge.sources.named_files import folder_name
 from taxaforge.sources.sinks import text_lines
 from taxaforge.workspace import checkpoint
 
 RUNS_PER_FILE = 50_000
+SAMPLES_PER_FILE = 1_000_000
 
 # Headings that microbiome analysis tools expect.
 SAMPLE_HEADING = "#SampleID"
@@ -51,6 +54,31 @@ def wide_csv_lines(
     )
 
 
+def shard_file(folder: Column, name: str, shard: Column) -> Column:
+    """The ``file`` of a shard: ``<name>.csv``, then ``<name>.1.csv`` and so on."""
+    stem = F.concat(folder, F.lit(f"/{name}"))
+    return F.concat_ws(".", stem, F.nullif(shard, F.lit(0)), F.lit("csv")).alias("file")
+
+
+def sample_csv_lines(name: str, rows: DataFrame, features: DataFrame) -> DataFrame:
+    """A wide CSV file per dataset, from sparse ``rows`` in the order of their ``place``."""
+    headings = collect_in_order(join_fields(",", "feature_id"), "column_no")
+    header = F.concat_ws(",", F.lit(SAMPLE_HEADING), headings).alias("header")
+    numbered = number_rows(checkpoint(rows), ["dataset"], "place", "line_order", "n_rows")
+    place = F.col("line_order")
+    values = dense_text(F.col("row"), F.col("width"), ",")
+    return (
+        Lookup(features.groupBy("dataset").agg(header), ["dataset"])
+        .onto(numbered)
+        .select(
+            shard_file(folder_name("dataset"), name, floor_div(place, SAMPLES_PER_FILE)),
+            place,
+            F.when(place % SAMPLES_PER_FILE == 0, F.col("header")).alias("header"),
+            F.concat(join_fields(",", "sample_id"), values).alias("text"),
+        )
+    )
+
+
 def _file(name: str) -> list[Column]:
     return [F.concat("folder", F.lit(f"/{name}")).alias("file")]
 

@@ -1,29 +1,39 @@
 """Output folders.
 
 Every run of a job writes to a folder of its own, ``run-00001`` and onwards, and marks it finished
-at the very end. The latest finished run is the job's output. A rerun thus replaces the output in
-one step, a failed run leaves the earlier output in force, and nothing is ever overwritten.
+at the very end. The latest finished run is the job's output, and the file ``CURRENT`` names it for
+outside readers. A rerun thus replaces the output in one step, and a failed run leaves the earlier
+output in force.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
-from dataclasses import dataclass
-from functools import partial
+from contextlib import AbstractContextManager, closing, contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from taxaforge.functions.numeric import ceil_div, hash_bucket
+from taxaforge.operators.joins import Lookup, value_bytes
+from taxaforge.sources.named_files import (
+    as_parquet,
+    as_text,
+    folder_name,
+    folder_name_of,
+    write_files,
+)
 from taxaforge.workspace import checkpoint, hadoop_path, new_folder, path_exists, run_concurrently
 
-_CSV_OPTIONS = {
+CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-MAX_NAMED_FILES = 1_000_000
+FILE_BYTES = 256 * 2**20
+CURRENT = "CURRENT"
 _FINISHED = "_SUCCESS"
 
 
@@ -39,6 +49,10 @@ class OutputFolder:
         """The folder at ``root`` or, without one, a new folder in the shared workspace."""
         return cls(spark, str(root) if root else new_folder(spark, job))
 
+    @property
+    def name(self) -> str:
+        return self.root.rpartition("/")[2]
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
@@ -57,6 +71,7 @@ class OutputFolder:
             number += 1
         yield self._run(number)
         self._run(number)._mark(_FINISHED)
+        self.write_note(CURRENT, self._run(number).name)
 
     def latest_run(self) -> OutputFolder | None:
         """The folder of the latest finished run, if there is one."""
@@ -110,13 +125,9 @@ class OutputFolder:
         header: bool = True,
     ) -> None:
         """Write delimited text that keeps quotes, line breaks and surrounding spaces intact."""
-        writer = _writer(frame, partition_by).options(**_CSV_OPTIONS)
+        writer = _writer(frame, partition_by).options(**CSV_OPTIONS)
         writer.csv(self.path(name), sep=separator, header=header)
 
-    def write_text(self, name: str, lines: DataFrame) -> None:
-        """Write a frame of one text column, a line per row."""
-        _writer(lines, ()).text(self.path(name))
-
     def write_lines(self, name: str, lines: DataFrame, partition_by: Sequence[str]) -> None:
         """Write one file per partition, holding its ``text`` values in ``line_order``.
 
@@ -132,30 +143,51 @@ class OutputFolder:
     def write_named_files(self, name: str, lines: DataFrame) -> None:
         """Like ``write_lines``, but each file lands at the relative path in its ``file`` column.
 
-        Spark writes all files in one job, and they are then renamed into place.
+        If the lines have a ``header`` column, that comes first in each file.
         """
-        staged = checkpoint(lines.withColumn("staged", F.md5("file")))
-        files = staged.select("staged", "file").distinct().take(MAX_NAMED_FILES + 1)
-        if len(files) > MAX_NAMED_FILES:
-            raise ValueError(f"over {MAX_NAMED_FILES} files to name; write a partitioned table")
-        for _, file in files:
-            if ".." in file.split("/"):
-                raise ValueError(f"{file!r} would lie outside the output folder")
-        self.write_lines(name, staged, ["staged"])
-
-        root = self.path(name)
-        file_system, _ = hadoop_path(self.spark, root)
-        path = self.spark._jvm.org.apache.hadoop.fs.Path
-
-        def move_into_place(stage: str, file: str) -> None:
-            stage_folder, target = path(f"{root}/staged={stage}"), path(f"{root}/{file}")
-            (written,) = file_system.listStatus(stage_folder)
-            file_system.mkdirs(target.getParent())
-            if not file_system.rename(written.getPath(), target):
-                raise OSError(f"could not move {file!r} into {root}")
-            file_system.delete(stage_folder, False)
-
-        run_concurrently(self.spark, [partial(move_into_place, *row) for row in files])
+        write_files(self.path(name), lines, as_text)
+
+    def write_note(self, name: str, text: str) -> None:
+        """Write a short text file."""
+        file_system, located = hadoop_path(self.spark, self.path(name))
+        with closing(file_system.create(located, True)) as stream:
+            stream.write(text.encode())
+
+    def read_note(self, name: str) -> str:
+        file_system, located = hadoop_path(self.spark, self.path(name))
+        with closing(file_system.open(located)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def of_dataset(self, dataset: str) -> OutputFolder:
+        """The folder in which what is written here about ``dataset`` ends up."""
+        return self
+
+
+@dataclass(frozen=True)
+class DatasetFolders(OutputFolder):
+    """The folders ``<root>/<dataset>/<inside>``, among which a table's rows are dealt out."""
+
+    inside: str
+
+    def subfolder(self, name: str) -> DatasetFolders:
+        return replace(self, inside=f"{self.inside}/{name}")
+
+    def of_dataset(self, dataset: str) -> OutputFolder:
+        return OutputFolder(self.spark, self.path(f"{folder_name_of(dataset)}/{self.inside}"))
+
+    def write_table(
+        self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Write each dataset's rows as Parquet, in as many files as their size calls for."""
+        rows = checkpoint(frame)
+        n_files = ceil_div(F.sum(value_bytes(F.struct("*"), rows.schema)), FILE_BYTES)
+        sizes = Lookup(rows.groupBy("dataset").agg(n_files.alias("n_files")), ["dataset"])
+        part = hash_bucket(F.col("n_files"), *rows.columns)
+        file = F.format_string(f"%s/{self.inside}/{name}/%d.parquet", folder_name("dataset"), part)
+        write_files(
+            self.root, sizes.onto(rows).select(*rows.columns, file.alias("file")), as_parquet
+        )
+        return rows
 
 
 def job_output(

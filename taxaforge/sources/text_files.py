@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from taxaforge.functions.delimited import separator_for
+from taxaforge.functions.delimited import separator_for, split_fields
+from taxaforge.operators.joins import Lookup
+from taxaforge.sources.study_folder import numbered_lines
 from taxaforge.sources.tables import SCHEMAS
+from taxaforge.sources.text_tables import CSV_OPTIONS, TextFormat
 
 # Column headings of downloaded run lists and abundance records, and their names in the tables.
 RUN_LIST_HEADINGS = {
@@ -24,41 +24,16 @@ RUN_LIST_HEADINGS = {
 }
 ABUNDANCE_HEADINGS = {"RunID": "run_id", "ncbi_taxon_id": "taxon_id"}
 
-# With a null marker that no text contains, an empty field is null while "" stays an empty text.
-_CSV_OPTIONS = {"escape": '"', "nullValue": "\u0000"}
-
-
-def _conform(
-    text: DataFrame, table: str, headings: Mapping[str, str], **constants: str | None
-) -> DataFrame:
-    """Pick a table's columns by heading and give them its types; unreadable numbers are null."""
-    given = {name: F.lit(value) for name, value in constants.items() if value is not None}
-    named = text.withColumnsRenamed(dict(headings)).withColumns(given)
-    fields = StructType.fromDDL(SCHEMAS[table]).fields
-    return named.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in fields])
-
-
-def read_run_list(spark: SparkSession, path: str, seq_type: str | None = None) -> DataFrame:
-    """Tab-separated run lists with a header and ``#`` comment lines, as ``run_metadata`` rows.
-
-    Give ``seq_type`` unless the files have such a column or lie in ``seq_type=...`` folders.
-    """
-    text = spark.read.options(**_CSV_OPTIONS).csv(path, sep="\t", header=True, comment="#")
-    return _conform(text, "run_metadata", RUN_LIST_HEADINGS, seq_type=seq_type)
-
-
-def read_abundance_csv(
-    spark: SparkSession, path: str, seq_type: str | None = None, tax_rank: str | None = None
-) -> DataFrame:
-    """Long abundance records in CSV files with a header, as ``run_abundance`` rows."""
-    text = spark.read.options(**_CSV_OPTIONS).csv(path, header=True)
-    return _conform(text, "run_abundance", ABUNDANCE_HEADINGS, seq_type=seq_type, tax_rank=tax_rank)
+RUN_LISTS = TextFormat("run_metadata", "\t", "#", RUN_LIST_HEADINGS)
+ABUNDANCE_FILES = TextFormat("run_abundance", headings=ABUNDANCE_HEADINGS, max_fields=16)
+CATALOGUE_FILES = TextFormat("phenotypes", ",", "#", {"clean_term": "term"}, max_fields=16)
 
 
-def read_phenotypes_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The phenotype catalogue as quoted CSV with ``#`` comment lines; notes may span lines."""
-    text = spark.read.options(**_CSV_OPTIONS).csv(path, header=True, comment="#", multiLine=True)
-    return _conform(text, "phenotypes", {"clean_term": "term"})
+def read_catalogue(spark: SparkSession, path: str) -> DataFrame:
+    """The phenotype catalogue from a ``.json`` file, or else from CSV."""
+    if path.endswith(".json"):
+        return read_phenotypes_json(spark, path)
+    return CATALOGUE_FILES.read(spark, path).strictly()
 
 
 def read_phenotypes_json(spark: SparkSession, path: str) -> DataFrame:
@@ -86,7 +61,7 @@ def read_taxonomy_file(
 
     A lineage is either one semicolon-separated field or a field per level.
     """
-    text = spark.read.options(**_CSV_OPTIONS).csv(
+    text = spark.read.options(**CSV_OPTIONS).csv(
         path, sep=separator or separator_for(path), header=header
     )
     levels = [f"level_{number}" for number in range(1, len(text.columns))]
@@ -96,18 +71,30 @@ def read_taxonomy_file(
     )
 
 
-def read_confusion_csv(spark: SparkSession, path: str, model_id: int | str) -> DataFrame:
-    """A square confusion matrix with true classes as rows, as long confusion counts."""
-    text = spark.read.options(**_CSV_OPTIONS).csv(path)
-    # Class names are read as data, because column names would ignore their case.
-    heading = list(text.first())
-    counts = F.array(*[F.col(name).cast("bigint") for name in text.columns[1:]])
-    return (
-        text.where(~F.array(*text.columns).eqNullSafe(F.lit(heading)))
-        .select(
-            F.lit(model_id).alias("model_id"),
-            F.col(text.columns[0]).alias("actual"),
-            F.explode(F.map_from_arrays(F.lit(heading[1:]), counts)).alias("predicted", "n"),
+def read_square_tables(spark: SparkSession, path: str) -> DataFrame:
+    """Confusion matrices with true classes as rows, one per ``file``, as a row per cell.
+
+    A cell has its classes ``actual`` and ``predicted``, their codes by the header, and ``n``.
+    """
+    lines = numbered_lines(spark.read.text(path))
+    fields = split_fields(F.col("line_text"), ",")
+    rest = F.slice(fields, 2, F.size(fields))
+    headers = Lookup(lines.where("line_no = 0").select("file", rest.alias("classes")), ["file"])
+    cells = headers.onto(lines.where("line_no > 0")).select(
+        "file", "classes", fields[0].alias("actual"), F.posexplode(rest).alias(
+            "predicted_code", "n"
         )
-        .where(F.col("n") > 0)
     )
+    return cells.withColumns(
+        {
+            "actual_code": (F.array_position("classes", F.col("actual")) - 1).cast("int"),
+            "predicted": F.get("classes", "predicted_code"),
+            "n": F.col("n").cast("bigint"),
+        }
+    ).drop("classes")
+
+
+def read_confusion_csv(spark: SparkSession, path: str, model_id: int | str) -> DataFrame:
+    """One square confusion matrix as the confusion counts of a model."""
+    cells = read_square_tables(spark, path).where(F.col("n") > 0)
+    return cells.select(F.lit(model_id).alias("model_id"), "actual", "predicted", "n")

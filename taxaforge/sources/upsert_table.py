@@ -1,14 +1,21 @@
-"""A keyed Parquet table to which revisions are appended."""
+"""A keyed Parquet table in which the greatest version of each key counts."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxaforge.workspace import path_exists
+from taxaforge.functions.numeric import hash_bucket
+from taxaforge.sources.sinks import OutputFolder
+from taxaforge.workspace import checkpoint_and_measure, literal_table
+
+DEFAULT_BUCKETS = 16
+_BUCKETS_SETTING = "spark.taxaforge.upsertBuckets"
+_MANIFEST = "buckets.json"
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -20,10 +27,13 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """Writes append, and reads keep the greatest version of each key.
+    """Rows lie in buckets by key, and an upsert writes new versions of those that it touches.
+
+    Each upsert is a run whose manifest names the current version of every bucket. A read is a
+    plain scan of those, however long the history. A write that stopped halfway, ran twice or came
+    out of order needs no repair. There must be one writer at a time.
 
-    An upsert costs as much as its batch, not as much as the table. Nothing is ever rewritten, so
-    a write that stopped halfway, ran twice or came out of order needs no repair.
+    The setting ``spark.taxaforge.upsertBuckets`` gives a new table its number of buckets.
     """
 
     spark: SparkSession
@@ -32,11 +42,38 @@ class UpsertTable:
     keys: Sequence[str]
     version: Sequence[str]
 
+    @property
+    def exists(self) -> bool:
+        return self._home.latest_run() is not None
+
     def upsert(self, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self.path)
+        folders = self._folders()
+        bucket = hash_bucket(len(folders), *self.keys)
+        changes, found = checkpoint_and_measure(rows, touched=F.collect_set(bucket))
+        before = self._read(folders[number] for number in found["touched"])
+        both = before.unionByName(changes, allowMissingColumns=True)
+        # Ranges keep a bucket's rows in few files, yet let several tasks share a large bucket.
+        ranged = both.withColumn("bucket", bucket).repartitionByRange("bucket", *self.keys)
+        with self._home.new_run() as run:
+            merged = latest_per_key(ranged, ["bucket", *self.keys], self.version)
+            merged.write.partitionBy("bucket").parquet(run.path("rows"))
+            for number in found["touched"]:
+                folders[number] = f"{run.name}/rows/bucket={number}"
+            run.write_note(_MANIFEST, json.dumps(folders))
 
     def read(self) -> DataFrame:
-        if not path_exists(self.spark, self.path):
-            return self.spark.createDataFrame([], self.schema)
-        revisions = self.spark.read.schema(self.schema).parquet(self.path)
-        return latest_per_key(revisions, self.keys, self.version)
+        return self._read(self._folders())
+
+    @property
+    def _home(self) -> OutputFolder:
+        return OutputFolder(self.spark, self.path)
+
+    def _folders(self) -> list[str | None]:
+        if run := self._home.latest_run():
+            return json.loads(run.read_note(_MANIFEST))
+        return [None] * int(self.spark.conf.get(_BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+
+    def _read(self, folders: Iterable[str | None]) -> DataFrame:
+        if paths := [self._home.path(folder) for folder in folders if folder]:
+            return self.spark.read.schema(self.schema).parquet(*paths)
+        return literal_table(self.spark, [], self.schema)

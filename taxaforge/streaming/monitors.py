@@ -1,8 +1,7 @@
 """Counts that stay current as cells and predictions arrive.
 
 A copy of a row may come any time after the first, and no row may be dropped as late. So these
-streams set no watermark and remember every key they have counted. On large inputs, give Spark
-the RocksDB state store.
+streams set no watermark and remember every key they have counted, in a state store on disk.
 """
 
 from __future__ import annotations

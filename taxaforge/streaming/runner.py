@@ -15,9 +15,21 @@ from pyspark.sql import functions as F
 from taxaforge.sources.sinks import OutputFolder
 from taxaforge.sources.upsert_table import UpsertTable
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def drain(stream: DataFrame, out: OutputFolder, store: Callable[[DataFrame, int], None]) -> None:
-    """Hand the new and changed rows of every batch to ``store``, until no input is left."""
+    """Hand the new and changed rows of every batch to ``store``, until no input is left.
+
+    Unless the session names another store, state lies in RocksDB, on disk and not on the heap.
+    """
+    settings = out.spark.conf
+    if settings.get(_STATE_STORE, None) is None:
+        settings.set(_STATE_STORE, _ROCKS_DB)
+        settings.set(
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true"
+        )
     query = (
         stream.writeStream.outputMode("update")
         .foreachBatch(store)

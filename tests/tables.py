@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from taxaforge.sources.named_files import folder_name_of
 from taxaforge.sources.tables import SCHEMAS
 
 DATA_ROOT = Path(os.environ["TEST_DATA_DIR"])
@@ -74,6 +75,13 @@ def read_csv_parts(folder: Path, separator: str = ",") -> list[dict]:
     return rows
 
 
+def read_report(run_folder: Path, name: str, dataset: str = "matrix") -> list[dict]:
+    """The rows of one dataset's CSV report."""
+    path = run_folder / "reports" / folder_name_of(dataset) / f"{name}.csv"
+    with path.open(newline="", encoding="utf-8") as text:
+        return list(csv.DictReader(text))
+
+
 def read_lines(folder: Path) -> list[str]:
     parts = sorted(folder.rglob("part-*"))
     return [line for part in parts for line in part.read_text(encoding="utf-8").splitlines()]

@@ -2,6 +2,7 @@
 
 import csv
 import itertools
+import re
 from statistics import NormalDist
 
 import numpy as np
@@ -19,6 +20,7 @@ from taxaforge.learning.splits import Fold, Split
 from taxaforge.operators.joins import Lookup
 from taxaforge.operators.neighbours import nearest_neighbours
 from taxaforge.operators.ordering import OrderedGroups
+from taxaforge.sources.named_files import folder_name, folder_name_of
 from tests import naive
 from tests.tables import assert_same_rows, rows_of
 
@@ -110,6 +112,33 @@ def test_neighbours_are_exact_across_cells_tiles_and_copies(spark, as_if_large):
     ]
 
 
+def test_the_wanted_recall_is_reached_even_where_cells_say_little(spark):
+    vectors = np.random.default_rng(2).normal(size=(4300, 40))
+    rows = [("g", str(no), vector.tolist(), "any") for no, vector in enumerate(vectors)]
+    schema = "group string, id string, values array<double>, label string"
+    queries, points = (
+        workspace.literal_table(spark, own, schema) for own in (rows[:300], rows[300:])
+    )
+    fifth = np.sort(naive.distances(vectors[:300], vectors[300:]))[:, 4]
+    found = nearest_neighbours(queries, points, 5, recall=0.95).collect()
+    assert len(found) == 5 * 300
+    assert 0.92 < np.mean([row.distance <= fifth[int(row.id)] + 1e-9 for row in found]) < 1
+
+
+def test_a_lookup_is_measured_by_its_texts_and_arrays(spark):
+    nested = F.array(F.struct(F.repeat(F.lit("é"), 1000), F.sequence(F.lit(1), F.lit(500))))
+    lookup = Lookup(spark.range(10).withColumn("nested", nested), ["id"])
+    assert 60_000 < lookup.measured["n_bytes"] < 62_000
+
+
+def test_folder_names_are_safe_distinct_and_the_same_in_spark_and_python(spark):
+    values = ["", ".", "..", "_x", "a/b", "a b", "a+b", "a%2Fb", "é*~", "x" * 300]
+    frame = workspace.literal_table(spark, zip(values), "value string")
+    names = [name for (name,) in frame.select(folder_name("value")).collect()]
+    assert names == list(map(folder_name_of, values)) and len(set(names)) == len(values)
+    assert all(re.fullmatch(r"[%a-z0-9][\w%.-]{0,199}", name, re.ASCII) for name in names)
+
+
 def test_checkpoints_go_to_the_configured_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in workspace.shared_folder(spark)
 

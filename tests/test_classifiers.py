@@ -12,7 +12,7 @@ from taxaforge.plans import classification
 from tests import naive
 from tests.naive import Dense
 from tests.runs import runs
-from tests.tables import MEDIUM, SMALL, add_matrix, read_csv_parts
+from tests.tables import MEDIUM, SMALL, add_matrix, read_report
 
 
 def check_holdout(result: pd.DataFrame, matrix: Dense, scores: str) -> np.ndarray:
@@ -121,7 +121,7 @@ def check_coefficients(result: pd.DataFrame, matrix: Dense) -> None:
 def test_coefficients_are_exact_and_written_by_class(run):
     matrix = Dense.load(SMALL).filtered()
     check_coefficients(run.frame, matrix)
-    written = read_csv_parts(run.folder / "coefficients")
+    written = read_report(run.folder, "coefficients")
     assert list(written[0]) == ["", *np.unique(matrix.y)] and len(written) == len(matrix.features)
 
 

@@ -1,17 +1,22 @@
 """Cohort bundles, trees and classifiers."""
 
+import json
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PythonException
 
-from taxaforge.operators.cohorts import BUNDLE
-from taxaforge.plans import cohorts, cohorts_sql
+from taxaforge.operators.cohorts import BUNDLE, HEALTH
+from taxaforge.plans import cohorts, cohorts_sql, repository_sql
+from taxaforge.plans.bundles import cohort_bundles_export, cohort_bundles_refresh
 from taxaforge.sources import matrix_files
 from taxaforge.sources.sinks import OutputFolder
 from taxaforge.sources.text_files import read_id_list
 from tests import naive
 from tests.runs import FIRST_RUN, runs
-from tests.tables import SMALL, assert_same_rows, query
+from tests.tables import SMALL, add_rows, assert_same_rows, at, query, read_csv_parts
 
 
 def cells_by_bundle(data_dir: str) -> dict[tuple, pd.DataFrame]:
@@ -49,7 +54,7 @@ def test_trees_equal_those_built_by_recursion(run):
 
 def test_sharded_bundles_hold_exactly_what_the_manifest_says(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(matrix_files, "RUNS_PER_FILE", 20)
-    manifest = cohorts.cohort_bundles_export(spark, SMALL, tmp_path).collect()
+    manifest = cohort_bundles_export(spark, SMALL, tmp_path).collect()
     bundles = tmp_path / FIRST_RUN / "bundles"
     assert {path.name for path in bundles.glob("*/")} <= {"amplicon", "metagenome"}
     assert any(tmp_path.rglob("matrix-00001.tsv"))
@@ -71,7 +76,7 @@ def test_sharded_bundles_hold_exactly_what_the_manifest_says(spark, tmp_path, mo
 
 def test_names_from_the_data_cannot_leave_the_output_folder(spark, tmp_path):
     lines = spark.createDataFrame([("../escape.txt", "1", "text")], ["file", "line_order", "text"])
-    with pytest.raises(ValueError, match="outside the output folder"):
+    with pytest.raises(PythonException, match="outside the output folder"):
         OutputFolder(spark, str(tmp_path)).write_named_files("bundles", lines)
 
 
@@ -101,4 +106,94 @@ def test_every_cohort_with_enough_cases_and_controls_gets_a_model(run):
         sizes = np.unique_counts(selected.y).counts
         assert (result.n_samples, result.n_selected) == selected.x.shape
         assert result.skipped == (len(sizes) < 2 or sizes.max() < 10) == np.isnan(result.accuracy)
+        results.loc[bundle, "majority"] = sizes.max() / sizes.sum()
     assert results.accuracy.mean() > 0.55
+    assert (results.accuracy - results.majority).mean() > 0
+
+
+@runs(cohorts.new_run_screening)
+def test_screening_matches_one_exact_fit_per_cohort(run):
+    unknown = "ANTI JOIN run_abundance USING (seq_type, run_id)"
+    new_cells = f"FROM ({repository_sql.FETCHED_CELLS}) {unknown}"
+    fetched = pd.DataFrame(query(new_cells, run.data_dir))
+    taxa_of = fetched.groupby(["seq_type", "tax_rank", "run_id", "fetch_id"]).taxon_id.agg(list)
+    expected = []
+    for (seq_type, disease, tax_rank), cells in cells_by_bundle(run.data_dir).items():
+        presence = pd.crosstab([cells.run_id, cells.is_case], cells.taxon_id)
+        y = presence.index.get_level_values("is_case").to_numpy(bool)
+        if min(y.sum(), (~y).sum()) < 5:
+            continue
+        presence = presence.loc[:, (presence[y].mean() > 0.2) | (presence[~y].mean() > 0.2)]
+        new = taxa_of.reset_index().query("seq_type == @seq_type and tax_rank == @tax_rank")
+        x = np.array([presence.columns.isin(taxa) for taxa in new.pop("taxon_id")], int)
+        chances = naive.logistic_probabilities(presence.to_numpy(float), y, x)[:, 1]
+        verdicts = new.assign(disease=disease, n_matched=x.sum(axis=1), case_probability=chances)
+        expected += verdicts.to_dict("records")
+    assert expected
+    assert_same_rows(run.rows, expected, tolerance=0.005)
+    unscored = {
+        (row["seq_type"], row["run_id"]) for row in read_csv_parts(run.folder / "unscored_runs")
+    }
+    assert unscored and not unscored & {(row["seq_type"], row["run_id"]) for row in run.rows}
+
+
+def genus_repository(
+    folder: Path, runs_by_id: dict[str, tuple], fetched: dict | None = None
+) -> str:
+    """Runs given as ``(project, disease, taxa)``, and later fetches given as taxa."""
+    listed = runs_by_id.items()
+
+    def body(taxa: list[int]) -> str:
+        return json.dumps({"genus": [{"taxon_id": own, "relative_abundance": 5} for own in taxa]})
+
+    return add_rows(
+        folder,
+        phenotypes=[(name, "term", None) for name in {own[1] for own in runs_by_id.values()}],
+        taxon_nodes=[(no, 1, "genus", f"taxon {no}") for no in range(1, 5)],
+        run_metadata=[(run, "amplicon", own[0], *[None] * 5, own[1]) for run, own in listed],
+        run_abundance=[
+            (run, "amplicon", "genus", no, None, 5.0) for run, own in listed for no in own[2]
+        ],
+        run_payloads=[
+            (no, run, "amplicon", at(0), body(taxa))
+            for no, (run, taxa) in enumerate((fetched or {}).items())
+        ],
+    )
+
+
+def published_files(out_dir: Path) -> dict[str, str]:
+    """The current bundles, found as an outside reader would find them."""
+    manifest = read_csv_parts(out_dir / (out_dir / "CURRENT").read_text() / "manifest")
+    return {
+        f"{entry['folder']}/{path.name}": path.read_text()
+        for entry in manifest
+        for path in (out_dir / entry["run"] / "bundles" / entry["folder"]).iterdir()
+    }
+
+
+def test_a_refresh_writes_only_what_changed_and_equals_a_full_export(spark, tmp_path):
+    before = {name: (name, name, [2]) for name in ("unchanged", "changed", "dropped")}
+    before |= {"new": ("new", "new", []), "control": ("new", HEALTH, [3])}
+    fetched = {"unchanged": [2], "changed": [2, 3], "dropped": [], "new": [4]}
+    out, data_dir = tmp_path / "out", genus_repository(tmp_path / "old", before, fetched)
+    changes = cohort_bundles_refresh(spark, data_dir, out).collect()
+    assert {row.disease: row.status for row in changes} == {name: name for name in fetched}
+    rewritten = {path.name for path in out.glob("run-00002/bundles/*/diseases/*")}
+    assert rewritten == {"changed_term", "new_term"}
+
+    after = {run: (*own[:2], fetched.get(run, own[2])) for run, own in before.items()}
+    cohort_bundles_export(spark, genus_repository(tmp_path / "new", after), tmp_path / "full")
+    assert published_files(out) == published_files(tmp_path / "full")
+    again = cohort_bundles_refresh(spark, data_dir, out).collect()
+    assert [row.status for row in again] == ["unchanged"] * 3
+    assert published_files(out) == published_files(tmp_path / "full")
+
+
+def test_marker_ranking_worked_by_hand(spark, tmp_path):
+    taxa = {"a": [1, 2, 3], "b": [1, 2], "y": [2, 4], "z": [2]}
+    listed = {run: ("p", "D1" if run < "x" else HEALTH, own) for run, own in taxa.items()}
+    ranking = cohorts.cohort_marker_ranking(spark, genus_repository(tmp_path, listed)).drop(*BUNDLE)
+    expected = [
+        (1, 1, 0, 1, 1), (2, 1, 1, 0, 4), (3, 0.5, 0, 0.311278, 2), (4, 0, 0.5, 0.311278, 2)
+    ]
+    np.testing.assert_allclose(sorted(ranking.collect()), expected, atol=1e-6)

@@ -3,11 +3,9 @@
 import numpy as np
 import pytest
 
-from taxaforge.operators import confusion
 from taxaforge.plans import evaluation, evaluation_sql
-from taxaforge.sources.text_files import read_confusion_csv
-from tests.runs import FIRST_RUN
-from tests.tables import add_rows, assert_same_rows, at, query, read_csv_parts, read_lines
+from tests.runs import runs
+from tests.tables import add_rows, assert_same_rows, at, query, read_report
 
 PAIRS = [("a", "a")] * 2 + [("a", "A"), ("A", "A"), ("b, c", "a")]
 
@@ -20,25 +18,66 @@ def data_dir(spark, tmp_path):
 
 def test_reports_are_written_square_rounded_and_long(spark, data_dir, tmp_path):
     evaluation.evaluation_reports_export(spark, data_dir, tmp_path)
-    out = tmp_path / FIRST_RUN
-    assert read_lines(out / "confusion_matrix") == [
-        '7,,A,a,"b, c"',
-        "7,A,1,0,0",
-        "7,a,1,2,0",
-        '7,"b, c",0,1,0',
-    ]
-    report = {row["class_name"]: row for row in read_csv_parts(out / "classification_report")}
+    out = tmp_path / (tmp_path / "CURRENT").read_text()
+    square = ',A,a,"b, c"\nA,1,0,0\na,1,2,0\n"b, c",0,1,0\n'
+    assert (out / "reports/7/confusion_matrix.csv").read_text() == square
+    report = {row["class_name"]: row for row in read_report(out, "classification_report", "7")}
     assert (report["a"]["recall_score"], report["a"]["support"]) == ("0.67", "3")
-    long_form = read_csv_parts(out / "classification_report_long")
+    long_form = read_report(out, "classification_report_long", "7")
     assert len(long_form) == 6 * 3 and "support" not in long_form[0]
-    assert {row["auc"] for row in read_csv_parts(out / "roc_class_curves")} == {"1.0"}
+    assert {row["auc"] for row in read_report(out, "roc_class_curves", "7")} == {"1.0"}
+
+
+@runs(evaluation.confusion_matrices)
+def test_statistics_can_start_from_a_written_confusion_matrix(spark, run):
+    expected = query(evaluation_sql.CLASS_STATISTICS, run.data_dir)
+    files = {int(path.parent.name): str(path) for path in run.folder.glob("reports/*/*.csv")}
+    assert set(files) == {row["model_id"] for row in expected}
+    for model_id in (min(files), max(files)):
+        statistics = evaluation.confusion_class_statistics(spark, "", files[model_id], model_id)
+        assert_same_rows(statistics, [row for row in expected if row["model_id"] == model_id])
+
+
+@pytest.fixture
+def two_by_two(spark, tmp_path):
+    """True shares of one half each, predicted shares of 0.6 and 0.4, and 70% right."""
+    pairs = ["yy"] * 20 + ["yn"] * 5 + ["ny"] * 10 + ["nn"] * 15
+    log = [(1, str(no), *pair, None, at(0)) for no, pair in enumerate(pairs)]
+    return add_rows(tmp_path, scored_samples=log)
+
 
+def test_agreement_statistics_worked_by_hand(spark, two_by_two):
+    (row,) = evaluation.confusion_agreement_statistics(spark, two_by_two).collect()
+    interval, kappas = (0.572977, 0.827023), (0.4, 0.129615, 0.195 / 0.495, 0.4, 0.205 / 0.505)
+    assert row == pytest.approx((1, 50, 15, 0.7, *interval, *kappas, 6**-0.5, 0.5), abs=1e-6)
 
-def test_statistics_can_start_from_a_stored_confusion_matrix(spark, data_dir, tmp_path):
-    (tmp_path / "matrix.csv").write_text(',A,a,"b, c"\nA,1,0,0\na,1,2,0\n"b, c",0,1,0\n')
-    counts = read_confusion_csv(spark, str(tmp_path / "matrix.csv"), model_id=7)
-    expected = query(evaluation_sql.CLASS_STATISTICS, data_dir)
-    assert_same_rows(confusion.class_statistics(counts), expected)
+
+def test_information_statistics_worked_by_hand(spark, two_by_two):
+    (row,) = evaluation.confusion_information_statistics(spark, two_by_two).collect()
+    entropies = (1, 0.970951, 1.846439, 0.124511, 0.124511, 1.029447, 0.029447)
+    assert row == pytest.approx((1, 25 / 3, 6**-0.5, *entropies, 0.4, 0.25), abs=1e-6)
+
+
+def test_macro_curve_worked_by_hand(spark, tmp_path):
+    # The one positive sample ranks first for class a, second for b and last for c.
+    scores = {"a": (0.9, 0.8, 0.5), "b": (0.2, 0.5, 0.4), "c": (0.1, 0.1, 0.3)}
+    log = [(1, name, name, None, list(zip("abc", own)), at(0)) for name, own in scores.items()]
+    curve = evaluation.roc_macro_curves(spark, add_rows(tmp_path, scored_samples=log))
+    points = sorted(curve.select("point_no", "fpr", "tpr", "auc").collect())
+    np.testing.assert_allclose(points, [(no, no / 2, (no + 1) / 3, 2 / 3) for no in range(3)])
+
+
+def test_top_candidates_worked_by_hand(spark, tmp_path):
+    # Candidates 9 and 10 tie for tenth place, and the best, number 12, lacks a fold.
+    means = [0.9 - no / 20 for no in range(10)] + [0.45, 0.2, 0.99]
+    log = [
+        (1, "default", no, "log1p", "knn", "{}", fold, mean + (fold - 2) / 100, None, float(fold))
+        for no, mean in enumerate(means)
+        for fold in range(4 if no == 12 else 5)
+    ]
+    top = sorted(evaluation.cv_top_candidates(spark, add_rows(tmp_path, fold_scores=log)).collect())
+    assert [row.test_rank for row in top] == [*range(1, 11), 10]
+    assert top[0] == pytest.approx((1, 0, "log1p_knn", 1, None, 0.9, 2**0.5 / 100, 2))
 
 
 def test_approximate_areas_hold_for_heavy_tails_and_heavy_ties(spark, tmp_path):

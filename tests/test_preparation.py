@@ -12,7 +12,7 @@ from taxaforge.plans.inputs import read_labelled
 from tests import naive
 from tests.naive import Dense
 from tests.runs import FIRST_RUN, runs
-from tests.tables import SMALL, add_matrix, assert_same_rows, read_csv_parts, rows_of
+from tests.tables import SMALL, add_matrix, assert_same_rows, read_csv_parts, read_report, rows_of
 
 
 def expected_picks(matrix: Dense, n_picks: int | None) -> list[dict]:
@@ -77,15 +77,15 @@ def test_selection_makes_the_greedy_picks_and_writes_them(spark, run):
     matrix = Dense.load(run.data_dir).filtered()
     expected = expected_picks(matrix, 50)
     assert_same_rows(run.rows, expected)
-    report = [float(row["relevance"]) for row in read_csv_parts(run.folder / "selection_report")]
+    report = [float(row["relevance"]) for row in read_report(run.folder, "selection_report")]
     assert report == sorted(report, reverse=True) and len(report) == 50
 
     picked = [pick["feature_id"] for pick in expected]
     cells = spark.read.parquet(str(run.folder / "selected_matrix"))
     assert set(cells.select("column_no", "feature_id").collect()) == set(enumerate(picked))
-    wide = read_csv_parts(run.folder / "selected_matrix_wide")
+    wide = read_report(run.folder, "selected_matrix")
     selected = matrix.columns(matrix.features.searchsorted(picked))
-    assert [row.pop("sample_id") for row in wide] == list(selected.ids) and list(wide[0]) == picked
+    assert [row.pop("#SampleID") for row in wide] == list(selected.ids) and list(wide[0]) == picked
     assert [list(map(float, row.values())) for row in wide] == selected.x.tolist()
 
 

@@ -12,7 +12,7 @@ from taxaforge.sources import text_files
 from taxaforge.sources.sinks import OutputFolder
 from tests import odd_rows
 from tests.runs import FIRST_RUN
-from tests.tables import add_rows, assert_same_rows, query, read_csv_parts, read_lines, rows_of
+from tests.tables import add_rows, assert_same_rows, at, query, read_csv_parts, read_lines, rows_of
 
 
 @pytest.fixture
@@ -22,7 +22,7 @@ def data_dir(spark, tmp_path):
 
 def test_the_catalogue_survives_csv_with_all_its_notes(spark, data_dir, tmp_path):
     repository.phenotype_catalogue_build(spark, data_dir, tmp_path)
-    stored = text_files.read_phenotypes_csv(spark, str(tmp_path / FIRST_RUN / "phenotypes"))
+    stored = text_files.read_catalogue(spark, str(tmp_path / FIRST_RUN / "phenotypes"))
     notes = {disease: note for disease, _, note in odd_rows.PHENOTYPES}
     assert {row.disease: row.note for row in stored.collect()} == notes
 
@@ -33,7 +33,9 @@ def test_the_catalogue_is_read_from_json_and_commented_csv(spark, tmp_path):
     (tmp_path / "list.json").write_text(json.dumps(document, indent=1))
     (tmp_path / "list.csv").write_text('# source\n,disease,term,note\n0,D1,"A, B","two\n# lines"\n')
     assert rows_of(text_files.read_phenotypes_json(spark, str(tmp_path / "list.json"))) == [entry]
-    assert rows_of(text_files.read_phenotypes_csv(spark, str(tmp_path / "list.csv"))) == [entry]
+    assert rows_of(text_files.read_catalogue(spark, str(tmp_path / "list.csv"))) == [entry]
+    built = repository.phenotype_catalogue_build(spark, "", source=str(tmp_path / "list.json"))
+    assert built.collect() == [("D1", "A_B", entry["note"], "D1_A_B")]
 
 
 def test_every_metadata_row_is_either_kept_or_quarantined(spark, data_dir, tmp_path):
@@ -41,24 +43,61 @@ def test_every_metadata_row_is_either_kept_or_quarantined(spark, data_dir, tmp_p
     quarantine = spark.read.parquet(str(tmp_path / FIRST_RUN / "quarantine")).collect()
     assert Counter(row.reason for row in quarantine) == {"no_disease": 2, "ambiguous": 2}
     assert len(clean) + len(quarantine) == len(set(odd_rows.RUN_METADATA))
-    assert_same_rows(text_files.read_run_list(spark, str(tmp_path / FIRST_RUN / "metadata")), clean)
+    again = repository.run_metadata_ingest(spark, "", source=tmp_path / FIRST_RUN / "metadata")
+    assert_same_rows(again, clean)
 
 
 def test_downloaded_run_lists_are_read_by_their_headings(spark, tmp_path):
     heading = "\t".join(["Reads", *text_files.RUN_LIST_HEADINGS])
     (tmp_path / "runs.xls").write_text(f"# list\n{heading}\n9\t007\tP\t\tmale\tNA\t21.5\tN\tD1\n")
-    (run,) = text_files.read_run_list(spark, str(tmp_path / "runs.xls"), "amplicon").collect()
+    listed = text_files.RUN_LISTS.read(spark, str(tmp_path / "runs.xls"), seq_type="amplicon")
+    (run,) = listed.strictly().collect()
     assert run == ("007", "amplicon", "P", None, "male", None, 21.5, "N", "D1")
 
 
 def test_unnested_records_can_be_loaded_again(spark, data_dir, tmp_path):
     records = repository.run_payload_unnest(spark, data_dir, tmp_path)
-    stored = text_files.read_abundance_csv(spark, str(tmp_path / FIRST_RUN / "records"))
+    stored = text_files.ABUNDANCE_FILES.read(spark, str(tmp_path / FIRST_RUN / "records")).rows
     assert_same_rows(stored, rows_of(records.drop("fetch_id", "entry_no")))
     quarantine = spark.read.parquet(str(tmp_path / FIRST_RUN / "quarantine")).collect()
     assert Counter(row.body for row in quarantine) == Counter(odd_rows.INVALID_BODIES)
 
 
+def test_every_file_is_read_by_its_own_header_and_faults_are_set_aside(spark, tmp_path):
+    folder = tmp_path / "in/seq_type=a%2Fb c/tax_rank=genus"
+    folder.mkdir(parents=True)
+    # The faulty lines and the faulty file are made up for the test.
+    files = {
+        "one.csv": 'ncbi_taxon_id,relative_abundance,scientific_name,RunID\n6,40,"",r1\n7,x,n,r1\n',
+        "two.csv": "relative_abundance,ncbi_taxon_id,RunID,scientific_name\n40,6,r2,\n1,2,r,n,3\n",
+        "three.csv": "ncbi_taxon_id,scientific_name,RunID\n6,n,r3\n",
+    }
+    for name, text in files.items():
+        (folder / name).write_text(text)
+    cells = repository.abundance_tables_build(spark, "", tmp_path, source=tmp_path / "in")
+    assert sorted(cells.collect()) == [
+        ("a/b c", "genus", "r1", 6, 40, 1, 1),
+        ("a/b c", "genus", "r2", 6, 40, 1, 0),
+    ]
+    lines = spark.read.parquet(str(tmp_path / FIRST_RUN / "unreadable_lines/run_abundance"))
+    assert {(Path(line.file).name, line.reason) for line in lines.collect()} == {
+        ("one.csv", "unreadable relative_abundance"),
+        ("two.csv", "too many fields"),
+    }
+    (fault,) = read_csv_parts(tmp_path / FIRST_RUN / "unreadable_files")
+    assert (Path(fault["file"]).name, fault["reason"]) == ("three.csv", "lacks relative_abundance")
+
+
+def test_a_body_must_be_exactly_one_json_object(spark, tmp_path):
+    sound = '{"genus":[{"taxon_id":5,"relative_abundance":1}]}'
+    # Corruptions made up for the test.
+    endings = [',"x":1', f",{sound}", "]", ',{"_seal":"x"}]', "}", " x"]
+    bodies = [f" {sound}\n", f"[{sound}]", *[sound + ending for ending in endings]]
+    fetches = [(no, "run", "amplicon", at(0), body) for no, body in enumerate(bodies)]
+    records = repository.run_payload_unnest(spark, add_rows(tmp_path, run_payloads=fetches))
+    assert [row.fetch_id for row in records.collect()] == [0]
+
+
 def test_cells_with_several_names_are_reported(spark, data_dir, tmp_path):
     repository.abundance_tables_build(spark, data_dir, tmp_path)
     (conflict,) = read_csv_parts(tmp_path / FIRST_RUN / "name_conflicts")
@@ -91,10 +130,10 @@ def test_a_rerun_takes_over_only_once_it_has_finished(spark, tmp_path):
         assert home.latest_run() is None
     with pytest.raises(RuntimeError), home.new_run():
         raise RuntimeError("stopped halfway")
-    assert home.latest_run() == first
+    assert home.latest_run() == first and (tmp_path / "CURRENT").read_text() == first.name
     with home.new_run() as third:
         assert home.latest_run() == first
-    assert home.latest_run() == third
+    assert home.latest_run() == third and (tmp_path / "CURRENT").read_text() == third.name
 
 
 def test_the_repository_has_trees_lineages_and_dictionaries(spark, data_dir, tmp_path):

@@ -3,8 +3,10 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from taxaforge.plans import repository_sql
+from taxaforge.sources.upsert_table import UpsertTable
 from taxaforge.streaming import final_state_sql, ingest, monitors, scoring
 from tests import odd_rows
 from tests.tables import add_rows, assert_same_rows, query
@@ -32,11 +34,24 @@ def test_resuming_after_a_crash_neither_loses_nor_doubles_rows(spark, tmp_path,
     assert_same_rows(job(spark, data_dir, out), query(sql, data_dir))
 
 
+def test_reading_an_upsert_table_does_not_grow_with_its_history(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), "id long, version int", ["id"], ["version"])
+    table.upsert(spark.range(200).withColumn("version", F.lit(0)))
+    first_files = set(table.read().inputFiles())
+    for version in (3, 1, 9, 9, 4, 2, 8, 5):
+        table.upsert(spark.range(1).withColumn("version", F.lit(version)))
+    current = table.read()
+    assert sorted(current.collect()) == [(0, 9), *[(no, 0) for no in range(1, 200)]]
+    assert spark.read.parquet(*current.inputFiles()).count() == 200
+    assert len({path.rpartition("/")[0] for path in set(current.inputFiles()) - first_files}) == 1
+
+
 def test_days_are_utc_days_in_any_session_time_zone(spark, tmp_path):
     data_dir = add_rows(tmp_path, scored_samples=odd_rows.SCORED_SAMPLES)
     spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
     try:
-        counts = monitors.stream_daily_confusion(spark, data_dir)
+        counts = monitors.stream_daily_confusion(spark, data_dir, tmp_path / "out")
+        assert "RocksDBStateStoreProvider" in (tmp_path / "out/checkpoint/offsets/0").read_text()
         assert_same_rows(counts, query(final_state_sql.DAILY_CONFUSION, data_dir))
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
