@@ -50,7 +50,9 @@ def read_index(archives: DataFrame) -> DataFrame:
     )
     fields = "url string, filename string, offset string, length string"
     entry = F.from_json(F.regexp_extract("line", r"(?s)^[^ ]* \d+ (\{.*)", 1), fields)
-    entries = lines.where(F.col("line").rlike(r"^[^!\s]")).select("archive", F.inline(F.array(entry)))
+    entries = lines.where(F.col("line").rlike(r"^[^!\s]")).select(
+        "archive", F.inline(F.array(entry))
+    )
 
     stored = members.where(F.col("name").startswith("archive/") & (F.col("method") == STORED))
     warcs = stored.select("archive", F.substring_index("name", "/", -1).alias("filename"), "start")

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxaforge.llm.corpus import attach, text_or_empty
-from taxaforge.workspace import checkpoint, ship_package
+from taxaforge.workspace import checkpoint, portable_uri, ship_package
 
 PAGE_ID_FIELD = "Page-ID"
 MANIFEST_SCHEMA = "archive string, n_records long"
@@ -40,7 +40,7 @@ def write_archives(
 
     Of equal payloads of ``min_revisit_bytes`` or more, that with the largest id is a response and
     the others revisit it. Each task streams its own rows into archives of about ``archive_bytes``
-    and at most ``archive_records``. ``folder`` is a new absolute path or a URI that PyArrow opens.
+    and at most ``archive_records``. ``folder`` is new, and in a store that PyArrow can open.
 
     The manifest, ``archive`` and ``n_records``, is kept as Parquet in ``<folder>/manifest``. It
     lists only the files of tasks that finished, so those of lost attempts are never read.
@@ -52,6 +52,7 @@ def write_archives(
     """
     spark = pages.sparkSession
     ship_package(spark)
+    uri = portable_uri(spark, folder)
     moment = (captured_at or datetime.now(UTC)).astimezone(UTC)
     url = F.regexp_replace(F.coalesce("url", F.lit("about:blank")), r"[\x00-\x20]", "%20")
     payloads = pages.select(
@@ -59,7 +60,7 @@ def write_archives(
     ).withColumn("sha1", F.sha1("text"))
     revisits = _revisits(payloads.where(F.length("text") >= min_revisit_bytes))
     records = _records(attach(payloads, revisits, "left", ["page_id", "sha1"]), moment)
-    write = partial(_write_partition, folder, moment, archive_bytes, archive_records)
+    write = partial(_write_partition, uri, moment, archive_bytes, archive_records)
     records.mapInArrow(write, MANIFEST_SCHEMA).write.parquet(f"{folder}/manifest")
     return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{folder}/manifest")
 
@@ -144,7 +145,11 @@ def _write_archive(
         index = "".join(sorted(entries)).encode()
         archive.writestr("indexes/index.cdxj", index)
         resources = [
-            {"path": member.filename, "bytes": member.file_size, "hash": f"sha256:{own.hexdigest()}"}
+            {
+                "path": member.filename,
+                "bytes": member.file_size,
+                "hash": f"sha256:{own.hexdigest()}",
+            }
             for member, own in zip(archive.infolist(), [warc_hash, hashlib.sha256(index)])
         ]
         package = {"profile": "data-package", "wacz_version": "1.1.1", "resources": resources}

@@ -57,7 +57,9 @@ def find_benchmark_passages(
     n_automata = max(math.ceil((n_bytes or 0) / max_pattern_bytes), 1)
 
     def scan(state: DataFrame, number: int) -> DataFrame:
-        automaton = _automaton(windows.where(hash_bucket(n_automata, "window", "item_id") == number))
+        automaton = _automaton(
+            windows.where(hash_bucket(n_automata, "window", "item_id") == number)
+        )
         shipped = docs.sparkSession.sparkContext.broadcast(automaton)
         return map_each_text(state, partial(_scan, shipped), _FINDINGS, ["spans", "item_ids"])
 

@@ -22,7 +22,7 @@ from taxaforge.workspace import new_folder
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's rule statistics, its anomaly score, and whether it is good enough to keep."""
+    """Every document's rule statistics, its anomaly score, and whether it is kept."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return judge_quality(docs, read_corpus_table(spark, data_dir, "labels")).drop("text_hash")
 
@@ -78,7 +78,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's secrets as ``kind:start:end``, with counts and a digest of the base kinds."""
+    """Every document's secrets as ``kind:start:end``, with a summary of the base kinds."""
     kinds = [rule.kind for rule in BASE_RULES]
 
     def spans_of(*wanted: str) -> Column:
@@ -114,4 +114,6 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def _listed(spans: Column | str, *labels: str) -> Column:
     """Spans as ``label:start:end``, joined by commas."""
     fields = [*labels, "start", "end"]
-    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", *map(s.getField, fields))), ",")
+    return F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", *map(s.getField, fields))), ","
+    )

@@ -24,7 +24,8 @@ WITH split AS (
             IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
 ), repeated AS (
-    FROM ({_windows("split", "doc_id", "5")}) QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1
+    FROM ({_windows("split", "doc_id", "5")})
+    QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1
 ), covered AS (
     SELECT doc_id, count(DISTINCT word) AS n
     FROM (SELECT doc_id, unnest(range(first, first + 5)) AS word FROM repeated) GROUP BY doc_id

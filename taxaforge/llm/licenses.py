@@ -152,5 +152,7 @@ def _passages(vocabulary: np.ndarray, texts: list[bytes]) -> Columns:
         }
         for first, last in sorted(runs):
             distinct = np.unique(bigrams[own[first] : own[last] + 1])
-            passages[index].append((code_point[starts[first]] - 1, code_point[lasts[last]], distinct))
+            passages[index].append(
+                (code_point[starts[first]] - 1, code_point[lasts[last]], distinct)
+            )
     return {"passages": passages}

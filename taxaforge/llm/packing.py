@@ -62,7 +62,9 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda before, own: F.concat(before, own))
     sequences = placed.groupBy("sequence_id").agg(in_order)
-    return sequences.select("sequence_id", ids.alias("ids"), F.col("pieces.offset").alias("offsets"))
+    return sequences.select(
+        "sequence_id", ids.alias("ids"), F.col("pieces.offset").alias("offsets")
+    )
 
 
 def _histogram(pieces: DataFrame, max_tokens: int) -> np.ndarray:
@@ -92,6 +94,8 @@ def _number_slots(grouped: DataFrame) -> DataFrame:
     """Number the pieces of each length from 0, group after group."""
     group = ["length", "group"]
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("group"))
-    starts = grouped.groupBy(*group).count().select(*group, (so_far - F.col("count")).alias("first"))
+    starts = grouped.groupBy(*group).count().select(
+        *group, (so_far - F.col("count")).alias("first")
+    )
     in_group = F.row_number().over(Window.partitionBy(*group).orderBy("row")) - 1
     return grouped.join(starts, group).withColumn("slot", F.col("first") + in_group)

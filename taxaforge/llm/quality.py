@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxaforge.functions.arrow import to_matrix
+from taxaforge.functions.hashing import mix
 from taxaforge.llm.corpus import Columns, keyed_texts, map_texts
 from taxaforge.llm.isolation_forest import IsolationForest
-from taxaforge.llm.words import WHITE_SPACE, Words, covered, mix
+from taxaforge.llm.words import WHITE_SPACE, Words, covered
 from taxaforge.workspace import store
 
 BASE_STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]

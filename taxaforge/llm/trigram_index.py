@@ -29,7 +29,7 @@ _GAP = b"\xff"
 
 
 def trigram_query(pattern: str) -> Query | None:
-    """What any text must satisfy to match ``pattern`` in ASCII mode; None if nothing is mandatory."""
+    """What a text must satisfy to match ``pattern`` in ASCII mode, if anything."""
     terms = {_trigrams(outline) for outline in _outlines(regex_syntax.parse(pattern, re.ASCII))}
     if frozenset() in terms:
         return None

@@ -96,7 +96,10 @@ def score(model, features, labels):
 def test_viterbi_and_gradient_match_an_enumeration_of_all_labellings(seed):
     rng = np.random.default_rng(seed)
     examples = [
-        ([list(rng.choice(list("abc"), 2, replace=False)) for _ in range(n)], rng.integers(2, size=n))
+        (
+            [list(rng.choice(list("abc"), 2, replace=False)) for _ in range(n)],
+            rng.integers(2, size=n),
+        )
         for n in (1, 4, 7)
     ]
 

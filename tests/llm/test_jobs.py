@@ -43,7 +43,9 @@ def corpus_dir(spark, tmp_path_factory):
 def test_job_agrees_with_sql(spark, corpus_dir, job, sql):
     with duckdb.connect() as connection:
         for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{corpus_dir}/{name}.parquet/*.parquet'")
+            connection.execute(
+                f"CREATE VIEW {name} AS FROM '{corpus_dir}/{name}.parquet/*.parquet'"
+            )
         result = connection.sql(sql)
         expected = [dict(zip(result.columns, row)) for row in result.fetchall()]
     assert_same_rows(job(spark, corpus_dir).select(*expected[0]), expected)

@@ -40,7 +40,9 @@ def smallest_reachable(links):
 def assert_matches_brute_force(spark, rows):
     sets = [(doc_id, shingles(text)) for doc_id, text in rows]
     pairs = itertools.combinations([own for own in sets if own[0] is not None and own[1]], 2)
-    labels = smallest_reachable([(i, j) for (i, a), (j, b) in pairs if 4 * len(a & b) >= 3 * len(a | b)])
+    labels = smallest_reachable(
+        [(i, j) for (i, a), (j, b) in pairs if 4 * len(a & b) >= 3 * len(a | b)]
+    )
     expected = [(i, len(own), labels.get(i, i), labels.get(i, i) == i) for i, own in sets]
     groups = near_duplicate_groups(documents(spark, rows))
     assert tuples(groups, "doc_id", "n_shingles", "component_id", "kept") == unordered(expected)
