@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import itertools
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from taxaforge.functions.arrays import collect_in_order
 from taxaforge.learning.blocks import Block, Blocks, row_id
 from taxaforge.learning.candidates import TRIAL, Trial
 from taxaforge.learning.models import CHOICE, Learner, Models
@@ -28,10 +30,11 @@ from taxaforge.learning.predictions import (
     rows_to_predict,
     scaled_rows,
 )
+from taxaforge.learning.splits import ALL_SAMPLES
 from taxaforge.operators.joins import Lookup
 from taxaforge.operators.neighbours import EXACT, closest_points, nearest_neighbours, vote
 from taxaforge.sources.sinks import OutputFolder
-from taxaforge.workspace import literal_table, store
+from taxaforge.workspace import literal_table, spread, store
 
 SHORTLIST_FACTOR = 4
 
@@ -57,15 +60,61 @@ class NeighbourLearner(Learner):
             return small.deal(groups, process, prediction_schema(with_scores))
 
         def by_join(large: Blocks) -> DataFrame:
-            """Where every dataset enters all trials, one search serves all numbers of voters."""
-            shared = large.datasets.where("entered IS NOT NULL").isEmpty()
-            leaders = {own.key: own for own in (_searches(trials).values() if shared else trials)}
-            rows = store(scaled_rows(large, list(leaders.values())))
-            voters = _Voters(rows.where("NOT held_out"), self.recall, shared)
-            return voters.decide(rows, trials, with_scores)
+            """Where every dataset enters all trials, these share as many searches as they can."""
+            if not large.datasets.where("entered IS NOT NULL").isEmpty():
+                return self._per_split(large, trials, with_scores, shared=False)
+            many = {
+                name
+                for (name, _), alike in itertools.groupby(sorted(trials, key=by_view), _values_seen)
+                if len({trial.split for trial in alike}) > 1
+            }
+            pooled = [trial for trial in trials if trial.scaler.name in many]
+            parts = [self._by_shortlists(large, pooled, with_scores)] if pooled else []
+            if rest := [trial for trial in trials if trial.scaler.name not in many]:
+                parts.append(self._per_split(large, rest, with_scores, shared=True))
+            return reduce(DataFrame.unionByName, parts)
 
         return data.by_size(in_blocks, by_join)
 
+    def _per_split(
+        self, data: Blocks, trials: Sequence[Trial], with_scores: bool, shared: bool
+    ) -> DataFrame:
+        """A search for each split, which if ``shared`` serves all numbers of voters."""
+        leaders = {own.key: own for own in (_searches(trials).values() if shared else trials)}
+        rows = store(scaled_rows(data, list(leaders.values())))
+        voters = _Voters(rows.where("NOT held_out"), self.recall, shared)
+        return voters.decide(rows, trials, with_scores)
+
+    def _by_shortlists(self, data: Blocks, trials: Sequence[Trial], with_scores: bool) -> DataFrame:
+        """One search per scaler among all samples, from which each split takes its own voters.
+
+        A dataset in which any list runs short is searched again split by split.
+        """
+        whole = {own.scaler.name: Trial(own.candidate, ALL_SAMPLES, True) for own in trials}
+        rows = store(scaled_rows(data, list(whole.values())).withColumns(_identity()))
+        n_listed = SHORTLIST_FACTOR * max(trial.params["k"] for trial in trials)
+        points = rows.withColumn("label", F.to_json(F.struct("label", "position")))
+        voter = F.from_json("neighbour_label", "label string, position bigint")
+        lists = (
+            nearest_neighbours(rows, points, n_listed, self.recall)
+            .groupBy("group", "id")
+            .agg(collect_in_order(voter, "neighbour_no").alias("listed"))
+            .join(rows.drop("values"), ["group", "id"])
+        )
+        classes = Lookup(data.datasets.select("dataset", "class_names", "class_sizes"), ["dataset"])
+        by_search = {
+            own.key[0]: [trial for trial in trials if trial.scaler.name == name]
+            for name, own in whole.items()
+        }
+        arranged = spread(classes.onto(lists), "id").sortWithinPartitions("group", F.size("listed"))
+        process = partial(_vote_on_lists, by_search, with_scores)
+        found = store(arranged.mapInArrow(process, prediction_schema(with_scores)))
+        short = Lookup(found.where("predicted IS NULL").select("dataset").distinct(), ["dataset"])
+        if not short.n_rows:
+            return found
+        again = self._per_split(data.only(short.frame), trials, with_scores, shared=True)
+        return short.onto(found, "left_anti").unionByName(again)
+
     def load(self, folder: OutputFolder) -> Models:
         return _Voters(folder.read_table("voters"), self.recall)
 
@@ -87,7 +136,7 @@ class _Voters(Models):
 
     def decide(self, rows: DataFrame, trials: Sequence[Trial], with_scores: bool) -> DataFrame:
         """``predict`` for the ``scaled_rows`` of the trials' ``_searches``."""
-        identity = {"group": F.concat_ws("/", *TRIAL, "dataset"), "id": row_id()}
+        identity = _identity()
         searches = _searches(trials) if self.shared else {own.key: own for own in trials}
         wishes = literal_table(
             rows.sparkSession,
@@ -121,6 +170,47 @@ class _Voters(Models):
         return verdicts.select(*SUBJECT, *FIT_FACTS, "predicted", *scores)
 
 
+def _identity() -> dict[str, Column]:
+    return {"group": F.concat_ws("/", *TRIAL, "dataset"), "id": row_id()}
+
+
+def _vote_on_lists(
+    by_search: Mapping[int, Sequence[Trial]], with_scores: bool, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The predictions of all trials from shortlists, with a null label where those ran short."""
+    for batch in batches:
+        kinds = zip(batch["group"].to_pylist(), batch["listed"].value_lengths().to_pylist())
+        bounds = np.cumsum([0, *(len(list(alike)) for _, alike in itertools.groupby(kinds))])
+        for start, end in itertools.pairwise(bounds):
+            rows = batch[start:end]
+            asking, listed = _as_block(rows, rows), _as_block(rows, rows["listed"].flatten())
+            places = np.arange(len(listed.codes)).reshape(len(rows), -1)
+            trials = by_search[rows["candidate_no"][0].as_py()]
+            seconds = np.mean(rows["seconds"]) * asking.shape.n_samples
+            for alike in _by_split(filter(asking.shape.trains, trials)):
+                own = rows_to_predict(asking, alike[0])
+                voters, ran_short = _first_voters(places[own], listed, alike)
+                outcomes = _tally(listed, alike, own, voters, seconds)
+                for found in prediction_batches(asking, outcomes, with_scores):
+                    labels = pc.if_else(bool(ran_short.any()), None, found["predicted"])
+                    yield found.set_column(len(SUBJECT + FIT_FACTS), "predicted", labels)
+
+
+def _as_block(rows: pa.RecordBatch, samples: pa.RecordBatch | pa.StructArray) -> Block:
+    """Some ``samples`` of the dataset of ``rows`` as a block without values, for its folds."""
+    samples = pa.record_batch(samples)
+    columns = {
+        "sample_ids": rows["sample_id"],
+        "labels": samples["label"],
+        "positions": samples["position"],
+        "codes": pc.index_in(samples["label"], rows["class_names"][0].values),
+        "values": pa.array([], pa.float64()),
+    }
+    row = {name: pa.ListArray.from_arrays([0, len(own)], own)[0] for name, own in columns.items()}
+    row |= {name: rows[name][0] for name in ("dataset", "class_names", "class_sizes")}
+    return Block(row | {"width": pa.scalar(0), "entered": pa.scalar(None)}, None)
+
+
 def _searches(trials: Sequence[Trial]) -> dict[tuple, Trial]:
     """For each trial's key, the first trial that differs only in k, whose search it shares."""
     firsts: dict[tuple, Trial] = {}
@@ -149,21 +239,41 @@ def _outcomes(block: Block, trials: Sequence[Trial]) -> Iterator[Outcome]:
     seconds = time.thread_time() - started
     most = max(trial.params["k"] for trial in trials)
     shortlists = _nearest_rows(values, values, SHORTLIST_FACTOR * most)
-    for (split, _), (*alike,) in itertools.groupby(trials, attrgetter("split", "predicts_all")):
-        rows, trains = rows_to_predict(block, alike[0]), block.masks(split)[0]
-        k = min(most, np.count_nonzero(trains))
-        listed = shortlists[rows]
-        voters = np.take_along_axis(listed, np.argsort(~trains[listed], stable=True)[:, :k], axis=1)
-        ran_short = ~trains[voters[:, -1]]
+    for alike in _by_split(trials):
+        rows, trains = rows_to_predict(block, alike[0]), block.masks(alike[0].split)[0]
+        voters, ran_short = _first_voters(shortlists[rows], block, alike)
         if ran_short.any():
-            nearest = _nearest_rows(values[rows[ran_short]], values[trains], k)
+            nearest = _nearest_rows(values[rows[ran_short]], values[trains], voters.shape[1])
             voters[ran_short] = np.flatnonzero(trains)[nearest]
-        trained_codes = np.flatnonzero(split.training_sizes(block.shape.class_sizes))
-        tallies = (block.codes[voters][:, :, None] == trained_codes).cumsum(axis=1)
-        class_names = block.shape.within(split).class_names
-        for trial in alike:
-            n_voters = min(trial.params["k"], k)
-            yield Outcome(trial, rows, class_names, tallies[:, n_voters - 1] / n_voters, seconds)
+        yield from _tally(block, alike, rows, voters, seconds)
+
+
+def _by_split(trials: Iterable[Trial]) -> Iterator[list[Trial]]:
+    groups = itertools.groupby(sorted(trials, key=by_view), attrgetter("split", "predicts_all"))
+    return (list(alike) for _, alike in groups)
+
+
+def _first_voters(
+    listed: np.ndarray, block: Block, alike: Sequence[Trial]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first training rows of each list of the block's rows, and which lists had too few."""
+    split = alike[0].split
+    k = min(max(trial.params["k"] for trial in alike), block.shape.within(split).n_samples)
+    trains = block.masks(split)[0]
+    voters = np.take_along_axis(listed, np.argsort(~trains[listed], stable=True)[:, :k], axis=1)
+    return voters, ~trains[voters[:, -1]] | (voters.shape[1] < k)
+
+
+def _tally(
+    block: Block, alike: Sequence[Trial], rows: np.ndarray, voters: np.ndarray, seconds: float
+) -> Iterator[Outcome]:
+    split = alike[0].split
+    trained_codes = np.flatnonzero(split.training_sizes(block.shape.class_sizes))
+    tallies = (block.codes[voters][:, :, None] == trained_codes).cumsum(axis=1)
+    class_names = block.shape.within(split).class_names
+    for trial in alike:
+        n_voters = min(trial.params["k"], voters.shape[1])
+        yield Outcome(trial, rows, class_names, tallies[:, n_voters - 1] / n_voters, seconds)
 
 
 def _nearest_rows(queries: np.ndarray, points: np.ndarray, k: int) -> np.ndarray:

@@ -28,4 +28,6 @@ def build_session(
     builder = SparkSession.builder.appName("taxaforge")
     if master:
         builder = builder.master(master)
+        # Short Python tasks start sooner this way, but cluster folders can be too long for it.
+        builder = builder.config("spark.python.unix.domain.socket.enabled", master[:6] == "local[")
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()

@@ -178,6 +178,16 @@ def test_voting_inside_a_block_and_by_join_agree_with_brute_force(matrix):
     assert list(found.sort_values("sample_id").predicted) == list(expected)
 
 
+def test_shortlists_that_copies_fill_with_test_samples_are_searched_again(spark):
+    rows = [("d", f"{no:03}", "ab"[no % 2], no // 2, [float(no // 90)]) for no in range(120)]
+    copies = spark.createDataFrame(rows, ["dataset", "sample_id", "label", "position", "values"])
+    results = []
+    for block_rows in (1000, 50):
+        with Blocks.of(copies, block_rows) as data:
+            results.append(rows_of(fit_and_predict(data, trials_of(knn={}))))
+    assert_same_rows(*results)
+
+
 def trials_of(**params_by_name: dict) -> list[Trial]:
     return [
         Trial(Candidate(number, SCALERS["log1p"], CLASSIFIERS[name].with_params(**params)), split)
