@@ -1,14 +1,16 @@
 """The leaf blocks of an HTML page, with the features by which main text is told from the rest.
 
-A leaf block is the text between two boundaries of block elements. Pages on the web are rarely
-well formed, so elements may be left open and stray end tags are ignored.
+A leaf block is the text between two boundaries of block elements, or two line breaks in a row.
+Pages are rarely well formed, so elements may be left open and stray end tags are ignored.
 """
 
 from __future__ import annotations
 
 import html
+import math
 import re
 from collections import Counter
+from dataclasses import dataclass
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -17,13 +19,15 @@ _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img input ins kbd mark nobr q ruby s "
     "samp small span strike strong sub sup time tt u var wbr".split()
 )
-_VOID = frozenset("area base col embed hr link meta param source track".split())
+_VOID = frozenset("area base br col embed hr link meta param source track".split())
+# Elements whose blocks belong with the paragraphs around them.
+_GROUPING = frozenset("blockquote dl figure li ol table tbody tfoot thead tr ul".split())
 # Elements that a following one ends without an end tag.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
 _ENDED_BY |= {"td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}, "head": {"body"}}
 
 # What tags, and the words in class names, ids and roles, say about the text inside.
-MAIN, PERIPHERY = "region:main", "region:periphery"
+MAIN, PERIPHERY, DISCUSSION = "region:main", "region:periphery", "region:discussion"
 _PERIPHERY_TAGS = frozenset("aside button dialog footer label menu nav select".split())
 _MAIN_WORDS = frozenset("article body content entry main post story".split())
 _PERIPHERY_WORDS = frozenset(
@@ -48,46 +52,65 @@ _TOKEN = re.compile(
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""^(?:[^"']|"[^"]*"|'[^']*')*?\shidden(?![\w-])|display\s*:\s*none""")
+_DISCUSSION = re.compile(r"(?i)(?:\d+ |reader |leave a )?(?:comments?|repl(?:y|ies))[\d ():]*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_WHITE_SPACE = re.compile(r"[\t-\r ]{2,}|[\t-\r]")
 
 
 class Block(NamedTuple):
-    """A leaf block: its text, the features of its ancestors, and its characters inside links."""
+    """A leaf block: its text, the features of its ancestors, and its characters inside links.
+
+    ``container`` is the element that holds it together with its fellow paragraphs.
+    """
 
     text: str
     ancestry: frozenset[str]
     parent: str
     link_chars: int
+    container: _Element
+
+
+@dataclass(eq=False, slots=True)
+class _Element:
+    """An element that holds the blocks from ``first`` up to ``end``."""
+
+    tag: str
+    ancestry: frozenset[str]
+    container: _Element | None
+    first: int
+    end: float = math.inf
 
 
 def leaf_blocks(page: str) -> list[Block]:
     """The blocks in page order, with references decoded and white space made single spaces."""
     blocks: list[Block] = []
-    stack, n_open = [("", frozenset[str]())], Counter()
-    pieces, link_chars, in_link = [], 0, False
+    stack, n_open = [_Element("", frozenset(), None, 0)], Counter()
+    pieces, link_chars, in_link, after_break = [], 0, False, False
 
     def end_block() -> None:
         nonlocal link_chars
-        if pieces and (text := _WHITE_SPACE.sub(" ", "".join(pieces)).strip()):
-            blocks.append(Block(text, stack[-1][1], stack[-1][0], link_chars))
+        if pieces and (text := " ".join("".join(pieces).split())):
+            own = stack[-1]
+            blocks.append(Block(text, own.ancestry, own.tag, link_chars, own.container or own))
         pieces.clear()
         link_chars = 0
 
     def close() -> str:
-        closed, _ = stack.pop()
-        n_open[closed] -= 1
-        return closed
+        closed = stack.pop()
+        closed.end = len(blocks)
+        n_open[closed.tag] -= 1
+        return closed.tag
 
     for text, _, slash, tag, attributes in _TOKEN.findall(page):
         tag = tag.lower()
         if text:
             pieces.append(html.unescape(text))
             link_chars += in_link * len(text.strip())
+            after_break &= text.isspace()
         elif tag == "a":
             in_link = not slash
-        elif tag == "br":
+        elif tag == "br" and not after_break:
             pieces.append(" ")
+            after_break = True
         elif not tag or tag in _INLINE:
             continue
         elif slash:
@@ -97,15 +120,27 @@ def leaf_blocks(page: str) -> list[Block]:
                 pass
         else:
             end_block()
-            while stack[-1][0] == "p" or tag in _ENDED_BY.get(stack[-1][0], ()):
+            while tag != "br" and (stack[-1].tag == "p" or tag in _ENDED_BY.get(stack[-1].tag, ())):
                 close()
             if tag not in _VOID:
-                stack.append((tag, _ancestry(stack[-1][1], tag, attributes)))
+                outer = stack[-1]
+                container = outer.container if outer.tag in _GROUPING else outer
+                ancestry = _ancestry(outer.ancestry, tag, attributes)
+                stack.append(_Element(tag, ancestry, container, len(blocks)))
                 n_open[tag] += 1
     end_block()
     return blocks
 
 
+def _densest(blocks: list[Block]) -> _Element | None:
+    """The container with the most plain text. One that also has a main heading counts threefold."""
+    chars = Counter()
+    for block in blocks:
+        chars[block.container] += len(block.text) - block.link_chars
+    headed = {block.container for block in blocks if block.parent == "h1"}
+    return max(chars, key=lambda own: chars[own] * (3 if own in headed else 1), default=None)
+
+
 def core_region(blocks: list[Block]) -> set[str]:
     """The features of the narrowest region that a page's markup calls its main one, if any."""
     regions = [{MAIN, "in:article"}, {MAIN, "in:main"}, {MAIN}]
@@ -114,8 +149,9 @@ def core_region(blocks: list[Block]) -> set[str]:
 
 def block_features(blocks: list[Block]) -> list[list[str]]:
     """The names of the features that hold for each block of one page."""
-    core, features = core_region(blocks), []
-    for number, (text, ancestry, parent, link_chars) in enumerate(blocks):
+    core, densest, features = core_region(blocks), _densest(blocks), []
+    discussion_end = 0
+    for number, (text, ancestry, parent, link_chars, container) in enumerate(blocks):
         own = [
             *ancestry,
             f"parent:{parent}",
@@ -126,6 +162,12 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
         ]
         if not core <= ancestry:
             own.append("region:outside")
+        if not core and not densest.first <= number < densest.end:
+            own.append("region:sparse")
+        if parent in ("h2", "h3", "h4") and _DISCUSSION.fullmatch(text):
+            discussion_end = container.end
+        if number < discussion_end:
+            own.append(DISCUSSION)
         if "©" in text:
             own.append("text:copyright")
         features.append(own)

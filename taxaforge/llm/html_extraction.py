@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from taxaforge.llm.corpus import map_each_text, text_or_empty
 from taxaforge.llm.crf import ChainCrf
-from taxaforge.llm.html_blocks import MAIN, block_features, core_region, leaf_blocks
+from taxaforge.llm.html_blocks import DISCUSSION, MAIN, block_features, core_region, leaf_blocks
 from taxaforge.llm.page_layouts import layout_pages
 from taxaforge.workspace import literal_table
 
 BLOCK_SEPARATOR = "\n\n"
 
 
-def train_extractor(pages: DataFrame, max_pages: int = 300, n_layouts: int = 400) -> ChainCrf:
+def train_extractor(pages: DataFrame, max_pages: int = 300, n_layouts: int = 520) -> ChainCrf:
     """Fit the model on at most ``max_pages`` of ``pages`` and ``n_layouts`` built-in pages.
 
     A page is labelled by its ``main_text``, in the form that ``extract_main_text`` returns. Where
@@ -57,14 +57,15 @@ def extract_main_text(pages: DataFrame, model: ChainCrf) -> DataFrame:
 
 def _example(page: bytes, main_text: str | None) -> tuple[list[list[str]], list[int]]:
     blocks = leaf_blocks(page.decode(errors="replace"))
+    features = [sorted(names) for names in block_features(blocks)]
     if main_text is not None:
         wanted = set(main_text.split(BLOCK_SEPARATOR))
         labels = [int(block.text in wanted) for block in blocks]
     elif (core := core_region(blocks)) > {MAIN}:
-        labels = [int(core <= block.ancestry) for block in blocks]
+        labels = [int(core.issubset(names) and DISCUSSION not in names) for names in features]
     else:
         return [], []
-    return [sorted(names) for names in block_features(blocks)], labels
+    return features, labels
 
 
 def _extract(model: ChainCrf, page: bytes) -> tuple[str, int, int]:

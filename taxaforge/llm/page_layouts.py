@@ -19,6 +19,10 @@ _FRAMES = [
     "{top}<div>{story}</div>{extra}{bottom}",
     "<table><tr><td>{links}</td><td>{story}</td></tr></table>{bottom}",
     '<form>{top}<div id="main"><article>{story}</article><div>{9-80}.</div></div></form>',
+    "<div><p>{9-40}.</p></div>{links}<div>{story}</div><div><h3>{1-3}</h3><p>{8-60}.</p></div>",
+    "<div><div>{story}</div><div><div><b>{1-2}</b><p>{5-70}.</p></div><p>{5-50}.</p></div></div>",
+    "<table><tr><td>{story}<td>{links}<p>{8-50}.</p><tr><td colspan=2>{5-50}.</table>",
+    "{top}<main><div>{story}</div><div><h3>2 comments</h3><p>{5-70}.<p>{5-70}.</div></main>",
     "{story}",
 ]
 _PARTS = {

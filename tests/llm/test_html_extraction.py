@@ -27,6 +27,8 @@ LAYOUTS = [
     f"<div class=content-sidebar-wrap><article>{STORY}</article><aside>{OTHER}</aside></div>",
     f"<div class=content><article>{STORY}</article><div class=x7><p>{OTHER}</p></div></div>",
     f"<article>{STORY}<section><article><p>{OTHER}</p></article></section></article>",
+    f"<div class=a1>{MENU}</div><div class=b2>{STORY}</div><div class=c3><p>{OTHER}</p></div>",
+    f"<table><tr><td><p>{OTHER}</p>{MENU}<td>{STORY}<tr><td>{OTHER}</table>",
 ]
 
 
@@ -82,9 +84,10 @@ def test_empty_table(spark):
 def test_blocks_hold_decoded_text_and_no_markup():
     page = (
         "<title>t</title><script>a='</p>'</script><STYLE>p{}</STYLE><P title='a>b'>x &lt;b&gt;"
-        "&amp;amp; &#233;\n\t<B>y</B>z<br>1 < 2<!-- <p>no --><svg/></p>tail<!-- never closed"
+        "&amp;amp; &#233;\n\t<B>y</B>z<br>1 < 2<!-- <p>no --><svg/></p>"
+        "tail<br> <br>&nbsp;end<!-- never closed"
     )
-    assert [block.text for block in leaf_blocks(page)] == ["x <b>&amp; é yz 1 < 2", "tail"]
+    assert [block.text for block in leaf_blocks(page)] == ["x <b>&amp; é yz 1 < 2", "tail", "end"]
 
 
 def score(model, features, labels):
