@@ -55,6 +55,11 @@ distribution."""
 _BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names of its contributors
 may be used to endorse or promote products derived from this software without specific prior written
 permission."""
+_MIT_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR
+PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY
+CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING
+FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
 _APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this
 file except in compliance with the License. You may obtain a copy of the License at
 http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in
@@ -83,6 +88,7 @@ means."""
 
 TEMPLATES = (
     Template("MIT", _MIT),
+    Template("MIT", f"{_MIT} {_MIT_DISCLAIMER}"),
     Template("ISC", _ISC),
     Template("BSD-2-Clause", _BSD),
     Template("BSD-3-Clause", f"{_BSD} {_BSD_THIRD_CLAUSE}"),

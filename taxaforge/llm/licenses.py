@@ -42,7 +42,9 @@ def find_licenses(
     """
     wordings = _bigram_sets([template.text for template in templates])
     vocabulary = np.unique(np.concatenate(wordings))
-    scanned = store(map_texts(keyed_texts(docs), partial(_passages, vocabulary), _PASSAGES))
+    shortest = comparable_sizes(min(map(len, wordings)), min_percent).start
+    find_passages = partial(_passages, vocabulary, shortest)
+    scanned = store(map_texts(keyed_texts(docs), find_passages, _PASSAGES))
     scanned = scanned.withColumn("key", F.struct(*KEY))
     passages = scanned.select("key", F.inline("passages")).withColumn("size", F.size("bigrams"))
 
@@ -126,7 +128,7 @@ def _bigram_sets(texts: Sequence[str]) -> list[np.ndarray]:
     return [np.unique(_normalised([text.encode()]).windows(2)[1].view(np.int64)) for text in texts]
 
 
-def _passages(vocabulary: np.ndarray, texts: list[bytes]) -> Columns:
+def _passages(vocabulary: np.ndarray, shortest: int, texts: list[bytes]) -> Columns:
     """The runs of template bigrams: across short gaps, without gaps, and within one line."""
     words = _normalised(texts)
     firsts, bigrams = words.windows(2)
@@ -148,7 +150,7 @@ def _passages(vocabulary: np.ndarray, texts: list[bytes]) -> Columns:
             (run[0], run[-1])
             for usable, gap in ((every, _MAX_GAP), (every, 0), (in_line, 0))
             for run in np.split(usable, np.flatnonzero(np.diff(own[usable]) > gap + 1) + 1)
-            if len(run)
+            if len(run) and own[run[-1]] - own[run[0]] + 1 >= shortest
         }
         for first, last in sorted(runs):
             distinct = np.unique(bigrams[own[first] : own[last] + 1])
