@@ -183,7 +183,8 @@ def _vote_on_lists(
         bounds = np.cumsum([0, *(len(list(alike)) for _, alike in itertools.groupby(kinds))])
         for start, end in itertools.pairwise(bounds):
             rows = batch[start:end]
-            asking, listed = _as_block(rows, rows), _as_block(rows, rows["listed"].flatten())
+            neighbours = pa.RecordBatch.from_struct_array(rows["listed"].flatten())
+            asking, listed = _as_block(rows, rows), _as_block(rows, neighbours)
             places = np.arange(len(listed.codes)).reshape(len(rows), -1)
             trials = by_search[rows["candidate_no"][0].as_py()]
             seconds = np.mean(rows["seconds"]) * asking.shape.n_samples
@@ -196,9 +197,8 @@ def _vote_on_lists(
                     yield found.set_column(len(SUBJECT + FIT_FACTS), "predicted", labels)
 
 
-def _as_block(rows: pa.RecordBatch, samples: pa.RecordBatch | pa.StructArray) -> Block:
+def _as_block(rows: pa.RecordBatch, samples: pa.RecordBatch) -> Block:
     """Some ``samples`` of the dataset of ``rows`` as a block without values, for its folds."""
-    samples = pa.record_batch(samples)
     columns = {
         "sample_ids": rows["sample_id"],
         "labels": samples["label"],
