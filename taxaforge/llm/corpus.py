@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from taxaforge.operators.joins import Lookup
-from taxaforge.workspace import ship_package
+from taxaforge.workspace import ship_package, store
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -33,6 +33,7 @@ PORTION_BYTES = 2**20
 # The entry by which a function over texts says which text each of its result rows belongs to.
 TEXT_INDEX = "text_index"
 _ROWS_PER_BATCH = 64
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Columns = Mapping[str, Sequence | np.ndarray | pa.Array]
 
@@ -69,6 +70,17 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return attach(rows, keys, "left_anti", ["key"]).select("row.*")
 
 
+def settle(frame: DataFrame) -> DataFrame:
+    """``store``, and have Spark free the shuffle files at once, since the table supersedes them."""
+    settings = frame.sparkSession.conf
+    before = settings.get(_FREE_SHUFFLES)
+    settings.set(_FREE_SHUFFLES, "true")
+    try:
+        return store(frame)
+    finally:
+        settings.set(_FREE_SHUFFLES, before)
+
+
 def fold_case(text: Column) -> Column:
     """Lower-case A to Z and nothing else. Pure ASCII takes the much faster built-in."""
     letters = "abcdefghijklmnopqrstuvwxyz"

@@ -19,11 +19,13 @@ from __future__ import annotations
 
 import hashlib
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from taxaforge.functions.hashing import mix
 from taxaforge.functions.numeric import ceil_div, hash_bucket
 from taxaforge.llm.corpus import (
     KEY,
@@ -33,9 +35,10 @@ from taxaforge.llm.corpus import (
     keyed_texts,
     map_each_text,
     map_texts,
+    settle,
 )
-from taxaforge.llm.words import Words, mix, ranges, slide
-from taxaforge.workspace import checkpoint, store
+from taxaforge.llm.words import Words, ranges, slide
+from taxaforge.operators.joins import Lookup
 
 # A text that very many spans point to is handed to several tasks, with this many spans each.
 SPANS_PER_ROW = 4096
@@ -57,21 +60,7 @@ def repeated_spans(docs: DataFrame, k: int = 50) -> DataFrame:
     an id are one document, and so never each other's source. A row without an id neither has nor
     is a source. Other columns are ignored, and an empty table gives an empty result.
     """
-    texts = keyed_texts(docs).where(F.col("doc_id").isNotNull())
-    paths = store(map_texts(texts, partial(_paths, k), _PATH_SCHEMA))
-    traced = _with_sources(store(paths.join(_shared_minimizers(paths), "minimizer")))
-    is_repeat = F.col("source_id") < F.col("doc_id")
-
-    branching = (
-        traced.where(F.col("branches") & ~is_repeat)
-        .groupBy(*KEY)
-        .agg(F.collect_set("start").alias("starts"))
-    )
-    edges = map_texts(
-        attach(texts, branching, "inner"), partial(_edges, k), _PATH_SCHEMA, ["starts"]
-    )
-    repeats = traced.drop("branches").unionByName(_with_sources(store(edges))).where(is_repeat)
-    return _verified(texts, checkpoint(_compact(repeats, k)))
+    return _search(keyed_texts(docs), k).spans
 
 
 def remove_repeated_spans(docs: DataFrame, k: int = 50) -> DataFrame:
@@ -80,10 +69,42 @@ def remove_repeated_spans(docs: DataFrame, k: int = 50) -> DataFrame:
     That is the words outside all ``repeated_spans``, joined by single spaces; it is empty for a
     null text. A repeated row comes back as often as it was given.
     """
-    spans = repeated_spans(docs, k).groupBy(*KEY)
-    cuts = spans.agg(F.sort_array(F.collect_set(F.array("start", "length"))).alias("cuts"))
-    marked = attach(keyed_texts(docs), cuts, "left").drop("text_hash")
-    return map_each_text(marked, _cut, "n_words long, n_removed long, text string", ["cuts"])
+    spans, involved, others = _search(keyed_texts(docs), k)
+    cuts = F.sort_array(F.collect_set(F.array("start", "length"))).alias("cuts")
+    marked = involved.join(spans.groupBy(*KEY).agg(cuts), KEY, "left")
+    rows = marked.unionByName(others, allowMissingColumns=True).drop("text_hash")
+    return map_each_text(rows, _cut, "n_words long, n_removed long, text string", ["cuts"])
+
+
+class _Findings(NamedTuple):
+    """The spans, the texts that share any minimizer, and the texts that share none."""
+
+    spans: DataFrame
+    involved: DataFrame
+    others: DataFrame
+
+
+def _search(texts: DataFrame, k: int) -> _Findings:
+    identified = texts.where(F.col("doc_id").isNotNull())
+    paths = settle(map_texts(identified, partial(_paths, k), _PATH_SCHEMA))
+    shared = settle(paths.join(_shared_minimizers(paths), "minimizer"))
+    # Set aside once, so that the steps which read words again move only these texts.
+    holders = Lookup(shared.select(*KEY).distinct(), KEY).hinted
+    involved = settle(texts.join(holders, KEY, "left_semi"))
+
+    traced = settle(shared.join(_first_occurrences(shared), _PATH, "left").drop(*_PATH))
+    is_repeat = (F.col("source_id") < F.col("doc_id")).eqNullSafe(True)
+    branching = (
+        traced.where(F.col("branches") & ~is_repeat)
+        .groupBy(*KEY)
+        .agg(F.collect_set("start").alias("starts"))
+    )
+    apart = map_texts(involved.join(branching, KEY), partial(_edges, k), _PATH_SCHEMA, ["starts"])
+    edges = settle(apart)
+    traced_edges = edges.join(_first_occurrences(edges), _PATH).drop(*_PATH)
+    repeats = settle(traced.drop("branches").unionByName(traced_edges).where(is_repeat))
+    spans = _verified(involved, settle(_compact(repeats, k)))
+    return _Findings(spans, involved, texts.join(holders, KEY, "left_anti"))
 
 
 class _Walks:
@@ -133,22 +154,24 @@ def _shared_minimizers(paths: DataFrame) -> DataFrame:
         (F.min("doc_id") < F.max("doc_id")).alias("is_shared"),
         (F.min("path") < F.max("path")).alias("branches"),
     )
-    return store(summary.where("is_shared").drop("is_shared"))
+    return settle(summary.where("is_shared").drop("is_shared"))
 
 
-def _with_sources(paths: DataFrame) -> DataFrame:
-    """Add the coordinates of every path's first occurrence.
+def _first_occurrences(paths: DataFrame) -> DataFrame:
+    """The coordinates of the first occurrence of every path that several documents hold.
 
-    The first occurrences are pre-aggregated and stored, which leaves a plain join of two tables
-    whose hot paths adaptive execution splits over many tasks.
+    They are pre-aggregated and stored, which leaves a plain join of two tables whose hot paths
+    adaptive execution splits over many tasks.
     """
     place = F.struct(
         F.col("doc_id").alias("source_id"),
         F.col("text_hash").alias("source_hash"),
         F.col("start").alias("source_start"),
     )
-    firsts = paths.groupBy(*_PATH).agg(F.min(place).alias("first")).select(*_PATH, "first.*")
-    return store(paths.join(store(firsts), _PATH).drop(*_PATH))
+    extremes = paths.groupBy(*_PATH).agg(F.min(place).alias("first"), F.max("doc_id").alias("last"))
+    return settle(
+        extremes.where(F.col("first.source_id") < F.col("last")).select(*_PATH, "first.*")
+    )
 
 
 def _compact(repeats: DataFrame, k: int) -> DataFrame:
@@ -180,7 +203,7 @@ def _compact(repeats: DataFrame, k: int) -> DataFrame:
 def _verified(texts: DataFrame, spans: DataFrame) -> DataFrame:
     """The spans whose words have the same SHA-256 at their own and their source's coordinates."""
     here, there = [*KEY, "start", "length"], [*_SOURCE_KEY, "source_start", "length"]
-    places = store(spans.select(*here).union(spans.select(*there)).distinct())
+    places = settle(spans.select(*here).union(spans.select(*there)).distinct())
     n_rows = places.groupBy(*KEY).agg(ceil_div(F.count("*"), SPANS_PER_ROW).alias("n_rows"))
     row = hash_bucket(F.coalesce("n_rows", F.lit(1)), "start", "length")
     requests = (
@@ -190,8 +213,7 @@ def _verified(texts: DataFrame, spans: DataFrame) -> DataFrame:
         .drop("row")
     )
     schema = "start int, length int, digest binary"
-    digests = store(map_texts(attach(texts, requests, "inner"), _digests, schema, ["places"]))
-    digests = digests.distinct()
+    digests = settle(map_texts(texts.join(requests, KEY), _digests, schema, ["places"]).distinct())
     return (
         spans.join(digests, here)
         .join(digests.toDF(*there, "digest"), [*there, "digest"], "left_semi")
