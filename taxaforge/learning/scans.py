@@ -7,6 +7,7 @@ only model-sized results ever come together in one place.
 
 from __future__ import annotations
 
+import gc
 import itertools
 import math
 import pickle
@@ -14,7 +15,7 @@ import time
 from collections import defaultdict
 from collections.abc import Callable, Generator, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
+from functools import cache, partial
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -157,7 +158,17 @@ def _served(read: Callable, orders: _Orders, stored: tuple) -> Iterator[tuple]:
             yield fit_no, request, values, targets, memo
 
 
+@cache
+def _freeze_imports() -> None:
+    """Workers collect garbage after every task, which takes longer than a short scan itself.
+
+    Nearly all of that time goes into the objects of imported modules, so those are exempted.
+    """
+    gc.freeze()
+
+
 def _measure(read: Callable, orders: _Orders, stored: tuple) -> _Answers:
+    _freeze_imports()
     answers, started = {}, time.thread_time()
     for fit_no, request, *rows in _served(read, orders, stored):
         totals, finished = request.answer(*rows), time.thread_time()
