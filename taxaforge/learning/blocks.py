@@ -7,11 +7,12 @@ serves every fold, scaler and parameter setting from it.
 
 from __future__ import annotations
 
+import gc
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from functools import cached_property, partial, reduce
+from functools import cache, cached_property, partial, reduce
 from itertools import chain
 from typing import NamedTuple, TypeVar
 
@@ -424,7 +425,17 @@ def _in_turn(blocks: DataFrame, number: str, n_partitions: int) -> DataFrame:
     return blocks.repartitionById(n_partitions, partition)
 
 
+@cache
+def _freeze_imports() -> None:
+    """Workers collect garbage after every task, which takes longer than a short scan itself.
+
+    Nearly all of that time goes into the objects of imported modules, so those are exempted.
+    """
+    gc.freeze()
+
+
 def _read_blocks(shared_scalings: Broadcast | None, batch: pa.RecordBatch) -> Iterator[Block]:
+    _freeze_imports()
     for cells in zip(*batch.columns):
         row = dict(zip(batch.schema.names, cells))
         scalings = row.get("scalings")
