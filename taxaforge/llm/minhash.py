@@ -14,8 +14,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from taxaforge.functions.arrow import to_lists
+from taxaforge.functions.hashing import mix
 from taxaforge.llm.corpus import Columns
-from taxaforge.llm.words import CASE_FOLDED, Words, mix, slide
+from taxaforge.llm.words import CASE_FOLDED, Words, slide
 
 SKETCH_SCHEMA = "n_shingles long, set_hash binary, signature array<long>, buckets array<long>"
 SET_SCHEMA = "shingles array<long>"
@@ -77,10 +78,10 @@ class MinHash:
         return reduce(add, map(in_word, range(self.n_minima * self.bits // 64)))
 
     def count_differing_rows(self, signature: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """``count_differing`` inside a task, for one signature against a matrix of them."""
+        """``count_differing`` inside a task, for arrays of signatures that broadcast."""
         unequal = (signature ^ others).view(np.uint64)
         folded = reduce(or_, (unequal >> np.uint64(shift) for shift in range(self.bits)))
-        return np.bitwise_count(folded & self._lowest_bits).sum(axis=1)
+        return np.bitwise_count(folded & self._lowest_bits).sum(axis=-1)
 
     def sets(self, texts: list[bytes]) -> Columns:
         """The columns of ``SET_SCHEMA``: every text's distinct shingle hashes."""
@@ -91,7 +92,8 @@ class MinHash:
     def sketches(self, texts: list[bytes]) -> Columns:
         """The columns of ``SKETCH_SCHEMA``. Bands hash whole minima; signatures keep low bits."""
         sets = self._shingle_sets(texts)
-        minima = self._minima(sets)
+        # A product's low bits ignore its factors' high ones, so each minimum is scrambled first.
+        minima = mix(self._minima(sets), np.arange(self.n_minima))
         buckets = np.tile(np.arange(self.n_bands), (len(sets), 1))
         for row in range(self.band_rows):
             buckets = mix(buckets, minima[:, row :: self.band_rows])

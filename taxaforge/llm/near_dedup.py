@@ -6,8 +6,9 @@ bucket, so a group of a million copies costs a million rows:
 
 1. Documents with equal sets are linked to the first of them, which alone goes on.
 2. Every member of a bucket is compared with the bucket's first. This joins most groups.
-3. Buckets that still hold several groups are cut into tiles of bounded size. A task compares the
-   members of different groups in a tile and returns only links that join two groups.
+3. Buckets that still hold several groups are cut into tiles of bounded size. The signatures of a
+   tile tell which members may have a partner in another group. Only their sets are fetched, and
+   only links that join two groups come back.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ from taxaforge.workspace import checkpoint, store
 # which bounds the number of members as well.
 BLOCK_SHINGLES = 500_000
 _MEMBER_SHINGLES = 200
+_SEAT = ["doc_id", "group", "block", "partner"]
+_ROWS_AT_ONCE = 64
 
 
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -130,9 +133,11 @@ def _tiles(members: DataFrame) -> DataFrame:
     tile = F.struct("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
     return (
         members.join(checkpoint(layouts.where(n_light > 0)), "bucket")
-        .withColumn("block", F.when(is_heavy, heavy_block).otherwise(hash_bucket(n_light, "doc_id")))
+        .withColumn(
+            "block", F.when(is_heavy, heavy_block).otherwise(hash_bucket(n_light, "doc_id"))
+        )
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
-        .select(tile.alias("tile"), "doc_id", "group", "block", "partner")
+        .select(tile.alias("tile"), *_SEAT)
     )
 
 
@@ -140,10 +145,39 @@ def _bridges(
     tiles: DataFrame, signatures: DataFrame, sets: DataFrame, minhash: MinHash
 ) -> DataFrame:
     """Links ``(low, high)`` between groups, enough to join all that any tile shows connected."""
-    member = F.struct("group", "block", "partner", "signature", "shingles")
-    filled = tiles.join(signatures, "doc_id").join(sets, "doc_id")
-    gathered = filled.groupBy("tile").agg(F.collect_list(member).alias("members")).drop("tile")
-    return checkpoint(gathered.mapInArrow(partial(_bridge_tiles, minhash), "low long, high long"))
+
+    def gathered(seats: DataFrame) -> DataFrame:
+        members = F.collect_list(F.struct(*seats.drop("tile").columns)).alias("members")
+        return seats.groupBy("tile").agg(members).drop("tile")
+
+    signed = gathered(tiles.join(signatures, "doc_id"))
+    # The same few documents tend to meet in several bands, and are compared only once.
+    hopeful = signed.mapInArrow(partial(_narrow_tiles, minhash), signed.schema).distinct()
+    named = hopeful.withColumn("tile", F.unhex(F.md5(F.to_json("members"))))
+    filled = gathered(named.select("tile", F.inline("members")).join(sets, "doc_id"))
+    return checkpoint(filled.mapInArrow(partial(_bridge_tiles, minhash), "low long, high long"))
+
+
+def _plausible_pairs(minhash: MinHash, members: pa.StructArray) -> np.ndarray:
+    """Which members of a tile are due to meet there, and pass the estimate."""
+    groups, blocks, partners = (members.field(name).to_numpy() for name in _SEAT[1:])
+    signatures = to_matrix(members.field("signature"))
+    plausible = (groups[:, None] != groups) & (partners[:, None] == blocks)
+    for first in range(0, len(members), _ROWS_AT_ONCE):
+        rows = slice(first, first + _ROWS_AT_ONCE)
+        n_differing = minhash.count_differing_rows(signatures[rows, None], signatures)
+        plausible[rows] &= minhash.is_plausible(n_differing)
+    return plausible
+
+
+def _narrow_tiles(minhash: MinHash, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut every tile down to the members that have a plausible partner."""
+    for batch in batches:
+        tiles = [tile.values for tile in batch["members"]]
+        kept = [own.filter(_plausible_pairs(minhash, own).any(axis=1)) for own in tiles]
+        bounds = np.unique(np.cumsum([0, *map(len, kept)], dtype=np.int32))
+        members = pa.concat_arrays([own.sort(by="doc_id") for own in kept])
+        yield pa.record_batch({"members": pa.ListArray.from_arrays(bounds, members)})
 
 
 def _bridge_tiles(minhash: MinHash, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,16 +188,13 @@ def _bridge_tiles(minhash: MinHash, batches: Iterable[pa.RecordBatch]) -> Iterat
 
 
 def _bridge_tile(minhash: MinHash, members: pa.StructArray) -> Iterator[tuple[int, int]]:
-    groups, blocks, partners = (np.array(members.field(n)) for n in ("group", "block", "partner"))
-    signatures = to_matrix(members.field("signature"))
+    groups, plausible = np.array(members.field("group")), _plausible_pairs(minhash, members)
     sizes = members.field("shingles").value_lengths().to_numpy().astype(np.int64)
     starts = np.cumsum(sizes) - sizes
     codes = members.field("shingles").flatten().dictionary_encode().indices.to_numpy()
     is_own = np.zeros(len(codes), bool)
     for one in range(1, len(members)):
-        others = np.flatnonzero((groups[:one] != groups[one]) & (blocks[:one] == partners[one]))
-        n_differing = minhash.count_differing_rows(signatures[one], signatures[others])
-        others = others[minhash.is_plausible(n_differing)]
+        others = np.flatnonzero(plausible[one, :one] & (groups[:one] != groups[one]))
         if not len(others):
             continue
         own, lengths = codes[starts[one] : starts[one] + sizes[one]], sizes[others]
