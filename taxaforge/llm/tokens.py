@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from functools import cache, partial
+from collections.abc import Callable
+from functools import cache, cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,13 +12,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from taxaforge.llm.corpus import TEXT_INDEX, Columns, keyed_texts, map_texts
+from taxaforge.llm.corpus import BATCH_BYTES, TEXT_INDEX, Columns, keyed_texts, map_texts
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-MAX_KNOWN_WORDS = 1_000_000
+MAX_KNOWN_WORDS = 1_200_000
 
-_PORTION_BYTES = 8 * 2**20
+# Every portion is matched against all known words, so batches are left whole.
+_PORTION_BYTES = 2 * BATCH_BYTES
 _WORDS_PER_CALL = 256
+_ID_LISTS = pa.list_(pa.uint32())
 
 
 def token_pieces(
@@ -36,37 +39,66 @@ def token_pieces(
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
     return map_texts(
         keyed_texts(docs).drop("text_hash"),
-        partial(_pieces, path, max_tokens, end_id),
+        partial(_pieces, Encoder(path), max_tokens, end_id),
         "piece int, start long, length long, ids binary",
         portion_bytes=_PORTION_BYTES,
     )
 
 
+class KnownWords:
+    """The ids of the first words that a worker meets, among which are the frequent ones."""
+
+    def __init__(self):
+        self.words, self.ids = pa.chunked_array([], pa.string()), pa.chunked_array([], _ID_LISTS)
+
+    def look_up(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.ListArray:
+        """The ids of distinct ``words``, of which only the unknown ones are encoded."""
+        places = pc.index_in(self.words, words)
+        known = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(words)), known)
+        new = words.take(unknown)
+        calls = range(0, len(new), _WORDS_PER_CALL)
+        encoded = [encode(new.slice(first, _WORDS_PER_CALL)) for first in calls]
+        learnt = pa.chunked_array(encoded, _ID_LISTS).combine_chunks()
+        found = pa.concat_arrays([*self.ids.filter(places.is_valid()).chunks, learnt])
+        if len(new) and len(self.words) < MAX_KNOWN_WORDS:
+            self.words = pa.chunked_array([*self.words.chunks, new])
+            self.ids = pa.chunked_array([*self.ids.chunks, learnt])
+        return found.take(np.argsort(np.append(known, unknown)))
+
+
+@cache
+def _known_words(_tokenizer_file: str) -> KnownWords:
+    return KnownWords()
+
+
 class Encoder:
-    """A tokenizer that remembers the ids of words, if it is of the kind that drops white space."""
+    """A tokenizer that goes word by word, if it is of the kind that drops white space.
+
+    Each task loads the tokenizer anew, and only the known words outlast it.
+    """
 
     def __init__(self, path: str):
+        self.path = path
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
         # Spark already keeps every core busy.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_file(path)
+        return Tokenizer.from_file(self.path)
+
+    @cached_property
+    def is_wordwise(self) -> bool:
         probe = " One two,\tit's\r\n\n3  four "
-        by_word = [token for word in probe.split() for token in self._ids(word)]
-        self.is_wordwise = self._ids(probe).tolist() == by_word
-        self.words = pa.array([], pa.string())
-        self.word_ids = pa.array([], pa.list_(pa.uint32()))
+        return self._ids(probe).tolist() == [n for word in probe.split() for n in self._ids(word)]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if not self.is_wordwise:
             return [self._ids(text) for text in texts]
         split = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
-        n_known = len(self.words)
-        coded = pa.concat_arrays([self.words, split.flatten()]).dictionary_encode()
-        new = range(n_known, len(coded.dictionary), _WORDS_PER_CALL)
-        learnt = [self._ids_of_each(coded.dictionary.slice(at, _WORDS_PER_CALL)) for at in new]
-        word_ids = pa.concat_arrays([self.word_ids, *learnt])
-        # Frequent words turn up early, so the first ones are those worth remembering.
-        self.words, self.word_ids = coded.dictionary[:MAX_KNOWN_WORDS], word_ids[:MAX_KNOWN_WORDS]
-        encoded = word_ids.take(coded.indices[n_known:])
+        coded = split.flatten().dictionary_encode()
+        of_distinct = _known_words(self.path).look_up(coded.dictionary, self._ids_of_each)
+        encoded = of_distinct.take(coded.indices)
         cuts = encoded.offsets.take(split.offsets).to_numpy()
         return np.split(encoded.values.to_numpy(), cuts[1:-1])
 
@@ -80,16 +112,13 @@ class Encoder:
         ids = self._ids("~ " + " ~ ".join(strings) + " ~")
         is_mark = ids == ids[0]
         if is_mark.sum() != len(strings) + 1 or not is_mark[-1]:
-            return pa.array([self._ids(word) for word in strings], self.word_ids.type)
+            return pa.array([self._ids(word) for word in strings], _ID_LISTS)
         offsets = np.flatnonzero(is_mark) - np.arange(len(strings) + 1)
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids[~is_mark])
 
 
-_encoder_of_worker = cache(Encoder)
-
-
-def _pieces(path: str, max_tokens: int, end_id: int, texts: list[bytes]) -> Columns:
-    encoded = _encoder_of_worker(path).encode([text.decode(errors="replace") for text in texts])
+def _pieces(encoder: Encoder, max_tokens: int, end_id: int, texts: list[bytes]) -> Columns:
+    encoded = encoder.encode([text.decode(errors="replace") for text in texts])
     rows = []
     for index, own in enumerate(encoded):
         ids = np.append(own, end_id).astype("<u4")
