@@ -1,6 +1,7 @@
 """Cohort bundles, trees and classifiers."""
 
 import json
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from taxaforge.operators.cohorts import BUNDLE, HEALTH
+from taxaforge.operators.training_set import Preparation
 from taxaforge.plans import cohorts, cohorts_sql, repository_sql
 from taxaforge.plans.bundles import cohort_bundles_export, cohort_bundles_refresh
 from taxaforge.sources import matrix_files
@@ -87,6 +89,24 @@ def test_disease_lists_are_numbered_and_read_back(spark, run):
     assert listed == list(enumerate(sorted(diseases), 1))
 
 
+def test_a_disease_list_narrows_the_cohorts(spark, tmp_path):
+    data_dir = genus_repository(tmp_path, {"a": ("p", "D1", [2]), "b": ("p", "D2", [2])})
+    (tmp_path / "ids.txt").write_text("1 D2\n")
+    members = cohorts.cohort_members(spark, data_dir, str(tmp_path / "ids.txt"))
+    assert [row.run_id for row in members.collect()] == ["b"]
+
+
+def with_a_filter_that_leaves_nothing(spark, data_dir: str):
+    settings = replace(cohorts.CASE_CONTROL_COMPARISON, preparation=Preparation(prevalence=1))
+    return cohorts.cohort_model_selection(spark, data_dir, settings=settings)
+
+
+@runs(with_a_filter_that_leaves_nothing)
+def test_emptied_cohorts_are_listed_as_skipped(run):
+    assert set(run.frame.set_index(BUNDLE).index) == set(cells_by_bundle(run.data_dir))
+    assert run.frame.skipped.all() and not run.frame.n_samples.any()
+
+
 @runs(cohorts.cohort_disease_classifiers)
 def test_case_probabilities_match_one_exact_fit_per_cohort_and_fold(run):
     expected = expected_case_probabilities(run.data_dir)

@@ -158,6 +158,8 @@ def test_taxonomy_files_of_every_layout_are_read(spark, tmp_path, name, text, he
     (tmp_path / name).write_text(text)
     features = text_files.read_taxonomy_file(spark, str(tmp_path / name), "study", header)
     assert features.collect() == [("study", "007", "k__A;p__B")]
+    (levels,) = repository.lineage_split(spark, "", str(tmp_path / name), header).collect()
+    assert (levels.study, levels.phylum_name) == (Path(name).stem, "p__B")
 
 
 def test_a_cycle_in_the_taxonomy_is_an_error_and_not_a_hang(spark):
