@@ -4,6 +4,7 @@ import hashlib
 import io
 import json
 import zipfile
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pytest
@@ -33,7 +34,7 @@ def test_round_trip_with_revisits_over_many_archives(spark, tmp_path, monkeypatc
     assert tuples(read_pages(archives.union(archives)), *columns) == unordered(expected)
 
     for path, n_records in archives.collect():
-        with zipfile.ZipFile(path) as archive:
+        with zipfile.ZipFile(urlparse(path).path) as archive:
             assert archive.testzip() is None and n_records <= 5
             warc = gzip.decompress(archive.read("archive/data.warc.gz"))
             assert warc.count(b"\r\nWARC-Record-ID: <urn:uuid:") == n_records
