@@ -6,6 +6,7 @@ every length, and the pieces of that length take them in turn, so no piece meets
 
 from __future__ import annotations
 
+import math
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -16,9 +17,6 @@ from taxaforge.functions.numeric import floor_div, hash_bucket
 from taxaforge.llm.configuration_lp import Configuration, plan_bins
 from taxaforge.workspace import literal_table, store
 
-# The pieces of one length are numbered in groups of about this many, each in its own window.
-PIECES_PER_GROUP = 500
-
 _SLOTS_SCHEMA = (
     "length long, runs array<struct<first_slot: long, first_sequence: long, per_sequence: long, "
     "offset: long>>"
@@ -38,7 +36,7 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = 2048) -> DataFrame:
     stored = store(pieces.drop("sequence_id", "offset"))
     counts = _histogram(stored, max_tokens)
     # Both tables have a row per length, and the plan has a few configurations per length at most.
-    sizes = [(n, -(-count // PIECES_PER_GROUP)) for n, count in enumerate(counts.tolist()) if count]
+    sizes = [(length, math.isqrt(count)) for length, count in enumerate(counts) if count]
     groups = F.broadcast(literal_table(spark, sizes, "length long, n_groups long"))
     slots = F.broadcast(literal_table(spark, _slot_runs(plan_bins(counts)).items(), _SLOTS_SCHEMA))
 
@@ -91,7 +89,10 @@ def _slot_runs(plan: Counter[Configuration]) -> dict[int, list[tuple[int, int, i
 
 
 def _number_slots(grouped: DataFrame) -> DataFrame:
-    """Number the pieces of each length from 0, group after group."""
+    """Number the pieces of each length from 0, group after group.
+
+    Both the groups of a length and the pieces of a group are about the square root of its pieces.
+    """
     group = ["length", "group"]
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("group"))
     starts = grouped.groupBy(*group).count().select(

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from taxaforge.llm import packing, tokens
+from taxaforge.llm import tokens
 from taxaforge.llm.configuration_lp import best_fit, plan_bins
 from taxaforge.llm.packing import assemble_sequences, pack_pieces
 from taxaforge.llm.tokens import Encoder, token_pieces
@@ -19,8 +19,7 @@ def tokenizer_path(name=tokens.DEFAULT_TOKENIZER):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def test_pieces_hold_the_documents_ids_and_fill_sequences_without_gaps(spark, monkeypatch):
-    monkeypatch.setattr(packing, "PIECES_PER_GROUP", 7)
+def test_pieces_hold_the_documents_ids_and_fill_sequences_without_gaps(spark):
     texts = [prose(seed * 7 % 150 + 1, seed) for seed in range(120)]
     rows = with_odd_rows([*texts, *[texts[3]] * 60, "a " * 255, "a " * 256, prose(50_000, 1)])
     placed = pack_pieces(token_pieces(documents(spark, rows), max_tokens=256), max_tokens=256)
