@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from taxaforge.functions.numeric import hash_fraction
 from taxaforge.operators.joins import Lookup
 from taxaforge.workspace import ship_package, store
 
@@ -83,6 +84,15 @@ def settle(frame: DataFrame) -> DataFrame:
         settings.set(_FREE_SHUFFLES, before)
 
 
+def bounded_sample(frame: DataFrame, bound: int, *keys: Column | str) -> DataFrame:
+    """At most ``bound`` rows, drawn by a hash of ``keys``.
+
+    A plain limit would have every partition send that many, so the rows are thinned out first.
+    """
+    draw = hash_fraction(*keys)
+    return frame.where(draw * frame.count() < 2 * bound).orderBy(draw).limit(bound)
+
+
 def fold_case(text: Column) -> Column:
     """Lower-case A to Z and nothing else. Pure ASCII takes the much faster built-in."""
     letters = "abcdefghijklmnopqrstuvwxyz"

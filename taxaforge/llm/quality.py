@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from taxaforge.functions.arrow import to_matrix
 from taxaforge.functions.hashing import mix
-from taxaforge.llm.corpus import Columns, keyed_texts, map_texts
+from taxaforge.llm.corpus import KEY, Columns, bounded_sample, keyed_texts, map_texts
 from taxaforge.llm.isolation_forest import IsolationForest
 from taxaforge.llm.words import WHITE_SPACE, Words, covered
 from taxaforge.workspace import store
@@ -172,8 +172,8 @@ def _shares() -> Column:
 
 
 def _grow_forest(good: DataFrame, rules: QualityRules) -> IsolationForest:
-    shuffled = good.orderBy(F.xxhash64("doc_id", F.lit(rules.seed)), "text_hash")
-    rows = np.array([row[0] for row in shuffled.select(_shares()).take(rules.max_training_rows)])
+    sample = bounded_sample(good, rules.max_training_rows, *KEY, F.lit(rules.seed))
+    rows = np.array(sorted(row.shares for row in sample.select(_shares()).collect()))
     return IsolationForest.grow(rows, rules.n_trees, rules.rows_per_tree, _SHARE_MARGIN, rules.seed)
 
 
