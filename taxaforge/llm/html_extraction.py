@@ -8,7 +8,7 @@ from itertools import compress
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxaforge.llm.corpus import map_each_text, text_or_empty
+from taxaforge.llm.corpus import bounded_sample, map_each_text, text_or_empty
 from taxaforge.llm.crf import ChainCrf
 from taxaforge.llm.html_blocks import DISCUSSION, MAIN, block_features, core_region, leaf_blocks
 from taxaforge.llm.page_layouts import layout_pages
@@ -25,7 +25,7 @@ def train_extractor(pages: DataFrame, max_pages: int = 300, n_layouts: int = 520
     ``<main>`` is labelled by that markup, and other pages are passed over. The sample is drawn by
     a hash of ``page_id``, and only its features leave the executors.
     """
-    ids = pages.select("page_id").orderBy(F.xxhash64("page_id")).limit(max_pages)
+    ids = bounded_sample(pages.select("page_id"), max_pages, "page_id")
     given = F.col("main_text") if "main_text" in pages.columns else F.lit(None)
     sample = pages.join(F.broadcast(ids), "page_id", "left_semi").select(
         text_or_empty("html"), given.cast("string").alias("main_text")
