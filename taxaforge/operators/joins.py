@@ -17,7 +17,7 @@ from pyspark.sql.types import (
 )
 
 from taxaforge.functions.numeric import ceil_div, hash_bucket
-from taxaforge.workspace import checkpoint, checkpoint_and_measure, spread
+from taxaforge.workspace import checkpoint_and_measure, spread
 
 BROADCAST_BYTES = 32 * 2**20
 # What a row takes in a hash table besides its values.
@@ -80,26 +80,42 @@ def value_bytes(value: Column, kind: DataType) -> Column:
     return slot + F.coalesce(content, F.lit(0))
 
 
+class HotKeys:
+    """The keys that have too many rows for one task, from a table of each key's ``count``.
+
+    An aggregation that builds a lookup table can count along the way, which spares the large side
+    a pass of its own. Keys that are not listed are joined all the same, without salts.
+    """
+
+    def __init__(self, counts: DataFrame, keys: Sequence[str], rows_per_salt: int | None = None):
+        self.keys = list(keys)
+        n_salts = ceil_div(F.col("count"), rows_per_salt or ROWS_PER_SALT).alias("_salts")
+        frequent = counts.select(*keys, n_salts).where(F.col("_salts") > 1)
+        self.salts, measured = checkpoint_and_measure(
+            frequent.orderBy(F.desc("_salts")).limit(SALTED_KEYS), n_keys=F.count("*")
+        )
+        self.n_keys = measured["n_keys"]
+
+    def join(self, large: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """Deal the rows of each hot key to its salts, and copy its lookup rows to all of them."""
+        if not self.n_keys:
+            return large.join(lookup, self.keys, how)
+        n_salts = F.coalesce("_salts", F.lit(1))
+
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
+            marked = side.join(F.broadcast(self.salts), self.keys, "left")
+            return marked.withColumn("_salt", salt).drop("_salts")
+
+        dealt = salted(large, hash_bucket(n_salts, *large.columns))
+        copied = salted(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        return dealt.join(copied, [*self.keys, "_salt"], how).drop("_salt")
+
+
 def salted_join(
     large: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, rows_per_salt: int
 ) -> DataFrame:
     """Spread every frequent key of ``large`` over as many salts as its row count calls for."""
-    keys = list(keys)
-    frequent = checkpoint(
-        large.groupBy(*keys)
-        .agg(ceil_div(F.count("*"), rows_per_salt).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"))
-        .limit(SALTED_KEYS)
-    )
-    n_salts = F.coalesce("_salts", F.lit(1))
-    spread = large.join(F.broadcast(frequent), keys, "left").withColumn(
-        "_salt", hash_bucket(n_salts, *large.columns)
-    )
-    copied = lookup.join(F.broadcast(frequent), keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), n_salts - 1))
-    )
-    return spread.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    return HotKeys(large.groupBy(*keys).count(), keys, rows_per_salt).join(large, lookup, how)
 
 
 def cogroup(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> PandasCogroupedOps:

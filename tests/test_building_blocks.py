@@ -17,7 +17,7 @@ from taxaforge.functions.arrays import count_at_most, dense_array
 from taxaforge.functions.delimited import join_fields, split_fields
 from taxaforge.functions.numeric import normal_quantile, normal_quantiles
 from taxaforge.learning.splits import Fold, Split
-from taxaforge.operators.joins import Lookup
+from taxaforge.operators.joins import HotKeys, Lookup
 from taxaforge.operators.neighbours import nearest_neighbours
 from taxaforge.operators.ordering import OrderedGroups
 from taxaforge.sources.named_files import folder_name, folder_name_of
@@ -152,3 +152,12 @@ def test_a_lost_observation_is_made_up_for_by_counting(spark, monkeypatch):
 def test_a_cluster_never_gets_a_machine_local_folder():
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         workspace.fallback_folder("yarn")
+
+
+def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, as_if_large):
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
+    large = spark.range(6000).withColumn("key", key)
+    counts = large.groupBy("key").count()
+    joined = HotKeys(counts, ["key"]).join(large, counts.hint("merge"))
+    loads = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 6000 and len(loads) == 8 and max(loads) < 1200
