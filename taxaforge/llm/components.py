@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from taxaforge.operators.joins import Lookup
 from taxaforge.workspace import checkpoint, checkpoint_and_measure
 
 
@@ -19,8 +20,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     labels = None
     while True:
         parents = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("label"))
-        roots = _roots(checkpoint(parents))
-        labels = roots if labels is None else checkpoint(merge_labels(labels, roots))
+        roots = _roots(by_node(parents))
+        labels = _labels(roots) if labels is None else checkpoint(merge_labels(labels, roots))
         ends = relabel(relabel(links, "low", roots), "high", roots)
         links, measured = checkpoint_and_measure(as_links(ends, "low", "high"), n=F.count("*"))
         if not measured["n"]:
@@ -34,24 +35,34 @@ def as_links(pairs: DataFrame, one: str, other: str) -> DataFrame:
     )
 
 
-def relabel(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their labels, where they have one."""
-    renamed = labels.select(F.col("node").alias(column), F.col("label").alias("_label"))
-    joined = frame.join(renamed, column, "left")
-    return joined.withColumn(column, F.coalesce("_label", column)).select(*frame.columns)
+def by_node(labels: DataFrame, **aggregates: Column) -> Lookup:
+    """The labels, stored and measured for ``relabel``."""
+    return Lookup(labels, ["node"], **aggregates)
 
 
-def merge_labels(earlier: DataFrame, later: DataFrame) -> DataFrame:
+def relabel(frame: DataFrame, column: str, labels: Lookup) -> DataFrame:
+    """Replace the nodes in ``column`` by their labels, where they have one.
+
+    The root of a large component may be named by a large share of the rows. The lookup spreads it.
+    """
+    rows = frame.select(F.col(column).alias("node"), F.struct("*").alias("row"))
+    replaced = F.col("row").withField(column, F.coalesce("label", "node"))
+    return labels.onto(rows, "left").select(replaced.alias("row")).select("row.*")
+
+
+def merge_labels(earlier: DataFrame, later: Lookup) -> DataFrame:
     """The labels after the components of ``earlier`` have been joined as ``later`` says."""
-    return relabel(earlier, "label", later).unionByName(later)
+    return relabel(earlier, "label", later).unionByName(_labels(later))
+
+
+def _labels(lookup: Lookup) -> DataFrame:
+    return lookup.frame.select("node", "label")
 
 
-def _roots(parents: DataFrame) -> DataFrame:
+def _roots(parents: Lookup) -> Lookup:
     """Point every node of a forest at its root, doubling the distance covered in each step."""
     while True:
-        jumped = relabel(parents.withColumn("before", F.col("label")), "label", parents)
-        moved = F.count_if(F.col("label") != F.col("before"))
-        jumped, measured = checkpoint_and_measure(jumped, moved=moved)
-        parents = jumped.drop("before")
-        if not measured["moved"]:
+        jumped = relabel(_labels(parents).withColumn("before", F.col("label")), "label", parents)
+        parents = by_node(jumped, moved=F.count_if(F.col("label") != F.col("before")))
+        if not parents.measured["moved"]:
             return parents

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from taxaforge.functions.numeric import hash_fraction
-from taxaforge.operators.joins import Lookup
+from taxaforge.operators.joins import HotKeys, Lookup
 from taxaforge.workspace import ship_package, store
 
 SCHEMAS = {
@@ -66,6 +66,16 @@ def attach(texts: DataFrame, decisions: DataFrame, how: str, on: Sequence[str] =
     return texts.join(Lookup(decisions, on).hinted, list(on), how)
 
 
+def join_summaries(
+    rows: DataFrame, summaries: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Give every row the stored summary of its group, however large that group is.
+
+    A summary has its group's row ``count``, which says over how many tasks the group is spread.
+    """
+    return HotKeys(summaries, on).join(rows, summaries.drop("count"), how)
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose key is not in ``rejected``."""
     rows = docs.select(F.struct(*key_columns()).alias("key"), F.struct("*").alias("row"))

@@ -23,16 +23,19 @@ from pyspark.sql import functions as F
 
 from taxaforge.functions.arrow import to_matrix
 from taxaforge.functions.numeric import ceil_div, hash_bucket
-from taxaforge.llm.components import as_links, connected_components, merge_labels, relabel
-from taxaforge.llm.corpus import attach, key_columns, keyed_texts, map_texts
+from taxaforge.llm.components import as_links, by_node, connected_components, merge_labels, relabel
+from taxaforge.llm.corpus import attach, join_summaries, key_columns, keyed_texts, map_texts
 from taxaforge.llm.minhash import SET_SCHEMA, SKETCH_SCHEMA, MinHash
 from taxaforge.llm.words import ranges
+from taxaforge.operators.joins import HotKeys
 from taxaforge.workspace import checkpoint, store
 
 # A tile holds two blocks of about this many shingles. Each member counts as some more than it has,
 # which bounds the number of members as well.
 BLOCK_SHINGLES = 500_000
 _MEMBER_SHINGLES = 200
+# The first document of a large bucket is handed to several tasks, and meets this many sets in each.
+SETS_PER_SALT = 5_000
 _SEAT = ["doc_id", "group", "block", "partner"]
 _ROWS_AT_ONCE = 64
 
@@ -62,12 +65,13 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
     sets = store(map_texts(candidates, minhash.sets, SET_SCHEMA))
     signatures = comparable.select("doc_id", "signature")
 
-    stars = _confirmed(as_links(members, "first", "doc_id").distinct(), signatures, sets, minhash)
-    labels = connected_components(checkpoint(as_links(copies, "first", "doc_id").union(stars)))
+    stars = _confirmed(as_links(members, "first", "doc_id"), signatures, sets, minhash)
+    links = checkpoint(as_links(copies, "first", "doc_id").union(stars))
+    labels = by_node(connected_components(links))
     grouped = relabel(members.withColumn("group", F.col("doc_id")), "group", labels)
     bridges = _bridges(_tiles(checkpoint(grouped)), signatures, sets, minhash)
     if not bridges.isEmpty():
-        labels = merge_labels(labels, connected_components(bridges))
+        labels = by_node(merge_labels(labels.frame, by_node(connected_components(bridges))))
 
     own = sketches.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     is_first = F.col("doc_id").eqNullSafe(F.col("component_id"))
@@ -89,23 +93,24 @@ def one_per_group(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
 
 
 def _shared(frame: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` several documents have, with the ``first`` of those documents.
-
-    The keys are pre-aggregated and stored, which leaves a plain join of two tables whose hot keys
-    adaptive execution splits over many tasks.
-    """
-    extremes = frame.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    return frame.join(checkpoint(extremes.where(F.col("first") < F.col("last")).drop("last")), key)
+    """The rows whose ``key`` several documents have, with the ``first`` of those documents."""
+    extremes = frame.groupBy(key).agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("count")
+    )
+    shared = checkpoint(extremes.where(F.col("first") < F.col("last")).drop("last"))
+    return join_summaries(frame, shared, [key])
 
 
 def _confirmed(
     pairs: DataFrame, signatures: DataFrame, sets: DataFrame, minhash: MinHash
 ) -> DataFrame:
-    """The pairs ``(low, high)`` that pass first the estimate and then the exact comparison."""
+    """The distinct pairs ``(low, high)`` that pass the estimate and then the exact comparison."""
+    pairs = checkpoint(pairs.distinct())
+    centres = HotKeys(pairs.groupBy("low").count(), ["low"], SETS_PER_SALT)
 
     def with_both(links: DataFrame, values: DataFrame) -> DataFrame:
         with_other = links.select("low", "high").join(values.toDF("high", "other"), "high")
-        return with_other.join(values.toDF("low", "one"), "low")
+        return centres.join(with_other, values.toDF("low", "one"))
 
     n_differing = minhash.count_differing(F.col("one"), F.col("other"))
     plausible = with_both(pairs, signatures).where(minhash.is_plausible(n_differing))
@@ -119,9 +124,10 @@ def _tiles(members: DataFrame) -> DataFrame:
     A bucket's heaviest group fills the last blocks, which need not meet one another.
     """
     weights = members.groupBy("bucket", "group").agg(
-        F.sum(F.col("n_shingles") + _MEMBER_SHINGLES).alias("weight")
+        F.sum(F.col("n_shingles") + _MEMBER_SHINGLES).alias("weight"), F.count("*").alias("count")
     )
     layouts = weights.groupBy("bucket").agg(
+        F.sum("count").alias("count"),
         F.max_by("group", "weight").alias("heaviest"),
         ceil_div(F.max("weight"), BLOCK_SHINGLES).alias("n_heavy"),
         ceil_div(F.sum("weight") - F.max("weight"), BLOCK_SHINGLES).alias("n_light"),
@@ -132,7 +138,7 @@ def _tiles(members: DataFrame) -> DataFrame:
     n_partners = F.when(is_heavy, n_light).otherwise(n_light + n_heavy)
     tile = F.struct("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
     return (
-        members.join(checkpoint(layouts.where(n_light > 0)), "bucket")
+        join_summaries(members, checkpoint(layouts.where(n_light > 0)), ["bucket"])
         .withColumn(
             "block", F.when(is_heavy, heavy_block).otherwise(hash_bucket(n_light, "doc_id"))
         )

@@ -70,9 +70,11 @@ def test_threshold_ties_chains_short_and_very_long_texts(spark):
     assert_matches_brute_force(spark, with_odd_rows(texts))
 
 
-def test_hot_groups_around_the_threshold_in_small_tiles(spark, monkeypatch):
+def test_hot_groups_around_the_threshold_with_salts_and_small_tiles(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 4000)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
+    monkeypatch.setattr(near_dedup, "SETS_PER_SALT", 10)
     rng, words = random.Random(1), prose(120, 4).split()
     variants = [edited(words, rng.choice([2, 2, 3, 3, 4]), rng) for _ in range(150)]
     assert_matches_brute_force(spark, with_odd_rows(variants + [prose(50, 5)] * 100))
