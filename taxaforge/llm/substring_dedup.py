@@ -32,13 +32,14 @@ from taxaforge.llm.corpus import (
     TEXT_INDEX,
     Columns,
     attach,
+    join_summaries,
     keyed_texts,
     map_each_text,
     map_texts,
     settle,
 )
 from taxaforge.llm.words import Words, ranges, slide
-from taxaforge.operators.joins import Lookup
+from taxaforge.operators.joins import HotKeys, Lookup
 
 # A text that very many spans point to is handed to several tasks, with this many spans each.
 SPANS_PER_ROW = 4096
@@ -87,12 +88,12 @@ class _Findings(NamedTuple):
 def _search(texts: DataFrame, k: int) -> _Findings:
     identified = texts.where(F.col("doc_id").isNotNull())
     paths = settle(map_texts(identified, partial(_paths, k), _PATH_SCHEMA))
-    shared = settle(paths.join(_shared_minimizers(paths), "minimizer"))
+    shared = settle(join_summaries(paths, _shared_minimizers(paths), ["minimizer"]))
     # Set aside once, so that the steps which read words again move only these texts.
     holders = Lookup(shared.select(*KEY).distinct(), KEY).hinted
     involved = settle(texts.join(holders, KEY, "left_semi"))
 
-    traced = settle(shared.join(_first_occurrences(shared), _PATH, "left").drop(*_PATH))
+    traced = settle(join_summaries(shared, _first_occurrences(shared), _PATH, "left").drop(*_PATH))
     is_repeat = (F.col("source_id") < F.col("doc_id")).eqNullSafe(True)
     branching = (
         traced.where(F.col("branches") & ~is_repeat)
@@ -101,7 +102,7 @@ def _search(texts: DataFrame, k: int) -> _Findings:
     )
     apart = map_texts(involved.join(branching, KEY), partial(_edges, k), _PATH_SCHEMA, ["starts"])
     edges = settle(apart)
-    traced_edges = edges.join(_first_occurrences(edges), _PATH).drop(*_PATH)
+    traced_edges = join_summaries(edges, _first_occurrences(edges), _PATH).drop(*_PATH)
     repeats = settle(traced.drop("branches").unionByName(traced_edges).where(is_repeat))
     spans = _verified(involved, settle(_compact(repeats, k)))
     return _Findings(spans, involved, texts.join(holders, KEY, "left_anti"))
@@ -153,24 +154,23 @@ def _shared_minimizers(paths: DataFrame) -> DataFrame:
     summary = paths.groupBy("minimizer").agg(
         (F.min("doc_id") < F.max("doc_id")).alias("is_shared"),
         (F.min("path") < F.max("path")).alias("branches"),
+        F.count("*").alias("count"),
     )
     return settle(summary.where("is_shared").drop("is_shared"))
 
 
 def _first_occurrences(paths: DataFrame) -> DataFrame:
-    """The coordinates of the first occurrence of every path that several documents hold.
-
-    They are pre-aggregated and stored, which leaves a plain join of two tables whose hot paths
-    adaptive execution splits over many tasks.
-    """
+    """Where every path that several documents hold occurs first, and its ``count``."""
     place = F.struct(
         F.col("doc_id").alias("source_id"),
         F.col("text_hash").alias("source_hash"),
         F.col("start").alias("source_start"),
     )
-    extremes = paths.groupBy(*_PATH).agg(F.min(place).alias("first"), F.max("doc_id").alias("last"))
+    extremes = paths.groupBy(*_PATH).agg(
+        F.min(place).alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("count")
+    )
     return settle(
-        extremes.where(F.col("first.source_id") < F.col("last")).select(*_PATH, "first.*")
+        extremes.where(F.col("first.source_id") < F.col("last")).select(*_PATH, "first.*", "count")
     )
 
 
@@ -203,7 +203,7 @@ def _compact(repeats: DataFrame, k: int) -> DataFrame:
 def _verified(texts: DataFrame, spans: DataFrame) -> DataFrame:
     """The spans whose words have the same SHA-256 at their own and their source's coordinates."""
     here, there = [*KEY, "start", "length"], [*_SOURCE_KEY, "source_start", "length"]
-    places = settle(spans.select(*here).union(spans.select(*there)).distinct())
+    places = settle(spans.select(*here).union(spans.select(*there)).groupBy(*here).count())
     n_rows = places.groupBy(*KEY).agg(ceil_div(F.count("*"), SPANS_PER_ROW).alias("n_rows"))
     row = hash_bucket(F.coalesce("n_rows", F.lit(1)), "start", "length")
     requests = (
@@ -214,9 +214,10 @@ def _verified(texts: DataFrame, spans: DataFrame) -> DataFrame:
     )
     schema = "start int, length int, digest binary"
     digests = settle(map_texts(texts.join(requests, KEY), _digests, schema, ["places"]).distinct())
+    sources = HotKeys(places.toDF(*there, "count"), there)
     return (
-        spans.join(digests, here)
-        .join(digests.toDF(*there, "digest"), [*there, "digest"], "left_semi")
+        sources.join(spans.join(digests, here), digests.toDF(*there, "source_digest"))
+        .where(F.col("digest") == F.col("source_digest"))
         .select(*here, "source_id", "source_start")
     )
 

@@ -44,8 +44,9 @@ def test_passages_at_the_limit_copies_and_very_long_texts(spark):
     assert_matches_brute_force(spark, with_odd_rows(texts), 50)
 
 
-def test_a_graph_full_of_branches_and_cycles_without_broadcasts(spark, monkeypatch):
+def test_a_graph_full_of_branches_and_cycles_with_salts_and_without_broadcasts(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 8)
     monkeypatch.setattr(substring_dedup, "SPANS_PER_ROW", 5)
     rng = random.Random(0)
     texts = [" ".join(rng.choices("ab", k=rng.randrange(90))) for _ in range(60)]
