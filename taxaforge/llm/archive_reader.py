@@ -22,7 +22,7 @@ from taxaforge.functions.numeric import floor_div
 from taxaforge.llm.archive_writer import PAGE_ID_FIELD
 from taxaforge.llm.corpus import expand_rows
 from taxaforge.llm.zip_directory import DEFLATED, STORED, read_directory
-from taxaforge.operators.joins import Lookup
+from taxaforge.operators.joins import HotKeys, Lookup
 from taxaforge.workspace import checkpoint, spread, store
 
 # The records that begin within one such stretch of an archive are fetched with a single read.
@@ -91,12 +91,15 @@ def read_pages(archives: DataFrame, with_payload: bool = True) -> DataFrame:
     own = ["page_id", "url", "record_type"]
     responses = records.where(_is_of_type("response"))
     revisits = records.where(_is_of_type("revisit")).select(*own, "refers_to_record")
+    n_revisits = checkpoint(revisits.groupBy("refers_to_record").count())
     originals = responses.select(
         F.col("record_id").alias("refers_to_record"), F.col("page_id").alias("refers_to"), *content
-    ).join(revisits.select("refers_to_record").distinct(), "refers_to_record", "left_semi")
-    # Once stored, an original with very many revisits is a skew that adaptive execution splits.
-    originals = checkpoint(originals.dropDuplicates(["refers_to_record"]))
-    resolved = revisits.join(originals, "refers_to_record", "left").drop("refers_to_record")
+    ).join(n_revisits, "refers_to_record", "left_semi")
+    resolved = (
+        HotKeys(n_revisits, ["refers_to_record"])
+        .join(revisits, originals.dropDuplicates(["refers_to_record"]), "left")
+        .drop("refers_to_record")
+    )
     return responses.select(*own, *content).unionByName(resolved, allowMissingColumns=True)
 
 

@@ -18,7 +18,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taxaforge.llm.corpus import attach, text_or_empty
+from taxaforge.llm.corpus import attach, join_summaries, text_or_empty
 from taxaforge.workspace import checkpoint, portable_uri, ship_package
 
 PAGE_ID_FIELD = "Page-ID"
@@ -69,10 +69,13 @@ def _revisits(payloads: DataFrame) -> DataFrame:
     """The pages whose payload another page stores, with that ``original``. Only digests move."""
     digests = checkpoint(payloads.drop("text").dropna())
     groups = digests.groupBy("sha1").agg(
-        F.max(F.struct("page_id", "url")).alias("original"), F.min("page_id").alias("lowest")
+        F.max(F.struct("page_id", "url")).alias("original"),
+        F.min("page_id").alias("lowest"),
+        F.count("*").alias("count"),
     )
     shared = checkpoint(groups.where(F.col("lowest") < F.col("original.page_id")))
-    copies = digests.join(shared, "sha1").where(F.col("page_id") < F.col("original.page_id"))
+    members = join_summaries(digests, shared, ["sha1"])
+    copies = members.where(F.col("page_id") < F.col("original.page_id"))
     return copies.select("page_id", "sha1", "original").distinct()
 
 
