@@ -23,7 +23,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         roots = _roots(by_node(parents))
         labels = _labels(roots) if labels is None else checkpoint(merge_labels(labels, roots))
         ends = relabel(relabel(links, "low", roots), "high", roots)
-        links, measured = checkpoint_and_measure(as_links(ends, "low", "high"), n=F.count("*"))
+        contracted = as_links(ends, "low", "high").distinct()
+        links, measured = checkpoint_and_measure(contracted, n=F.count("*"))
         if not measured["n"]:
             return labels
 
