@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -13,24 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxaforge.functions.arrays import sparse_row
-from taxaforge.functions.arrow import to_lists, to_matrix
 from taxaforge.operators.joins import Lookup
 from taxaforge.operators.ordering import number_rows
-from taxaforge.workspace import (
-    checkpoint,
-    checkpoint_and_measure,
-    literal_table,
-    ship_package,
-    store,
-)
+from taxaforge.operators.singular_vectors import leading_axes, project
+from taxaforge.workspace import checkpoint, checkpoint_and_measure, literal_table, store
 
 N_COMPONENTS = 10
-EXTRA_DIRECTIONS = 14
-MAX_SVD_PASSES = 40
-# The search basis has a row per feature, and is restarted before it exceeds this many blocks.
-MAX_BASIS_BLOCKS = 6
-MAX_SVD_FEATURES = 500_000
-SVD_TOLERANCE = 2e-5
 
 _PCA_SCHEMA = "sample_id string, component int, coordinate double, explained_ratio double"
 _SVD_SCHEMA = (
@@ -83,11 +68,9 @@ def principal_components(vectors: DataFrame, n_components: int = N_COMPONENTS) -
 def truncated_svd(cells: DataFrame, n_components: int = N_COMPONENTS) -> DataFrame:
     """Each sample's ``coordinate`` on the leading right singular vectors of distinct ``cells``.
 
-    The matrix is neither centred nor made dense, and its feature-by-feature Gram matrix is never
-    formed. Each scan multiplies that matrix with a block of directions (block Lanczos).
+    The matrix is neither centred nor made dense, and may have any number of features.
     """
     spark = cells.sparkSession
-    ship_package(spark)
     cells = store(cells)
     is_positive = F.col("abundance") > 0
     moments = (
@@ -98,88 +81,19 @@ def truncated_svd(cells: DataFrame, n_components: int = N_COMPONENTS) -> DataFra
     features = Lookup(number_rows(moments, [], "feature_id", "column_no", "width"), ["feature_id"])
     if not features.n_rows:
         return literal_table(spark, [], _SVD_SCHEMA)
-    if features.n_rows > MAX_SVD_FEATURES:
-        raise ValueError(f"over {MAX_SVD_FEATURES} features; filter them by prevalence first")
     row = F.filter(sparse_row("column_no", "abundance"), lambda cell: cell["value"] > 0)
     by_sample = features.onto(cells, "left").groupBy("sample_id")
     rows, n_samples = _store_samples(by_sample.agg(row.alias("row")))
 
     k = min(n_components, n_samples, features.n_rows)
-    eigenvalues, axes = _leading_eigenpairs(rows.select("row"), features.n_rows, k)
-    axes *= _signs(axes)
-
-    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            coordinates = to_lists(_multiply(*_entries(batch), axes, len(batch)))
-            yield pa.record_batch({"sample_id": batch["sample_id"], "coordinates": coordinates})
-
-    projected = rows.mapInArrow(project, "sample_id string, coordinates array<double>")
-    long = _long_form(checkpoint(projected))
+    singular_values, axes = leading_axes(rows, features.n_rows, k)
+    long = _long_form(checkpoint(project(rows, axes).toDF("sample_id", "coordinates")))
     variance = F.col("squares") / n_samples - (F.col("total") / n_samples) ** 2
     total_variance = features.frame.agg(F.sum(variance)).first()[0]
     explained = F.try_divide(F.var_pop("coordinate"), F.lit(total_variance))
     components = long.groupBy("component").agg(
-        _per_component(np.sqrt(eigenvalues)).alias("singular_value"),
+        _per_component(singular_values).alias("singular_value"),
         explained.alias("explained_ratio"),
     )
     described = Lookup(components, ["component"]).onto(long)
     return described.select(*long.columns, "singular_value", "explained_ratio")
-
-
-def _entries(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row numbers, column numbers and values of a batch of sparse rows."""
-    columns, values = batch["row"].flatten().flatten()
-    rows = np.arange(len(batch)).repeat(batch["row"].value_lengths().to_numpy())
-    return rows, columns.to_numpy(), values.to_numpy()
-
-
-def _multiply(
-    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, dense: np.ndarray, n_rows: int
-) -> np.ndarray:
-    return np.column_stack([np.bincount(rows, values * own[columns], n_rows) for own in dense.T])
-
-
-def _times_gram(rows: DataFrame, directions: np.ndarray) -> np.ndarray:
-    """A'(A directions), summed per partition in tasks and per feature by Spark."""
-
-    def partial_product(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(directions.shape)
-        for batch in batches:
-            row_nos, column_nos, values = _entries(batch)
-            projected = _multiply(row_nos, column_nos, values, directions, len(batch))
-            total += _multiply(column_nos, row_nos, values, projected, len(total))
-        touched = np.flatnonzero(total.any(axis=1))
-        yield pa.record_batch({"column_no": touched, "part": to_lists(total[touched])})
-
-    sums = (
-        rows.mapInArrow(partial_product, "column_no long, part array<double>")
-        .groupBy("column_no")
-        .agg(vector_to_array(Summarizer.sum(array_to_vector("part"))).alias("sum"))
-        .toArrow()
-    )
-    product = np.zeros(directions.shape)
-    if len(sums):
-        product[sums["column_no"].to_numpy()] = to_matrix(sums["sum"])
-    return product
-
-
-def _leading_eigenpairs(rows: DataFrame, width: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-    block = min(width, k + EXTRA_DIRECTIONS)
-    fresh, _ = np.linalg.qr(np.random.default_rng(0).normal(size=(width, block)))
-    basis, images = np.empty((width, 0)), np.empty((width, 0))
-    for _ in range(MAX_SVD_PASSES):
-        basis, images = np.hstack([basis, fresh]), np.hstack([images, _times_gram(rows, fresh)])
-        eigenvalues, rotation = np.linalg.eigh(basis.T @ images)
-        leading = np.argsort(-eigenvalues)[: (MAX_BASIS_BLOCKS - 1) * block]
-        eigenvalues = np.maximum(eigenvalues[leading], 0)
-        basis, images = basis @ rotation[:, leading], images @ rotation[:, leading]
-
-        residuals = (images - basis * eigenvalues)[:, :block]
-        noise = 1e-12 * eigenvalues[0]
-        errors = np.linalg.norm(residuals[:, :k], axis=0)
-        if (errors <= SVD_TOLERANCE * eigenvalues[:k] + noise).all():
-            return eigenvalues[:k], basis[:, :k]
-        directions, sizes, _ = np.linalg.svd(residuals, full_matrices=False)
-        fresh = directions[:, sizes > noise / 2]
-        fresh, _ = np.linalg.qr(fresh - basis @ (basis.T @ fresh))
-    raise ArithmeticError(f"the singular vectors did not settle in {MAX_SVD_PASSES} scans")

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from taxaforge.operators import singular_vectors
 from taxaforge.operators.matrix import decode_labels, encode_labels
 from taxaforge.plans import preparation
 from taxaforge.plans.inputs import read_labelled
@@ -157,3 +158,12 @@ def test_truncated_svd_copes_with_a_matrix_of_rank_one(spark, tmp_path):
     expected = expected_projection(Dense.load(data_dir), centre=False)
     projected = preparation.truncated_svd_projection(spark, data_dir)
     assert_same_rows(projected, expected, tolerance=1e-6)
+
+
+def test_truncated_svd_of_a_matrix_too_wide_to_broadcast(spark, tmp_path, as_if_large, monkeypatch):
+    monkeypatch.setattr(singular_vectors, "FAN_IN", 2)
+    values = np.random.default_rng(0).poisson(0.5, (28, 250)) * np.arange(28)[:, None] ** 2
+    data_dir = add_matrix(tmp_path, values, [None] * len(values))
+    expected = expected_projection(Dense.load(data_dir), centre=False)
+    projected = preparation.truncated_svd_projection(spark, data_dir)
+    assert_same_rows(projected, expected, tolerance=1e-2)
