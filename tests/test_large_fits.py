@@ -52,3 +52,12 @@ def test_only_chosen_splits_are_collected_and_no_histograms(data, monkeypatch):
     forests.BAGGED_TREES.fit(data, [trial_of("bagged_trees", max_depth=2)])
     _for_cuts, *for_levels = sizes
     assert 0 < max(for_levels) < 10_000
+
+
+def test_votes_do_not_multiply_with_the_parts_of_a_forest(data, monkeypatch):
+    monkeypatch.setattr(forests, "CELLS_PER_PART", 5000)
+    trials = [trial_of("extra_trees", n_trees=6, max_depth=16)]
+    models = forests.EXTRA_TREES.fit(data, trials)
+    votes = models.by_part(data, trials, with_scores=True).select("scores.score").collect()
+    assert models.states.count() > 10 and len(votes) == 2 * N_ROWS
+    assert np.sum(votes) == pytest.approx(6 * N_ROWS)
