@@ -12,7 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from taxaforge.llm.corpus import BATCH_BYTES, TEXT_INDEX, Columns, keyed_texts, map_texts
+from taxaforge.llm.corpus import TEXT_INDEX, Columns, keyed_texts, map_texts
+from taxaforge.workspace import BATCH_BYTES
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 MAX_KNOWN_WORDS = 1_200_000

@@ -61,3 +61,13 @@ def test_votes_do_not_multiply_with_the_parts_of_a_forest(data, monkeypatch):
     votes = models.by_part(data, trials, with_scores=True).select("scores.score").collect()
     assert models.states.count() > 10 and len(votes) == 2 * N_ROWS
     assert np.sum(votes) == pytest.approx(6 * N_ROWS)
+
+
+def test_a_worker_gets_a_few_blocks_at_a_time_and_not_its_whole_partition(spark):
+    def sizes(batches):
+        return (pa.record_batch({"n_bytes": [batch.nbytes]}) for batch in batches)
+
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    with Blocks.of(random_examples(spark, N_ROWS, 400)) as wide:
+        found = wide.frame.coalesce(1).mapInArrow(sizes, "n_bytes long").collect()
+    assert np.max(found) < 6e6 < np.sum(found) / 2
