@@ -71,3 +71,12 @@ def test_a_worker_gets_a_few_blocks_at_a_time_and_not_its_whole_partition(spark)
     with Blocks.of(random_examples(spark, N_ROWS, 400)) as wide:
         found = wide.frame.coalesce(1).mapInArrow(sizes, "n_bytes long").collect()
     assert np.max(found) < 6e6 < np.sum(found) / 2
+
+
+def test_a_shallow_forest_shuffles_no_rows_and_equals_that_of_one_block(spark, data, monkeypatch):
+    monkeypatch.delattr(forests, "_route_rows")
+    trials = [trial_of("random_forest", n_trees=5, max_depth=4)]
+    with Blocks.of(random_examples(spark, N_ROWS, 16), N_ROWS) as whole:
+        found = [forests.RANDOM_FOREST.fit_predict(own, trials, True) for own in (whole, data)]
+        expected, by_scans = (dict(own.select("sample_id", "scores").collect()) for own in found)
+    assert len(by_scans) == N_ROWS and by_scans == expected
