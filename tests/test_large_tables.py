@@ -1,8 +1,9 @@
 """What the jobs over long tables and wide files shuffle, sort and hold at once."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from taxaforge.operators import abundance, cohorts
+from taxaforge.operators import abundance, cohorts, joins, neighbours
 from taxaforge.sources import matrix_files
 from taxaforge.sources.tables import SCHEMAS
 
@@ -27,3 +28,19 @@ def test_bundle_matrices_are_written_from_a_row_per_run_after_one_shuffle_of_cel
     matrix_files.write_bundle_matrices(str(tmp_path), rows)
     written = (tmp_path / "f" / "matrix-00000.tsv").read_text()
     assert written == "featureid\ta\tb\n3\t0\t1.0E-4\n7\t0\t0.5\n12\t0.25\t0\n"
+
+
+def test_a_query_travels_once_per_section_and_not_once_per_probed_cell(spark, monkeypatch):
+    vectors, copies = np.random.default_rng(1).normal(size=(1500, 6)), []
+    rows = [("g", f"{no:04}", own.tolist(), "a") for no, own in enumerate(vectors)]
+    points = spark.createDataFrame(rows, ["group", "id", "values", "label"])
+
+    def counting(left, right, keys):
+        copies.append(left.count())
+        return joins.cogroup(left, right, keys)
+
+    monkeypatch.setattr(neighbours, "cogroup", counting)
+    found = neighbours.nearest_neighbours(points, points, 5, neighbours.APPROXIMATE).collect()
+    true = np.linalg.norm(vectors[:, None] - vectors, axis=2).argsort()[:, :5]
+    assert len(found) == true.size and max(copies) <= 3 * len(rows)
+    assert np.mean([int(row.neighbour_id) in true[int(row.id)] for row in found]) > 0.96
