@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from taxaforge.operators import abundance, cohorts, joins, neighbours
-from taxaforge.sources import matrix_files
+from taxaforge.sources import matrix_files, text_tables
 from taxaforge.sources.tables import SCHEMAS
 
 
@@ -44,3 +44,11 @@ def test_a_query_travels_once_per_section_and_not_once_per_probed_cell(spark, mo
     true = np.linalg.norm(vectors[:, None] - vectors, axis=2).argsort()[:, :5]
     assert len(found) == true.size and max(copies) <= 3 * len(rows)
     assert np.mean([int(row.neighbour_id) in true[int(row.id)] for row in found]) > 0.96
+
+
+def test_headers_are_found_without_sorting_the_lines_of_data(spark, tmp_path):
+    (tmp_path / "good.csv").write_text("other,id\n1,2\nid,3\n")
+    (tmp_path / "late.csv").write_text("1,2\nid,other\n")
+    headers = text_tables.first_lines(text_tables.read_fields(spark, str(tmp_path), 4), ["id"])
+    assert "Sort" not in plan_of(headers).rpartition("Exchange")[2]
+    assert [row.header for row in headers.orderBy("file").collect()] == [["other", "id"], []]
