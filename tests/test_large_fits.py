@@ -8,7 +8,7 @@ import pytest
 from pyspark import RDD
 
 from taxaforge.functions.arrow import to_lists
-from taxaforge.learning import forests
+from taxaforge.learning import forests, scans
 from taxaforge.learning.blocks import Blocks
 from taxaforge.learning.candidates import Candidate, Trial
 from taxaforge.learning.classifiers import CLASSIFIERS
@@ -80,3 +80,20 @@ def test_a_shallow_forest_shuffles_no_rows_and_equals_that_of_one_block(spark, d
         found = [forests.RANDOM_FOREST.fit_predict(own, trials, True) for own in (whole, data)]
         expected, by_scans = (dict(own.select("sample_id", "scores").collect()) for own in found)
     assert len(by_scans) == N_ROWS and by_scans == expected
+
+
+def test_scans_of_many_rows_apply_each_update_once(spark, data, monkeypatch):
+    monkeypatch.setattr(scans, "REPLAYED_ROWS", N_ROWS, raising=False)
+    n_updated = spark.sparkContext.accumulator(0)
+
+    def update(values, memo):
+        n_updated.add(len(values))
+        return (memo or 0) + values.sum()
+
+    def train(_shape):
+        for _ in range(4):
+            yield scans.Request(lambda *rows: (rows[2],), update=update)
+        return (yield scans.Request(lambda *rows: (rows[2], rows[0].sum())))
+
+    (fit,) = scans.train_by_scans(data, [trial_of("gaussian_nb")], train, 1)
+    assert fit.state[0] == 4 * fit.state[1] and n_updated.value == 4 * N_ROWS
