@@ -4,6 +4,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from taxaforge.operators import abundance, cohorts, joins, neighbours
+from taxaforge.operators.prevalence import filter_by_prevalence
+from taxaforge.operators.studies import Studies
 from taxaforge.sources import matrix_files, text_tables
 from taxaforge.sources.tables import SCHEMAS
 
@@ -52,3 +54,15 @@ def test_headers_are_found_without_sorting_the_lines_of_data(spark, tmp_path):
     headers = text_tables.first_lines(text_tables.read_fields(spark, str(tmp_path), 4), ["id"])
     assert "Sort" not in plan_of(headers).rpartition("Exchange")[2]
     assert [row.header for row in headers.orderBy("file").collect()] == [["other", "id"], []]
+
+
+def test_filtered_studies_are_read_without_shuffling_their_cells(spark, as_if_large):
+    files = {"matrix": "id,x,y,z a,1,0,2 b,0,5,0 c,3,0,4", "labels": "id,label a,p b,p c,p"}
+    lines = [
+        ("s", role, "s.csv", *line) for role in files for line in enumerate(files[role].split())
+    ]
+    uploads = Studies.parse(spark.createDataFrame(lines * 2, SCHEMAS["study_files"]))
+    filtered = filter_by_prevalence(uploads.matrix(), 0.5)
+    assert sorted(filtered.vectors().collect()) == [("s", "a", [1, 2]), ("s", "c", [3, 4])]
+    for frame in (filtered.samples, filtered.cells, filtered.vectors()):
+        assert "Exchange" not in plan_of(frame)
