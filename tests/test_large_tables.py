@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from taxaforge.operators import abundance, cohorts, joins, neighbours
 from taxaforge.operators.prevalence import filter_by_prevalence
 from taxaforge.operators.studies import Studies
+from taxaforge.plans import cohorts as cohort_jobs
 from taxaforge.sources import matrix_files, text_tables
 from taxaforge.sources.tables import SCHEMAS
 
@@ -66,3 +67,19 @@ def test_filtered_studies_are_read_without_shuffling_their_cells(spark, as_if_la
     assert sorted(filtered.vectors().collect()) == [("s", "a", [1, 2]), ("s", "c", [3, 4])]
     for frame in (filtered.samples, filtered.cells, filtered.vectors()):
         assert "Exchange" not in plan_of(frame)
+
+
+def test_cohort_models_start_from_a_row_per_run(spark, monkeypatch):
+    cells = [("amplicon", "D1", "genus", "r", taxon, True, taxon / 10) for taxon in (7, 3)]
+    columns = [*cohorts.BUNDLE, "run_id", "taxon_id", "is_case", "fraction"]
+    matrices, seen = spark.createDataFrame(cells, columns), []
+
+    def select(names, matrix, *_):
+        seen.append(filter_by_prevalence(matrix).vectors())
+        return names
+
+    monkeypatch.setattr(cohort_jobs, "cohort_matrices", lambda *_: matrices)
+    monkeypatch.setattr(cohort_jobs, "select_models_where_possible", select)
+    cohort_jobs.cohort_model_selection(spark, "unused")
+    assert [row["values"] for row in seen[0].collect()] == [[0.3, 0.7]]
+    assert "Exchange" not in plan_of(seen[0])
