@@ -7,7 +7,7 @@ from taxaforge.operators import abundance, cohorts, joins, neighbours
 from taxaforge.operators.prevalence import filter_by_prevalence
 from taxaforge.operators.studies import Studies
 from taxaforge.plans import cohorts as cohort_jobs
-from taxaforge.sources import matrix_files, text_tables
+from taxaforge.sources import matrix_files, named_files, text_tables
 from taxaforge.sources.tables import SCHEMAS
 
 
@@ -83,3 +83,14 @@ def test_cohort_models_start_from_a_row_per_run(spark, monkeypatch):
     cohort_jobs.cohort_model_selection(spark, "unused")
     assert [row["values"] for row in seen[0].collect()] == [[0.3, 0.7]]
     assert "Exchange" not in plan_of(seen[0])
+
+
+def test_long_lines_reach_the_file_writer_a_few_at_a_time(spark, tmp_path):
+    def batch_sizes(stream, batches):
+        stream.write(" ".join(str(len(batch)) for batch in batches).encode())
+
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    lines = spark.range(10).selectExpr("'sizes' AS file", "repeat(string(id), 1000000) AS text")
+    named_files.write_files(str(tmp_path), lines, batch_sizes)
+    sizes = list(map(int, (tmp_path / "sizes").read_text().split()))
+    assert sum(sizes) == 10 and max(sizes) <= 4
