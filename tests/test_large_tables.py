@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from taxaforge.operators import abundance, cohorts, joins, neighbours
+from taxaforge.operators import abundance, cohorts, joins, mrmr, neighbours
 from taxaforge.operators.prevalence import filter_by_prevalence
 from taxaforge.operators.studies import Studies
 from taxaforge.plans import cohorts as cohort_jobs
@@ -94,3 +94,14 @@ def test_long_lines_reach_the_file_writer_a_few_at_a_time(spark, tmp_path):
     named_files.write_files(str(tmp_path), lines, batch_sizes)
     sizes = list(map(int, (tmp_path / "sizes").read_text().split()))
     assert sum(sizes) == 10 and max(sizes) <= 4
+
+
+def test_equal_pairs_of_cells_leave_their_task_as_one_counted_row(spark):
+    row = [(column, 1.0, 50) for column in range(4)]
+    schema = (
+        "dataset string, row array<struct<no: int, symbol: double, n: bigint>>, "
+        "anchors array<int>, measured array<int>"
+    )
+    samples = spark.createDataFrame([("d", row, [2, 1], [3])] * 50, schema).coalesce(1)
+    pairs = mrmr._anchor_pairs(samples).select("anchor.no", "other.no", "count").collect()
+    assert sorted(pairs) == [(1, 0, 50), (1, 2, 50), (2, 0, 50)]
