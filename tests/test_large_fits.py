@@ -1,6 +1,7 @@
 """What fits over many blocks send to the session, to their workers and through shuffles."""
 
 import pickle
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ import pytest
 from pyspark import RDD
 
 from taxaforge.functions.arrow import to_lists
-from taxaforge.learning import forests, scans
+from taxaforge.learning import forests, network, scans
 from taxaforge.learning.blocks import Blocks
 from taxaforge.learning.candidates import Candidate, Trial
 from taxaforge.learning.classifiers import CLASSIFIERS
@@ -97,3 +98,12 @@ def test_scans_of_many_rows_apply_each_update_once(spark, data, monkeypatch):
 
     (fit,) = scans.train_by_scans(data, [trial_of("gaussian_nb")], train, 1)
     assert fit.state[0] == 4 * fit.state[1] and n_updated.value == 4 * N_ROWS
+
+
+def test_a_pass_of_the_network_holds_one_matrix_of_hidden_units():
+    arguments = np.ones((100, 5)), np.ones((2, 101)), np.ones((N_ROWS, 4)), np.arange(N_ROWS) % 2
+    tracemalloc.start()
+    network.loss_and_gradients(*arguments)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 1.5 * 100 * N_ROWS * 8
