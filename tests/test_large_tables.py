@@ -25,7 +25,8 @@ def test_bundle_matrices_are_written_from_a_row_per_run_after_one_shuffle_of_cel
     members = spark.createDataFrame(
         [("amplicon", run, "D1", True) for run in "ab"], [*abundance.RUN, "disease", "is_case"]
     )
-    cells = cohorts.cohort_cells(F.broadcast(members), abundance.abundance_cells(records))
+    summed = abundance.abundance_cells(records, by_run=True)
+    cells = cohorts.cohort_cells(F.broadcast(members), summed)
     rows = cohorts.bundle_rows(cells).withColumns({"folder": F.lit("f"), "shard": F.lit(0)})
     assert plan_of(rows).count("Exchange hashpartitioning") == 1
     matrix_files.write_bundle_matrices(str(tmp_path), rows)
@@ -78,7 +79,7 @@ def test_cohort_models_start_from_a_row_per_run(spark, monkeypatch):
         seen.append(filter_by_prevalence(matrix).vectors())
         return names
 
-    monkeypatch.setattr(cohort_jobs, "cohort_matrices", lambda *_: matrices)
+    monkeypatch.setattr(cohort_jobs, "cohort_matrices", lambda *_, **__: matrices)
     monkeypatch.setattr(cohort_jobs, "select_models_where_possible", select)
     cohort_jobs.cohort_model_selection(spark, "unused")
     assert [row["values"] for row in seen[0].collect()] == [[0.3, 0.7]]
