@@ -16,7 +16,7 @@ from taxaforge.operators import abundance, metadata, taxonomy
 from taxaforge.operators.abundance import CELL, RUN, TABLE
 from taxaforge.operators.joins import Lookup
 from taxaforge.sources import payloads
-from taxaforge.sources.matrix_files import wide_csv_lines
+from taxaforge.sources.matrix_files import wide_csv_lines, wide_line_bytes
 from taxaforge.sources.sinks import OutputFolder, job_output, text_lines
 from taxaforge.sources.tables import read_table
 from taxaforge.sources.text_files import (
@@ -27,7 +27,7 @@ from taxaforge.sources.text_files import (
     read_taxonomy_file,
 )
 from taxaforge.sources.text_tables import TextFormat
-from taxaforge.workspace import checkpoint, run_concurrently, store
+from taxaforge.workspace import checkpoint, checkpoint_and_measure, run_concurrently, store
 
 
 def repository_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -207,12 +207,15 @@ def abundance_wide_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Turn each abundance table into a dense matrix with runs as rows, and write it as CSV."""
-    cells = store(abundance.abundance_cells(read_table(spark, data_dir, "run_abundance")))
-    columns = Lookup(abundance.matrix_columns(cells), [*TABLE, "taxon_id"])
-    rows = checkpoint(abundance.matrix_rows(cells, columns))
+    records = read_table(spark, data_dir, "run_abundance").where(abundance.is_observation())
+    columns = Lookup(abundance.matrix_columns(records), [*TABLE, "taxon_id"])
+    cells = abundance.abundance_cells(records, by_run=True)
+    rows, measured = checkpoint_and_measure(
+        abundance.matrix_rows(cells, columns), n_bytes=F.sum(wide_line_bytes())
+    )
     lines = wide_csv_lines(rows, columns.frame, TABLE, "run_id", "taxon_id")
     with job_output(spark, out_dir, "matrices") as out:
-        out.write_lines("matrices", lines, [*TABLE, "shard"])
+        out.write_lines("matrices", lines, [*TABLE, "shard"], measured["n_bytes"] or 0)
     abundances = dense_array(F.col("row"), F.col("width"))
     return rows.select(*TABLE, "run_id", abundances.alias("abundances"))
 
