@@ -7,7 +7,9 @@ from tests.plans import inputs_of, plan_of
 
 def test_samples_meet_their_positions_without_a_broadcast(spark):
     rows = [("d", f"s{no}", "ab"[no % 2], ["x"], [no + 1.0]) for no in range(4)]
-    packed = spark.createDataFrame(rows, ["dataset", "sample_id", "label", "features", "abundances"])
+    packed = spark.createDataFrame(
+        rows, ["dataset", "sample_id", "label", "features", "abundances"]
+    )
     examples = filter_by_prevalence(LabelledMatrix.from_packed(packed)).examples()
     assert "sample_id#" not in "".join(inputs_of("BroadcastExchange", plan_of(examples)))
     found = sorted(examples.select("sample_id", "position", "values").collect())
